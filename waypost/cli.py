@@ -1,0 +1,169 @@
+"""Run one job from the command line. Each job runs the steps before it by itself."""
+
+import argparse
+import datetime
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from waypost.jobs.ingest import ingest_lines
+from waypost.jobs.publish import count_days, publish_days
+from waypost.jobs.staged import score_files
+from waypost.operators.dedup import clean_requests
+from waypost.operators.graph.loading import TaskGraph
+from waypost.operators.graph.sequences import list_sequences
+from waypost.operators.labelling import label_requests, labelled_points
+from waypost.operators.outliers import SIGMAS, trimmed_stats
+from waypost.operators.reshape import step_columns
+from waypost.operators.scoring import with_scaled_popularity, with_signed_popularity
+from waypost.operators.stats import distance_stats
+from waypost.plans.listing import all_queries
+from waypost.runtime.session import build_session
+from waypost.sources.csv_files import write_csv
+from waypost.sources.readers import read_input
+from waypost.sources.store import Store
+from waypost.sources.tables import SCHEMAS
+
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
+# What each input option may name, besides a Parquet table.
+_INPUTS = {
+    "requests": "headered CSV files of requests",
+    "request_lines": "a folder of request CSV files, which may hold broken lines",
+    "pois": "headered CSV files of POIs",
+    "task_lists": "text files of comma-separated task ids",
+    "relation_lines": "text files of src->dst lines",
+}
+
+
+def _read(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list[DataFrame]:
+    return [read_input(spark, getattr(args, table), table) for table in tables]
+
+
+def cleanup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Remove requests that were logged more than once."""
+    return clean_requests(*_read(spark, args, "requests"))
+
+
+def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give each clean request its nearest POI."""
+    return label_requests(*_read(spark, args, "requests", "pois"))
+
+
+def analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compute each POI's radius, distance statistics and density."""
+    labelled = labelled_points(*_read(spark, args, "requests", "pois"))
+    return trimmed_stats(labelled, args.sigmas) if args.trim else distance_stats(labelled)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score each POI's popularity by its density after outlier removal."""
+    stats = trimmed_stats(labelled_points(*_read(spark, args, "requests", "pois")), args.sigmas)
+    scored = with_scaled_popularity(stats) if args.monotonic else with_signed_popularity(stats)
+    return scored.select("poi_id", "popularity").orderBy("poi_id")
+
+
+def dependencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List every ordering of the prerequisites along each shortest path from start to goal."""
+    on_malformed = "fail" if args.strict else "drop"
+    graph = TaskGraph.load(*_read(spark, args, "task_lists", "relation_lines"), on_malformed)
+    if args.ask:
+        questions = spark.createDataFrame([(i, *pair) for i, pair in enumerate(args.ask, 1)], SCHEMAS["questions"])
+    else:
+        questions = read_input(spark, args.questions, "questions")
+    sequences = list_sequences(graph, questions, args.max_rows)
+    return step_columns(sequences) if args.wide else sequences
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load new request files into a store, setting bad lines aside."""
+    store = Store(spark, args.store)
+    ingest_lines(store, *_read(spark, args, "request_lines"))
+    return store.read("requests")
+
+
+def score_from_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Go from request files to scores, storing each stage and resuming after a stop."""
+    store = Store(spark, args.store)
+    return score_files(store, lambda: _read(spark, args, "request_lines")[0], *_read(spark, args, "pois"))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write labelled requests with one folder per day, replacing only the days written."""
+    return count_days(publish_days(label(spark, args), args.table, args.day))
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of Parquet tables."""
+    run = all_queries()[args.name]
+    options = {name: value for name in ("output_dir", "max_rows") if (value := getattr(args, name)) is not None}
+    if unknown := sorted(options.keys() - inspect.signature(run).parameters.keys()):
+        raise ValueError(f"{args.name} does not take {' or '.join(unknown)}")
+    return run(spark, args.data_dir, **options)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waypost", description=__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add(job: Job, *tables: str) -> argparse.ArgumentParser:
+        command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for table in tables:
+            option = "--" + table.replace("_", "-")
+            command.add_argument(option, required=True, metavar="PATH", help=f"{_INPUTS[table]}, or *.parquet")
+        command.add_argument("--output", metavar="PATH", help="new folder for the result; default: show its start")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of --output")
+        return command
+
+    def add_trimming(job: Job) -> argparse.ArgumentParser:
+        command = add(job, "requests", "pois")
+        command.add_argument("--sigmas", type=float, default=SIGMAS, help="deviations beyond which outliers lie")
+        return command
+
+    add(cleanup, "requests")
+    add(label, "requests", "pois")
+    add_trimming(analyze).add_argument("--trim", action="store_true", help="remove outliers first")
+    add_trimming(score).add_argument("--monotonic", action="store_true", help="use the scale from -10 to 10")
+
+    command = add(dependencies, "task_lists", "relation_lines")
+    asked = command.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--ask", nargs=2, action="append", metavar=("START", "GOAL"), help="may be repeated")
+    asked.add_argument("--questions", metavar="PATH", help="CSV or *.parquet with question_id, start_id, goal_id")
+    command.add_argument("--wide", action="store_true", help="one column per step")
+    command.add_argument("--strict", action="store_true", help="fail on a malformed relation line")
+    command.add_argument("--max-rows", type=int, help="fail rather than list more rows than this")
+
+    for command in (add(ingest, "request_lines"), add(score_from_files, "request_lines", "pois")):
+        command.add_argument("--store", required=True, metavar="PATH", help="folder of the stored tables")
+
+    command = add(publish, "requests", "pois")
+    command.add_argument("--table", required=True, metavar="PATH", help="folder of the published table")
+    command.add_argument("--day", type=datetime.date.fromisoformat, action="append", help="publish only this day")
+
+    command = add(query)
+    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--data-dir", required=True, metavar="PATH", help="folder that holds <table>.parquet")
+    command.add_argument("--output-dir", metavar="PATH", help="where the query keeps its tables, models and reports")
+    command.add_argument("--max-rows", type=int, help="fail rather than list more rows than this")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("waypost").setLevel(logging.INFO)
+    try:
+        result = args.job(SparkSession.getActiveSession() or build_session(), args)
+        if not args.output:
+            result.show(truncate=False)
+        elif args.format == "csv":
+            write_csv(result, args.output)
+        else:
+            result.write.parquet(args.output)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"waypost: {error}\n")
