@@ -8,6 +8,7 @@ tasks reduce their positions to six sums per component, so only the model ever l
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ ship_with_tasks(__name__)
 _GLOBE_AREA = 180.0 * 360.0
 # No catchment gets narrower than about 100 metres, even if all its requests share one position.
 _MIN_VARIANCE = 1e-6
+# Few enough positions at a time for their memberships to stay in the processor's cache.
+_ROWS_PER_STEP = 1000
 _SUMS = ("n", "y", "x", "yy", "yx", "xx")
 
 
@@ -38,18 +41,26 @@ class DemandMixture:
     mean: np.ndarray
     covariance: np.ndarray
 
-    def posterior(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``_terms`` of some positions: their memberships, background last, and their log densities."""
+    @cached_property
+    def coefficients(self) -> np.ndarray:
+        """Each component's weighted log density as a combination of the ``_terms`` of a position."""
         precision = np.linalg.inv(self.covariance)
         pull = np.einsum("kij,kj->ki", precision, self.mean)
         height = np.log(self.weight / (2 * math.pi * np.sqrt(np.linalg.det(self.covariance))))
         curvature = precision[:, [0, 0, 1], [0, 1, 1]] * [-0.5, -1, -0.5]
         background = [math.log((1 - self.weight.sum()) / _GLOBE_AREA), 0, 0, 0, 0, 0]
-        shares = terms @ np.vstack([np.c_[height - (pull * self.mean).sum(axis=1) / 2, pull, curvature], background]).T
+        return np.vstack([np.c_[height - (pull * self.mean).sum(axis=1) / 2, pull, curvature], background]).T
+
+    def posterior(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the ``_terms`` of some positions: their memberships, background last, and their log densities."""
+        shares = terms @ self.coefficients
         peak = shares.max(axis=1, keepdims=True)
-        shares = np.exp(np.maximum(shares - peak, -60))
+        shares -= peak
+        # Most catchments are too far away to matter, and are spared the exponential.
+        shares = np.exp(shares, where=shares > -40, out=np.zeros_like(shares))
         total = shares.sum(axis=1, keepdims=True)
-        return shares / total, (peak + np.log(total))[:, 0]
+        shares /= total
+        return shares, (peak + np.log(total))[:, 0]
 
 
 def catchments(spark: SparkSession, model: DemandMixture) -> DataFrame:
@@ -124,8 +135,8 @@ def _expected_sums(positions: DataFrame, model: DemandMixture) -> tuple[np.ndarr
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(model.poi_ids) + 1, len(_SUMS) + 1))
-        for batch in batches:
-            y, x, weight = as_arrays(batch.columns)
+        for part in (batch.slice(i, _ROWS_PER_STEP) for batch in batches for i in range(0, len(batch), _ROWS_PER_STEP)):
+            y, x, weight = as_arrays(part.columns)
             shares, log_density = model.posterior(terms := _terms(y, x))
             sums += shares.T @ (np.c_[terms, log_density] * weight[:, None])
         yield pa.record_batch([np.arange(len(sums)), *sums.T], names=["component", *_SUMS, "fit"])

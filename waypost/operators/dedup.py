@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import POSITION, parsed_position
 from waypost.functions.text import column_named
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+
 
 def content_of(frame: DataFrame, id_column: str) -> list[Column]:
-    """Every column but the id."""
-    return [column_named(name) for name in frame.columns if name != id_column]
+    """Every column but the id, in an order that does not depend on the frame's."""
+    return [column_named(name) for name in sorted(frame.columns) if name != id_column]
 
 
 def fingerprint(content: Sequence[Column]) -> dict[str, Column]:
     """A 128-bit hash of ``content`` in two columns. Null differs from every value, in every position."""
     cells = [part for cell in content for part in (cell.isNull(), cell)]
-    return {f"_fingerprint_{half}": F.xxhash64(F.lit(half), *cells) for half in (1, 2)}
+    return {name: F.xxhash64(F.lit(seed), *cells) for seed, name in enumerate(FINGERPRINT)}
 
 
 def _count(name: str | None) -> list[Column]:

@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.graph.loading import TaskGraph
+from waypost.operators.graph.paths import distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
-from waypost.operators.graph.requirements import edges_among, required_per_pair
-from waypost.operators.graph.sequences import PATH, path_steps, shortest_paths
+from waypost.operators.graph.requirements import edges_among, starts_and_goals, subtract_done
+from waypost.operators.graph.sequences import PATH, path_steps
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def count_valid_orders(edges: list[tuple[str, str]]) -> int:
+def count_valid_orders(edges: list[tuple[int, int]]) -> int:
     """In how many orders the tasks named by ``edges`` can run, counted over the sets of finished tasks."""
     bits = {task: 1 << i for i, task in enumerate({task for edge in edges for task in edge})}
     needs = dict.fromkeys(bits.values(), 0)
@@ -52,15 +53,16 @@ def audit_sequences(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     prerequisites. Where the sequences outnumber a BIGINT, counts other than 0 are null.
     """
     valid = valid_questions(graph, questions)
-    required = pin(required_per_pair(graph, valid))
-    steps = pin(path_steps(graph, shortest_paths(graph, valid)))
-    firsts = steps.join(required, [*PAIR, "task_id"], "semi").groupBy(*PATH, "task_id")
+    lineage = distances_to(starts_and_goals(valid), graph)
+    required = pin(subtract_done(valid, lineage))
+    steps = pin(path_steps(graph, paths_per_pair(graph, valid, lineage)))
+    firsts = steps.join(required, [*PAIR, "node"], "semi").groupBy(*PATH, "node")
     firsts = pin(firsts.agg(F.min("stop_no").alias("stop_no")))
     paths = pin(_path_sizes(steps, firsts, required))
 
     edges = paths.where(F.col("n_missing_tasks") == 0).join(edges_among(required, graph), PAIR)
     for end in ("src", "dst"):
-        edges = edges.join(firsts.withColumnsRenamed({"task_id": end, "stop_no": f"{end}_stop"}), [*PATH, end])
+        edges = edges.join(firsts.withColumnsRenamed({"node": end, "stop_no": f"{end}_stop"}), [*PATH, end])
     in_order = F.aggregate(
         "limits", "n_sequences", lambda count, stop: F.call_function("div", count, stop["n_all"]) * stop["n_valid"]
     )

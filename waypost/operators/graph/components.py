@@ -36,23 +36,20 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.n
 def _merge_within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         links = pa.Table.from_batches(chunk)
-        ends = pa.concat_arrays(links["src"].chunks + links["dst"].chunks).dictionary_encode()
-        lots = np.empty(len(ends.dictionary), np.int64)
-        lots[ends.indices] = np.concatenate([links["src_lot"], links["dst_lot"]])
+        nodes, first, ends = np.unique(np.r_[links["src"], links["dst"]], return_index=True, return_inverse=True)
+        lots = np.r_[links["src_lot"], links["dst_lot"]][first]
         by_lot = lots.argsort()
-        root = _lowest_connected(*by_lot.argsort()[ends.indices].reshape(2, -1), len(lots))
-        nodes = ends.dictionary.take(by_lot)
-        yield pa.record_batch({"node": nodes, "parent": nodes.take(root), "lot": lots[by_lot][root]})
+        parents = by_lot[_lowest_connected(*by_lot.argsort()[ends].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes[by_lot], "parent": nodes[parents], "lot": lots[parents]})
 
 
 def _representatives(links: DataFrame) -> DataFrame:
     """``node, parent`` for every node with a link to another; connected nodes share their parent."""
-    kind = links.schema["src"].dataType.simpleString()
     passes = []
     links, n_links = pin_and_count(links.select("src", "dst").where(F.col("src") != F.col("dst")))
     while n_links:
         lots = {f"{end}_lot": F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst")}
-        offers = links.withColumns(lots).mapInArrow(_merge_within_chunks, f"node {kind}, parent {kind}, lot BIGINT")
+        offers = links.withColumns(lots).mapInArrow(_merge_within_chunks, "node BIGINT, parent BIGINT, lot BIGINT")
         parents = Lookup(offers.groupBy("node").agg(F.min_by("parent", "lot").alias("parent")))
         passes.append(parents)
         for end in ("src", "dst"):
@@ -67,7 +64,7 @@ def _representatives(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: an arbitrary value shared by all rows whose ``node`` the undirected ``links`` connect."""
+    """Add ``component``: a number shared by all rows whose BIGINT ``node`` the undirected ``links`` connect."""
     found = lookup_join(rows, _representatives(links).toDF(node, "component"), [node], "left")
     return found.withColumn("component", F.coalesce("component", node))
 

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators.graph.components import name_components
 from waypost.operators.graph.loading import EDGE, TaskGraph
-from waypost.operators.graph.traversal import both_ways, chain_lengths, spread
+from waypost.operators.graph.traversal import both_ways, chain_lengths, spread, upstream
 from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.shipping import ship_with_tasks
@@ -18,66 +19,72 @@ ship_with_tasks(__name__)
 EDGES_PER_SEARCH = 200_000
 
 
-def _label_ends(edges: DataFrame, labels: Lookup, label: str, how: str = "inner") -> DataFrame:
-    """Add the ``label`` of each end's task as ``src_label`` and ``dst_label``."""
+def _label_ends(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from a table of nodes and their one label."""
+    lookup = Lookup(labels.toDF("node", "label"))
     for end in EDGE:
-        edges = labels.renamed(task_id=end, **{label: f"{end}_label"}).join_to(edges, [end], how)
+        edges = lookup.renamed(node=end, label=f"{end}_label").join_to(edges, [end], how)
     return edges
 
 
-def _edges_within(edges: DataFrame, labels: Lookup, label: str) -> DataFrame:
-    """The edges whose ends have the same ``label``, with that label."""
-    labelled = _label_ends(edges.select(*EDGE), labels, label)
-    return labelled.where(F.col("src_label") == F.col("dst_label")).select(*EDGE, F.col("src_label").alias(label))
+def _edges_within(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges whose ends have the same label, with that label."""
+    labelled = _label_ends(edges.select(*EDGE), labels).where(F.col("src_label") == F.col("dst_label"))
+    return labelled.select(*EDGE, F.col("src_label").alias(labels.columns[1]))
 
 
-def _cycle_members(edges: DataFrame, chains: DataFrame) -> DataFrame:
-    """``task_id, cycle_group`` of the tasks on cycles, given the edges' ``chain_lengths`` both ways.
+def _cyclic_edges(edges: DataFrame, chains: DataFrame) -> DataFrame:
+    """The edges on cycles with their strongly connected ``component``, given the edges' ``chain_lengths``.
 
-    Only a task with endless chains in both directions can be on a cycle. Among those, each pass finds
-    every task's smallest ancestor and smallest descendant. If the two are the same task, that names
-    its group. Otherwise its group shares both, so the next pass keeps only edges whose ends do.
+    Only a node with endless chains in both directions can be on a cycle. Among those, each pass finds
+    every node's lowest ancestor and lowest descendant. If the two are the same node, that names its
+    component. Otherwise its component shares both, so the next pass keeps only edges whose ends do.
     """
-    endless = chains.where(F.col("hops").isNull()).groupBy("task_id").count().where(F.col("count") == 2)
-    edges = _edges_within(edges, Lookup(endless), "count")
-    members = []
+    edges = Lookup(_endless_edges(edges, chains))
+    edges = _endless_edges(edges.table, chain_lengths(upstream(edges)))
+    bounds = F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("bounds")
+    is_component = F.col("bounds.low") == F.col("bounds.high")
+    found = []
     while True:
-        links = both_ways(edges.select(*EDGE))
-        ends = links.table.select("is_upstream", F.explode(F.array(*EDGE)).alias("task_id")).distinct()
-        smallest = spread(ends.withColumn("value", F.col("task_id")), links, F.min)
-        bounds = F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("bounds")
-        is_group = F.col("bounds.low") == F.col("bounds.high")
-        edges, measured = pin_and_measure(
-            _edges_within(edges, Lookup(smallest.groupBy("task_id").agg(bounds)), "bounds"),
-            n_undecided=F.count_if(~is_group),
-        )
-        members.append(edges.where(is_group).select("src", "bounds.low").toDF("task_id", "cycle_group"))
+        links = both_ways(edges)
+        ends = links.table.select("is_upstream", F.explode(F.array(*EDGE)).alias("node")).distinct()
+        lowest = spread(ends.withColumn("value", F.col("node")), links, F.min).groupBy("node").agg(bounds)
+        kept = _edges_within(links.table.where(~F.col("is_upstream")), lowest)
+        kept, measured = pin_and_measure(kept, n_undecided=F.count_if(~is_component))
+        found.append(kept.where(is_component).select(*EDGE, F.col("bounds.low").alias("component")))
         if not measured["n_undecided"]:
-            return union_all(members).distinct()
-        edges = edges.where(~is_group)
+            return union_all(found)
+        edges = kept.where(~is_component).select(*EDGE)
 
 
-def cycle_members(edges: DataFrame) -> DataFrame:
-    """Each task on a cycle, with the smallest id of its strongly connected group as ``cycle_group``."""
-    return _cycle_members(edges, chain_lengths(both_ways(edges)))
+def _endless_edges(edges: DataFrame, chains: DataFrame) -> DataFrame:
+    endless = chains.where(F.col("hops").isNull()).select("node")
+    return edges.join(endless.toDF("src"), "src", "semi").join(endless.toDF("dst"), "dst", "semi")
+
+
+def cyclic_edges(edges: Lookup) -> DataFrame:
+    """``src, dst, component`` for the edges that lie on a cycle, self-edges included."""
+    return _cyclic_edges(edges.table, chain_lengths(edges))
+
+
+def _members(cyclic: DataFrame) -> DataFrame:
+    return cyclic.select(F.col("src").alias("node"), "component").distinct()
 
 
 def cycle_groups(graph: TaskGraph) -> DataFrame:
-    """``cycle_members`` with each group's size."""
-    members = pin(cycle_members(graph.edges.table))
-    sizes = members.groupBy("cycle_group").agg(F.count("*").alias("group_size"))
-    return lookup_join(members, sizes, ["cycle_group"]).select("task_id", "cycle_group", "group_size")
+    """Each task on a cycle, with the smallest id and the size of the group that depends on it in a circle."""
+    members = graph.tasks.named(_members(cyclic_edges(graph.edges)), task_id="node")
+    return name_components(members, "task_id", "cycle_group", "group_size")
 
 
 def level_tasks(graph: TaskGraph) -> DataFrame:
     """Every task's level in a run from scratch, or a ``status`` that says how a cycle prevents one."""
-    chains = chain_lengths(both_ways(graph.edges.table))
-    is_blocked = F.col("is_upstream").isNotNull() & F.col("hops").isNull()
-    status = F.when(F.col("cycle_group").isNotNull(), "on_cycle").when(is_blocked, "blocked").otherwise("ok")
-    level = F.when(~is_blocked, F.coalesce("hops", F.lit(0)))
+    chains = chain_lengths(graph.edges).withColumn("is_endless", F.col("hops").isNull())
+    status = F.when(F.col("component").isNotNull(), "on_cycle").when(F.col("is_endless"), "blocked").otherwise("ok")
+    level = F.when(F.col("is_endless").isNull(), 0).otherwise(F.col("hops"))
     return (
-        graph.tasks.table.join(chains.where(~F.col("is_upstream")), "task_id", "left")
-        .join(_cycle_members(graph.edges.table, chains), "task_id", "left")
+        graph.tasks.table.join(chains, "node", "left")
+        .join(_members(_cyclic_edges(graph.edges.table, chains)), "node", "left")
         .select("task_id", status.alias("status"), level.alias("task_level"))
     )
 
@@ -89,41 +96,44 @@ def propose_cuts(graph: TaskGraph) -> DataFrame:
     closes a cycle. A group of bounded size is finished by one depth-first search. A larger one loses
     just the edges into its root, falls into smaller groups, and those are treated in the next pass.
     """
-    cyclic = pin(_edges_within(graph.edges.table, Lookup(cycle_members(graph.edges.table)), "cycle_group"))
+    cyclic = cyclic_edges(graph.edges)
     is_loop = F.col("src") == F.col("dst")
     cuts = [cyclic.where(is_loop).select(*EDGE)]
     edges = cyclic.where(~is_loop).withColumn("is_entrance", F.lit(True))
     is_large, into_root = F.col("n_edges") > EDGES_PER_SEARCH, F.col("dst") == F.col("root")
     while True:
         edges, measured = pin_and_measure(_with_roots(edges), n_large=F.count_if(is_large))
-        cuts.append(edges.where(~is_large).groupBy("root").applyInArrow(_back_edges, "src STRING, dst STRING"))
+        cuts.append(edges.where(~is_large).groupBy("root").applyInArrow(_back_edges, "src BIGINT, dst BIGINT"))
         if not measured["n_large"]:
             break
         cuts.append(edges.where(is_large & into_root).select(*EDGE))
-        edges = _inner_groups(pin(edges.where(is_large & ~into_root).select(*EDGE)))
-    removed = union_all(cuts).withColumn("removed", F.lit(True))
-    return cyclic.join(removed, EDGE, "left").fillna(False, ["removed"])
+        edges = _inner_groups(Lookup(edges.where(is_large & ~into_root).select(*EDGE)))
+
+    marked = cyclic.join(union_all(cuts).withColumn("removed", F.lit(True)), EDGE, "left").fillna(False)
+    named = pin(graph.tasks.named(marked, src="src", dst="dst"))
+    groups = named.groupBy("component").agg(F.min("src").alias("cycle_group"))
+    return lookup_join(named, groups, ["component"]).select(*EDGE, "cycle_group", "removed")
 
 
 def _with_roots(edges: DataFrame) -> DataFrame:
     """Add each group's ``n_edges`` and its ``root``: the entrance with the most edges into it."""
-    targets = edges.groupBy("cycle_group", "dst", "is_entrance").count()
+    targets = edges.groupBy("component", "dst", "is_entrance").count()
     root = F.max(F.struct("is_entrance", "count", "dst"))["dst"]
-    groups = targets.groupBy("cycle_group").agg(root.alias("root"), F.sum("count").alias("n_edges"))
-    return lookup_join(edges, groups, ["cycle_group"])
+    groups = targets.groupBy("component").agg(root.alias("root"), F.sum("count").alias("n_edges"))
+    return lookup_join(edges, groups, ["component"])
 
 
-def _inner_groups(edges: DataFrame) -> DataFrame:
+def _inner_groups(edges: Lookup) -> DataFrame:
     """The edges still on cycles. ``is_entrance`` tells if ``dst`` is also reached from outside its group."""
-    labelled = pin(_label_ends(edges, Lookup(cycle_members(edges)), "cycle_group", "left"))
+    labelled = pin(_label_ends(edges.table, _members(cyclic_edges(edges)), "left"))
     is_inner = F.coalesce(F.col("src_label") == F.col("dst_label"), F.lit(False))
     entrances = labelled.groupBy("dst").agg(F.bool_or(~is_inner).alias("is_entrance"))
-    inner = labelled.where(is_inner).select(*EDGE, F.col("dst_label").alias("cycle_group"))
+    inner = labelled.where(is_inner).select(*EDGE, F.col("dst_label").alias("component"))
     return lookup_join(inner, entrances, ["dst"])
 
 
 def _back_edges(group: pa.Table) -> pa.Table:
-    """The edges that lead a depth-first search from the root back to a task that it has not left yet."""
+    """The edges that lead a depth-first search from the root back to a node that it has not left yet."""
     untried = defaultdict(list)
     for src, dst in sorted(zip(group["src"].to_pylist(), group["dst"].to_pylist())):
         untried[src].append(dst)

@@ -12,10 +12,15 @@ from waypost.runtime.skew import Lookup, lookup_join
 _REGISTER_BITS = 12
 
 
-def ancestors_of(tasks: DataFrame, edges: Lookup) -> DataFrame:
-    """``task_id, ancestor_id, hops`` for every other task from which a path leads to one of ``tasks``."""
-    found = reach(tasks.select(F.col("task_id").alias("origin"), "task_id"), upstream(edges))
-    return found.where(F.col("hops") > 0).select("origin", "task_id", "hops").toDF("task_id", "ancestor_id", "hops")
+def ancestors_of(nodes: DataFrame, edges: Lookup) -> DataFrame:
+    """``node, ancestor, hops`` for every other node from which a path leads to one of the distinct ``nodes``."""
+    found = reach(nodes.select(F.col("node").alias("origin"), "node"), upstream(edges))
+    return found.where(F.col("hops") > 0).select("origin", "node", "hops").toDF("node", "ancestor", "hops")
+
+
+def all_ancestors(graph: TaskGraph) -> DataFrame:
+    """``task_id, ancestor_id, hops`` for every pair of different tasks that a path connects."""
+    return graph.tasks.named(ancestors_of(graph.tasks.table, graph.edges), task_id="node", ancestor_id="ancestor")
 
 
 def implied_edges(graph: TaskGraph) -> DataFrame:
@@ -27,10 +32,11 @@ def implied_edges(graph: TaskGraph) -> DataFrame:
     edges = graph.edges.table.where(F.col("src") != F.col("dst"))
     joints = graph.prerequisite_counts().where(F.col("n_prerequisites") > 1).select("dst")
     last_hops = lookup_join(edges, joints, ["dst"], "semi")
-    seeds = last_hops.select(F.col("dst").alias("target"), F.col("src").alias("via"), F.col("src").alias("task_id"))
-    found = reach(seeds, upstream(graph.edges), allowed=F.col("next_id") != F.col("target"))
-    detours = found.where(F.col("hops") > 0).select("task_id", "target", "hops").toDF(*EDGE, "hops")
-    return graph.edges.join_to(detours, EDGE, "semi").groupBy(*EDGE).agg((F.min("hops") + 1).alias("detour_hops"))
+    seeds = last_hops.select(F.col("dst").alias("target"), F.col("src").alias("via"), F.col("src").alias("node"))
+    found = reach(seeds, upstream(graph.edges), allowed=F.col("next_node") != F.col("target"))
+    detours = found.where(F.col("hops") > 0).select("node", "target", "hops").toDF(*EDGE, "hops")
+    implied = graph.edges.join_to(detours, EDGE, "semi").groupBy(*EDGE).agg((F.min("hops") + 1).alias("detour_hops"))
+    return graph.tasks.named(implied, src="src", dst="dst")
 
 
 def estimate_impact(graph: TaskGraph) -> DataFrame:
@@ -41,16 +47,16 @@ def estimate_impact(graph: TaskGraph) -> DataFrame:
     """
     edges = graph.edges.table.where(F.col("src") != F.col("dst"))
     # Every sketch includes its own task, which a cycle would add anyway.
-    members = edges.select(F.col("src").alias("task_id"), F.explode(F.array(*EDGE)).alias("member"))
-    sketches = members.groupBy("task_id").agg(F.hll_sketch_agg("member", _REGISTER_BITS).alias("value"))
+    members = edges.select(F.col("src").alias("node"), F.explode(F.array(*EDGE)).alias("member"))
+    sketches = members.groupBy("node").agg(F.hll_sketch_agg("member", _REGISTER_BITS).alias("value"))
     merged = spread(sketches, upstream(graph.edges), F.hll_union_agg, F.hll_sketch_estimate)
-    direct = edges.groupBy(F.col("src").alias("task_id")).agg(F.count("*").alias("n_direct"))
+    direct = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_direct"))
     n_descendants = F.greatest(F.hll_sketch_estimate("value") - 1, "n_direct").alias("n_descendants")
-    counts = direct.join(merged, "task_id").select("task_id", "n_direct", n_descendants)
-    return graph.tasks.table.join(counts, "task_id", "left").fillna(0)
+    counts = direct.join(merged, "node").select("node", "n_direct", n_descendants)
+    return graph.tasks.table.join(counts, "node", "left").drop("node").fillna(0)
 
 
 def independent_groups(graph: TaskGraph) -> DataFrame:
     """Each task with the smallest id and the size of the group that edges, in either direction, tie it to."""
-    grouped = with_components(graph.tasks.table, "task_id", graph.edges.table)
+    grouped = with_components(graph.tasks.table, "node", graph.edges.table)
     return name_components(grouped, "task_id", "group_id", "group_size")

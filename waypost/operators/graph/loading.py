@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.text import is_blank, trimmed
+from waypost.operators.reshape import with_computed
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import Lookup, lookup_join
 
 ARROW = "->"
 EDGE = ["src", "dst"]
+_IDS_PER_SLOT = 256
 
 OnMalformed = Literal["drop", "fail"]
 
@@ -28,9 +30,9 @@ def count_mentions(task_lists: DataFrame) -> DataFrame:
     return task_mentions(task_lists).groupBy("task_id").agg(*counts)
 
 
-def listed_tasks(task_lists: DataFrame) -> Lookup:
+def listed_tasks(task_lists: DataFrame) -> DataFrame:
     """The distinct ``task_id`` values of all lists."""
-    return Lookup(task_mentions(task_lists).select("task_id").distinct())
+    return task_mentions(task_lists).select("task_id").distinct()
 
 
 def parse_relations(lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
@@ -40,28 +42,30 @@ def parse_relations(lines: DataFrame, on_malformed: OnMalformed = "drop") -> Dat
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
-    src, dst = (trimmed(F.substring_index("raw_line", ARROW, side)) for side in (1, -1))
-    one_arrow = F.length("raw_line") - F.length(F.replace("raw_line", F.lit(ARROW))) == len(ARROW)
-    is_edge = one_arrow & (src != "") & (dst != "")
-    parsed = lines.where(~is_blank("raw_line")).withColumns({"src": F.when(is_edge, src), "dst": F.when(is_edge, dst)})
+    sides = {end: trimmed(F.substring_index("raw_line", ARROW, side)) for end, side in zip(EDGE, (1, -1))}
+    one_arrow = F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit(ARROW))) == len(ARROW)
+    is_edge = one_arrow & (F.col("src") != "") & (F.col("dst") != "")
+    split = with_computed(lines.where(~is_blank("raw_line")), sides)
+    parsed = split.withColumns({end: F.when(is_edge, F.col(end)) for end in EDGE})
     if on_malformed == "fail" and (bad := parsed.where(F.col("src").isNull()).first()):
         raise ValueError(f"not a relation of the form src{ARROW}dst: {bad.raw_line!r}")
     return parsed
 
 
-def listed_edges(tasks: Lookup, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
+def listed_edges(task_ids: DataFrame, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
     """The distinct edges between listed tasks, with the number of lines that state each."""
+    tasks = Lookup(task_ids)
     stated = parse_relations(lines, on_malformed).groupBy(*EDGE).agg(F.count("*").alias("n_lines"))
     for end in EDGE:
         stated = tasks.renamed(task_id=end).join_to(stated, [end], "semi")
     return stated.select(*EDGE, "n_lines")
 
 
-def relation_problems(tasks: Lookup, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
+def relation_problems(task_ids: DataFrame, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
     """The non-blank lines that add no edge, each with its ``reason``."""
     parsed = pin(parse_relations(lines, on_malformed))
     stated = parsed.groupBy(*EDGE).agg(F.min("line_id").alias("first_line_id"))
-    flagged = Lookup(tasks.table.withColumn("is_listed", F.lit(True)))
+    flagged = Lookup(task_ids.withColumn("is_listed", F.lit(True)))
     for end in EDGE:
         stated = flagged.renamed(task_id=end, is_listed=f"{end}_listed").join_to(stated, [end], "left")
     no_src, no_dst = F.col("src_listed").isNull(), F.col("dst_listed").isNull()
@@ -76,33 +80,68 @@ def relation_problems(tasks: Lookup, lines: DataFrame, on_malformed: OnMalformed
     return judged.where(F.col("reason").isNotNull())
 
 
+class Tasks:
+    """The listed tasks, pinned, each with a number as its ``node``.
+
+    Graph operators join and group on nodes, which is several times cheaper than on text, and go back
+    to ids at the end. A node is the id's hash with the last byte counting the ids that share the rest:
+    unique, and the same however the input is ordered or partitioned.
+    """
+
+    def __init__(self, task_lists: DataFrame):
+        slot = F.xxhash64("task_id").bitwiseAND(-_IDS_PER_SLOT)
+        place = F.row_number().over(Window.partitionBy(slot).orderBy("task_id")) - 1
+        node = F.when(place < _IDS_PER_SLOT, slot + place).otherwise(F.raise_error("too many task ids share a hash"))
+        self._numbers = Lookup(listed_tasks(task_lists).withColumn("node", node))
+        self.table = self._numbers.table
+
+    def numbered(self, frame: DataFrame, **nodes: str) -> DataFrame:
+        """Replace id columns by nodes, as in ``start="start_id"``. Rows that name unlisted tasks are dropped."""
+        return self._translate(frame, nodes, self._numbers.renamed(task_id="_from", node="_to"))
+
+    def named(self, frame: DataFrame, **ids: str) -> DataFrame:
+        """Replace node columns by task ids, as in ``task_id="node"``."""
+        return self._translate(frame, ids, self._numbers.renamed(node="_from", task_id="_to"))
+
+    @staticmethod
+    def _translate(frame: DataFrame, columns: dict[str, str], dictionary: Lookup) -> DataFrame:
+        for new, old in columns.items():
+            joined = dictionary.renamed(_from=old).join_to(frame, [old])
+            frame = joined.select(*(F.col("_to").alias(new) if name == old else name for name in frame.columns))
+        return frame
+
+    def edges_in(self, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
+        """The distinct ``src, dst`` nodes that relation lines state."""
+        return self.numbered(parse_relations(lines, on_malformed).select(*EDGE), src="src", dst="dst").distinct()
+
+
 @dataclass(frozen=True)
 class TaskGraph:
-    """The listed ``tasks`` (``task_id``) and the distinct ``edges`` (``src, dst``) between them, both pinned."""
+    """The listed ``tasks`` and the pinned, distinct ``edges`` (``src, dst``) between their nodes."""
 
-    tasks: Lookup
+    tasks: Tasks
     edges: Lookup
 
     @classmethod
     def load(cls, task_lists: DataFrame, lines: DataFrame, on_malformed: OnMalformed = "drop") -> "TaskGraph":
-        tasks = listed_tasks(task_lists)
-        return cls(tasks, Lookup(listed_edges(tasks, lines, on_malformed).select(*EDGE)))
+        tasks = Tasks(task_lists)
+        return cls(tasks, Lookup(tasks.edges_in(lines, on_malformed)))
 
     def prerequisite_counts(self) -> DataFrame:
-        """``dst, n_prerequisites`` for the tasks that have any."""
+        """``dst, n_prerequisites`` for the nodes that have any."""
         return self.edges.table.groupBy("dst").agg(F.count("*").alias("n_prerequisites"))
 
 
-def neighbours(graph: TaskGraph) -> DataFrame:
+def neighbours(task_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Each task's direct prerequisites, sorted and joined by commas, and its numbers of edges in and out."""
-    edges = graph.edges.table
-    ends = (
-        edges.select(F.col("dst").alias("task_id"), "src")
-        .unionByName(edges.select(F.col("src").alias("task_id"), "dst"), allowMissingColumns=True)
-        .unionByName(graph.tasks.table, allowMissingColumns=True)
-    )
-    return ends.groupBy("task_id").agg(
-        F.array_join(F.sort_array(F.collect_list("src")), ",").alias("prerequisites"),
-        F.count("src").alias("n_prerequisites"),
-        F.count("dst").alias("n_dependents"),
+    ends = edges.select("src", F.posexplode(F.array(*EDGE)).alias("end", "task_id"))
+    is_target = F.col("end") == EDGE.index("dst")
+    return (
+        ends.unionByName(task_ids, allowMissingColumns=True)
+        .groupBy("task_id")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.when(is_target, F.col("src")))), ",").alias("prerequisites"),
+            F.count_if(is_target).alias("n_prerequisites"),
+            F.count_if(~is_target).alias("n_dependents"),
+        )
     )

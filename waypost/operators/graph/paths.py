@@ -2,6 +2,7 @@
 
 The search runs upstream from the goal, because a goal has few ancestors whereas a shared root leads
 almost everywhere. Paths are then walked from the start along edges that are known to reach the goal.
+A ``path`` is an array of nodes, and a ``task_path`` is their ids joined by commas.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,61 +23,63 @@ class TooManyRows(ValueError):
     """A listing would be longer than the caller allows. Listings are never cut short instead."""
 
 
-def _goals(valid: DataFrame) -> DataFrame:
-    return valid.select("goal_id", F.col("goal_id").alias("task_id")).distinct()
+def _seeds(goals: DataFrame) -> DataFrame:
+    """The seeds of one upstream search for each distinct ``goal``."""
+    return goals.select("goal", F.col("goal").alias("node")).distinct()
 
 
-def _at_start(to_goal: DataFrame, pairs: DataFrame) -> DataFrame:
-    return pairs.join(to_goal.withColumnRenamed("task_id", "start_id"), PAIR)
+def at_start(to_goal: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose goal can be reached, with what the search from the goal found at their start."""
+    return pairs.join(to_goal.withColumnRenamed("node", "start"), PAIR)
+
+
+def distances_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
+    """For each ``goal``, every ``node`` that leads to it, itself included, with the fewest ``hops``."""
+    return reach(_seeds(goals), upstream(graph.edges))
+
+
+def routes_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
+    """The ``distances_to`` the goals, each with one shortest ``path``."""
+    seeds = _seeds(goals).withColumn("path", F.array("goal"))
+    return reach(seeds, upstream(graph.edges), {"path": F.min(F.concat(F.array("next_node"), "path"))})
 
 
 def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> DataFrame:
     """Per goal, the edges among its ancestors, with the ``hops_left`` from ``dst``."""
-    ends = to_goal.select("goal_id", F.col("task_id").alias("dst"), F.col("hops").alias("hops_left"))
-    return graph.edges.join_to(ends, ["dst"]).where(F.col("src") != F.col("goal_id"))
+    ends = to_goal.select("goal", F.col("node").alias("dst"), F.col("hops").alias("hops_left"))
+    return graph.edges.join_to(ends, ["dst"]).where(F.col("src") != F.col("goal"))
 
 
-def routes_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
-    """For each ``goal_id``, every ``task_id`` that leads to it, with ``hops`` and one shortest ``task_path``."""
-    seeds = goals.select("goal_id", F.col("goal_id").alias("task_id"), F.col("goal_id").alias("task_path")).distinct()
-    return reach(seeds, upstream(graph.edges), {"task_path": F.min(F.concat_ws(",", "next_id", "task_path"))})
-
-
-def paths_per_pair(graph: TaskGraph, valid: DataFrame, shortest_only: bool, max_rows: int | None) -> DataFrame:
-    """Per pair, each ``path`` as an array of tasks, with ``n_questions`` and the pair's ``fewest_hops``."""
-    to_goal = reach(_goals(valid), upstream(graph.edges))
-    steps = Lookup(_edges_toward_goal(graph, to_goal)).renamed(goal_id="step_goal_id", hops_left="step_left").hinted
-    walks = _at_start(to_goal, distinct_pairs(valid)).withColumnRenamed("hops", "fewest_hops")
-    walks = walks.withColumns(
-        {"path": F.array("start_id"), "hops_left": F.col("fewest_hops"), "closest": F.col("fewest_hops")}
+def paths_per_pair(
+    graph: TaskGraph, valid: DataFrame, to_goal: DataFrame, shortest_only: bool = True, max_rows: int | None = None
+) -> DataFrame:
+    """Per pair, each ``path`` and ``task_path``, with ``n_questions`` and the pair's ``fewest_hops``.
+
+    ``to_goal`` holds the ``distances_to`` the goals.
+    """
+    steps = _edges_toward_goal(graph, to_goal).withColumn("dst_id", F.col("dst"))
+    steps = Lookup(graph.tasks.named(steps, dst_id="dst_id")).renamed(goal="step_goal", hops_left="step_left")
+    walks = at_start(to_goal, distinct_pairs(valid)).select(
+        *PAIR,
+        "n_questions",
+        F.array("start").alias("path"),
+        F.col("start").alias("task_path"),
+        *(F.col("hops").alias(name) for name in ("fewest_hops", "hops_left", "closest")),
     )
+    walks = graph.tasks.named(walks, task_path="task_path")
 
-    can_step = [
-        F.col("goal_id") == F.col("step_goal_id"),
-        F.element_at("path", -1) == F.col("src"),
-        F.col("hops_left") - 1 == F.col("step_left") if shortest_only else ~F.array_contains("path", F.col("dst")),
-    ]
-    has_step, has_arrived = F.col("dst").isNotNull(), F.col("hops_left") == 0
-    stepped = [
-        *map(F.col, [*PAIR, "n_questions", "fewest_hops"]),
-        F.when(has_step, F.concat("path", F.array("dst"))).otherwise(F.col("path")).alias("path"),
-        F.coalesce("step_left", "hops_left").alias("hops_left"),
-        F.least("step_left", "closest").alias("closest"),
-    ]
+    has_arrived = F.col("hops_left") == 0
     # A walk that is as close to the goal as it has ever been can finish without meeting itself.
-    sure_rows = F.sum(F.when(F.col("hops_left") == F.col("closest"), F.col("n_questions")))
-
+    will_arrive = F.col("hops_left") == F.col("closest")
     arrived, n_rows = [], 0
     while True:
-        for _ in range(_STEPS_PER_JOB):
-            walks = walks.join(steps, can_step, "left").where(has_step | has_arrived).select(*stepped)
         walks, measured = pin_and_measure(
-            walks,
+            _walk_on(walks, steps, shortest_only),
             n_open=F.count_if(~has_arrived),
-            n_sure=sure_rows,
+            n_certain=F.sum(F.when(will_arrive, F.col("n_questions"))),
             n_arrived=F.sum(F.when(has_arrived, F.col("n_questions"))),
         )
-        if max_rows is not None and n_rows + (measured["n_sure"] or 0) > max_rows:
+        if max_rows is not None and n_rows + (measured["n_certain"] or 0) > max_rows:
             raise TooManyRows(f"the questions have more than {max_rows} paths")
         arrived.append(walks.where(has_arrived))
         if not measured["n_open"]:
@@ -84,6 +87,26 @@ def paths_per_pair(graph: TaskGraph, valid: DataFrame, shortest_only: bool, max_
         walks, n_rows = walks.where(~has_arrived), n_rows + (measured["n_arrived"] or 0)
 
 
+def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool) -> DataFrame:
+    """Extend the walks in every way by a few steps. Those at their goal stay, and dead ends drop out."""
+    can_step = [
+        F.col("goal") == F.col("step_goal"),
+        F.element_at("path", -1) == F.col("src"),
+        F.col("hops_left") - 1 == F.col("step_left") if shortest_only else ~F.array_contains("path", F.col("dst")),
+    ]
+    has_step = F.col("dst").isNotNull()
+    stepped = {
+        "path": F.when(has_step, F.concat("path", F.array("dst"))).otherwise(F.col("path")),
+        "task_path": F.concat_ws(",", "task_path", "dst_id"),
+        "hops_left": F.coalesce("step_left", "hops_left"),
+        "closest": F.least("step_left", "closest"),
+    }
+    for _ in range(_STEPS_PER_JOB):
+        joined = walks.join(steps.hinted, can_step, "left").where(has_step | (F.col("hops_left") == 0))
+        walks = joined.withColumns(stepped).select(*walks.columns)
+    return walks
+
+
 def list_paths(
     graph: TaskGraph, questions: DataFrame, shortest_only: bool = True, max_rows: int | None = None
 ) -> DataFrame:
@@ -92,16 +115,13 @@ def list_paths(
     Raises ``TooManyRows`` as soon as more than ``max_rows`` rows are certain.
     """
     valid = valid_questions(graph, questions)
+    paths = per_question(valid, paths_per_pair(graph, valid, distances_to(valid, graph), shortest_only, max_rows))
     hops = F.size("path") - 1
-    return per_question(valid, paths_per_pair(graph, valid, shortest_only, max_rows)).select(
-        "question_id",
-        F.array_join("path", ",").alias("task_path"),
-        hops.alias("hops"),
-        (hops == F.col("fewest_hops")).alias("is_shortest"),
-    )
+    is_shortest = hops == F.col("fewest_hops")
+    return paths.select("question_id", "task_path", hops.alias("hops"), is_shortest.alias("is_shortest"))
 
 
-def path_stops(paths: DataFrame) -> DataFrame:
+def path_tasks(paths: DataFrame) -> DataFrame:
     """One row for each ``task_id`` of a ``task_path`` after its start, with its ``stop_no`` from 1."""
     stops = paths.select("*", F.posexplode(F.split("task_path", ",")).alias("stop_no", "task_id"))
     return stops.where(F.col("stop_no") > 0)
@@ -110,13 +130,11 @@ def path_stops(paths: DataFrame) -> DataFrame:
 def count_paths(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """For every question, how many shortest paths and step sequences it has, without listing any."""
     valid = valid_questions(graph, questions)
-    edges = Lookup(lookup_join(graph.edges.table, graph.prerequisite_counts(), ["dst"]))
-    counts = {
-        "n_paths": F.sum("n_paths"),
-        "n_sequences": F.sum(F.col("n_sequences") * factorial(F.col("n_prerequisites"))),
-    }
-    to_goal = reach(_goals(valid).withColumns(dict.fromkeys(counts, F.lit(1.0))), upstream(edges), counts)
-    per_pair = to_goal.select(F.col("task_id").alias("start_id"), "goal_id", "hops", *counts)
+    orders = graph.prerequisite_counts().select("dst", factorial(F.col("n_prerequisites")).alias("n_orders"))
+    edges = Lookup(lookup_join(graph.edges.table, orders, ["dst"]))
+    counts = {"n_paths": F.sum("n_paths"), "n_sequences": F.sum(F.col("n_sequences") * F.col("n_orders"))}
+    to_goal = reach(_seeds(valid).withColumns(dict.fromkeys(counts, F.lit(1.0))), upstream(edges), counts)
+    per_pair = to_goal.select(F.col("node").alias("start"), "goal", "hops", *counts)
     return with_status(questions, valid, per_pair).fillna(0.0, list(counts))
 
 
@@ -128,20 +146,21 @@ def bottlenecks(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """
     valid = valid_questions(graph, questions)
     to_goal = routes_to(valid, graph)
-    routes = pin(_at_start(to_goal, distinct_pairs(valid)).where(F.col("hops") > 1))
-    stops = routes.select(*PAIR, F.posexplode(F.split("task_path", ",")).alias("stop_no", "task_id"))
+    routes = pin(at_start(to_goal, distinct_pairs(valid)).where(F.col("hops") > 1))
+    stops = routes.select(*PAIR, F.posexplode("path").alias("stop_no", "node"))
     edges = pin(
         routes.select(*PAIR)
-        .join(_edges_toward_goal(graph, to_goal), "goal_id")
-        .join(stops.withColumnRenamed("task_id", "dst"), [*PAIR, "dst"], "left")
+        .join(_edges_toward_goal(graph, to_goal), "goal")
+        .join(stops.withColumnRenamed("node", "dst"), [*PAIR, "dst"], "left")
     )
     rejoins = F.col("stop_no").isNotNull()
     jumps = spread(
-        edges.where(rejoins).select(*PAIR, F.col("src").alias("task_id"), F.col("stop_no").alias("value")),
+        edges.where(rejoins).select(*PAIR, F.col("src").alias("node"), F.col("stop_no").alias("value")),
         upstream(Lookup(edges.where(~rejoins).select(*PAIR, "src", "dst"))),
         F.max,
     )
     earlier_stops = Window.partitionBy(*PAIR).orderBy("stop_no").rowsBetween(Window.unboundedPreceding, -1)
-    passed = stops.join(jumps, [*PAIR, "task_id"]).withColumn("farthest", F.max("value").over(earlier_stops))
+    passed = stops.join(jumps, [*PAIR, "node"]).withColumn("farthest", F.max("value").over(earlier_stops))
     unavoidable = passed.where(F.col("farthest") == F.col("stop_no"))
-    return per_question(valid, unavoidable.select(*PAIR, "task_id", F.col("stop_no").alias("hops_from_start")))
+    unavoidable = unavoidable.select(*PAIR, "node", F.col("stop_no").alias("hops_from_start"))
+    return per_question(valid, graph.tasks.named(unavoidable, task_id="node"))

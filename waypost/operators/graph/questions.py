@@ -11,15 +11,13 @@ from waypost.functions.text import trimmed
 from waypost.operators.graph.loading import TaskGraph
 from waypost.runtime.checkpoints import pin
 
-PAIR = ["start_id", "goal_id"]
+PAIR = ["start", "goal"]
 
 
 def valid_questions(graph: TaskGraph, questions: DataFrame) -> DataFrame:
-    """The questions whose trimmed start and goal are both listed tasks, pinned."""
-    valid = questions.select("question_id", *(trimmed(end).alias(end) for end in PAIR))
-    for end in PAIR:
-        valid = graph.tasks.renamed(task_id=end).join_to(valid, [end], "semi")
-    return pin(valid)
+    """``question_id`` and the ``start`` and ``goal`` nodes where both trimmed ids are listed tasks, pinned."""
+    asked = questions.select("question_id", *(trimmed(f"{end}_id").alias(end) for end in PAIR))
+    return pin(graph.tasks.numbered(asked, start="start", goal="goal"))
 
 
 def distinct_pairs(valid: DataFrame) -> DataFrame:
@@ -35,5 +33,5 @@ def per_question(valid: DataFrame, per_pair: DataFrame) -> DataFrame:
 def with_status(questions: DataFrame, valid: DataFrame, per_pair: DataFrame) -> DataFrame:
     """Every question with the one row of its pair, if any, and a ``status`` that follows from ``hops``."""
     answers = questions.select("question_id").join(valid.join(per_pair, PAIR, "left"), "question_id", "left")
-    status = F.when(F.col("goal_id").isNull(), "invalid").when(F.col("hops").isNull(), "unreachable").otherwise("ok")
+    status = F.when(F.col("goal").isNull(), "invalid").when(F.col("hops").isNull(), "unreachable").otherwise("ok")
     return answers.select("question_id", status.alias("status"), *per_pair.drop(*PAIR).columns)

@@ -7,48 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.graph.loading import TaskGraph
-from waypost.operators.graph.paths import routes_to
+from waypost.operators.graph.paths import at_start, distances_to, routes_to
 from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question, valid_questions, with_status
-from waypost.operators.graph.traversal import both_ways, chain_lengths, reach, upstream
+from waypost.operators.graph.traversal import both_ways, chain_lengths
 from waypost.operators.windows import rank_in_buckets
 from waypost.runtime.checkpoints import pin, pin_and_count
-from waypost.runtime.skew import ROWS_PER_TASK, Lookup, lookup_join
+from waypost.runtime.skew import Lookup, lookup_join
 
+TASKS_PER_SLICE = 2_000_000
 
-def _starts_and_goals(valid: DataFrame) -> DataFrame:
-    """Every task whose ancestors are needed, as the ``goal_id`` of a search."""
-    return valid.select(F.explode(F.array(*PAIR)).alias("goal_id")).distinct()
 
+def starts_and_goals(valid: DataFrame) -> DataFrame:
+    """Every node whose ancestors are needed, as the ``goal`` of a search."""
+    return valid.select(F.explode(F.array(*PAIR)).alias("goal"))
 
-def _subtract_done(valid: DataFrame, lineage: DataFrame) -> DataFrame:
-    needed = distinct_pairs(valid).join(lineage, "goal_id").select(*PAIR, "task_id")
-    done = lineage.where(F.col("hops") > 0).select(F.col("goal_id").alias("start_id"), "task_id")
-    return needed.join(done, ["start_id", "task_id"], "anti")
 
+def subtract_done(valid: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Each pair's required nodes, given the ``distances_to`` all ``starts_and_goals``."""
+    needed = distinct_pairs(valid).join(lineage, "goal").select(*PAIR, "node")
+    done = lineage.where(F.col("hops") > 0).select(F.col("goal").alias("start"), "node")
+    return needed.join(done, ["start", "node"], "anti")
 
-def required_per_pair(graph: TaskGraph, valid: DataFrame) -> DataFrame:
-    """Each pair's required ``task_id`` values."""
-    seeds = _starts_and_goals(valid).withColumn("task_id", F.col("goal_id"))
-    return _subtract_done(valid, reach(seeds, upstream(graph.edges)))
+
+def _required_per_pair(graph: TaskGraph, valid: DataFrame) -> DataFrame:
+    return subtract_done(valid, distances_to(starts_and_goals(valid), graph))
 
 
 def edges_among(required: DataFrame, graph: TaskGraph) -> DataFrame:
     """Each pair's edges whose two ends are both required."""
-    incoming = graph.edges.join_to(required.withColumnRenamed("task_id", "dst"), ["dst"])
-    return incoming.join(required.withColumnRenamed("task_id", "src"), [*PAIR, "src"], "semi")
+    incoming = graph.edges.join_to(required.withColumnRenamed("node", "dst"), ["dst"])
+    return incoming.join(required.withColumnRenamed("node", "src"), [*PAIR, "src"], "semi")
 
 
 def find_required(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """``question_id, task_id`` for every task that a valid question requires."""
     valid = valid_questions(graph, questions)
-    return per_question(valid, required_per_pair(graph, valid))
-
-
-def _levels_per_pair(graph: TaskGraph, valid: DataFrame) -> DataFrame:
-    required = pin(required_per_pair(graph, valid))
-    chains = chain_lengths(Lookup(edges_among(required, graph))).withColumn("has_prerequisite", F.lit(True))
-    level = F.when(F.col("has_prerequisite"), F.col("hops")).otherwise(0).alias("task_level")
-    return required.join(chains, [*PAIR, "task_id"], "left").select(*PAIR, "task_id", level)
+    return per_question(valid, graph.tasks.named(_required_per_pair(graph, valid), task_id="node"))
 
 
 def level_required(graph: TaskGraph, questions: DataFrame) -> DataFrame:
@@ -57,7 +51,11 @@ def level_required(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     The level is null for a task on or after a cycle among the required tasks.
     """
     valid = valid_questions(graph, questions)
-    return per_question(valid, _levels_per_pair(graph, valid))
+    required = pin(_required_per_pair(graph, valid))
+    chains = chain_lengths(Lookup(edges_among(required, graph))).withColumn("has_prerequisite", F.lit(True))
+    level = F.when(F.col("has_prerequisite"), F.col("hops")).otherwise(0).alias("task_level")
+    levels = required.join(chains, [*PAIR, "node"], "left").select(*PAIR, "node", level)
+    return per_question(valid, graph.tasks.named(levels, task_id="node"))
 
 
 def blocked_questions(levels: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def number_steps(levels: DataFrame) -> DataFrame:
     """From ``level_required``: one repeatable order, ``step_no`` from 1, for each question that has any."""
     runnable, n_rows = pin_and_count(levels.join(blocked_questions(levels), "question_id", "anti"))
     # Tasks of one level may run in any order, so a wide level is numbered in independent slices.
-    slice_no = F.pmod(F.xxhash64("task_id"), F.lit(n_rows // ROWS_PER_TASK + 1))
+    slice_no = F.pmod(F.xxhash64("task_id"), F.lit(n_rows // TASKS_PER_SLICE + 1))
     bucket = F.struct("task_level", slice_no.alias("slice_no"))
     return rank_in_buckets(runnable, ["question_id"], bucket, ["task_id"], "step_no").drop("task_level")
 
@@ -81,11 +79,11 @@ def find_slack(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     Questions with a cycle among their required tasks give no rows.
     """
     valid = valid_questions(graph, questions)
-    required = pin(required_per_pair(graph, valid))
+    required = pin(_required_per_pair(graph, valid))
     chains = required.unionByName(chain_lengths(both_ways(edges_among(required, graph))), allowMissingColumns=True)
     is_upstream, hops = F.col("is_upstream"), F.col("hops")
     tasks = pin(
-        chains.groupBy(*PAIR, "task_id").agg(
+        chains.groupBy(*PAIR, "node").agg(
             F.max(F.when(~is_upstream, hops).otherwise(0)).alias("earliest_level"),
             F.max(F.when(is_upstream, hops).otherwise(0)).alias("hops_after"),
             F.bool_or(is_upstream.isNotNull() & hops.isNull()).alias("is_blocked"),
@@ -94,20 +92,18 @@ def find_slack(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     spans = tasks.groupBy(*PAIR).agg(F.max("earliest_level").alias("span"), F.bool_or("is_blocked").alias("has_cycle"))
     latest = F.col("span") - F.col("hops_after")
     timed = lookup_join(tasks, spans.where(~F.col("has_cycle")), PAIR).select(
-        *PAIR,
-        "task_id",
-        "earliest_level",
-        latest.alias("latest_level"),
-        (latest - F.col("earliest_level")).alias("slack"),
+        *PAIR, "node", "earliest_level", latest.alias("latest_level"), (latest - F.col("earliest_level")).alias("slack")
     )
-    return per_question(valid, timed)
+    return per_question(valid, graph.tasks.named(timed, task_id="node"))
 
 
 def answer_questions(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """One row per question: its ``status``, one shortest path, and the number of tasks that it requires."""
     valid = valid_questions(graph, questions)
-    lineage = routes_to(_starts_and_goals(valid), graph)
-    routes = lineage.select(F.col("task_id").alias("start_id"), "goal_id", "hops", "task_path")
-    sizes = _subtract_done(valid, lineage).groupBy(*PAIR).agg(F.count("*").alias("n_required"))
-    per_pair = valid.select(*PAIR).distinct().join(routes, PAIR, "left").join(sizes, PAIR, "left")
-    return with_status(questions, valid, per_pair.fillna(0, ["n_required"]))
+    pairs, lineage = valid.select(*PAIR).distinct(), routes_to(starts_and_goals(valid), graph)
+    stops = at_start(lineage, pairs).select(*PAIR, "hops", F.posexplode("path").alias("stop_no", "node"))
+    task_path = F.array_join(F.sort_array(F.collect_list(F.struct("stop_no", "task_id")))["task_id"], ",")
+    routes = graph.tasks.named(stops, task_id="node").groupBy(*PAIR, "hops").agg(task_path.alias("task_path"))
+    sizes = subtract_done(valid, lineage).groupBy(*PAIR).agg(F.count("*").alias("n_required"))
+    per_pair = pairs.join(routes, PAIR, "left").join(sizes, PAIR, "left").fillna(0, ["n_required"])
+    return with_status(questions, valid, per_pair)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.orderings import factorial, orderings
 from waypost.operators.graph.loading import TaskGraph
-from waypost.operators.graph.paths import TooManyRows, path_stops, paths_per_pair
+from waypost.operators.graph.paths import TooManyRows, distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
 from waypost.runtime.checkpoints import pin, pin_and_measure
 
@@ -23,18 +23,16 @@ _SEQUENCES_PER_TASK = 2_000_000
 _MOST_ROWS = 2**63 - 1
 
 
-def shortest_paths(graph: TaskGraph, valid: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Per pair, each shortest ``task_path`` with ``n_questions`` and its ``hops``, pinned."""
-    paths = paths_per_pair(graph, valid, shortest_only=True, max_rows=max_rows)
-    task_path = F.array_join("path", ",").alias("task_path")
-    return pin(paths.select(*PAIR, task_path, "n_questions", F.col("fewest_hops").alias("hops")))
+def _stops(paths: DataFrame) -> DataFrame:
+    stops = paths.select(*PATH, "n_questions", F.posexplode("path").alias("stop_no", "dst"))
+    return stops.where(F.col("stop_no") > 0)
 
 
 def path_steps(graph: TaskGraph, paths: DataFrame) -> DataFrame:
-    """Each ``task_id`` of a path's sequences, with the ``stop_no`` that it feeds. The goal comes last, alone."""
-    stops = path_stops(paths).withColumnRenamed("task_id", "dst")
-    feeding = graph.edges.renamed(src="task_id").join_to(stops, ["dst"]).drop("dst")
-    return feeding.unionByName(paths.withColumns({"stop_no": F.col("hops") + 1, "task_id": F.col("goal_id")}))
+    """Each ``node`` of a path's sequences, with the ``stop_no`` that it feeds. The goal comes last, alone."""
+    feeding = graph.edges.renamed(src="node").join_to(_stops(paths), ["dst"]).drop("dst")
+    last = paths.withColumns({"stop_no": F.size("path"), "node": F.col("goal")})
+    return feeding.unionByName(last.select(*feeding.columns))
 
 
 def list_sequences(graph: TaskGraph, questions: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -43,19 +41,21 @@ def list_sequences(graph: TaskGraph, questions: DataFrame, max_rows: int | None
     Raises ``TooManyRows`` before listing any if there would be more than ``max_rows``.
     """
     valid = valid_questions(graph, questions)
-    steps = pin(path_steps(graph, shortest_paths(graph, valid, max_rows)))
+    paths = paths_per_pair(graph, valid, distances_to(valid, graph), max_rows=max_rows)
+    steps = pin(graph.tasks.named(path_steps(graph, paths), task_id="node"))
     n_rows = _count_rows(steps, PATH, F.max("n_questions"), max_rows)
     blocks = per_question(valid, _blocks(steps, PATH))
     return _expand(blocks, n_rows).select("question_id", "task_path", "step_sequence", "n_steps")
 
 
-def order_prerequisites(graph: TaskGraph, tasks: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``task_id, ordering`` for every ordering of the direct prerequisites of each of ``tasks``."""
-    ends = tasks.select(F.col("task_id").alias("dst"), F.lit(1).alias("stop_no")).distinct()
-    steps = pin(graph.edges.renamed(src="task_id").join_to(ends, ["dst"]))
+def order_prerequisites(graph: TaskGraph, questions: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``task_id, ordering`` for every ordering of the direct prerequisites of each stop of a shortest path."""
+    valid = valid_questions(graph, questions)
+    stops = _stops(paths_per_pair(graph, valid, distances_to(valid, graph))).select("dst", F.lit(1).alias("stop_no"))
+    steps = pin(graph.tasks.named(graph.edges.join_to(stops.distinct(), ["dst"]), task_id="src"))
     n_rows = _count_rows(steps, ["dst"], F.lit(1), max_rows)
-    listed = _expand(_blocks(steps, ["dst"]), n_rows)
-    return listed.select(F.col("dst").alias("task_id"), F.col("step_sequence").alias("ordering"))
+    listed = _expand(graph.tasks.named(_blocks(steps, ["dst"]), task_id="dst"), n_rows)
+    return listed.select("task_id", F.col("step_sequence").alias("ordering"))
 
 
 def _count_rows(steps: DataFrame, by: list[str], repeats: Column, max_rows: int | None) -> float:

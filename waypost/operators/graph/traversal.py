@@ -1,6 +1,6 @@
 """The three loops that the graph operators are made of.
 
-Each moves a frontier of ``task_id`` rows along the edges, one join and one aggregation per hop, so
+Each moves a frontier of ``node`` rows along the edges, one join and one aggregation per hop, so
 that paths which meet are merged at once and a hub costs no more than its edges. Several hops go
 into one Spark job, which shuffles or broadcasts the edges once for all of them and ends in a pinned
 table. No loop has a limit on depth.
@@ -17,7 +17,7 @@ from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup
 
-HOPS_PER_JOB = 5
+HOPS_PER_JOB = 7
 
 
 def upstream(edges: Lookup) -> Lookup:
@@ -34,6 +34,14 @@ def both_ways(edges: DataFrame) -> Lookup:
     return Lookup(edges.select(*edges.drop("src", "dst").columns, F.inline(ways)))
 
 
+def _without_nulls(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State up front the null filters that Spark would add to only one of a wave's two uses.
+
+    Both uses then have the same plan, and share one shuffle instead of computing the wave twice.
+    """
+    return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def _waves(
     frontier: DataFrame,
     edges: Lookup,
@@ -43,9 +51,10 @@ def _waves(
     allowed: Column | None = None,
 ) -> list[DataFrame]:
     """The frontier, which is ``hops`` out, after each of the next hops."""
-    steps = edges.renamed(src="task_id", dst="next_id").hinted
-    on = [*(name for name in by if name in steps.columns), "task_id"]
-    keys = [*map(F.col, by), F.col("next_id").alias("task_id")]
+    steps = edges.renamed(src="node", dst="next_node").hinted
+    on = [*(name for name in by if name in steps.columns), "node"]
+    frontier, steps = _without_nulls(frontier, [*by, "node"]), _without_nulls(steps, [*on, "next_node"])
+    keys = [*map(F.col, by), F.col("next_node").alias("node")]
     merged = [value.alias(name) for name, value in merge.items()]
     waves = []
     for hop in range(hops + 1, hops + HOPS_PER_JOB + 1):
@@ -59,42 +68,43 @@ def _waves(
 def reach(
     seeds: DataFrame, edges: Lookup, carry: Mapping[str, Column] | None = None, allowed: Column | None = None
 ) -> DataFrame:
-    """Breadth-first search: every task that can be reached from a seed, with its fewest ``hops``.
+    """Breadth-first search: every node that can be reached from a seed, with its fewest ``hops``.
 
-    The seeds' columns other than ``task_id`` and those in ``carry`` identify a search. A carried
+    The seeds' columns other than ``node`` and those in ``carry`` identify a search. A carried
     column is recomputed by its aggregate over the edges that arrive on shortest paths. Like
-    ``allowed``, which may forbid an edge, that sees the row so far, the edge's columns and ``next_id``.
+    ``allowed``, which may forbid an edge, that sees the row so far, the edge's columns and ``next_node``.
     """
     carry = carry or {}
-    by = [name for name in seeds.columns if name != "task_id" and name not in carry]
+    by = [name for name in seeds.columns if name != "node" and name not in carry]
     earliest = [F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)]
     frontier, hops = pin(seeds.withColumn("hops", F.lit(0))), 0
-    reached = [frontier]
+    reached = known = frontier
     while True:
-        visits = union_all([*reached, *_waves(frontier, edges, by, hops, carry, allowed)])
-        new = visits.groupBy(*by, "task_id").agg(*earliest).where(F.col("hops") > hops)
+        visits = union_all([known, *_waves(frontier, edges, by, hops, carry, allowed)])
+        new = visits.groupBy(*by, "node").agg(*earliest).where(F.col("hops") > hops)
         hops += HOPS_PER_JOB
         new, measured = pin_and_measure(new, n_open=F.count_if(F.col("hops") == hops))
-        reached.append(new)
+        reached = reached.unionByName(new)
         if not measured["n_open"]:
-            return union_all(reached)
+            return reached
         frontier = new.where(F.col("hops") == hops)
+        known = reached.join(frontier.select(*by).distinct(), by, "semi") if by else reached
 
 
 def chain_lengths(edges: Lookup) -> DataFrame:
-    """For each task with an incoming edge, the ``hops`` of the longest chain that ends there.
+    """For each node with an incoming edge, the ``hops`` of the longest chain that ends there.
 
-    That is null on and after a cycle. Wave n holds the tasks at which some walk of n edges ends, so
-    each wave lies within the one before; once a wave loses no task, the rest go on for ever.
+    That is null on and after a cycle. Wave n holds the nodes at which some walk of n edges ends, so
+    each wave lies within the one before; once a wave loses no node, the rest go on for ever.
     """
     by = edges.table.drop("src", "dst").columns
-    frontier, hops = edges.table.select(*by, F.col("dst").alias("task_id"), F.lit(1).alias("hops")).distinct(), 1
+    frontier, hops = edges.table.select(*by, F.col("dst").alias("node"), F.lit(1).alias("hops")).distinct(), 1
     settled = []
     while True:
         visits = union_all([frontier, *_waves(frontier, edges, by, hops, {})])
         hops += HOPS_PER_JOB
         longest, measured = pin_and_measure(
-            visits.groupBy(*by, "task_id").agg(F.max("hops").alias("hops")),
+            visits.groupBy(*by, "node").agg(F.max("hops").alias("hops")),
             n_open=F.count_if(F.col("hops") == hops),
             n_lost=F.count_if(F.col("hops") == hops - 1),
         )
@@ -102,6 +112,7 @@ def chain_lengths(edges: Lookup) -> DataFrame:
             return union_all([*settled, longest.withColumn("hops", F.nullif("hops", F.lit(hops)))])
         settled.append(longest.where(F.col("hops") < hops))
         frontier = longest.where(F.col("hops") == hops)
+        edges = Lookup(edges.table.join(frontier.withColumnRenamed("node", "src"), [*by, "src"], "semi"))
 
 
 def spread(
@@ -110,12 +121,12 @@ def spread(
     merge: Callable[[Column], Column],
     gauge: Callable[[Column], Column] = lambda value: value,
 ) -> DataFrame:
-    """Give each task the ``merge`` of its own ``value`` and those of all tasks that lead to it.
+    """Give each node the ``merge`` of its own ``value`` and those of all nodes that lead to it.
 
     ``merge`` is an aggregate for which repeats do not matter, such as a minimum or a sketch union.
     A value counts as changed, and is passed on again, when its ``gauge`` changes.
     """
-    by = values.drop("task_id", "value").columns
+    by = values.drop("node", "value").columns
     value = F.col("value")
     before_last_hop = merge(F.when(F.col("hops") < HOPS_PER_JOB, value))
     is_open = ~gauge(merge(value)).eqNullSafe(gauge(before_last_hop))
@@ -124,7 +135,7 @@ def spread(
         waves = _waves(frontier, edges, by, 0, {"value": merge(value)})
         offers = union_all([state.select(*values.columns, F.lit(0).alias("hops")), *waves])
         state, measured = pin_and_measure(
-            offers.groupBy(*by, "task_id").agg(merge(value).alias("value"), is_open.alias("is_open")),
+            offers.groupBy(*by, "node").agg(merge(value).alias("value"), is_open.alias("is_open")),
             n_open=F.count_if("is_open"),
         )
         if not measured["n_open"]:

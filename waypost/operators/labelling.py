@@ -14,6 +14,7 @@ from waypost.functions.geo import (
 )
 from waypost.operators.dedup import clean_requests, drop_copies, request_points
 from waypost.operators.nearest import Search, SiteIndex, index_sites
+from waypost.operators.reshape import with_computed
 from waypost.operators.windows import top_per_group
 
 GREAT_CIRCLE_TIE_KM = 1e-6
@@ -21,7 +22,7 @@ GREAT_CIRCLE_TIE_KM = 1e-6
 
 def located(frame: DataFrame) -> DataFrame:
     """The rows whose two position cells are coordinates, with those cells as numbers."""
-    return frame.withColumns(parsed_position()).where(is_located())
+    return with_computed(frame, parsed_position()).where(is_located())
 
 
 def usable_pois(pois: DataFrame) -> DataFrame:

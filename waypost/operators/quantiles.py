@@ -7,34 +7,39 @@ from pyspark.sql import functions as F
 
 from waypost.runtime.skew import Lookup
 
-ROWS_TO_SORT = 500_000
-_BINS = 4096
-_TARGET = ("poi_id", "name", "position")
+BINS = 4096
+_BANDS_PER_DOUBLING = 64
 
 
 def distances_at(distances: DataFrame, positions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Per POI, one column for each of ``positions``: the distance at that place in ascending order.
 
-    A position is a function of the POI's row count, from 1 to that count. Each is tracked as a range
-    of distances that holds it. While a range has too many rows to sort, a histogram narrows it to
-    one of its bins. ``distances`` is read once per pass, so pin it first.
+    A position is a function of the POI's row count, from 1 to that count. A histogram on a log scale
+    tells which range of distances holds it, and histograms of that range alone narrow it further
+    until one value is left. ``distances`` is read once per histogram, so pin it first.
     """
-    size = F.count("*").alias("n_rows"), F.min("distance").alias("low"), F.max("distance").alias("high")
-    wanted = F.create_map(*(part for name, at in positions.items() for part in (F.lit(name), at(F.col("n_rows")))))
-    ranges = Lookup(distances.groupBy("poi_id").agg(*size).select("*", F.explode(wanted).alias("name", "position")))
-
-    share = F.try_divide(F.col("distance") - F.col("low"), F.col("high") - F.col("low"))
-    bin_of_row = F.when(F.col("n_rows") > ROWS_TO_SORT, F.floor(share * _BINS)).otherwise(F.col("distance"))
-    before = F.sum("n_rows").over(Window.partitionBy(*_TARGET).orderBy("low")) - F.col("n_rows")
-    while not ranges.table.where(F.col("low") < F.col("high")).isEmpty():
-        ranges = Lookup(
-            ranges.join_to(distances, ["poi_id"])
-            .where(F.col("distance").between(F.col("low"), F.col("high")))
-            .groupBy(*_TARGET, bin_of_row.alias("bin"))
-            .agg(*size)
-            .withColumn("position", F.col("position") - before)
-            .where(F.col("position").between(1, F.col("n_rows")))
-            .drop("bin")
-        )
-    found = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in positions)
+    distance, low, high = F.col("distance"), F.col("low"), F.col("high")
+    bands = _histogram(distances, ["poi_id"], F.floor(F.log2(distance) * _BANDS_PER_DOUBLING))
+    bands = bands.withColumn("total", F.sum("n_rows").over(Window.partitionBy("poi_id")))
+    wanted = F.create_map(*(part for name, at in positions.items() for part in (F.lit(name), at(F.col("total")))))
+    ranges = _bins_with_position(bands.select("*", F.explode(wanted).alias("name", "position")))
+
+    narrower = F.when(F.col("n_rows") > BINS, F.floor(F.try_divide(distance - low, high - low) * BINS))
+    while not ranges.table.where(low < high).isEmpty():
+        inside = ranges.join_to(distances, ["poi_id"]).where(distance.between(low, high))
+        ranges = _bins_with_position(_histogram(inside, ["poi_id", "name", "position"], narrower.otherwise(distance)))
+    found = (F.max(F.when(F.col("name") == name, low)).alias(name) for name in positions)
     return ranges.table.groupBy("poi_id").agg(*found)
+
+
+def _histogram(rows: DataFrame, by: list[str], bin_of_row: Column) -> DataFrame:
+    size = F.count("*").alias("n_rows"), F.min("distance").alias("low"), F.max("distance").alias("high")
+    before = F.sum("n_rows").over(Window.partitionBy(*by).orderBy("low")) - F.col("n_rows")
+    return rows.groupBy(*by, bin_of_row.alias("bin")).agg(*size).withColumn("before", before)
+
+
+def _bins_with_position(bins: DataFrame) -> Lookup:
+    """The one bin that holds each position, which from now on counts from that bin's beginning."""
+    position = (F.col("position") - F.col("before")).alias("position")
+    ranges = bins.select("poi_id", "name", position, "n_rows", "low", "high")
+    return Lookup(ranges.where(F.col("position").between(1, F.col("n_rows"))))

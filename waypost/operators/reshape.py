@@ -1,10 +1,10 @@
 """Changes to a table's columns, and unions and matches between tables."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,16 @@ def trim_headers(frame: DataFrame) -> DataFrame:
     return frame.toDF(*trimmed_names(frame.columns))
 
 
+def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions: a later filter uses their values instead of repeating them.
+
+    Spark copies an expression into every filter on its result, but not across a generator.
+    """
+    values = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    computed = frame.withColumn("_computed", values)
+    return computed.withColumns({name: F.col("_computed")[name] for name in columns}).drop("_computed")
+
+
 def pad_columns(frame: DataFrame, schema: StructType) -> DataFrame:
     """Append, as typed nulls, the columns of ``schema`` that ``frame`` lacks."""
     missing = [field for field in schema if field.name not in frame.columns]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.jobs.ingest import ingest_lines
-from waypost.jobs.merges import merge_requests
+from waypost.jobs.merges import merge_requests, stored_requests
 from waypost.jobs.publish import count_days, publish_days
 from waypost.jobs.staged import score_files
 from waypost.plans import inputs
@@ -39,7 +39,7 @@ def merge_request_files(spark: SparkSession, data_dir: str, output_dir: str | No
     judged = pin(judge_lines(read_table(spark, data_dir, "request_lines")).drop("raw_line"))
     for files in deliveries(accepted_requests(judged), "file_id"):
         merge_requests(store, files.drop(*LINE), source="files")
-    return store.read("requests")
+    return stored_requests(store)
 
 
 def publish_labelled_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

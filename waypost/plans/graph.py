@@ -28,13 +28,13 @@ def validate_relation_lines(
 
 def direct_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's immediate prerequisites, and its numbers of prerequisites and dependents."""
-    return loading.neighbours(task_graph(spark, data_dir))
+    tasks = loading.listed_tasks(read_table(spark, data_dir, "task_lists"))
+    return loading.neighbours(tasks, loading.listed_edges(tasks, read_table(spark, data_dir, "relation_lines")))
 
 
 def task_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every direct or indirect prerequisite of every task, with the fewest hops between them."""
-    graph = task_graph(spark, data_dir)
-    return lineage.ancestors_of(graph.tasks.table, graph.edges)
+    return lineage.all_ancestors(task_graph(spark, data_dir))
 
 
 def approx_task_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def all_task_paths(spark: SparkSession, data_dir: str, max_rows: int | None = No
 
 def path_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each task after the start of each shortest path."""
-    return paths.path_stops(shortest_task_paths(spark, data_dir).drop("hops"))
+    return paths.path_tasks(shortest_task_paths(spark, data_dir).drop("hops"))
 
 
 def unavoidable_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def step_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prerequisite_orderings(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
     """Every ordering of the direct prerequisites of each task that some question's shortest path stops at."""
-    graph, questions = graph_and_questions(spark, data_dir)
-    return sequences.order_prerequisites(graph, paths.path_stops(paths.list_paths(graph, questions)), max_rows)
+    return sequences.order_prerequisites(*graph_and_questions(spark, data_dir), max_rows)
 
 
 def dependency_step_sequences(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:

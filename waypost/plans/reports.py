@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.functions.geo import parsed_position
 from waypost.operators import coverage, demand, estimates, quality, traffic
+from waypost.operators.labelling import located
 from waypost.plans import inputs
 from waypost.sources.tables import read_table
 
@@ -15,7 +15,7 @@ def request_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact positions that hold at least a thousandth of the located rows of the raw log."""
-    return quality.frequent_positions(read_table(spark, data_dir, "requests").withColumns(parsed_position()), 0.001)
+    return quality.frequent_positions(located(read_table(spark, data_dir, "requests")), share=0.001)
 
 
 def poi_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.operators.graph.loading import listed_tasks
+from waypost.operators.graph.loading import Tasks
 from waypost.operators.stats import STATISTICS
 from waypost.plans import inputs
 from waypost.plans.popularity import outlier_threshold
@@ -69,5 +69,5 @@ def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_task_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's numbers of ancestors and descendants, kept current while relations arrive."""
-    listed = listed_tasks(read_table(spark, data_dir, "task_lists"))
+    listed = Tasks(read_table(spark, data_dir, "task_lists"))
     return _final_table(tasks.task_impact(as_stream(read_table(spark, data_dir, "relation_lines")), listed), "impact")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.graph.lineage import ancestors_of
-from waypost.operators.graph.loading import EDGE, TaskGraph, listed_edges
+from waypost.operators.graph.loading import EDGE, TaskGraph, Tasks
 from waypost.operators.graph.requirements import answer_questions
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import Lookup
 from waypost.sources.store import Append, Change, Store, Upsert
 from waypost.streaming.runner import StreamJob
 
+_PAIR = ["node", "ancestor"]
 _COUNTS = ("n_ancestors", "n_descendants")
 
 
@@ -21,23 +22,26 @@ def answers(questions: DataFrame, graph: TaskGraph) -> StreamJob:
     )
 
 
-def task_impact(relation_lines: DataFrame, tasks: Lookup) -> StreamJob:
+def task_impact(relation_lines: DataFrame, tasks: Tasks) -> StreamJob:
     """Keep each task's numbers of ancestors and descendants current in ``impact``.
 
-    The store also holds the ``edges`` and the ``lineage`` so far. Every new path ends in a new edge
-    followed by old ones, so only the targets of new edges and their known descendants are searched.
+    The store also holds the ``edges`` and the ``lineage`` so far, by node. Every new path ends in a
+    new edge followed by old ones, so only the targets of new edges are searched; the ancestors that
+    they gain are handed on to their known descendants.
     """
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        stated = listed_edges(tasks, batch).select(*EDGE)
+        stated = tasks.edges_in(batch)
         old_edges = store.read("edges", like=stated)
         new_edges = pin(stated.join(old_edges, EDGE, "anti"), store.spark)
-        lineage = store.read("lineage", like=new_edges.toDF("task_id", "ancestor_id"))
-
-        targets = new_edges.select(F.col("dst").alias("task_id"))
-        below = lineage.join(targets.toDF("ancestor_id"), "ancestor_id", "semi").select("task_id")
-        found = ancestors_of(targets.union(below).distinct(), Lookup(new_edges.union(old_edges)))
-        new_pairs = pin(found.drop("hops").join(lineage, lineage.columns, "anti"))
+        lineage = store.read("lineage", like=new_edges.toDF(*_PAIR))
+
+        targets = new_edges.select(F.col("dst").alias("node")).distinct()
+        found = ancestors_of(targets, Lookup(new_edges.unionByName(old_edges))).select(*_PAIR)
+        gained = pin(found.join(lineage, _PAIR, "anti"))
+        inherited = lineage.toDF("node", "target").join(gained.toDF("target", "ancestor"), "target").select(*_PAIR)
+        new_pairs = gained.union(inherited.where(F.col("node") != F.col("ancestor"))).distinct()
+        new_pairs = pin(new_pairs.join(lineage, _PAIR, "anti"))
         return {
             "edges": Append(new_edges),
             "lineage": Append(new_pairs),
@@ -47,12 +51,12 @@ def task_impact(relation_lines: DataFrame, tasks: Lookup) -> StreamJob:
     return StreamJob(relation_lines, step)
 
 
-def _raised_counts(store: Store, tasks: Lookup, new_pairs: DataFrame) -> DataFrame:
+def _raised_counts(store: Store, tasks: Tasks, new_pairs: DataFrame) -> DataFrame:
     """The counts of the tasks in ``new_pairs``; in the first batch, of all tasks."""
-    gains = new_pairs.select("task_id", F.lit(1), F.lit(0)).union(new_pairs.select("ancestor_id", F.lit(0), F.lit(1)))
-    gains = gains.toDF("task_id", *_COUNTS)
-    if store.has_table("impact"):
-        before = store.read("impact").join(gains.select("task_id").distinct(), "task_id", "semi")
-    else:
-        before = tasks.table.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
-    return before.unionByName(gains).groupBy("task_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    ends = new_pairs.select(F.posexplode(F.array(*_PAIR)).alias("end", "node"))
+    gains = ends.groupBy("node").agg(*(F.count_if(F.col("end") == i).alias(name) for i, name in enumerate(_COUNTS)))
+    if not store.has_table("impact"):
+        return tasks.table.join(gains, "node", "left").drop("node").fillna(0)
+    before = store.read("impact").select("task_id", F.struct(*_COUNTS).alias("before"))
+    both = tasks.named(gains, task_id="node").join(before, "task_id")
+    return both.select("task_id", *((F.col(name) + F.col("before")[name]).alias(name) for name in _COUNTS))
