@@ -4,18 +4,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from waypost.runtime.session import build_session
+from tests.awkward import awkward_tables, write_tables
+from waypost.runtime.session import LOCAL_SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.ui.showConsoleProgress": "false",
-        # A zone whose clocks change during the sample data, to show that no result depends on it.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
+    # A zone whose clocks change during the sample data, to show that no result depends on it.
+    settings = {**LOCAL_SETTINGS, "spark.sql.session.timeZone": "America/New_York"}
     session = build_session("waypost-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
@@ -28,5 +24,11 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,17 +1,24 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
+from typing import TypeVar
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.plans.listing import all_queries
+from waypost.runtime.folders import Folder
 from waypost.sources.tables import SCHEMAS
 
+T = TypeVar("T")
+
 
 def make_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS[name])
@@ -67,3 +74,62 @@ def queries_with_sql() -> dict[str, tuple[Callable[[SparkSession, str], DataFram
         if find_spec(f"{query.__module__}_sql")
         and (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
     }
+
+
+def side_by_side(work: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
+    """Do independent pieces of Spark work in parallel, since on small data each mostly waits for the planner."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(piece) for name, piece in work.items()}
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that a few rows take the routes meant for very large tables."""
+    limits = {
+        "runtime.skew.BROADCAST_BYTES": -1,
+        "runtime.skew.ROWS_PER_TASK": 40,
+        "operators.nearest.index.BROADCAST_SITES": 0,
+        "operators.nearest.tiled.SITES_PER_TILE": 80,
+        "operators.nearest.tiled.POSITIONS_PER_GROUP": 100,
+        "operators.quantiles.BINS": 2,
+        "operators.clipping.TAIL_ROWS": 60,
+        "operators.graph.cycles.EDGES_PER_SEARCH": 6,
+        "operators.graph.sequences.SEQUENCES_PER_BLOCK": 4,
+        "operators.graph.requirements.TASKS_PER_SLICE": 50,
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for name, limit in limits.items():
+            patch.setattr(f"waypost.{name}", limit)
+        with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just ``after``, a store's commit with this number becomes visible."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        is_due = int(name.removesuffix(".json")) == number
+        if after or not is_due:
+            publish(folder, name, text)
+        if is_due:
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield

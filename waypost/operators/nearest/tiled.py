@@ -21,6 +21,7 @@ SITES_PER_TILE = 100_000
 POSITIONS_PER_GROUP = 500_000
 _SAMPLED_PER_TILE = 64
 _MAX_SAMPLE = 1 << 20
+_GROUP = ("_tile", "_group")
 
 
 def tiled_index(sites: DataFrame, search: Search) -> Callable[[DataFrame], DataFrame]:
@@ -96,7 +97,9 @@ def _search_tiles(visits: DataFrame, sites: DataFrame, search: Search) -> DataFr
         return matched.append_column("poi_id", residents["poi_id"].take(found))
 
     schema = f"{visits.select(*keys).schema.toNullable().toDDL()}, distance DOUBLE, poi_id STRING"
-    return visits.groupBy("_tile", "_group").cogroup(sites.groupBy("_tile", "_group")).applyInArrow(search_tile, schema)
+    visitors = visits.select(*_GROUP, *keys).groupBy(*_GROUP)
+    residents = sites.select(*_GROUP, "poi_id", *search.site_columns).groupBy(*_GROUP)
+    return visitors.cogroup(residents).applyInArrow(search_tile, schema)
 
 
 def _best_of_tiles(found: DataFrame, search: Search) -> DataFrame:
