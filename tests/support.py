@@ -105,12 +105,14 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
         "operators.clipping.TAIL_ROWS": 60,
         "operators.graph.cycles.EDGES_PER_SEARCH": 6,
         "operators.graph.sequences.SEQUENCES_PER_BLOCK": 4,
-        "operators.graph.requirements.TASKS_PER_SLICE": 50,
     }
     with pytest.MonkeyPatch.context() as patch:
         for name, limit in limits.items():
             patch.setattr(f"waypost.{name}", limit)
-        with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with (
+            spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+            spark_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k"),
+        ):
             yield
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.graphs import EXAMPLE_EDGES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, make_table
 from waypost.cli import main
 from waypost.sources.csv_files import read_csv
 
@@ -23,8 +23,11 @@ def run(spark, tmp_path):
         "pois.csv": POIS,
         "tasks.txt": ",".join(sorted({task for edge in EXAMPLE_EDGES for task in edge})),
         "edges.txt": "".join(f"{src}->{dst}\r\n" for src, dst in EXAMPLE_EDGES) + "no arrow\n",
+        "changes.csv": "change_id,changed_at,poi_id,change_type,latitude,longitude\n1,2025-03-03,A,delete,,\n",
+        "inbox/new.csv": "_ID,Latitude,Longitude\n9,-6,0\n8,-5,0\n",
         "questions.csv": "question_id, start_id, goal_id\n5,94,56\n",
     }
+    (tmp_path / "inbox").mkdir()
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
 
@@ -53,6 +56,9 @@ FILES = "--request-lines @requests.csv --store @store"
         (f"publish {LOCATIONS} --table @table --day 2025-03-04", "n_rows", [(1,)]),
         (f"ingest {FILES}", "line_no request_id", [(2, 2), (3, 1), (4, 3)]),
         (f"score-from-files {FILES} --pois @pois.csv", "poi_id popularity", [("A", -2.4), ("B", 2.6)]),
+        (f"merge-files {FILES} --requests @requests.csv", "request_id found_in", [(1, "both"), (3, "both")]),
+        ("merge-changes --pois @pois.csv --poi-changes @changes.csv --store @store", "poi_id", [("A2",), ("B",)]),
+        (f"stream-alerts {LOCATIONS} --inbox @inbox --store @store", "request_id poi_id", [(9, "A")]),
         (f"dependencies {GRAPH} --questions @questions.csv", "*", [(5, "94,56", "94,56", 2)]),
     ],
 )
@@ -60,6 +66,20 @@ def test_jobs_run_alone_from_text_files(run, command, columns, expected):
     assert_same_rows(run(command).select(*columns.split()), expected)
 
 
+@pytest.mark.parametrize(
+    "command, table, row, condition",
+    [
+        ("stream-cleanup", "requests", (1, *[None] * 5, "3", "4", None), "request_id = 1"),
+        ("stream-pois statistics --pois @pois.csv", "requests", (1, *[None] * 5, "3", "4", None), "radius = 5"),
+        (f"stream-answers {GRAPH}", "questions", (1, "94", "56"), "task_path = '94,56'"),
+        ("stream-impact --task-lists @tasks.txt", "relation_lines", (1, "94->56"), "n_ancestors = 1"),
+    ],
+)
+def test_streams_catch_up_with_their_inbox(spark, run, tmp_path, command, table, row, condition):
+    make_table(spark, table, [row]).write.parquet(str(tmp_path / "arrivals"))
+    assert run(f"{command} --inbox @arrivals --store @store").where(condition).count() == 1
+
+
 def test_dependencies_as_a_wide_table(run):
     table = run(f"dependencies {GRAPH} --ask 73 36 --wide")
     assert table.count() == 108
@@ -78,6 +98,7 @@ def test_ready_made_query_is_shown(spark, awkward_dir, capsys):
         ("cleanup --requests @pois.csv", "lacks the columns ['_ID']"),
         (f"dependencies {GRAPH} --ask 73 36 --strict", "'no arrow'"),
         (f"dependencies {GRAPH} --ask 73 36 --max-rows 100", "108 rows"),
+        ("export quarantine --store @store", "no committed table 'quarantine'"),
         ("query dedup_pois --data-dir @tables --max-rows 1", "does not take max_rows"),
     ],
 )

@@ -145,8 +145,7 @@ def test_malformed_lines_can_be_fatal(spark, line, fails):
         parse_relations(make_table(spark, "relation_lines", [(1, line)]), on_malformed="fail")
 
 
-def test_run_order_respects_every_edge_and_reports_cycles(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("waypost.operators.graph.requirements.TASKS_PER_SLICE", 50)
+def test_run_order_respects_every_edge_and_reports_cycles(spark, awkward_dir, tmp_path):
     blocked = dict(rows_of(run_sql(awkward_dir, questions_sql.CYCLE_BLOCKED_QUESTIONS)))
     required = [row for row in rows_of(run_sql(awkward_dir, questions_sql.REQUIRED_TASKS)) if row[0] not in blocked]
 

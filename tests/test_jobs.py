@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, make_table, rows_of, stop_at_commit
 from waypost.jobs import merges
-from waypost.jobs.ingest import ingest_lines
+from waypost.jobs.ingest import ingest_folder
 from waypost.jobs.publish import publish_days
 from waypost.jobs.staged import score_files
 from waypost.operators.catalog import apply_changes
@@ -17,7 +17,6 @@ from waypost.plans.files import popularity_from_files
 from waypost.plans.files_sql import POPULARITY_FROM_FILES
 from waypost.sources.store import Append, Replace, Store, Upsert
 from waypost.sources.tables import read_table
-from waypost.sources.text_files import read_lines
 
 
 @pytest.fixture
@@ -63,14 +62,14 @@ def test_a_second_writer_cannot_overwrite_a_commit(reopen, pairs):
         second.commit("second", table=Append(pairs(("b", 2))))
 
 
-def test_ingest_quarantines_bad_lines_and_loads_no_file_twice(spark, reopen, tmp_path):
+def test_ingest_quarantines_bad_lines_and_loads_no_file_twice(reopen, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # The broken lines are made up for this test.
     files = {"a.csv": "_ID,Latitude,Longitude\n1,0,0\n\nx,0,0\n2,0\n", "b.csv": "Longitude,_ID,Latitude\r\n5,3,4\r\n"}
     for name in ("a.csv", "a.csv", "b.csv"):
         (inbox / name).write_bytes(files[name].encode())
-        ingest_lines(reopen(), read_lines(spark, str(inbox)))
+        ingest_folder(reopen(), str(inbox))
 
     requests = reopen().read("requests").select("line_no", "request_id", "latitude")
     assert_same_rows(requests, [(2, 1, "0"), (2, 3, "4")])

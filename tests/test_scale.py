@@ -1,7 +1,9 @@
 """Properties of plans and of the runtime helpers that matter only on large data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, nothing_is_small, spark_setting
 from waypost.operators.labelling import index_pois, label_with_ties, located
-from waypost.operators.windows import rank_in_buckets, with_next
+from waypost.operators.windows import with_next, with_rank
 from waypost.plans.popularity import analyze_poi_density
 from waypost.plans.reports import sample_requests_per_poi
-from waypost.runtime.checkpoints import pin_and_count, shared_folder
+from waypost.runtime.checkpoints import pin, pin_and_count, shared_folder, short_lived_pins
 from waypost.runtime.skew import Lookup, salted_join
 from waypost.sources.tables import read_table
 
@@ -68,11 +70,22 @@ def test_lookups_are_broadcast_by_bytes_rather_than_rows(spark, monkeypatch):
     assert not Lookup(spark.range(1).select(F.array(F.struct(F.lit("x" * 20_000).alias("a"))).alias("wide"))).is_small
 
 
-def test_bucketed_windows_equal_plain_ones(skewed):
-    rows, bucket = skewed.dropna(), F.floor(F.col("id") / 700)
+def test_bucketed_windows_equal_plain_ones(spark, skewed):
     in_order = Window.partitionBy("key").orderBy("id")
-    assert_same_rows(with_next(rows, ["key"], bucket, "id", "next"), rows.select("*", F.lead("id").over(in_order)))
-    assert_same_rows(rank_in_buckets(rows, ["key"], bucket, ["id"], "rank"), rows.select("*", F.rank().over(in_order)))
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_same_rows(with_next(skewed, ["key"], "id", "next"), skewed.select("*", F.lead("id").over(in_order)))
+        assert_same_rows(with_rank(skewed, ["key"], ["id"], "rank"), skewed.select("*", F.rank().over(in_order)))
+        overall = F.rank().over(Window.orderBy("key"))
+        assert_same_rows(with_rank(skewed, [], ["key"], "rank"), skewed.select("*", overall))
+
+
+def test_short_lived_pins_are_removed_and_others_stay(spark):
+    lasting = pin(spark.range(3))
+    with short_lived_pins(spark):
+        (file,) = pin(lasting.coalesce(1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert lasting.count() == pin(lasting).count() == 3
 
 
 def test_pinned_tables_are_files_in_the_shared_folder(spark):

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_rows, make_table, rows_of, run_sql, side_by_side, stop_at_commit
 from waypost.operators.graph.loading import Tasks
 from waypost.plans import inputs, popularity_sql, questions_sql, streams_sql
-from waypost.plans.popularity import outlier_threshold
 from waypost.plans.streams import stream_answer_questions, stream_cleanup_requests
-from waypost.sources.replay import as_file_stream, as_stream, with_original_lines
+from waypost.sources.replay import as_stream
 from waypost.sources.store import Store
 from waypost.sources.tables import SCHEMAS, read_table
+from waypost.sources.text_files import scan_lines
 from waypost.streaming import requests, tasks
 from waypost.streaming.alerts import outlier_alerts
 from waypost.streaming.popularity import popularity_board
@@ -23,7 +23,6 @@ EXPECTED = {
     "answers": f"SELECT question_id, status, hops FROM ({questions_sql.STEP_SEQUENCE_COUNTS})",
     "impact": streams_sql.STREAM_TASK_IMPACT,
     "board": streams_sql.STREAM_POI_POPULARITY,
-    "alerts": streams_sql.STREAM_OUTLIER_ALERTS,
     "visits": streams_sql.STREAM_POI_VISITS,
     "hours": streams_sql.STREAM_POI_HOURLY_TRAFFIC,
     "statistics": streams_sql.STREAM_POI_DENSITY,
@@ -32,6 +31,18 @@ EXPECTED = {
 }
 
 
+def alert_job(spark, inbox):
+    # The files, including their broken lines, are made up for this test.
+    files = ["_ID,Latitude,Longitude\n1,3,4\n2,0,6\nx,0,9\n", "Longitude,Latitude,_ID\r\n0,10,3\r\n", "a,b\n4,0\n"]
+    for number, text in enumerate(files):
+        (inbox / f"{number}.csv").write_bytes(text.encode())
+    return outlier_alerts(
+        scan_lines(spark.readStream.option("maxFilesPerTrigger", 1), str(inbox)),
+        make_table(spark, "pois", [("A", "0", "0"), ("new", "20", "0")]),
+        spark.createDataFrame([("A", 5.0)], ["poi_id", "threshold"]),
+    )
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory):
     """Each job's store after a stop right after its first commit, and another right before its second."""
@@ -41,7 +52,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
         "answers": tasks.answers(as_stream(table("questions"), 2), inputs.task_graph(spark, awkward_dir)),
         "impact": tasks.task_impact(as_stream(table("relation_lines"), 2), Tasks(table("task_lists"))),
         "board": popularity_board(arriving, pois),
-        "alerts": outlier_alerts(as_file_stream(table("request_lines")), pois, outlier_threshold(spark, awkward_dir)),
+        "alerts": alert_job(spark, tmp_path_factory.mktemp("inbox")),
         "visits": requests.visits(arriving, pois),
         "hours": requests.hourly_traffic(arriving, pois),
         "statistics": requests.density(arriving, pois),
@@ -64,15 +75,14 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("table", EXPECTED)
 def test_resuming_neither_loses_nor_repeats_rows(interrupted, awkward_dir, table):
     stored, expected = interrupted[table].result().read(table), run_sql(awkward_dir, EXPECTED[table])
-    stored = with_original_lines(stored) if table == "alerts" else stored
     assert_same_rows(stored.select(*expected.column_names), rows_of(expected))
 
 
-def test_rejected_lines_are_quarantined_once(interrupted):
-    rejected = rows_of(with_original_lines(interrupted["alerts"].result().read("quarantine")))
-    assert len(rejected) == len(set(rejected))
-    assert {row[-1] for row in rejected} == {"bad_header", "malformed", "bad_id"}
-    assert (5, 2, "1,0,0", "bad_header") in rejected
+def test_each_alert_is_raised_and_each_bad_line_set_aside_once(interrupted):
+    store = interrupted["alerts"].result()
+    alerts = [(3, 2, "A", 6.0, 5.0), (2, 3, "A", 10.0, 5.0), (2, 3, "new", 10.0, None)]
+    assert_same_rows(store.read("alerts").drop("file_id"), alerts)
+    assert_same_rows(store.read("quarantine").drop("file_id"), [(4, "x,0,9", "bad_id"), (2, "4,0", "bad_header")])
 
 
 def test_a_late_request_unites_two_stored_visits(spark, tmp_path):

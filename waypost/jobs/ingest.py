@@ -6,6 +6,7 @@ from waypost.runtime.checkpoints import pin_and_count
 from waypost.runtime.skew import lookup_join
 from waypost.sources.request_files import accepted_requests, judge_lines, rejected_lines
 from waypost.sources.store import Append, Store
+from waypost.sources.text_files import read_lines
 
 
 def _not_yet_loaded(store: Store, lines: DataFrame) -> DataFrame:
@@ -22,3 +23,8 @@ def ingest_lines(store: Store, lines: DataFrame) -> None:
             quarantine=Append(rejected_lines(judged)),
             files=Append(judged.select("file_id").distinct()),
         )
+
+
+def ingest_folder(store: Store, folder: str) -> None:
+    """Load the CSV files of ``folder`` that are new. A file is known by its path."""
+    ingest_lines(store, read_lines(store.spark, folder, skip=store.read("files") if store.has_table("files") else None))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.clock import date_of, seconds_between
+from waypost.functions.clock import seconds_between
 from waypost.functions.geo import POSITION, chord_to_km, is_on_globe, unit_vector
 from waypost.operators.dedup import request_points
 from waypost.operators.labelling import label_first
@@ -58,7 +58,7 @@ def _count_jumps(fixes: DataFrame) -> DataFrame:
     """Moves between a device's consecutive requests, and those faster than an airliner."""
     vector = unit_vector()
     track = fixes.withColumns(vector).select("device_id", F.struct("ts", *vector).alias("here"))
-    moves = with_next(track, ["device_id"], date_of("here.ts"), "here", "there")
+    moves = with_next(track, ["device_id"], "here", "there")
     here, there = F.col("here"), F.col("there")
     km = chord_to_km(F.sqrt(sum((here[axis] - there[axis]) ** 2 for axis in vector)))
     possible_km = POSITION_NOISE_KM + TOP_SPEED_KMH * seconds_between(here["ts"], there["ts"]) / 3600

@@ -80,8 +80,8 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 def poi_versions(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Each position that a POI has had, from ``valid_from`` up to but not including ``valid_to``."""
     edits = latest_entries(change_entries(changes), by=["poi_id", "changed_at"])
-    history = pin(initial_entries(catalog).unionByName(edits).withColumnRenamed("changed_at", "valid_from"))
-    spans = with_next(history, ["poi_id"], hour_number("valid_from"), "valid_from", "valid_to")
+    history = initial_entries(catalog).unionByName(edits).withColumnRenamed("changed_at", "valid_from")
+    spans = with_next(history, ["poi_id"], "valid_from", "valid_to")
     valid_to = F.coalesce("valid_to", F.expr(_FOR_EVER)).alias("valid_to")
     return located(spans.where("is_open")).select("poi_id", *POSITION, "valid_from", valid_to)
 

@@ -101,9 +101,10 @@ def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool) -> DataFrame:
         "hops_left": F.coalesce("step_left", "hops_left"),
         "closest": F.least("step_left", "closest"),
     }
+    columns = [stepped.get(name, F.col(name)).alias(name) for name in walks.columns]
+    table, is_alive = steps.hinted, has_step | (F.col("hops_left") == 0)
     for _ in range(_STEPS_PER_JOB):
-        joined = walks.join(steps.hinted, can_step, "left").where(has_step | (F.col("hops_left") == 0))
-        walks = joined.withColumns(stepped).select(*walks.columns)
+        walks = walks.join(table, can_step, "left").where(is_alive).select(*columns)
     return walks
 
 
@@ -134,7 +135,7 @@ def count_paths(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     edges = Lookup(lookup_join(graph.edges.table, orders, ["dst"]))
     counts = {"n_paths": F.sum("n_paths"), "n_sequences": F.sum(F.col("n_sequences") * F.col("n_orders"))}
     to_goal = reach(_seeds(valid).withColumns(dict.fromkeys(counts, F.lit(1.0))), upstream(edges), counts)
-    per_pair = to_goal.select(F.col("node").alias("start"), "goal", "hops", *counts)
+    per_pair = at_start(to_goal, distinct_pairs(valid)).select(*PAIR, "hops", *counts)
     return with_status(questions, valid, per_pair).fillna(0.0, list(counts))
 
 

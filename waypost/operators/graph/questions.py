@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waypost.functions.text import trimmed
 from waypost.operators.graph.loading import TaskGraph
 from waypost.runtime.checkpoints import pin
+from waypost.runtime.skew import lookup_join
 
 PAIR = ["start", "goal"]
 
@@ -27,11 +28,11 @@ def distinct_pairs(valid: DataFrame) -> DataFrame:
 
 def per_question(valid: DataFrame, per_pair: DataFrame) -> DataFrame:
     """Hand the rows of each pair to every question that asks for it."""
-    return valid.join(per_pair, PAIR).drop(*PAIR, "n_questions")
+    return lookup_join(valid, per_pair, PAIR).drop(*PAIR, "n_questions")
 
 
 def with_status(questions: DataFrame, valid: DataFrame, per_pair: DataFrame) -> DataFrame:
     """Every question with the one row of its pair, if any, and a ``status`` that follows from ``hops``."""
-    answers = questions.select("question_id").join(valid.join(per_pair, PAIR, "left"), "question_id", "left")
+    answers = questions.select("question_id").join(lookup_join(valid, per_pair, PAIR, "left"), "question_id", "left")
     status = F.when(F.col("goal").isNull(), "invalid").when(F.col("hops").isNull(), "unreachable").otherwise("ok")
     return answers.select("question_id", status.alias("status"), *per_pair.drop(*PAIR).columns)

@@ -10,12 +10,10 @@ from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import at_start, distances_to, routes_to
 from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question, valid_questions, with_status
 from waypost.operators.graph.traversal import both_ways, chain_lengths
-from waypost.operators.windows import rank_in_buckets
-from waypost.runtime.checkpoints import pin, pin_and_count
+from waypost.operators.windows import with_rank
+from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import Lookup, lookup_join
 
-TASKS_PER_SLICE = 2_000_000
-
 
 def starts_and_goals(valid: DataFrame) -> DataFrame:
     """Every node whose ancestors are needed, as the ``goal`` of a search."""
@@ -66,11 +64,8 @@ def blocked_questions(levels: DataFrame) -> DataFrame:
 
 def number_steps(levels: DataFrame) -> DataFrame:
     """From ``level_required``: one repeatable order, ``step_no`` from 1, for each question that has any."""
-    runnable, n_rows = pin_and_count(levels.join(blocked_questions(levels), "question_id", "anti"))
-    # Tasks of one level may run in any order, so a wide level is numbered in independent slices.
-    slice_no = F.pmod(F.xxhash64("task_id"), F.lit(n_rows // TASKS_PER_SLICE + 1))
-    bucket = F.struct("task_level", slice_no.alias("slice_no"))
-    return rank_in_buckets(runnable, ["question_id"], bucket, ["task_id"], "step_no").drop("task_level")
+    runnable = lookup_join(levels, blocked_questions(levels), ["question_id"], "anti")
+    return with_rank(runnable, ["question_id"], ["task_level", "task_id"], "step_no").drop("task_level")
 
 
 def find_slack(graph: TaskGraph, questions: DataFrame) -> DataFrame:

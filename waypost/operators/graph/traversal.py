@@ -2,8 +2,8 @@
 
 Each moves a frontier of ``node`` rows along the edges, one join and one aggregation per hop, so
 that paths which meet are merged at once and a hub costs no more than its edges. Several hops go
-into one Spark job, which shuffles or broadcasts the edges once for all of them and ends in a pinned
-table. No loop has a limit on depth.
+into one Spark job that ends in a pinned table. The edges are broadcast once for all of them if they
+are few, and otherwise shuffled once, with the edges of hubs salted. No loop has a limit on depth.
 
 An edge table may hold many separate graphs: the columns it shares with the frontier tell them apart.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
-from waypost.runtime.skew import Lookup
+from waypost.runtime.skew import Lookup, Salted
 
 HOPS_PER_JOB = 7
 
@@ -54,11 +54,12 @@ def _waves(
     steps = edges.renamed(src="node", dst="next_node").hinted
     on = [*(name for name in by if name in steps.columns), "node"]
     frontier, steps = _without_nulls(frontier, [*by, "node"]), _without_nulls(steps, [*on, "next_node"])
+    hubs_split = None if edges.is_small else Salted(steps, on, spread_by="next_node")
     keys = [*map(F.col, by), F.col("next_node").alias("node")]
     merged = [value.alias(name) for name, value in merge.items()]
     waves = []
     for hop in range(hops + 1, hops + HOPS_PER_JOB + 1):
-        moved = frontier.join(steps, on)
+        moved = hubs_split.join(frontier) if hubs_split else frontier.join(steps, on)
         moved = moved if allowed is None else moved.where(allowed)
         frontier = moved.groupBy(*keys).agg(F.lit(hop).alias("hops"), *merged)
         waves.append(frontier)

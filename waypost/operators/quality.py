@@ -9,6 +9,8 @@ from waypost.operators.dedup import content_of, fingerprint
 from waypost.runtime.checkpoints import pin_and_count
 from waypost.runtime.skew import lookup_join
 
+_EXPECTED_IN_SAMPLE = 400
+
 
 def daily_quality(requests: DataFrame) -> DataFrame:
     """Per day: rows delivered again under the same id, copies under other ids, and unusable positions."""
@@ -38,10 +40,13 @@ def daily_quality(requests: DataFrame) -> DataFrame:
 def frequent_positions(points: DataFrame, share: float) -> DataFrame:
     """The exact positions that hold at least ``share`` of the located points, with their ``n_rows``.
 
-    A frequent-items summary names a few candidates and misses none; a second pass counts only those.
-    The many positions that occur once or twice are never shuffled.
+    A sample names the candidates, and only those are then counted, exactly. The many positions that
+    occur once or twice are never shuffled. A position at the limit is expected 400 times in the sample
+    and needs 200, so the chance of missing it is below 10^-21.
     """
     positions, n_rows = pin_and_count(points.where(is_located()).select(*POSITION))
-    summary = positions.select(F.struct(*POSITION).alias("position")).freqItems(["position"], share / 2)
-    candidates = lookup_join(positions, summary.select(F.inline("position_freqItems")), POSITION, "semi")
-    return candidates.groupBy(*POSITION).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") / n_rows >= share)
+    fraction = min(1.0, _EXPECTED_IN_SAMPLE / max(share * n_rows, 1))
+    sampled = positions.sample(fraction, seed=0).groupBy(*POSITION).count()
+    candidates = sampled.where(F.col("count") >= fraction * share * n_rows / 2)
+    counts = lookup_join(positions, candidates, POSITION, "semi").groupBy(*POSITION).agg(F.count("*").alias("n_rows"))
+    return counts.where(F.col("n_rows") / n_rows >= share)

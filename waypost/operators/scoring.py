@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.normal import normal_cdf
-from waypost.operators.windows import rank_in_buckets
+from waypost.operators.windows import with_rank
 from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import lookup_join
 
@@ -55,7 +55,5 @@ def with_scaled_popularity(stats: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def with_density_rank(stats: DataFrame) -> DataFrame:
     """Add ``density_rank``: 1 plus the number of denser POIs, and null without a density."""
-    # Sixteen buckets per doubling, densest first; a double's range allows only some 34,000 of them.
-    bucket = F.coalesce(F.rint(-16 * F.log2("density")), F.lit(float("inf")))
-    ranked = rank_in_buckets(stats, [], bucket, [F.desc("density")], "density_rank")
+    ranked = with_rank(stats, [], [F.desc("density")], "density_rank")
     return ranked.withColumn("density_rank", F.when(F.col("density").isNotNull(), F.col("density_rank")))

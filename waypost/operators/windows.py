@@ -1,7 +1,7 @@
 """Window functions for groups that are too large for one task.
 
-The caller cuts each group into buckets that follow its order. The window then runs per bucket, and
-a table with one row per bucket carries what is needed across their borders.
+Range partitioning cuts the rows, in order, into buckets of about equal size, so a large group spans
+many. The window runs per bucket, and one row per group and bucket carries what crosses their borders.
 """
 
 from collections.abc import Sequence
@@ -9,22 +9,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypost.runtime.checkpoints import pin
 
-def rank_in_buckets(
-    frame: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Add the BIGINT ``name``: each row's rank within its group, ordered by ``bucket`` and then ``order``."""
+
+def _in_buckets(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """The ranges come from a sample, so the result is pinned. ``frame`` is read twice."""
+    return pin(frame.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
+
+
+def with_rank(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the BIGINT ``name``: each row's rank within its group, or within all rows if ``by`` is empty."""
     keys = [*by, "_bucket"]
-    rows = frame.withColumn("_bucket", bucket)
+    rows = _in_buckets(frame, *by, *order)
     so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket"))
-    offsets = rows.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("_before"))
-    rank = F.col("_before") + F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.join(offsets, keys).select(*frame.columns, rank.alias(name))
+    offsets = rows.groupBy(*keys).count().select(F.struct(*keys).alias("_of"), (so_far - F.col("count")).alias("_skip"))
+    rank = F.col("_skip") + F.rank().over(Window.partitionBy("_of").orderBy(*order))
+    return rows.withColumn("_of", F.struct(*keys)).join(offsets, "_of").select(*frame.columns, rank.alias(name))
 
 
-def with_next(frame: DataFrame, by: Sequence[str], bucket: Column, value: str, name: str) -> DataFrame:
+def with_next(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the following ``value`` of the row's group in ascending order, null after the last."""
-    rows = frame.withColumn("_bucket", bucket)
+    rows = _in_buckets(frame, *by, value)
     # Each bucket lends its first value to the bucket before it.
     lent = (
         rows.groupBy(*by, "_bucket")

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.operators.graph.loading import Tasks
 from waypost.operators.stats import STATISTICS
 from waypost.plans import inputs
-from waypost.plans.popularity import outlier_threshold
-from waypost.sources.replay import as_file_stream, as_stream, with_original_lines
+from waypost.sources.replay import as_stream
 from waypost.sources.tables import read_table
 from waypost.streaming import requests, tasks
-from waypost.streaming.alerts import outlier_alerts
 from waypost.streaming.popularity import popularity_board
 from waypost.streaming.runner import StreamJob
 
@@ -54,13 +52,6 @@ def stream_poi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(requests.visits(*_requests_and_pois(spark, data_dir)), "visits")
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for the lines of arriving request files that exceed the thresholds of the request log."""
-    files = as_file_stream(read_table(spark, data_dir, "request_lines"))
-    job = outlier_alerts(files, read_table(spark, data_dir, "pois"), outlier_threshold(spark, data_dir))
-    return with_original_lines(_final_table(job, "alerts"))
-
-
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving question's status, one shortest path and number of required tasks."""
     graph, questions = inputs.graph_and_questions(spark, data_dir)

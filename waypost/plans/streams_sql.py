@@ -1,7 +1,6 @@
 """The final tables of the queries in ``streams`` that do not depend on arrival order, stated in DuckDB SQL."""
 
-from waypost.plans.files_sql import INGEST_REQUEST_FILES
-from waypost.plans.inputs_sql import GRAPH, LOCATIONS, STATISTICS, distance, located, parsed
+from waypost.plans.inputs_sql import GRAPH, LOCATIONS, STATISTICS, parsed
 
 STREAM_LABEL_REQUESTS = f"""{LOCATIONS}
 SELECT DISTINCT request_id, ts, poi_id, distance
@@ -26,15 +25,6 @@ SELECT device_id, poi_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n
 FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY device_id, poi_id ORDER BY ts) AS visit_no FROM marked)
 GROUP BY device_id, poi_id, visit_no"""
 
-STREAM_OUTLIER_ALERTS = f"""{LOCATIONS},
-arrivals AS (
-    SELECT file_id, line_no, request_id, poi_id, {distance("p", "s")} AS distance
-    FROM {located(f"({INGEST_REQUEST_FILES})")} p, sites s
-    QUALIFY distance = min(distance) OVER (PARTITION BY file_id, line_no)
-)
-SELECT arrivals.*, threshold FROM arrivals LEFT JOIN thresholds USING (poi_id)
-WHERE threshold IS NULL OR distance > threshold"""
-
 STREAM_TASK_IMPACT = f"""{GRAPH}
 SELECT task_id, count(*) - 1 AS n_ancestors, n_descendants
 FROM lineage JOIN (SELECT ancestor_id AS task_id, count(*) - 1 AS n_descendants FROM lineage GROUP BY 1) USING (task_id)

@@ -7,15 +7,22 @@ the optimizer sees true sizes instead of estimates that compound with every iter
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.runtime.folders import Folder
+from waypost.runtime.folders import ScratchFolder
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
-_scratch_by_application: dict[str, str] = {}
+_application_scratch: dict[tuple[str, str], str] = {}
+_short_lived_scratch: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,17 +30,30 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if _SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own scratch folder in the shared folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        _scratch_by_application[application] = Folder(spark, shared_folder(spark)).new_scratch_folder("waypost")
-    return f"{_scratch_by_application[application]}/{purpose}-{uuid.uuid4().hex}"
+    parent = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, parent
+    if owner not in _application_scratch:
+        _application_scratch[owner] = ScratchFolder(spark, parent).path
+    return f"{_short_lived_scratch.get() or _application_scratch[owner]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread pins inside the block when it ends, so that a long-running job does not pile it up."""
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    token = _short_lived_scratch.set(scratch.path)
+    try:
+        yield
+    finally:
+        _short_lived_scratch.reset(token)
+        scratch.discard()
 
 
 def pin(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:

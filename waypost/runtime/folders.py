@@ -38,10 +38,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def new_scratch_folder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that lasts until this application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        scratch = self._hadoop_path(self._root, name)
-        self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
-        return f"{self.path}/{name}"
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

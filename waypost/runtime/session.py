@@ -19,16 +19,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For samples of a few megabytes on one machine, where start-up costs outweigh the work.
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.buffer.pageSize": "4m",
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.ui.showConsoleProgress": "false",
-}
-
 
 def build_session(
     app_name: str = "waypost", master: str | None = None, settings: Mapping[str, str] | None = None

@@ -61,28 +61,40 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti shuffle join that deals the rows of each hot key out to several tasks.
+    """An inner, left, semi or anti shuffle join that deals the ``rows`` of each hot key out to several tasks."""
+    return Salted(rows, on).join(table, how)
 
-    A sample only decides how many tasks a key gets; every row is joined. The salt is the row's
-    partition, which is the same when a task is retried and separates even identical rows.
+
+class Salted:
+    """Skewed rows, prepared for shuffle joins in which the other side is copied once per salt.
+
+    A sample only decides how many tasks a key gets; every row is joined. The salt comes from the
+    column ``spread_by``, or else from the row's partition, which separates even identical rows. Both
+    are the same when a task is retried.
     """
-    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    hot_keys, n_hot = pin_and_count(
-        rows.sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
-        .groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") / min(_SAMPLED_PER_TASK, ROWS_PER_TASK)).cast("int").alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_key")
-        .limit(_MAX_SALTED_KEYS)
-    )
-    if not n_hot:
-        return rows.join(table, list(on), how)
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", key).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_n_salts")
 
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.spark_partition_id(), n_salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str | None = None):
+        self._rows, self._on = rows, list(on)
+        self._spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+        self._key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+        self._hot_keys, self._n_hot = pin_and_count(
+            rows.select(*on)
+            .sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
+            .groupBy(self._key.alias("_key"))
+            .agg(F.ceil(F.count("*") / min(_SAMPLED_PER_TASK, ROWS_PER_TASK)).cast("int").alias("_n_salts"))
+            .where(F.col("_n_salts") > 1)
+            .orderBy(F.desc("_n_salts"), "_key")
+            .limit(_MAX_SALTED_KEYS)
+        )
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if not self._n_hot:
+            return self._rows.join(table, self._on, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        dealt = self._with_salt(self._rows, F.pmod(self._spread, n_salts))
+        copied = self._with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(copied, [*self._on, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_key", self._key).join(F.broadcast(self._hot_keys), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_n_salts")

@@ -39,7 +39,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The paths of the files with each header: as much as Spark's own file listing holds."""
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    headers = lines.where(~is_blank("value")).groupBy("_metadata.file_path").agg(F.first("value").alias("header"))
+    lines = lines.where(~is_blank("value")).select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    headers = lines.toDF("file", "line", "row_no").groupBy("file").agg(F.min_by("line", "row_no"))
     layouts = defaultdict(list)
     for file, header in headers.collect():
         layouts[tuple(trimmed_names(next(csv.reader([header]))))].append(file)

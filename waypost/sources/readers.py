@@ -17,12 +17,15 @@ _TEXT_READERS = {
 }
 
 
+def is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``path`` in the shape of the named input table. Raises if it is missing or lacks a column."""
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    if not is_parquet and table in _TEXT_READERS:
+    if not is_table(path) and table in _TEXT_READERS:
         return _TEXT_READERS[table](spark, path)
-    frame = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
+    frame = spark.read.parquet(path) if is_table(path) else read_csv(spark, path)
     schema = StructType.fromDDL(SCHEMAS[table])
     if missing := [name for name in schema.names if name not in frame.columns]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {frame.columns}")

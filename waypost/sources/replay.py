@@ -6,15 +6,12 @@ Every row is delivered exactly once and unchanged.
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from waypost.runtime.checkpoints import new_work_folder, pin_and_count
-from waypost.sources.text_files import scan_lines
+from waypost.runtime.checkpoints import new_work_folder
 
 N_DELIVERIES = 3
-LINES_PER_FILE = 200_000
 _MAX_FILES_PER_BATCH = 10_000
 
 
@@ -25,46 +22,11 @@ def deliveries(table: DataFrame, arrival: str, count: int = N_DELIVERIES) -> lis
     return [table.where(started & ~ended) for started, ended in pairwise(starts)]
 
 
-def _paced_reader(spark: SparkSession, n_files: int, n_batches: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), _MAX_FILES_PER_BATCH))
-
-
 def as_stream(table: DataFrame, n_batches: int = N_DELIVERIES) -> DataFrame:
     """Copy the table into a landing folder, and read that as a stream of about ``n_batches`` micro-batches."""
     spark = table.sparkSession
     landing = new_work_folder(spark, "landing")
     table.write.option("maxRecordsPerFile", table.count() // (4 * n_batches) + 1).parquet(landing)
     n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return _paced_reader(spark, n_files, n_batches).schema(table.schema).parquet(landing)
-
-
-def as_file_stream(lines: DataFrame, n_batches: int = N_DELIVERIES) -> DataFrame:
-    """Write a table of lines out as the CSV files it stands for, and scan their folder as a stream.
-
-    A long file is written in parts that each repeat its header, so that no task writes all of it.
-    Blank lines keep every line at a place from which ``with_original_lines`` recovers its number.
-    """
-    spark = lines.sparkSession
-    place = F.pmod("line_no", F.lit(LINES_PER_FILE))
-    rows = lines.withColumns({"part": F.concat_ws("_", "file_id", F.col("line_no") - place), "place": place})
-    is_header = F.col("line_no") == 1
-    headers, n_files = pin_and_count(
-        rows.select("file_id", "part").distinct().join(lines.where(is_header), "file_id", "left")
-    )
-    placed = rows.where(~is_header).unionByName(headers.withColumn("place", F.lit(-1)))
-    skipped = F.col("place") - F.lag("place", default=-2).over(Window.partitionBy("part").orderBy("place")) - 1
-    text = F.concat_ws("", F.repeat(F.lit("\n"), skipped.cast("int")), "raw_line").alias("text")
-
-    landing = new_work_folder(spark, "landing")
-    if n_files:
-        placed.select("part", text).write.partitionBy("part").text(landing)
-    else:
-        # One empty file, so that the stream still runs a batch and creates its tables.
-        placed.select(text).write.text(landing)
-    return scan_lines(_paced_reader(spark, max(n_files, 1), n_batches), landing)
-
-
-def with_original_lines(rows: DataFrame) -> DataFrame:
-    """Turn the paths and line numbers of ``as_file_stream`` back into the table's ``file_id`` and ``line_no``."""
-    file_id, first_line_no = (F.regexp_extract("file_id", r".*/part=(.+)_(.+)/", i).cast("bigint") for i in (1, 2))
-    return rows.withColumns({"file_id": file_id, "line_no": first_line_no + F.col("line_no") - 2})
+    files_per_batch = min(math.ceil(n_files / n_batches), _MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)

@@ -31,9 +31,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return lookup_join(rows, shifts, block).select("file_id", line_no, "raw_line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file or a folder of files."""
-    return number_lines(scan_lines(spark.read, path))
+def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of a file or a folder of files. Those listed in ``skip.file_id`` are not even opened."""
+    lines = scan_lines(spark.read, path)
+    if skip is not None:
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+        # At most as many paths as Spark's own listing of the folder holds.
+        wanted = listing.toDF("file_id").join(skip, "file_id", "anti").toArrow()["file_id"]
+        lines = lines.where(F.col("file_id").isin(wanted.to_pylist()))
+    return number_lines(lines)
 
 
 def read_task_lists(spark: SparkSession, path: str) -> DataFrame:

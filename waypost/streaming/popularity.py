@@ -13,10 +13,11 @@ from waypost.operators.labelling import with_poi
 from waypost.operators.outliers import outlier_thresholds
 from waypost.operators.scoring import with_scaled_popularity
 from waypost.operators.stats import PER_POI, add_moments, distance_moments, with_statistics
-from waypost.runtime.checkpoints import pin
+from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import lookup_join
 from waypost.sources.store import Append, Change, Replace, Store
-from waypost.streaming.requests import first_copies, labeller
+from waypost.streaming.dedup import first_copies
+from waypost.streaming.requests import labeller
 from waypost.streaming.runner import StreamJob
 
 _BAND = ["poi_id", "band"]
@@ -39,7 +40,7 @@ def popularity_board(requests: DataFrame, pois: DataFrame) -> StreamJob:
             "board": Replace(_board(moments, bands, distances)),
             "moments": Replace(moments),
             "bands": Replace(bands),
-            "distances": Append(new.sortWithinPartitions(*_BAND)),
+            "distances": Append(new.sortWithinPartitions("band")),
         }
 
     return StreamJob(first_copies(requests, *POSITION), step)
@@ -54,9 +55,12 @@ def _sum_bands(bands: DataFrame, by: list[str]) -> DataFrame:
 def _board(moments: DataFrame, bands: DataFrame, distances: DataFrame) -> DataFrame:
     threshold, distance = F.col("threshold"), F.col("distance")
     judged = bands.join(outlier_thresholds(with_statistics(moments)), "poi_id").where(F.col("low") <= threshold)
-    cut = judged.where(F.col("high") > threshold).select(*_BAND, "threshold")
-    singles = lookup_join(distances, cut, _BAND).where(distance <= threshold)
+    is_cut = F.col("high") > threshold
+    # There are under 700 band numbers. Naming the cut ones lets Parquet skip the pages of all others.
+    judged, cut = pin_and_measure(judged, bands=F.collect_set(F.when(is_cut, F.col("band"))))
+    singles = distances.where(F.col("band").isin(cut["bands"]))
+    singles = lookup_join(singles, judged.where(is_cut).select(*_BAND, "threshold"), _BAND).where(distance <= threshold)
     singles = singles.select(*_BAND, F.lit(1).alias("n_requests"), distance.alias("low"), distance.alias("high"))
-    kept = _sum_bands(judged.where(F.col("high") <= threshold).select(*singles.columns).union(singles), [*PER_POI])
+    kept = _sum_bands(judged.where(~is_cut).select(*singles.columns).union(singles), [*PER_POI])
     stats = kept.select("poi_id", "n_requests", circle_density(F.col("n_requests"), F.col("high")).alias("density"))
     return with_scaled_popularity(stats).select(*stats.columns, "popularity")

@@ -1,8 +1,7 @@
 """Jobs on the stream of raw requests.
 
 None of them uses a watermark: a copy is recognised and a late request is counted however long after
-its time it arrives. The price is state that grows by one 16-byte key per distinct request. The copies
-of one request meet in one task, but only those of one micro-batch, whose size the source limits.
+its time it arrives. The price is state that grows by one 16-byte key per distinct request.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from waypost.functions.clock import hour_start
 from waypost.functions.geo import POSITION, parsed_position
-from waypost.operators.dedup import content_of, fingerprint
 from waypost.operators.labelling import index_pois, label_with_ties, with_poi
 from waypost.operators.reshape import match_keys
 from waypost.operators.stats import PER_POI, add_moments, distance_moments, with_statistics
@@ -20,15 +18,10 @@ from waypost.operators.traffic import timed
 from waypost.operators.visits import VISITOR, merge_visits, short_visits
 from waypost.runtime.checkpoints import pin
 from waypost.sources.store import Append, Store, Upsert
+from waypost.streaming.dedup import first_arrivals, first_copies
 from waypost.streaming.runner import StreamJob
 
 
-def first_copies(requests: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` of the first row to arrive of each request, whatever ids its copies have."""
-    keys = fingerprint(content_of(requests, "request_id"))
-    return requests.withColumns(keys).select(*keys, *columns).dropDuplicates(list(keys)).drop(*keys)
-
-
 def labeller(pois: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that labels batches of raw requests. The POIs are indexed once for all batches."""
     index = index_pois(pois)
@@ -51,7 +44,7 @@ def labels(requests: DataFrame, pois: DataFrame) -> StreamJob:
     """Append the nearest POIs of each request id to ``labels``."""
     label = labeller(pois)
     return StreamJob(
-        requests.select("request_id", "ts", *POSITION).dropDuplicates(["request_id"]),
+        first_arrivals(requests.select("request_id", "ts", *POSITION), ["request_id"]),
         lambda batch, _: {"labels": Append(label(batch).drop(*POSITION))},
     )
 

@@ -1,11 +1,14 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waypost.runtime.checkpoints import is_single_machine, short_lived_pins
 from waypost.sources.store import Change, Store
 
 # Unless the session says otherwise, state lives on disk and only its changes are checkpointed.
@@ -16,6 +19,25 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset state settings for the moment in which a starting stream copies the session."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and one machine has no use for 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -36,20 +58,14 @@ class StreamJob:
             if store.has_batch(f"stream-{number}"):
                 # Stateful operators upstream still have to see the batch to rebuild their state.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            with short_lived_pins(store.spark):
                 store.commit(f"stream-{number}", **self.step(batch, store))
 
         writer = self.source.writeStream.foreachBatch(commit_once).option("checkpointLocation", f"{store.path}/stream")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        conf = self.source.sparkSession.conf
-        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_DEFAULTS[key])
+        with _state_defaults(self.source.sparkSession):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self, store: Store) -> Store:
         """Process everything that has arrived, and return the store."""
