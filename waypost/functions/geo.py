@@ -37,10 +37,12 @@ def is_on_globe() -> Column:
     return is_located() & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
 
 
-def planar_distance(latitude: Column, longitude: Column) -> Column:
-    """Distance in degrees from the row's position to the given one: flat, with no wrap at longitude 180."""
-    north = F.col("latitude") - latitude
-    east = F.col("longitude") - longitude
+def planar_distance(there: Column, here: Column | None = None) -> Column:
+    """Distance in degrees between two position structs, ``here`` being the row's own by default.
+
+    The map is taken as flat, with no wrap at longitude 180.
+    """
+    north, east = ((F.col(axis) if here is None else here[axis]) - there[axis] for axis in POSITION)
     return F.sqrt(north * north + east * east)
 
 

@@ -26,40 +26,38 @@ ship_with_tasks(__name__)
 
 RELATIVE_ERROR = 0.0009
 ABSOLUTE_ERROR = 5e-7
-_CENTRE = ("centre_y", "centre_x")
-_SOLUTION = "poi_id STRING, centre_y DOUBLE, centre_x DOUBLE, lower_bound DOUBLE"
+_SOLUTION = "poi_id STRING, centre STRUCT<latitude: DOUBLE, longitude: DOUBLE>, lower_bound DOUBLE"
 
 
 def median_centres(labelled: DataFrame) -> DataFrame:
     """Per POI, the position with the least mean distance to its requests on the globe, and both means."""
     rows = pin(with_poi(labelled).where(is_on_globe()).select("poi_id", *POSITION, "distance"))
-    closest = (F.min_by(axis, "distance").alias(name) for axis, name in zip(POSITION, _CENTRE))
-    centres, proven = rows.groupBy("poi_id").agg(*closest), []
+    closest = F.struct(*(F.min_by(axis, "distance").alias(axis) for axis in POSITION))
+    centres, proven = rows.groupBy("poi_id").agg(closest.alias("centre")), []
     is_proven = F.col("best_avg_distance") <= F.col("lower_bound") * (1 + RELATIVE_ERROR) + ABSOLUTE_ERROR
     for attempt in count(1):
         cells = _polar_cells(lookup_join(rows, centres, ["poi_id"]), cells_per_radian=24 * attempt)
         measured, left = pin_and_measure(
             lookup_join(rows, cells.groupBy("poi_id").applyInArrow(_solve, _SOLUTION), ["poi_id"])
-            .groupBy("poi_id", *_CENTRE, "lower_bound")
+            .groupBy("poi_id", "centre", "lower_bound")
             .agg(
                 F.count("*").alias("n_requests"),
                 F.avg("distance").alias("avg_distance"),
-                F.avg(planar_distance(*map(F.col, _CENTRE))).alias("best_avg_distance"),
+                F.avg(planar_distance(F.col("centre"))).alias("best_avg_distance"),
             ),
             n_unproven=F.count_if(~is_proven),
         )
         proven.append(measured.where(is_proven))
         if not left["n_unproven"]:
             break
-        centres = measured.where(~is_proven).select("poi_id", *_CENTRE)
-    result = union_all(proven).withColumnsRenamed(dict(zip(_CENTRE, POSITION)))
-    return result.select("poi_id", "n_requests", "avg_distance", *POSITION, "best_avg_distance")
+        centres = measured.where(~is_proven).select("poi_id", "centre")
+    return union_all(proven).select("poi_id", "n_requests", "avg_distance", "centre.*", "best_avg_distance")
 
 
 def _polar_cells(rows: DataFrame, cells_per_radian: int) -> DataFrame:
     """Weight and centroid of cells that are nearly square and grow with their distance from the centre."""
-    radius = F.greatest(planar_distance(*map(F.col, _CENTRE)), F.lit(ABSOLUTE_ERROR / 4))
-    angle = F.atan2(F.col("latitude") - F.col("centre_y"), F.col("longitude") - F.col("centre_x"))
+    radius = F.greatest(planar_distance(F.col("centre")), F.lit(ABSOLUTE_ERROR / 4))
+    angle = F.atan2(*(F.col(axis) - F.col("centre")[axis] for axis in POSITION))
     cells = rows.groupBy("poi_id", F.floor(F.log(radius) * cells_per_radian), F.floor(angle * cells_per_radian))
     summed = cells.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in POSITION))
     return summed.select("poi_id", "weight", *POSITION)
@@ -82,4 +80,4 @@ def _solve(cells: pa.Table) -> pa.Table:
             step = axes @ slope / drop
             at = at - step / 3
             axes = 2 / math.sqrt(3) * (axes + (1 / math.sqrt(3) - 1) * np.outer(step, slope / drop))
-    return pa.table({"poi_id": cells["poi_id"][:1], "centre_y": best[:1], "centre_x": best[1:], "lower_bound": [lower]})
+    return pa.table({"poi_id": cells["poi_id"][:1], "centre": [dict(zip(POSITION, best))], "lower_bound": [lower]})

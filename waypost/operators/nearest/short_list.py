@@ -32,7 +32,7 @@ def short_list_index(spark: SparkSession, sites: pa.Table) -> Callable[[DataFram
         name: F.expr(_strip_number(axis, cuts[1:-1].tolist()))
         for name, axis, cuts in zip(("_row", "_column"), POSITION, borders)
     }
-    distances = F.array(*(_distance_to(F.get("_candidates", i)) for i in range(_UNROLLED)))
+    distances = F.array(*(planar_distance(F.get("_candidates", i)) for i in range(_UNROLLED)))
     nearest = _nearest_candidates()
 
     def with_nearest(points: DataFrame) -> DataFrame:
@@ -47,10 +47,6 @@ def short_list_index(spark: SparkSession, sites: pa.Table) -> Callable[[DataFram
     return with_nearest
 
 
-def _distance_to(site: Column) -> Column:
-    return planar_distance(site["latitude"], site["longitude"])
-
-
 def _nearest_candidates() -> Column:
     """The nearest of ``_candidates``, given ``_distances`` to the first few.
 
@@ -59,7 +55,7 @@ def _nearest_candidates() -> Column:
     """
 
     def match(site: Column) -> Column:
-        return F.struct(_distance_to(site).alias("distance"), site["poi_id"].alias("poi_id"))
+        return F.struct(planar_distance(site).alias("distance"), site["poi_id"].alias("poi_id"))
 
     least = F.array_min("_distances")
     winner = F.element_at("_candidates", F.array_position("_distances", least).cast("int"))
@@ -67,8 +63,8 @@ def _nearest_candidates() -> Column:
     winners = F.aggregate(
         "_candidates",
         least,
-        lambda best, site: F.least(best, _distance_to(site)),
-        lambda best: F.transform(F.filter("_candidates", lambda site: _distance_to(site) == best), match),
+        lambda best, site: F.least(best, planar_distance(site)),
+        lambda best: F.transform(F.filter("_candidates", lambda site: planar_distance(site) == best), match),
     )
     return F.when(is_clear, F.array(match(winner))).when(least.isNotNull(), winners)
 

@@ -10,8 +10,11 @@ from waypost.operators.graph.components import name_components, with_components
 from waypost.operators.labelling import first_per_position, label_first
 from waypost.operators.nearest import Search, index_sites
 from waypost.runtime.checkpoints import pin, pin_and_measure
-from waypost.runtime.skew import lookup_join
+from waypost.runtime.skew import Lookup, lookup_join
 
+# The positions with the most devices, from this many on, are counted in groups; all others device by device.
+CROWD_SIZE = 1000
+_MAX_CROWDS = 100
 # Degrees added to a search box, so that floating-point error cannot lose a point on its border.
 _BOX_MARGIN = 1e-9
 # Circles smaller than this many degrees share the finest grid.
@@ -36,26 +39,47 @@ def _cells_around(frame: DataFrame, reach: Column | float, cells_per_degree: Col
 def count_within_radius(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     """Per site: the points within ``radius``, their distinct devices and their mean distance.
 
-    Both sides are first reduced to distinct positions, the points per device, so a position that
-    many rows share is measured once.
+    Both sides are first reduced to distinct positions, the points per device. The devices of a
+    *crowded* position would still meet every site near it one by one, so they are counted in groups
+    that share the same crowded ``haunts``, and a device's other points count only for the sites that
+    none of its haunts reaches.
     """
-    sites = pin(sites.select("poi_id", F.col("latitude").alias("site_y"), F.col("longitude").alias("site_x")))
-    site = ["site_y", "site_x"]
-    centres = sites.select(*site).distinct().toDF(*POSITION)
-    circles = _cells_around(centres, radius, 1 / radius).withColumnsRenamed(dict(zip(POSITION, site)))
-    visits = points.where(is_located()).groupBy(*POSITION, "device_id").count().withColumns(grid_cell(1 / radius))
-    totals = (
-        lookup_join(visits, circles, CELL)
-        .withColumn("distance", planar_distance(*map(F.col, site)))
-        .where(F.col("distance") <= radius)
-        .groupBy(*site)
-        .agg(
-            F.sum("count").alias("n_requests"),
-            F.count_distinct("device_id").alias("n_devices"),
-            (F.sum(F.col("count") * F.col("distance")) / F.sum("count")).alias("avg_distance"),
-        )
+    sites = pin(sites.select("poi_id", F.struct(*POSITION).alias("site")))
+    circles = _cells_around(sites.select("site", "site.*").distinct(), radius, 1 / radius)
+    circles = Lookup(circles.drop(*POSITION))
+
+    def inside(rows: DataFrame) -> DataFrame:
+        near = circles.join_to(rows.withColumns(grid_cell(1 / radius)), CELL)
+        return near.withColumn("distance", planar_distance(F.col("site"))).where(F.col("distance") <= radius)
+
+    visits, haunts = _set_crowds_apart(points)
+    by_haunt = F.coalesce(F.exists("haunts", lambda at: planar_distance(F.col("site"), at) <= radius), F.lit(False))
+    totals = inside(visits).groupBy("site")
+    totals = totals.agg(
+        F.sum("count").alias("n_requests"),
+        F.count_distinct(F.when(~by_haunt, F.col("device_id"))).alias("n_single"),
+        (F.sum(F.col("count") * F.col("distance")) / F.sum("count")).alias("avg_distance"),
     )
-    return sites.join(totals, site, "left").drop(*site).fillna(0, ["n_requests", "n_devices"])
+    crowds = inside(haunts.groupBy("haunts").count().select("*", F.inline("haunts"))).select("site", "haunts", "count")
+    crowds = crowds.distinct().groupBy("site").agg(F.sum("count").alias("n_grouped"))
+    return (
+        sites.join(totals, "site", "left")
+        .join(crowds, "site", "left")
+        .fillna(0, ["n_requests", "n_single", "n_grouped"])
+        .select("poi_id", "n_requests", (F.col("n_single") + F.col("n_grouped")).alias("n_devices"), "avg_distance")
+    )
+
+
+def _set_crowds_apart(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Points counted per position and device, each crowded position as one row; and the devices' ``haunts``."""
+    visits = pin(points.where(is_located()).groupBy(*POSITION, "device_id").count())
+    sizes = visits.groupBy(*POSITION).agg(F.count("*").alias("n_devices"), F.sum("count").alias("count"))
+    largest = sizes.where(F.col("n_devices") >= CROWD_SIZE).orderBy(F.desc("n_devices")).limit(_MAX_CROWDS)
+    crowded = Lookup(largest.drop("n_devices"))
+    members = crowded.join_to(visits.where(F.col("device_id").isNotNull()), POSITION, "semi")
+    haunts = Lookup(members.groupBy("device_id").agg(F.sort_array(F.collect_list(F.struct(*POSITION))).alias("haunts")))
+    elsewhere = haunts.join_to(crowded.join_to(visits, POSITION, "anti"), ["device_id"], "left")
+    return elsewhere.unionByName(crowded.table, allowMissingColumns=True), haunts.table
 
 
 def overlapping_circles(circles: DataFrame) -> DataFrame:
@@ -78,7 +102,7 @@ def overlapping_circles(circles: DataFrame) -> DataFrame:
     return (
         lookup_join(smaller.withColumns(grid_cell(cells_per_degree)), larger, ["level", *CELL])
         .where(F.struct("radius", "poi_id") < F.struct(other["radius"], other["poi_id"]))
-        .withColumn("distance", planar_distance(other["latitude"], other["longitude"]))
+        .withColumn("distance", planar_distance(other))
         .where(F.col("distance") < F.col("radius") + other["radius"])
         .select(pair[0]["poi_id"], pair[1]["poi_id"], pair[0]["radius"], pair[1]["radius"], "distance")
         .toDF("poi_a", "poi_b", "radius_a", "radius_b", "distance")
