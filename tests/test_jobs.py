@@ -93,7 +93,8 @@ def test_staged_run_resumes_after_a_stop_in_every_stage(spark, awkward_dir, reop
 
 def test_request_merges_can_be_reordered_repeated_and_stopped(spark, reopen):
     def requests(**ids):
-        return make_table(spark, "requests", [(i, None, None, "", None, city, None, None, "") for city, i in ids.items()])
+        rows = [(request_id, None, None, "", None, city, None, None, "") for city, request_id in ids.items()]
+        return make_table(spark, "requests", rows)
 
     log, early, late = (requests(a=5, b=5, c=5), "log"), (requests(b=9, d=9), "files"), (requests(c=1, d=1), "files")
     merges.merge_requests(reopen(), *late)

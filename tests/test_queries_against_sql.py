@@ -39,7 +39,8 @@ def by_large_routes(request, spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def without_pois_or_edges(request, spark, tmp_path_factory):
-    tables = {**awkward_tables(), "pois": POIS[-2:], "poi_catalog": POIS[-3:], "relation_lines": [], "request_lines": []}
+    tables = {**awkward_tables(), "pois": POIS[-2:], "poi_catalog": POIS[-3:]}
+    del tables["relation_lines"], tables["request_lines"]
     return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("bare"), **tables))
 
 
@@ -57,6 +58,7 @@ def test_awkward_tables(on_awkward, name):
     "name",
     [
         "dependency_step_sequences",
+        "all_task_paths",
         "critical_tasks",
         "trim_until_stable",
         "independent_task_groups",

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import assert_same_rows, rows_of, spark_setting
+from waypost.operators.dedup import clean_requests
 from waypost.operators.graph.loading import count_mentions, listed_edges, listed_tasks, relation_problems
 from waypost.operators.reshape import trim_headers, union_ragged
 from waypost.sources.csv_files import read_csv, read_poi_csv, read_request_csv, write_csv
 from waypost.sources.readers import read_input
 from waypost.sources.replay import deliveries
+from waypost.sources.request_files import with_typed_cells
 from waypost.sources.tables import read_table
 from waypost.sources.text_files import read_lines, read_relation_lines, read_task_lists
 
@@ -52,7 +54,7 @@ def test_missing_inputs_and_columns_fail(spark, tmp_path, sample_dir):
 
 def test_request_csv_keeps_unknown_columns_and_fills_absent_ones(spark, tmp_path):
     folder = folder_with(tmp_path, a="_ID, Time,Latitude,Longitude, Sig.nal\n7,2025-03-03 01:02:03, 1.0,2,weak\n")
-    row = read_request_csv(spark, folder).first().asDict()
+    row = with_typed_cells(read_request_csv(spark, folder)).first().asDict()
     assert {name: value for name, value in row.items() if value is not None} == {
         "request_id": 7,
         "ts": datetime(2025, 3, 3, 1, 2, 3),
@@ -63,6 +65,12 @@ def test_request_csv_keeps_unknown_columns_and_fills_absent_ones(spark, tmp_path
     assert row["device_id"] is None
 
 
+def test_requests_that_differ_only_in_an_unreadable_time_are_not_copies(spark, tmp_path):
+    folder = folder_with(tmp_path, a="_ID,Time,Latitude,Longitude\n10,3/3/25,1,2\n9,3/3/25,1,2\n11,4/3/25,1,2\n")
+    clean = clean_requests(read_request_csv(spark, folder))
+    assert_same_rows(clean.select("request_id", "ts"), [(9, "3/3/25"), (11, "4/3/25")])
+
+
 def test_request_csv_with_a_junk_id_fails(spark, tmp_path):
     with pytest.raises(PySparkException, match="request id x7"):
         read_request_csv(spark, folder_with(tmp_path, a="_ID,Latitude,Longitude\nx7,1,2\n")).collect()
@@ -71,7 +79,7 @@ def test_request_csv_with_a_junk_id_fails(spark, tmp_path):
 def test_requests_survive_being_written_as_csv_and_read_again(spark, awkward_dir, tmp_path):
     requests = read_table(spark, awkward_dir, "requests")
     write_csv(requests, str(tmp_path / "out"))
-    assert_same_rows(read_request_csv(spark, str(tmp_path / "out")), requests)
+    assert_same_rows(with_typed_cells(read_request_csv(spark, str(tmp_path / "out"))), requests)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from waypost.cli.options import build_parser
@@ -12,6 +12,7 @@ from waypost.sources.csv_files import write_csv
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
@@ -24,5 +25,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             write_csv(result, args.output)
         else:
             result.write.parquet(args.output)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (PySparkException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"waypost: {error}\n")

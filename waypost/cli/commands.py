@@ -20,7 +20,7 @@ from waypost.operators.scoring import with_scaled_popularity, with_signed_popula
 from waypost.operators.stats import distance_stats
 from waypost.plans.listing import all_queries
 from waypost.sources.readers import is_table, read_input
-from waypost.sources.request_files import LINE, accepted_requests, judge_lines
+from waypost.sources.request_files import LINE, accepted_requests, judge_lines, with_typed_cells
 from waypost.sources.store import Store
 from waypost.sources.tables import SCHEMAS
 from waypost.sources.text_files import scan_lines
@@ -100,7 +100,7 @@ def merge_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge request files into a store of clean requests, which starts as the cleaned log."""
     store = Store(spark, args.store)
     if not store.has_batch("log"):
-        merges.merge_requests(store, *_read(spark, args, "requests"), source="log")
+        merges.merge_requests(store, with_typed_cells(*_read(spark, args, "requests")), source="log")
     delivered = accepted_requests(judge_lines(*_read(spark, args, "request_lines")))
     merges.merge_requests(store, delivered.drop(*LINE), source="files")
     return merges.stored_requests(store)
@@ -116,7 +116,7 @@ def merge_changes(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write labelled requests with one folder per day, replacing only the days written."""
-    return count_days(publish_days(label(spark, args), args.table, args.day))
+    return count_days(publish_days(with_typed_cells(label(spark, args)), args.table, args.day))
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:

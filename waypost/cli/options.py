@@ -25,6 +25,7 @@ AddJob = Callable[..., ArgumentParser]
 
 
 def build_parser() -> ArgumentParser:
+    """A parser whose result holds the chosen function of ``commands`` as ``job``."""
     parser = ArgumentParser(prog="waypost", description="Run one job. Each runs the steps before it by itself.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def date_of(time: str) -> Column:
+    """The calendar date of ``time``."""
     return F.col(time).cast("date")
 
 
@@ -23,4 +24,5 @@ def hour_start(number: Column) -> Column:
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
+    """The seconds from one time to another, fractions included."""
     return (later - earlier).cast("decimal(20, 6)").cast("double")

@@ -75,8 +75,10 @@ def _summarise(profiles: DataFrame, assignment: Column, cost: Column) -> tuple[d
     """The mean profile of each of the few clusters, the total squared distance to those, and the total ``cost``."""
     shares = profiles.select(assignment.alias("cluster"), cost.alias("cost"), "profile")
     shares = shares.select("cluster", "cost", F.posexplode("profile").alias("hour", "share"))
-    sums = F.avg("share").alias("mean"), (F.var_pop("share") * F.count("*")).alias("spread"), F.sum("cost").alias("cost")
-    cells = sorted(shares.groupBy("cluster", "hour").agg(*sums).collect())
+    cells = shares.groupBy("cluster", "hour").agg(
+        F.avg("share").alias("mean"), (F.var_pop("share") * F.count("*")).alias("spread"), F.sum("cost").alias("cost")
+    )
+    cells = sorted(cells.collect())
     centres: dict[int, list[float]] = {}
     for cell in cells:
         centres.setdefault(cell.cluster, []).append(cell.mean)

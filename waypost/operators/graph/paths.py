@@ -14,9 +14,12 @@ from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question
 from waypost.operators.graph.traversal import reach, spread, upstream
 from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
-from waypost.runtime.skew import Lookup, lookup_join
+from waypost.runtime.skew import Lookup, lookup_join, tasks_for
 
-_STEPS_PER_JOB = 7
+_STEPS_PER_JOB = 10
+# A walk that has branched this often waits for the next job, before which walks are counted and dealt out.
+_BRANCHES_PER_JOB = 1000
+_WALKS_PER_TASK = 10_000
 
 
 class TooManyRows(ValueError):
@@ -50,6 +53,14 @@ def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> DataFrame:
     return graph.edges.join_to(ends, ["dst"]).where(F.col("src") != F.col("goal"))
 
 
+def _steps_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> Lookup:
+    """The ``_edges_toward_goal`` with the id of ``dst``, and the ``n_choices`` that a walk has at ``src``."""
+    edges = _edges_toward_goal(graph, to_goal)
+    choices = edges.groupBy("goal", "src").agg(F.count("*").alias("n_choices"))
+    steps = edges.join(choices, ["goal", "src"]).withColumn("dst_id", F.col("dst"))
+    return Lookup(graph.tasks.named(steps, dst_id="dst_id")).renamed(goal="step_goal", hops_left="step_left")
+
+
 def paths_per_pair(
     graph: TaskGraph, valid: DataFrame, to_goal: DataFrame, shortest_only: bool = True, max_rows: int | None = None
 ) -> DataFrame:
@@ -57,8 +68,7 @@ def paths_per_pair(
 
     ``to_goal`` holds the ``distances_to`` the goals.
     """
-    steps = _edges_toward_goal(graph, to_goal).withColumn("dst_id", F.col("dst"))
-    steps = Lookup(graph.tasks.named(steps, dst_id="dst_id")).renamed(goal="step_goal", hops_left="step_left")
+    steps = _steps_toward_goal(graph, to_goal)
     walks = at_start(to_goal, distinct_pairs(valid)).select(
         *PAIR,
         "n_questions",
@@ -84,28 +94,32 @@ def paths_per_pair(
         arrived.append(walks.where(has_arrived))
         if not measured["n_open"]:
             return union_all(arrived).drop("hops_left", "closest")
-        walks, n_rows = walks.where(~has_arrived), n_rows + (measured["n_arrived"] or 0)
+        n_rows += measured["n_arrived"] or 0
+        walks = walks.where(~has_arrived).repartition(tasks_for(measured["n_open"], _WALKS_PER_TASK), "path")
 
 
 def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool) -> DataFrame:
     """Extend the walks in every way by a few steps. Those at their goal stay, and dead ends drop out."""
-    can_step = [
-        F.col("goal") == F.col("step_goal"),
-        F.element_at("path", -1) == F.col("src"),
-        F.col("hops_left") - 1 == F.col("step_left") if shortest_only else ~F.array_contains("path", F.col("dst")),
-    ]
+    must_wait = F.col("n_branches") > _BRANCHES_PER_JOB
+    can_step = (F.col("goal") == F.col("step_goal")) & (F.element_at("path", -1) == F.col("src")) & ~must_wait
+    if shortest_only:
+        can_step &= F.col("hops_left") - 1 == F.col("step_left")
+    else:
+        can_step &= ~F.array_contains("path", F.col("dst"))
     has_step = F.col("dst").isNotNull()
+    is_alive = has_step | must_wait | (F.col("hops_left") == 0)
     stepped = {
         "path": F.when(has_step, F.concat("path", F.array("dst"))).otherwise(F.col("path")),
         "task_path": F.concat_ws(",", "task_path", "dst_id"),
         "hops_left": F.coalesce("step_left", "hops_left"),
         "closest": F.least("step_left", "closest"),
+        "n_branches": F.col("n_branches") * F.coalesce("n_choices", F.lit(1)),
     }
+    walks, table = walks.withColumn("n_branches", F.lit(1)), steps.hinted
     columns = [stepped.get(name, F.col(name)).alias(name) for name in walks.columns]
-    table, is_alive = steps.hinted, has_step | (F.col("hops_left") == 0)
     for _ in range(_STEPS_PER_JOB):
         walks = walks.join(table, can_step, "left").where(is_alive).select(*columns)
-    return walks
+    return walks.drop("n_branches")
 
 
 def list_paths(

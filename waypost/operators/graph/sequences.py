@@ -6,8 +6,6 @@ spread over the cluster before they are expanded. A block is an array of ``group
 stands for every way to order each group.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import TooManyRows, distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
 from waypost.runtime.checkpoints import pin, pin_and_measure
+from waypost.runtime.skew import tasks_for
 
 PATH = [*PAIR, "task_path"]
 SEQUENCES_PER_BLOCK = 10_000
@@ -110,6 +109,6 @@ def _expand(blocks: DataFrame, n_rows: float) -> DataFrame:
         return F.flatten(F.transform(heads, lambda head: F.transform(tails, lambda tail: F.concat_ws(",", head, tail))))
 
     sequences = F.aggregate(F.transform("groups", orderings), F.array(F.lit(None).cast("string")), extend)
-    n_tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _SEQUENCES_PER_TASK))
+    n_tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, tasks_for(n_rows, _SEQUENCES_PER_TASK))
     dealt = blocks.repartition(n_tasks, *blocks.columns).withColumn("n_steps", F.size(F.flatten("groups")))
     return dealt.withColumn("step_sequence", F.explode(sequences))

@@ -24,6 +24,7 @@ def moment_aggregates(distance: Column) -> list[Column]:
 
 
 def distance_moments(labelled: DataFrame, by: Sequence[str] = PER_POI) -> DataFrame:
+    """The ``MOMENTS`` of each group's distances."""
     return labelled.groupBy(*by).agg(*moment_aggregates(F.col("distance")))
 
 

@@ -26,6 +26,7 @@ def sites(spark: SparkSession, data_dir: str, table: str = "pois") -> DataFrame:
 
 
 def poi_index(spark: SparkSession, data_dir: str, table: str = "pois") -> SiteIndex:
+    """The ``sites``, ready for nearest-POI lookups."""
     return index_pois(read_table(spark, data_dir, table))
 
 
@@ -35,10 +36,12 @@ def labelled(spark: SparkSession, data_dir: str, table: str = "pois") -> DataFra
 
 
 def task_graph(spark: SparkSession, data_dir: str) -> TaskGraph:
+    """The listed tasks and the edges between them."""
     return TaskGraph.load(read_table(spark, data_dir, "task_lists"), read_table(spark, data_dir, "relation_lines"))
 
 
 def graph_and_questions(spark: SparkSession, data_dir: str) -> tuple[TaskGraph, DataFrame]:
+    """The two arguments of every operator that answers questions."""
     return task_graph(spark, data_dir), read_table(spark, data_dir, "questions")
 
 

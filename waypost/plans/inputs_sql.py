@@ -2,25 +2,30 @@
 
 
 def trimmed(text: str) -> str:
+    """The text without leading and trailing spaces, tabs and line breaks."""
     return f"trim({text}, ' ' || chr(9) || chr(13) || chr(10))"
 
 
 def coordinate(cell: str) -> str:
+    """The cell as a number, or null if it is no coordinate."""
     number = f"TRY_CAST({trimmed(cell)} AS DOUBLE)"
     is_decimal = f"regexp_full_match({trimmed(cell)}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
     return f"CASE WHEN {is_decimal} AND abs({number}) < 1000 THEN {number} END"
 
 
 def parsed(table: str) -> str:
+    """The table with its position cells as numbers."""
     position = f"{coordinate('latitude')} AS latitude, {coordinate('longitude')} AS longitude"
     return f"(SELECT * REPLACE ({position}) FROM {table})"
 
 
 def located(table: str) -> str:
+    """The rows of the ``parsed`` table that have both coordinates."""
     return f"(SELECT * FROM {parsed(table)} WHERE {IS_LOCATED})"
 
 
 def distance(a: str, b: str) -> str:
+    """The planar distance between the rows with the aliases ``a`` and ``b``."""
     north, east = f"({a}.latitude - {b}.latitude)", f"({a}.longitude - {b}.longitude)"
     return f"sqrt({north} * {north} + {east} * {east})"
 

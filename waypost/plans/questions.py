@@ -72,8 +72,8 @@ def required_task_levels(spark: SparkSession, data_dir: str, output_dir: str | N
     """The required tasks in levels that can run in parallel. Also reports the ``blocked_questions``."""
     levels = pin(requirements.level_required(*graph_and_questions(spark, data_dir)))
     store = deliver(spark, output_dir, blocked_questions=requirements.blocked_questions(levels))
-    if n_blocked := store.read("blocked_questions").count():
-        logger.warning("%d questions have no valid order because of a cycle; see %s", n_blocked, store.path)
+    if first := [row.question_id for row in store.read("blocked_questions").orderBy("question_id").take(10)]:
+        logger.warning("cycles leave questions without a valid order, first %s; all are in %s", first, store.path)
     return levels
 
 

@@ -22,6 +22,7 @@ _short_lived_scratch: ContextVar[str | None] = ContextVar("short_lived_scratch",
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 

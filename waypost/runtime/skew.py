@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 import copy
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,12 @@ ROWS_PER_TASK = 2_000_000
 _SAMPLED_PER_TASK = 200
 # Keys beyond the hottest ones hold under 0.01% of the rows each, and are joined unsalted.
 _MAX_SALTED_KEYS = 10_000
+_MAX_TASKS = 200_000
+
+
+def tasks_for(n_rows: float, rows_per_task: int) -> int:
+    """Into how many tasks to deal rows that are about to multiply, which adaptive execution cannot foresee."""
+    return min(max(math.ceil(n_rows / rows_per_task), 1), _MAX_TASKS)
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waypost.functions.text import is_blank
+from waypost.functions.text import is_blank, parse_identifier
 from waypost.operators.reshape import pad_columns, trimmed_names, union_ragged
-from waypost.sources.request_files import REQUEST_HEADERS, REQUIRED_COLUMNS, typed_cells
+from waypost.sources.request_files import REQUEST_HEADERS, REQUIRED_COLUMNS
 from waypost.sources.tables import SCHEMAS
 
 # The header name of each POI column.
@@ -58,13 +58,13 @@ def _with_column_names(table: DataFrame, headers: Mapping[str, str], required: I
 def read_request_csv(spark: SparkSession, path: str) -> DataFrame:
     """Requests with the columns of the request table; absent ones are null and unknown ones are kept.
 
-    A request id that is not a whole number raises.
+    All cells but the id stay text as written, so that cleanup tells apart whatever the files tell
+    apart. An id that is not a whole number raises.
     """
     named = _with_column_names(read_csv(spark, path), REQUEST_HEADERS, REQUIRED_COLUMNS, path)
-    cells = {column: value for column, value in typed_cells().items() if column in named.columns}
     complaint = F.format_string("request id %s in %s is not a whole number", "request_id", F.lit(path))
-    cells["request_id"] = F.coalesce(cells["request_id"], F.raise_error(complaint))
-    return pad_columns(named.withColumns(cells), StructType.fromDDL(SCHEMAS["requests"]))
+    numbered = named.withColumn("request_id", F.coalesce(parse_identifier("request_id"), F.raise_error(complaint)))
+    return pad_columns(numbered, StructType.fromDDL(SCHEMAS["requests"]))
 
 
 def read_poi_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waypost.operators.reshape import trim_headers
 from waypost.sources.csv_files import read_csv, read_poi_csv, read_request_csv
 from waypost.sources.tables import SCHEMAS
 from waypost.sources.text_files import read_lines, read_relation_lines, read_task_lists
@@ -18,6 +19,7 @@ _TEXT_READERS = {
 
 
 def is_table(path: str) -> bool:
+    """Whether the path names a Parquet file or folder."""
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -25,7 +27,7 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``path`` in the shape of the named input table. Raises if it is missing or lacks a column."""
     if not is_table(path) and table in _TEXT_READERS:
         return _TEXT_READERS[table](spark, path)
-    frame = spark.read.parquet(path) if is_table(path) else read_csv(spark, path)
+    frame = trim_headers(spark.read.parquet(path)) if is_table(path) else read_csv(spark, path)
     schema = StructType.fromDDL(SCHEMAS[table])
     if missing := [name for name in schema.names if name not in frame.columns]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {frame.columns}")

@@ -5,7 +5,7 @@ come from a table or from ``text_files.read_lines``. Lines are never grouped by
 is as parallel as many small ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.csv_fields import is_well_formed, leading_fields, unquoted, without_line_ending
@@ -48,13 +48,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_cells() -> dict[str, Column]:
-    """For ``withColumns``: the request cells that are not text, parsed. Junk becomes null."""
-    return {
-        "request_id": parse_identifier("request_id"),
-        "ts": parse_time("ts"),
-        "device_id": parse_identifier("device_id"),
-    }
+def with_typed_cells(requests: DataFrame) -> DataFrame:
+    """Parse the id, time and device where they are still text. Junk becomes null."""
+    parsers = {"request_id": parse_identifier, "ts": parse_time, "device_id": parse_identifier}
+    as_text = [name for name, kind in requests.dtypes if name in parsers and kind == "string"]
+    return requests.withColumns({name: parsers[name](name) for name in as_text})
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -76,16 +74,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .fillna(False, ["header_ok"])
         .withColumns(cells)
         .withColumns({column: F.nullif(column, F.lit("")) for column in cells})
-        .withColumns(typed_cells())
+        .transform(with_typed_cells)
         .select(*LINE, "raw_line", "header_ok", verdict.alias("verdict"), *cells)
     )
 
 
 def accepted_requests(judged: DataFrame) -> DataFrame:
+    """The requests of the accepted lines, each with its file and line number."""
     return judged.where(F.col("verdict") == "accepted").select(*LINE, *REQUEST_HEADERS)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines to quarantine, with their text and the ``reason``."""
     return judged.where(F.col("verdict").isin(*REJECTIONS)).select(*LINE, "raw_line", F.col("verdict").alias("reason"))
 
 
