@@ -5,21 +5,19 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waypost.functions.text import PADDING
-
 POSITION = ("latitude", "longitude")
 CELL = ("cell_y", "cell_x")
 COORDINATE_LIMIT = 1000.0
 EARTH_RADIUS_KM = 6371.0
 
-_DECIMAL_NUMBER = rf"\A[{PADDING}]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[{PADDING}]*+\z"
+_DECIMAL_NUMBER = r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
 
 
 def parse_coordinate(cell: Column) -> Column:
     """Degrees as a DOUBLE, or null unless the cell is a decimal number below 1000 in magnitude."""
-    degrees = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
-    # Adding zero turns -0 into 0; adding null discards a number that is out of range.
-    return degrees + F.when(F.abs(degrees) < COORDINATE_LIMIT, 0.0)
+    degrees = cell.try_cast("double")
+    # Adding zero turns -0 into 0.
+    return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(degrees) < COORDINATE_LIMIT), degrees + 0.0)
 
 
 def parsed_position() -> dict[str, Column]:

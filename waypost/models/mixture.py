@@ -24,6 +24,8 @@ from waypost.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_COMPONENTS = 2000
+_FIRST_BACKGROUND_WEIGHT = 0.01
 _GLOBE_AREA = 180.0 * 360.0
 # No catchment gets narrower than about 100 metres, even if all its requests share one position.
 _MIN_VARIANCE = 1e-6
@@ -100,15 +102,13 @@ def _terms(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones_like(y), y, x, y * y, y * x, x * x])
 
 
-def fit_mixture(
-    points: DataFrame, sites: DataFrame, n_components: int = 1000, iterations: int = 15, tolerance: float = 0.01
-) -> DemandMixture:
-    """Fit catchments for the ``n_components`` sites that are nearest to the most points.
+def fit_mixture(points: DataFrame, sites: DataFrame, iterations: int = 15, tolerance: float = 0.01) -> DemandMixture:
+    """Fit a catchment for each site that is nearest to some point. Raises above ``MAX_COMPONENTS`` of them.
 
     Stops early when an iteration gains less than ``tolerance`` in mean log density.
     """
     positions = weighted_positions(points)
-    prior = model = _nearest_site_model(positions, sites, n_components)
+    prior = model = _nearest_site_model(positions, sites)
     fit = -math.inf
     for _ in range(iterations if model.poi_ids else 0):
         sums, new_fit = _expected_sums(positions, model)
@@ -119,15 +119,18 @@ def fit_mixture(
     return model
 
 
-def _nearest_site_model(positions: DataFrame, sites: DataFrame, n_components: int) -> DemandMixture:
+def _nearest_site_model(positions: DataFrame, sites: DataFrame) -> DemandMixture:
     """Circles about the sites, as wide as the geometric mean distance of the points nearest to each."""
     log_distance = F.sum(F.col("weight") * F.log(F.col("distance") + math.sqrt(_MIN_VARIANCE))) / F.sum("weight")
     drawn = label_first(positions, index_sites(sites)).groupBy("poi_id")
     drawn = drawn.agg(F.sum("weight").alias("size"), F.exp(log_distance).alias("width")).join(sites, "poi_id")
-    busiest = drawn.orderBy(F.desc("size"), "poi_id").limit(n_components).toArrow()
-    size, width, *position = as_arrays(busiest.select(["size", "width", *POSITION]).columns)
+    components = drawn.orderBy("poi_id").limit(MAX_COMPONENTS + 1).toArrow()
+    if components.num_rows > MAX_COMPONENTS:
+        raise ValueError(f"a mixture weighs every position against every POI, so it takes at most {MAX_COMPONENTS}")
+    size, width, *position = as_arrays(components.select(["size", "width", *POSITION]).columns)
     covariance = width[:, None, None] ** 2 * np.eye(2)
-    return DemandMixture(busiest["poi_id"].to_pylist(), 0.99 * size / size.sum(), np.column_stack(position), covariance)
+    weight = (1 - _FIRST_BACKGROUND_WEIGHT) * size / size.sum()
+    return DemandMixture(components["poi_id"].to_pylist(), weight, np.column_stack(position), covariance)
 
 
 def _expected_sums(positions: DataFrame, model: DemandMixture) -> tuple[np.ndarray, float]:

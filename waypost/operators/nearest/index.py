@@ -9,6 +9,7 @@ from waypost.operators.nearest.broadcast_tree import MATCHES_TYPE, broadcast_tre
 from waypost.operators.nearest.kdtree import Search
 from waypost.operators.nearest.short_list import short_list_index
 from waypost.operators.nearest.tiled import tiled_index
+from waypost.runtime.skew import BROADCAST_BYTES
 
 SHORT_LIST_SITES = 500
 BROADCAST_SITES = 500_000
@@ -26,7 +27,7 @@ def index_sites(sites: DataFrame, search: Search = Search()) -> SiteIndex:
     head = sites.limit(BROADCAST_SITES + 1).toArrow()
     if head.num_rows == 0:
         return lambda points: points.withColumn("nearest", F.lit(None).cast(MATCHES_TYPE))
-    if head.num_rows > BROADCAST_SITES:
+    if head.num_rows > BROADCAST_SITES or head.nbytes > BROADCAST_BYTES:
         return tiled_index(sites, search)
     head = head.sort_by([(name, "ascending") for name in head.column_names])
     if head.num_rows <= SHORT_LIST_SITES and search == Search():
