@@ -88,7 +88,7 @@ def test_routes_for_large_tables(by_large_routes, name):
         "request_density_grid",
         "poi_closure_impact",
         "popularity_from_files",
-        "stream_outlier_alerts",
+        "stream_poi_popularity",
         "graph_task_levels",
         "dependency_step_sequences",
     ],
