@@ -105,6 +105,7 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
         "operators.quantiles.BINS": 2,
         "operators.clipping.TAIL_ROWS": 60,
         "operators.graph.cycles.EDGES_PER_SEARCH": 6,
+        "operators.graph.traversal._JOBS_PER_MERGE": 2,
         "operators.graph.paths._BRANCHES_PER_JOB": 4,
         "operators.graph.sequences.SEQUENCES_PER_BLOCK": 4,
     }

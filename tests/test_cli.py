@@ -59,6 +59,7 @@ FILES = "--request-lines @requests.csv --store @store"
         (f"merge-files {FILES} --requests @requests.csv", "request_id found_in", [(1, "both"), (3, "both")]),
         ("merge-changes --pois @pois.csv --poi-changes @changes.csv --store @store", "poi_id", [("A2",), ("B",)]),
         (f"stream-alerts {LOCATIONS} --inbox @inbox --store @store", "request_id poi_id", [(9, "A")]),
+        (f"validate {GRAPH}", "line_no raw_line reason", [(26, "no arrow", "malformed")]),
         (f"dependencies {GRAPH} --questions @questions.csv", "*", [(5, "94,56", "94,56", 2)]),
     ],
 )
@@ -96,7 +97,7 @@ def test_ready_made_query_is_shown(spark, awkward_dir, capsys):
     [
         ("cleanup --requests @absent.csv", "does not exist"),
         ("cleanup --requests @pois.csv", "lacks the columns ['_ID']"),
-        (f"dependencies {GRAPH} --ask 73 36 --strict", "'no arrow'"),
+        (f"dependencies {GRAPH} --ask 73 36 --on-malformed fail", "'no arrow'"),
         (f"dependencies {GRAPH} --ask 73 36 --max-rows 100", "108 rows"),
         ("export quarantine --store @store", "no committed table 'quarantine'"),
         ("query dedup_pois --data-dir @tables --max-rows 1", "does not take max_rows"),

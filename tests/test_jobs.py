@@ -39,7 +39,8 @@ def test_upserts_and_deletes_by_a_nullable_key(reopen, pairs, monkeypatch):
         reopen().commit("batch", table=change)
         expected = {key: value for key, value in {**expected, **upserted}.items() if key not in deleted}
         assert_same_rows(reopen().read("table"), expected.items())
-    assert len({file.rsplit("/", 1)[0] for file in reopen().read("table").inputFiles()}) == 2
+    commits_read = {int(file.split("/")[-2].split("-")[0]) for file in reopen().read("table").inputFiles()}
+    assert commits_read == {0, 3, 4}, "the first rows, three upserts folded into one, and the last"
 
 
 def test_a_stopped_commit_changes_none_of_its_tables(reopen, pairs):

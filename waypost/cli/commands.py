@@ -11,7 +11,7 @@ from waypost.jobs.publish import count_days, publish_days
 from waypost.jobs.staged import score_files
 from waypost.models.devices import without_suspicious
 from waypost.operators.dedup import clean_requests
-from waypost.operators.graph.loading import TaskGraph, Tasks
+from waypost.operators.graph.loading import TaskGraph, Tasks, listed_tasks, relation_problems
 from waypost.operators.graph.sequences import list_sequences
 from waypost.operators.labelling import label_requests, labelled_points
 from waypost.operators.outliers import outlier_thresholds, trimmed_stats
@@ -23,7 +23,7 @@ from waypost.sources.readers import is_table, read_input
 from waypost.sources.request_files import LINE, accepted_requests, judge_lines, with_typed_cells
 from waypost.sources.store import Store
 from waypost.sources.tables import SCHEMAS
-from waypost.sources.text_files import scan_lines
+from waypost.sources.text_files import read_relation_lines, scan_lines
 from waypost.streaming import requests, tasks
 from waypost.streaming.alerts import outlier_alerts
 from waypost.streaming.popularity import popularity_board
@@ -71,7 +71,7 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
     """List every ordering of the prerequisites along each shortest path from start to goal."""
-    graph = TaskGraph.load(*_read(spark, args, "task_lists", "relation_lines"), "fail" if args.strict else "drop")
+    graph = TaskGraph.load(*_read(spark, args, "task_lists", "relation_lines"), args.on_malformed)
     if args.ask:
         questions = spark.createDataFrame([(i, *pair) for i, pair in enumerate(args.ask, 1)], SCHEMAS["questions"])
     else:
@@ -80,6 +80,15 @@ def dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
     return step_columns(sequences) if args.wide else sequences
 
 
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the relation lines that add no edge to the task graph, each with its reason."""
+    task_lists, lines = _read(spark, args, "task_lists", "relation_lines")
+    if not is_table(args.relation_lines):
+        lines = read_relation_lines(spark, args.relation_lines, numbered=True)
+    problems = relation_problems(listed_tasks(task_lists), lines, args.on_malformed)
+    return problems if is_table(args.relation_lines) else problems.select("line_id.*", "raw_line", "reason")
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new request files into a store, setting bad lines aside."""
     store = Store(spark, args.store)

@@ -59,8 +59,9 @@ def _add_batch_jobs(add: AddJob) -> None:
     asked.add_argument("--ask", nargs=2, action="append", metavar=("START", "GOAL"), help="may be repeated")
     asked.add_argument("--questions", metavar="PATH", help="CSV or *.parquet with question_id, start_id, goal_id")
     dependencies.add_argument("--wide", action="store_true", help="one column per step")
-    dependencies.add_argument("--strict", action="store_true", help="fail on a malformed relation line")
     dependencies.add_argument("--max-rows", **_MAX_ROWS)
+    for command in (dependencies, add(commands.validate, "task-lists", "relation-lines")):
+        command.add_argument("--on-malformed", choices=("drop", "fail"), default="drop", help="for relation lines")
 
     query = add(commands.query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -18,6 +18,8 @@ from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, Salted
 
 HOPS_PER_JOB = 7
+# A deep search merges its results into one table now and then, so that its plans stay small.
+_JOBS_PER_MERGE = 8
 
 
 def upstream(edges: Lookup) -> Lookup:
@@ -88,6 +90,8 @@ def reach(
         reached = reached.unionByName(new)
         if not measured["n_open"]:
             return reached
+        if hops % (HOPS_PER_JOB * _JOBS_PER_MERGE) == 0:
+            reached = pin(reached)
         frontier = new.where(F.col("hops") == hops)
         known = reached.join(frontier.select(*by).distinct(), by, "semi") if by else reached
 

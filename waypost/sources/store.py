@@ -18,7 +18,8 @@ from waypost.operators.reshape import match_keys, union_all
 from waypost.operators.windows import top_per_group
 from waypost.runtime.folders import Folder
 
-# Upserts are merged when the table is read; after this many, the merged table is written out.
+# Upserts are applied when the table is read. After this many they are folded into one, which spares
+# the table's other rows a rewrite; commit a ``Replace`` of the table to fold those in as well.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -64,7 +65,7 @@ class Store:
     def _take_in(self, commit: dict) -> None:
         self._batches.append(commit["batch"])
         for table, part in commit["tables"].items():
-            self._parts[table] = [part] if part["replaces"] else [*self._parts.get(table, []), part]
+            self._parts[table] = [*self._parts.get(table, [])[: part["n_parts_kept"]], part]
 
     def has_batch(self, batch: str) -> bool:
         return batch in self._batches
@@ -81,19 +82,22 @@ class Store:
         self._take_in(commit)
 
     def _write(self, table: str, folder: str, change: Change) -> dict:
-        rows, keys, replaces = change.rows, None, isinstance(change, Replace)
-        pending = sum(bool(part["keys"]) for part in self._parts.get(table, []))
-        if isinstance(change, Append) and pending:
+        """Write a new part of the table, and describe it and how many of the earlier parts still count."""
+        parts, upserts = self._parts.get(table, []), self._upserts(table)
+        rows, keys, n_parts_kept = change.rows, None, 0 if isinstance(change, Replace) else len(parts)
+        if isinstance(change, Append) and upserts:
             raise ValueError(f"{table} has been upserted by key, so rows cannot be appended to it")
-        if isinstance(change, Upsert) and self.has_table(table):
-            rows, keys = rows.withColumn("_deleted", F.lit(False)), list(change.keys)
-            if change.deleted is not None:
-                gone = change.deleted.select(*keys, F.lit(True).alias("_deleted"))
-                rows = rows.unionByName(gone, allowMissingColumns=True)
-            if pending >= MAX_PENDING_UPSERTS:
-                rows, keys, replaces = _merge(self.read(table), [rows], keys), None, True
+        if isinstance(change, Upsert) and parts:
+            rows, keys = _with_tombstones(change), list(change.keys)
+            if len(upserts) >= MAX_PENDING_UPSERTS:
+                rows = _latest([*(self._scan([part]) for part in upserts), rows], keys)
+                n_parts_kept -= len(upserts)
         rows.write.parquet(f"{self.path}/{table}/{folder}")
-        return {"folder": f"{table}/{folder}", "schema": rows.schema.jsonValue(), "keys": keys, "replaces": replaces}
+        schema = rows.schema.jsonValue()
+        return {"folder": f"{table}/{folder}", "schema": schema, "keys": keys, "n_parts_kept": n_parts_kept}
+
+    def _upserts(self, table: str) -> list[dict]:
+        return [part for part in self._parts.get(table, []) if part["keys"]]
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit. If it does not exist yet, an empty one ``like`` the given."""
@@ -102,15 +106,26 @@ class Store:
                 raise FileNotFoundError(f"{self.path} has no committed table {table!r}")
             return like.limit(0)
         plain = self._scan([part for part in self._parts[table] if not part["keys"]])
-        upserts = [part for part in self._parts[table] if part["keys"]]
-        return _merge(plain, [self._scan([part]) for part in upserts], upserts[0]["keys"]) if upserts else plain
+        if not (upserts := self._upserts(table)):
+            return plain
+        changes, keys = [self._scan([part]) for part in upserts], upserts[0]["keys"]
+        current = _latest(changes, keys).where(~F.col("_deleted")).select(*plain.columns)
+        return match_keys(plain, self._scan(upserts), keys, "anti").unionByName(current)
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(parts[-1]["schema"])
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part['folder']}" for part in parts))
 
 
-def _merge(rows: DataFrame, upserts: list[DataFrame], keys: list[str]) -> DataFrame:
-    numbered = union_all(upsert.withColumn("_age", F.lit(-i)) for i, upsert in enumerate(upserts))
-    latest = top_per_group(numbered, keys, ["_age"], 1, "_place").where(~F.col("_deleted"))
-    return match_keys(rows, numbered, keys, "anti").unionByName(latest.select(*rows.columns))
+def _with_tombstones(change: Upsert) -> DataFrame:
+    rows = change.rows.withColumn("_deleted", F.lit(False))
+    if change.deleted is None:
+        return rows
+    tombstones = change.deleted.select(*change.keys, F.lit(True).alias("_deleted"))
+    return rows.unionByName(tombstones, allowMissingColumns=True)
+
+
+def _latest(changes: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Each key's row, or tombstone, from the last of the ``changes`` that names it."""
+    numbered = union_all(change.withColumn("_number", F.lit(i)) for i, change in enumerate(changes))
+    return top_per_group(numbered, keys, [F.desc("_number")], 1, "_place").drop("_number", "_place")
