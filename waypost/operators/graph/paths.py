@@ -17,6 +17,8 @@ from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, lookup_join, tasks_for
 
 _STEPS_PER_JOB = 10
+# More joins in one stage would make its generated code too long for the JVM to compile.
+_STEPS_PER_STAGE = 5
 # A walk that has branched this often waits for the next job, before which walks are counted and dealt out.
 _BRANCHES_PER_JOB = 1000
 _WALKS_PER_TASK = 10_000
@@ -81,10 +83,10 @@ def paths_per_pair(
     has_arrived = F.col("hops_left") == 0
     # A walk that is as close to the goal as it has ever been can finish without meeting itself.
     will_arrive = F.col("hops_left") == F.col("closest")
-    arrived, n_rows = [], 0
+    arrived, n_rows, n_open = [], 0, steps.n_rows
     while True:
         walks, measured = pin_and_measure(
-            _walk_on(walks, steps, shortest_only),
+            _walk_on(walks, steps, shortest_only, tasks_for(n_open, _WALKS_PER_TASK)),
             n_open=F.count_if(~has_arrived),
             n_certain=F.sum(F.when(will_arrive, F.col("n_questions"))),
             n_arrived=F.sum(F.when(has_arrived, F.col("n_questions"))),
@@ -95,10 +97,10 @@ def paths_per_pair(
         if not measured["n_open"]:
             return union_all(arrived).drop("hops_left", "closest")
         n_rows += measured["n_arrived"] or 0
-        walks = walks.where(~has_arrived).repartition(tasks_for(measured["n_open"], _WALKS_PER_TASK), "path")
+        walks, n_open = walks.where(~has_arrived), measured["n_open"]
 
 
-def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool) -> DataFrame:
+def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool, n_tasks: int) -> DataFrame:
     """Extend the walks in every way by a few steps. Those at their goal stay, and dead ends drop out."""
     must_wait = F.col("n_branches") > _BRANCHES_PER_JOB
     can_step = (F.col("goal") == F.col("step_goal")) & (F.element_at("path", -1) == F.col("src")) & ~must_wait
@@ -117,7 +119,9 @@ def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool) -> DataFrame:
     }
     walks, table = walks.withColumn("n_branches", F.lit(1)), steps.hinted
     columns = [stepped.get(name, F.col(name)).alias(name) for name in walks.columns]
-    for _ in range(_STEPS_PER_JOB):
+    for step in range(_STEPS_PER_JOB):
+        if step % _STEPS_PER_STAGE == 0:
+            walks = walks.repartition(n_tasks, "goal", "path")
         walks = walks.join(table, can_step, "left").where(is_alive).select(*columns)
     return walks.drop("n_branches")
 

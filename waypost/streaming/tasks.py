@@ -39,9 +39,10 @@ def task_impact(relation_lines: DataFrame, tasks: Tasks) -> StreamJob:
         targets = new_edges.select(F.col("dst").alias("node")).distinct()
         found = ancestors_of(targets, Lookup(new_edges.unionByName(old_edges))).select(*_PAIR)
         gained = pin(found.join(lineage, _PAIR, "anti"))
-        inherited = lineage.toDF("node", "target").join(gained.toDF("target", "ancestor"), "target").select(*_PAIR)
-        new_pairs = gained.union(inherited.where(F.col("node") != F.col("ancestor"))).distinct()
-        new_pairs = pin(new_pairs.join(lineage, _PAIR, "anti"))
+        heirs = lineage.join(targets, "node", "anti").toDF("node", "target")
+        inherited = heirs.join(gained.toDF("target", "ancestor"), "target").select(*_PAIR).distinct()
+        inherited = pin(inherited.where(F.col("node") != F.col("ancestor")).join(lineage, _PAIR, "anti"))
+        new_pairs = gained.unionByName(inherited)
         return {
             "edges": Append(new_edges),
             "lineage": Append(new_pairs),
