@@ -19,6 +19,20 @@ class Rhythms:
     centres: DataFrame
 
 
+@dataclass(frozen=True)
+class _Clustering:
+    """Profiles with their ``cluster``, and each cluster's mean profile.
+
+    ``spread`` is the total squared distance to those means, and ``cost`` that to the centres by which
+    the profiles were assigned.
+    """
+
+    assigned: DataFrame
+    centres: dict[int, list[float]]
+    spread: float
+    cost: float
+
+
 def hourly_profiles(labelled: DataFrame) -> DataFrame:
     """Per POI, ``n_requests`` and as ``profile`` the share of them in each hour of the day."""
     shares = F.array(*(F.count_if(F.col("hour") == hour) / F.count("*") for hour in HOURS))
@@ -45,21 +59,17 @@ def cluster_by_rhythm(labelled: DataFrame, block_hours: int = 4, tolerance: floa
     would gain less than ``tolerance`` of the total squared distance.
     """
     profiles = pin(hourly_profiles(labelled))
-    assignment = _busiest_block(block_hours)
-    centres, spread, _ = _summarise(profiles, assignment, F.lit(0.0))
-    while centres:
-        distances = F.transform(_constant(list(centres.values())), _squared_distance)
-        measured = profiles.withColumn("distances", distances)
-        nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-        better_centres, better_spread, to_nearest = _summarise(measured, nearest, F.array_min("distances"))
-        if spread <= to_nearest * (1 + tolerance) or better_spread >= spread:
+    best = _summarise(profiles.withColumns({"cluster": _busiest_block(block_hours), "cost": F.lit(0.0)}))
+    while best.centres:
+        following = _summarise(_assign(profiles, list(best.centres.values())))
+        if best.spread <= following.cost * (1 + tolerance) or following.spread >= best.spread:
             break
-        profiles, assignment, centres, spread = measured, nearest, better_centres, better_spread
+        best = following
 
-    cluster_no = F.array_position(F.lit(list(centres)).cast("array<int>"), assignment).cast("int")
-    numbered = profiles.withColumn("cluster_no", cluster_no).withColumn(
-        "centre", F.element_at(_constant(list(centres.values())), F.col("cluster_no"))
-    )
+    # A cluster may have lost all its POIs, so the remaining ones are numbered anew.
+    cluster_no = F.array_position(F.lit(list(best.centres)).cast("array<int>"), F.col("cluster")).cast("int")
+    centre = F.element_at(_constant(list(best.centres.values())), F.col("cluster_no"))
+    numbered = best.assigned.withColumn("cluster_no", cluster_no).withColumn("centre", centre)
     squared_distance = _squared_distance(F.col("centre")).alias("squared_distance")
     return Rhythms(
         members=numbered.select("poi_id", "n_requests", "cluster_no", squared_distance),
@@ -68,18 +78,26 @@ def cluster_by_rhythm(labelled: DataFrame, block_hours: int = 4, tolerance: floa
 
 
 def _constant(centres: list[list[float]]) -> Column:
+    """The centres as one literal, which is far quicker to build than an array of many."""
     return F.from_json(F.lit(str(centres)), "array<array<double>>")
 
 
-def _summarise(profiles: DataFrame, assignment: Column, cost: Column) -> tuple[dict[int, list[float]], float, float]:
-    """The mean profile of each of the few clusters, the total squared distance to those, and the total ``cost``."""
-    shares = profiles.select(assignment.alias("cluster"), cost.alias("cost"), "profile")
-    shares = shares.select("cluster", "cost", F.posexplode("profile").alias("hour", "share"))
-    cells = shares.groupBy("cluster", "hour").agg(
+def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the number of the nearest centre as ``cluster``, and the squared distance to it as ``cost``."""
+    measured = profiles.withColumn("distances", F.transform(_constant(centres), _squared_distance))
+    cost = F.array_min("distances")
+    return measured.withColumns({"cluster": F.array_position("distances", cost).cast("int"), "cost": cost})
+
+
+def _summarise(assigned: DataFrame) -> _Clustering:
+    """One pass over the profiles, from which only a row per cluster and hour comes back."""
+    shares = assigned.select("cluster", "cost", F.posexplode("profile").alias("hour", "share"))
+    summary = shares.groupBy("cluster", "hour").agg(
         F.avg("share").alias("mean"), (F.var_pop("share") * F.count("*")).alias("spread"), F.sum("cost").alias("cost")
     )
-    cells = sorted(cells.collect())
+    cells = sorted(summary.collect())
     centres: dict[int, list[float]] = {}
     for cell in cells:
         centres.setdefault(cell.cluster, []).append(cell.mean)
-    return centres, sum(cell.spread for cell in cells), sum(cell.cost for cell in cells if cell.hour == 0)
+    cost = sum(cell.cost for cell in cells if cell.hour == 0)
+    return _Clustering(assigned, centres, sum(cell.spread for cell in cells), cost)

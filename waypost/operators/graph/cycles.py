@@ -40,8 +40,8 @@ def _cyclic_edges(edges: DataFrame, chains: DataFrame) -> DataFrame:
     every node's lowest ancestor and lowest descendant. If the two are the same node, that names its
     component. Otherwise its component shares both, so the next pass keeps only edges whose ends do.
     """
-    edges = Lookup(_endless_edges(edges, chains))
-    edges = _endless_edges(edges.table, chain_lengths(upstream(edges)))
+    after_cycles = Lookup(_endless_edges(edges, chains))
+    edges = _endless_edges(after_cycles.table, chain_lengths(upstream(after_cycles)))
     bounds = F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("bounds")
     is_component = F.col("bounds.low") == F.col("bounds.high")
     found = []
@@ -58,6 +58,7 @@ def _cyclic_edges(edges: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _endless_edges(edges: DataFrame, chains: DataFrame) -> DataFrame:
+    """The edges between nodes whose chains have no finite length."""
     endless = chains.where(F.col("hops").isNull()).select("node")
     return edges.join(endless.toDF("src"), "src", "semi").join(endless.toDF("dst"), "dst", "semi")
 
@@ -72,7 +73,7 @@ def _members(cyclic: DataFrame) -> DataFrame:
 
 
 def cycle_groups(graph: TaskGraph) -> DataFrame:
-    """Each task on a cycle, with the smallest id and the size of the group that depends on it in a circle."""
+    """Each task on a cycle, with the smallest id and the size of its group of mutually dependent tasks."""
     members = graph.tasks.named(_members(cyclic_edges(graph.edges)), task_id="node")
     return name_components(members, "task_id", "cycle_group", "group_size")
 

@@ -63,6 +63,7 @@ class KdTree:
         self.split_value = np.zeros(self.n_leaves)
         order = self._split(np.array(sites, float))
 
+        # All leaves get equally many slots. A spare slot repeats the leaf's last site, infinitely far away.
         borders = (np.arange(self.n_leaves + 1) * n_sites) >> self.depth
         slots = borders[:-1, None] + np.arange(max(np.diff(borders).max(), search.count))
         self.leaf_sites = order[np.minimum(slots, borders[1:, None] - 1)]
@@ -71,9 +72,13 @@ class KdTree:
         self.leaf_columns[0][slots >= borders[1:, None]] = np.inf
 
     def _split(self, sites: np.ndarray) -> np.ndarray:
-        """Halve every node along its widest axis, or by time where its sites are mostly short-lived."""
+        """Halve every node along its widest axis, or by time where its sites are mostly short-lived.
+
+        Works on all nodes of a level at once, and returns the sites in the order of their leaves.
+        """
         n_sites = sites.shape[1]
         ranks = sites.argsort(axis=1).argsort(axis=1)
+        # Lives are measured in ranks of time, so that endless ones do not dwarf the others.
         lives = np.unique(sites[self.n_axes :], return_inverse=True)[1].reshape(-1, n_sites)
         order = np.arange(n_sites)
         for level in range(self.depth):
@@ -99,6 +104,7 @@ class KdTree:
 
     @staticmethod
     def _heap_of(leaves: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """A value per node, each combined from those of its two children. Place 0 is unused."""
         levels = [leaves]
         while len(levels[0]) > 1:
             levels.insert(0, combine(levels[0][::2], levels[0][1::2]))
@@ -148,6 +154,7 @@ class KdTree:
         return np.sqrt(total)
 
     def _last_wanted(self, distances: np.ndarray) -> np.ndarray:
+        """Per line of ``_distances``, a radius that is certain to hold enough sites."""
         if self.search.count == 1:
             return distances.min(axis=1)
         return np.sort(distances, axis=1)[:, self.search.count - 1]
@@ -161,6 +168,7 @@ class KdTree:
         return tuple(np.concatenate(part) for part in zip(*steps))
 
     def _nearest(self, points: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Take a first radius from each point's own leaf, then scan the other leaves that it reaches."""
         everyone = np.arange(len(points[0]))
         home = self.leaf_of(points)
         at_home = self._distances(points, everyone, home)

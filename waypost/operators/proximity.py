@@ -45,23 +45,25 @@ def count_within_radius(points: DataFrame, sites: DataFrame, radius: float) -> D
     none of its haunts reaches.
     """
     sites = pin(sites.select("poi_id", F.struct(*POSITION).alias("site")))
-    circles = _cells_around(sites.select("site", "site.*").distinct(), radius, 1 / radius)
-    circles = Lookup(circles.drop(*POSITION))
-
-    def inside(rows: DataFrame) -> DataFrame:
-        near = circles.join_to(rows.withColumns(grid_cell(1 / radius)), CELL)
-        return near.withColumn("distance", planar_distance(F.col("site"))).where(F.col("distance") <= radius)
-
+    circles = Lookup(_cells_around(sites.select("site", "site.*").distinct(), radius, 1 / radius).drop(*POSITION))
     visits, haunts = _set_crowds_apart(points)
+
     by_haunt = F.coalesce(F.exists("haunts", lambda at: planar_distance(F.col("site"), at) <= radius), F.lit(False))
-    totals = inside(visits).groupBy("site")
-    totals = totals.agg(
-        F.sum("count").alias("n_requests"),
-        F.count_distinct(F.when(~by_haunt, F.col("device_id"))).alias("n_single"),
-        (F.sum(F.col("count") * F.col("distance")) / F.sum("count")).alias("avg_distance"),
+    totals = (
+        _inside(visits, circles, radius)
+        .groupBy("site")
+        .agg(
+            F.sum("count").alias("n_requests"),
+            F.count_distinct(F.when(~by_haunt, F.col("device_id"))).alias("n_single"),
+            (F.sum(F.col("count") * F.col("distance")) / F.sum("count")).alias("avg_distance"),
+        )
+    )
+    crowds = (
+        _inside(haunts.groupBy("haunts").count().select("*", F.inline("haunts")), circles, radius)
+        .dropDuplicates(["site", "haunts"])
+        .groupBy("site")
+        .agg(F.sum("count").alias("n_grouped"))
     )
-    crowds = inside(haunts.groupBy("haunts").count().select("*", F.inline("haunts"))).select("site", "haunts", "count")
-    crowds = crowds.distinct().groupBy("site").agg(F.sum("count").alias("n_grouped"))
     return (
         sites.join(totals, "site", "left")
         .join(crowds, "site", "left")
@@ -70,6 +72,12 @@ def count_within_radius(points: DataFrame, sites: DataFrame, radius: float) -> D
     )
 
 
+def _inside(rows: DataFrame, circles: Lookup, radius: float) -> DataFrame:
+    """Each row with every ``site`` within ``radius`` of its position, and the ``distance`` to it."""
+    near = circles.join_to(rows.withColumns(grid_cell(1 / radius)), CELL)
+    return near.withColumn("distance", planar_distance(F.col("site"))).where(F.col("distance") <= radius)
+
+
 def _set_crowds_apart(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Points counted per position and device, each crowded position as one row; and the devices' ``haunts``."""
     visits = pin(points.where(is_located()).groupBy(*POSITION, "device_id").count())
@@ -115,8 +123,10 @@ def cluster_nearby(pois: DataFrame, max_gap: float) -> DataFrame:
     Cells are so small that the POIs of one cell are all linked. Two cells are linked if any POI of
     one is close to its nearest POI in the other, which is one lookup per POI and occupied cell nearby.
     """
-    pois = pin(pois.withColumns(parsed_position()).withColumns(grid_cell(1.5 / max_gap)))
-    sites = pin(first_per_position(pois.where(is_located())).withColumns(grid_cell(1.5 / max_gap)))
+    # A cell's diagonal is just under the gap, and the gap spans less than two cells along an axis.
+    cell = grid_cell(1.5 / max_gap)
+    pois = pin(pois.withColumns(parsed_position()).withColumns(cell))
+    sites = pin(first_per_position(pois.where(is_located())).withColumns(cell))
     ahead = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
     probes = step_to_cells(sites.drop("poi_id").withColumn("src", cell_key()), ahead)
     probes = lookup_join(probes, sites.select(*CELL).distinct(), CELL, "semi")
@@ -127,5 +137,6 @@ def cluster_nearby(pois: DataFrame, max_gap: float) -> DataFrame:
 
     links = close.select("src", cell_key().alias("dst")).distinct()
     linked = with_components(pois.where(is_located()).withColumn("cell", cell_key()), "cell", links)
-    alone = pois.where(~is_located()).select("poi_id", "poi_id", F.lit(1))
-    return name_components(linked, "poi_id", "cluster_poi_id", "cluster_size").union(alone)
+    clusters = name_components(linked, "poi_id", "cluster_poi_id", "cluster_size")
+    alone = pois.where(~is_located()).withColumns({"cluster_poi_id": F.col("poi_id"), "cluster_size": F.lit(1)})
+    return clusters.unionByName(alone.select(*clusters.columns))
