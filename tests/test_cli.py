@@ -1,10 +1,14 @@
 """The command line on real files. Their contents are made up for these tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.graphs import EXAMPLE_EDGES
 from tests.support import assert_same_rows, make_table
 from waypost.cli import main
+from waypost.plans.listing import all_queries
 from waypost.sources.csv_files import read_csv
 
 REQUESTS = """_ID, Time,Latitude,Longitude
@@ -87,6 +91,11 @@ def test_dependencies_as_a_wide_table(run):
     assert table.columns[2:] == [f"step_{i}" for i in range(1, 11)]
 
 
+def test_every_ready_made_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(all_queries())
+
+
 def test_ready_made_query_is_shown(spark, awkward_dir, capsys):
     main(["query", "dedup_pois", "--data-dir", awkward_dir])
     assert "|P10 " in capsys.readouterr().out

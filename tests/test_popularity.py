@@ -86,6 +86,12 @@ def test_repeated_trimming_finds_outliers_that_larger_ones_hide(spark):
     )
 
 
+def test_noise_in_the_mean_cannot_trim_a_whole_poi(spark):
+    rows = labelled(spark, almost_equal=[0.1] * 1000 + [math.nextafter(0.1, 1)]).coalesce(1)
+    for trim in (trimmed_stats, clip_until_stable):
+        assert trim(rows).first().n_requests >= 1000
+
+
 def test_cleaning_is_idempotent_and_ignores_row_order(spark, awkward_dir):
     requests = read_table(spark, awkward_dir, "requests")
     clean = clean_requests(requests)

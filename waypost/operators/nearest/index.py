@@ -22,6 +22,7 @@ def index_sites(sites: DataFrame, search: Search = Search()) -> SiteIndex:
 
     The result is a transformation that adds the column ``nearest`` to a DataFrame of points: an
     array of ``(distance, poi_id)`` in ascending order, which is null or empty without a match.
+    Latitudes and longitudes must be below 1000 in magnitude, as ``parse_coordinate`` ensures.
     """
     sites = sites.select("poi_id", *search.site_columns)
     head = sites.limit(BROADCAST_SITES + 1).toArrow()

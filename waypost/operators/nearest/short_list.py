@@ -1,6 +1,7 @@
 """Nearest of a few hundred sites: no shuffle and no Python on the side of the points."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import COORDINATE_LIMIT, POSITION, planar_distance
 from waypost.operators.nearest.kdtree import as_arrays, lists_per_point
 
+# Strips per axis, cut so that each holds equally many sites. A cell then has about four candidates.
 _STRIPS = 32
+# The candidates of a cell that are measured by compiled code.
 _UNROLLED = 6
 
 
@@ -32,8 +35,7 @@ def short_list_index(spark: SparkSession, sites: pa.Table) -> Callable[[DataFram
         name: F.expr(_strip_number(axis, cuts[1:-1].tolist()))
         for name, axis, cuts in zip(("_row", "_column"), POSITION, borders)
     }
-    distances = F.array(*(planar_distance(F.get("_candidates", i)) for i in range(_UNROLLED)))
-    nearest = _nearest_candidates()
+    distances, nearest = _measuring_expressions(spark)
 
     def with_nearest(points: DataFrame) -> DataFrame:
         return (
@@ -47,6 +49,12 @@ def short_list_index(spark: SparkSession, sites: pa.Table) -> Callable[[DataFram
     return with_nearest
 
 
+@lru_cache(maxsize=1)
+def _measuring_expressions(session: SparkSession) -> tuple[Column, Column]:
+    """``_distances`` and ``nearest``. They are slow to build and the same for all sites, so a session shares them."""
+    return F.array(*(planar_distance(F.get("_candidates", i)) for i in range(_UNROLLED))), _nearest_candidates()
+
+
 def _nearest_candidates() -> Column:
     """The nearest of ``_candidates``, given ``_distances`` to the first few.
 

@@ -50,15 +50,16 @@ def add_moments(first: DataFrame, second: DataFrame, by: Sequence[str] = PER_POI
 def with_statistics(moments: DataFrame) -> DataFrame:
     """Add what moments lack of the ``STATISTICS``: the sample deviation and the density.
 
-    Equal distances give exactly that mean and a deviation of exactly 0, free of floating-point noise.
-    The sample deviation of one request and the density of a circle without area are null.
+    Floating-point noise never takes the mean outside the distances' range, so equal distances give
+    exactly that mean, and a deviation of exactly 0. The sample deviation of one request and the
+    density of a circle without area are null.
     """
     count, radius = F.col("n_requests"), F.col("radius")
     all_equal = F.col("least_distance") == radius
     deviation = F.when(all_equal, 0.0).otherwise(F.sqrt(F.try_divide("scatter", count - 1)))
     return moments.withColumns(
         {
-            "avg_distance": F.when(all_equal, radius).otherwise(F.col("avg_distance")),
+            "avg_distance": F.least(F.greatest("avg_distance", "least_distance"), radius),
             "stddev_distance": F.when(count > 1, deviation),
             "density": circle_density(count, radius),
         }

@@ -68,9 +68,11 @@ class Store:
             self._parts[table] = [*self._parts.get(table, [])[: part["n_parts_kept"]], part]
 
     def has_batch(self, batch: str) -> bool:
+        """Whether a commit of this name has been made."""
         return batch in self._batches
 
     def has_table(self, table: str) -> bool:
+        """Whether any commit has written this table."""
         return table in self._parts
 
     def commit(self, batch: str, **changes: Change) -> None:
