@@ -192,6 +192,12 @@ def test_cuts_in_a_group_too_large_for_one_task(spark, monkeypatch):
     assert_minimal_cuts(rows_of(propose_cuts(make_graph(spark, edges))), edges)
 
 
+def test_one_wrong_edge_back_to_a_shared_root_is_the_only_cut(spark):
+    workflows = [edge for i in range(50) for edge in pairwise(["root", f"job {i}", "report"])]
+    cuts = propose_cuts(make_graph(spark, [*workflows, ("report", "root")])).where("removed")
+    assert rows_of(cuts.select("src", "dst")) == [("report", "root")]
+
+
 def test_impact_estimates_are_close_for_hubs_and_exact_for_small_counts(spark, awkward_dir):
     wide = [edge for i in range(4000) for edge in [(f"team {i % 3}", f"job {i}"), (f"job {i}", f"report {i // 2}")]]
     edges = edges_of(awkward_dir) + wide + [("step 16", f"team {i}") for i in range(3)] + [("job 7", "step 9")]

@@ -117,10 +117,15 @@ def propose_cuts(graph: TaskGraph) -> DataFrame:
 
 
 def _with_roots(edges: DataFrame) -> DataFrame:
-    """Add each group's ``n_edges`` and its ``root``: the entrance with the most edges into it."""
-    targets = edges.groupBy("component", "dst", "is_entrance").count()
-    root = F.max(F.struct("is_entrance", "count", "dst"))["dst"]
-    groups = targets.groupBy("component").agg(root.alias("root"), F.sum("count").alias("n_edges"))
+    """Add each group's ``n_edges`` and its ``root``.
+
+    The edges into the root will be cut, so it is an entrance with few of those and many edges out.
+    """
+    out_of = edges.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("n_out"))
+    nodes = edges.groupBy("component", "dst", "is_entrance").agg(F.count("*").alias("n_in")).join(out_of, "dst")
+    merit = (F.col("n_out") ** 2 / F.col("n_in")).alias("merit")
+    root = F.max(F.struct("is_entrance", merit, "dst"))["dst"]
+    groups = nodes.groupBy("component").agg(root.alias("root"), F.sum("n_in").alias("n_edges"))
     return lookup_join(edges, groups, ["component"])
 
 
