@@ -15,14 +15,6 @@ from waypost.llm.quality import QualityModel
 from waypost.llm.simhash import group_near_copies
 from waypost.llm.token_counts import count_tokens
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
-}
-
 SEQUENCE = Capacity(tokens=2048)
 MIN_QUALITY = 0.3
 TOKEN_LIMIT = 512
@@ -33,7 +25,7 @@ MIN_COSINE = 0.93
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which has at least the columns that ``SCHEMAS`` lists for it."""
+    """Read ``<data_dir>/<name>.parquet`` with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
