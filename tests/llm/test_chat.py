@@ -49,6 +49,7 @@ def test_odd_rows_and_long_conversations_in_parts(spark):
     rows = [turn for n in range(150) for turn in chat(n, chance.choices("aaab", k=chance.randint(1, 11)), n % 7 - 3)]
     rows += chat(200, ["🙂" * 200_000, None, ""]) * 2 + chat(201, ["🙂" * 200_000, ""]) + chat(None, "ab")
     rows += [(202, None, None, "last"), (202, 0, "user", "tie"), (202, 0, "user", "tied"), (202, 0, "assistant", "é")]
+    rows += [(203, n % 2, "user", f"{n % 90}") for n in range(400)]
     rendered = render_conversations(table(spark, SCHEMA, rows), turns_per_part=4)
     assert_same_rows(joined_parts(rendered), brute_force(rows))
     assert rendered.where("n_turns > 4").isEmpty()

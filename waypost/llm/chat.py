@@ -5,17 +5,17 @@ exchange longer. A rolling hash over the turns names every prefix of every conve
 the conversations whose own hash is no proper prefix. Everything here runs on built-in functions.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypost.operators.windows import with_rank
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import lookup_join
 
-TURNS_PER_PART = 2048
-_PART = ["conv_id", "block"]
+TURNS_PER_PART = 1024
+_PART = ["conv_id", "part"]
 _ORDER = ["turn", "role", "digest"]
 _LANES = ["lane_0", "lane_1", "lane_2"]
 _LAST_TURN = 2**63 - 1
@@ -30,53 +30,69 @@ class Template:
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
+    def _head(self, turn: Column) -> Column:
+        return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.before_text))
 
-def _in_blocks(conversations: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with nulls filled in, a ``digest``, and a ``block`` that is 0 unless the conversation is very long."""
+    def _body(self, turn: Column) -> Column:
+        return F.concat(turn["text"], F.lit(self.after_text))
+
+    def text(self, turns: Column) -> Column:
+        """An array of ``role, text`` as one text."""
+        return F.array_join(F.transform(turns, lambda turn: F.concat(self._head(turn), self._body(turn))), "")
+
+    def trained_spans(self, turns: Column) -> Column:
+        """Where ``text`` has what the trained role says and what closes it, in code points, the end excluded."""
+
+        def add_turn(so_far: Column, turn: Column) -> Column:
+            start = so_far["end"] + F.length(self._head(turn))
+            end = start + F.length(self._body(turn))
+            extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(turn["role"] == self.trained_role, extended).otherwise(so_far["spans"])
+            return F.struct(end.alias("end"), spans.alias("spans"))
+
+        none = F.array().cast("ARRAY<STRUCT<start: INT, end: INT>>")
+        return F.aggregate(turns, F.struct(F.lit(0).alias("end"), none.alias("spans")), add_turn)["spans"]
+
+
+def _turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    very_long = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
-    block = F.when(F.col("count").isNull(), 0).otherwise(F.floor(F.col("turn") / turns_per_part))
-    return lookup_join(turns, very_long, ["conv_id"], "left").select(
-        *turns.columns, block.alias("block"), F.unhex(F.sha2("text", 256)).alias("digest")
-    )
+    return turns.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _sum_earlier_turns(turns: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace each named column by its sum over the conversation's earlier turns, one block per window."""
-    before = Window.unboundedPreceding, -1
-    earlier_blocks = Window.partitionBy("conv_id").orderBy("block").rowsBetween(*before)
-    earlier_turns = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(*before)
-    carried = turns.groupBy(*_PART).agg(*(F.sum(name).alias(name) for name in names))
-    carried = carried.select(*_PART, *(F.sum(name).over(earlier_blocks).alias(f"carried_{name}") for name in names))
-    return turns.join(carried.dropna(), _PART, "left").withColumns(
-        {name: F.zeroifnull(F.sum(name).over(earlier_turns)) + F.zeroifnull(f"carried_{name}") for name in names}
-    )[turns.columns]
+def _hash_terms(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's ``part``, and 180 bits of SHA-256 of its position, role and text. A prefix is their sum."""
+    placed = with_rank(pin(turns.drop("text").distinct()), ["conv_id"], _ORDER, "position")
+    hashed = placed.withColumn("term", F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256))
+    lanes = (F.conv(F.substring("term", start, 15), 16, 10).cast("decimal(19,0)") for start in (1, 16, 31))
+    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+    return pin(hashed.select("conv_id", part, *_ORDER, *(lane.alias(name) for lane, name in zip(lanes, _LANES))))
 
 
-def _hash_terms(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with 180 bits of SHA-256 of its position, role and text. A prefix's hash is their sum."""
-    distinct = pin(turns.select(*_PART, *_ORDER).distinct())
-    placed = _sum_earlier_turns(distinct.withColumn("position", F.lit(1)), ["position"])
-    hashed = placed.withColumn("term", F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256))
-    lanes = (F.conv(F.substring("term", 1 + 15 * lane, 15), 16, 10).cast("decimal(19,0)") for lane in range(3))
-    return pin(hashed.select(*_PART, *_ORDER, *(lane.alias(name) for lane, name in zip(lanes, _LANES))))
+def _proper_prefixes(terms: DataFrame) -> DataFrame:
+    """The rolling hash before each turn. It runs within one part, and on from the totals of the earlier parts."""
+    before = Window.unboundedPreceding, -1
+    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*before)
+    earlier_turns = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(*before)
+    totals = terms.groupBy(*_PART).agg(*(F.sum(name).alias(name) for name in _LANES))
+    carried = totals.select(*_PART, *(F.sum(name).over(earlier_parts).alias(f"carried_{name}") for name in _LANES))
+    rolled = (F.zeroifnull(F.sum(name).over(earlier_turns)) + F.zeroifnull(f"carried_{name}") for name in _LANES)
+    return terms.join(carried.where(F.col("part") > 0), _PART, "left").select(*rolled).toDF(*_LANES).distinct()
 
 
 def _maximal(terms: DataFrame) -> DataFrame:
     wholes = terms.groupBy("conv_id").agg(*(F.sum(name).alias(name) for name in _LANES))
     distinct = wholes.groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    proper_prefixes = _sum_earlier_turns(terms, _LANES).select(*_LANES).distinct()
-    return distinct.join(proper_prefixes, _LANES, "left_anti").drop(*_LANES)
+    return distinct.join(_proper_prefixes(terms), _LANES, "left_anti").drop(*_LANES)
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """``conv_id, n_copies`` of the conversations that ``render_conversations`` keeps."""
-    return _maximal(_hash_terms(_in_blocks(conversations, TURNS_PER_PART)))
+    return _maximal(_hash_terms(_turns(conversations), TURNS_PER_PART))
 
 
 def render_conversations(
@@ -86,35 +102,26 @@ def render_conversations(
 
     Returns ``conv_id, part, n_copies, n_turns, text, trained_spans``. Conversations are compared by the roles
     and texts of their turns in order, whatever the turn numbers; of ``n_copies`` equal ones the smallest id
-    stays. ``trained_spans`` are the code points, end excluded, of each text of the trained role with what closes it.
-
-    A conversation is one row, with ``part`` 0, unless it has over ``turns_per_part`` rows. It then comes in
-    consecutive parts, each of that many turn numbers, so that no task has to hold all of it.
+    stays. A conversation is one row, with ``part`` 0, unless it has over ``turns_per_part`` turns. It then
+    comes whole in consecutive parts, so that no task has to hold all of it. Texts are never cut.
 
     A null role is ``unknown``, a null text is empty, and a null turn number comes last. Repeated rows count
     once. Different rows with one turn number all stay, ordered by role and then by the text's SHA-256. Rows
-    without a ``conv_id`` belong to no conversation and are left out.
+    without a ``conv_id`` belong to no conversation and are left out. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    turns = _in_blocks(conversations, turns_per_part)
-    terms = _hash_terms(turns)
-    part = F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1
-    parts = terms.select(*_PART).distinct().join(_maximal(terms), "conv_id").withColumn("part", part)
-
-    # The join, both windows and the aggregate share one shuffle of the texts.
-    in_order = Window.partitionBy(*_PART).orderBy(*_ORDER)
-    is_repeat = F.lag(F.struct(*_ORDER)).over(in_order).eqNullSafe(F.struct(*_ORDER))
-    kept = turns.join(pin(parts), _PART).withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
-    body = F.concat("text", F.lit(template.after_text))
-    rendered = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text), body)
-    end = F.sum(F.length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    span = F.when(F.col("role") == template.trained_role, F.struct((F.col("end") - F.length(body)).alias("start"), "end"))
-    return (
-        kept.withColumn("end", end)
-        .groupBy(*_PART, "part", "n_copies")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", rendered.alias("it"))))["it"], "").alias("text"),
-            F.sort_array(F.collect_list(span)).alias("trained_spans"),
-        )
-        .drop("block")
+    turns = _turns(conversations)
+    terms = _hash_terms(turns, turns_per_part)
+    turn_key = ["conv_id", *_ORDER]
+    turns = lookup_join(turns, terms.where(F.col("part") > 0).select(*turn_key, "part"), turn_key, "left")
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))
+    parts = turns.fillna(0, ["part"]).groupBy(*_PART).agg(in_order.alias("turns"))
+    # Joining on both columns reuses the one shuffle of the texts.
+    kept = parts.join(terms.select(*_PART).distinct().join(_maximal(terms), "conv_id"), _PART)
+    return kept.select(
+        *_PART,
+        "n_copies",
+        F.size("turns").alias("n_turns"),
+        template.text(F.col("turns")).alias("text"),
+        template.trained_spans(F.col("turns")).alias("trained_spans"),
     )
