@@ -73,7 +73,7 @@ def ids_of(text: str | None) -> list[int]:
 
 
 def sample_rows(data_dir: str, name: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return rows_of(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 
 
 def reachable(n_rows: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:

@@ -52,7 +52,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
 def test_random_lines_and_odd_rows_across_many_blocks(spark, tiny_blocks):
     chance = random.Random(2)
     lines = ["Home", "About us", "", " é ", "Contact\r"]
-    rows = [(n * 37 % 101, "\n".join(chance.choices(lines, [6, 3, 1, 1, 1], k=chance.randint(1, 16)))) for n in range(60)]
+    texts = ["\n".join(chance.choices(lines, [6, 3, 1, 1, 1], k=chance.randint(1, 16))) for _ in range(60)]
+    rows = [(n * 37 % 101, text) for n, text in enumerate(texts)]
     rows += [*ODD_ROWS, *[(200, "Home\nAbout us\nHome\nHome\nnew")] * 3, (None, rows[0][1])]
     rows += [(300 + n, "the very same\nthree lines\nin a third of all documents") for n in range(40)]
     result = dedup_lines(documents(spark, rows), min_lines=3, min_chars=18)

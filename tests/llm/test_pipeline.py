@@ -60,6 +60,6 @@ def test_run_packs_exactly_what_the_stages_keep(spark, folder):
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, stage):
-    with_nulls = documents(spark, ODD_ROWS).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    with_nulls = documents(spark, ODD_ROWS).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
     assert {9006, 9008, None} <= {row.doc_id for row in stage(spark, with_nulls, folder).collect()}
     assert stage(spark, with_nulls.limit(0), folder).collect() == []

@@ -56,7 +56,7 @@ def test_odd_rows(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     original, other, nameless = (prose(seed, 3000) for seed in range(3))
     kept = [(2, original + " postscript"), (5, other), (7, None), (None, nameless)]
-    rows = [*kept, (3, original), (None, original), (2, original + " postscript"), (6, other), (8, " "), (None, nameless)]
+    rows = [*kept, (3, original), (None, original), kept[0], (6, other), (8, " "), kept[-1]]
     assert_same_rows(drop_near_copies(documents(spark, rows)), [(*row, *CLASHING) for row in kept])
 
 

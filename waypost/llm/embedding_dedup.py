@@ -99,8 +99,8 @@ def _in_tiles(vectors: DataFrame) -> DataFrame:
         F.ceil(F.count_if(~is_home) / VECTORS_PER_BLOCK).alias("n_visiting"),
     )
     n_home, n_visiting, block, lot = F.col("n_home"), F.col("n_visiting"), F.col("block"), F.xxhash64("node")
-    members = lookup_join(members, blocks.where(n_home > 0), ["space", "cell"])
-    members = members.withColumn("block", F.when(is_home, F.pmod(lot, n_home)).otherwise(n_home + F.pmod(lot, n_visiting)))
+    own_block = F.when(is_home, F.pmod(lot, n_home)).otherwise(n_home + F.pmod(lot, n_visiting))
+    members = lookup_join(members, blocks.where(n_home > 0), ["space", "cell"]).withColumn("block", own_block)
     n_partners = n_home + F.when(is_home, n_visiting).otherwise(0)
     return members.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
         "space",
@@ -121,7 +121,8 @@ def _linked_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray
     partners = vectors[seconds].T
     for start in range(0, len(firsts), _ROWS_PER_PRODUCT):
         rows = firsts[start : start + _ROWS_PER_PRODUCT]
-        left, right = np.nonzero(vectors[rows] @ partners / np.sqrt(np.outer(squares[rows], squares[seconds])) >= threshold)
+        cosines = vectors[rows] @ partners / np.sqrt(np.outer(squares[rows], squares[seconds]))
+        left, right = np.nonzero(cosines >= threshold)
         left, right = rows[left], seconds[right]
         is_new = (left < right) | (blocks[left] != blocks[right])
         yield left[is_new], right[is_new]
@@ -142,7 +143,7 @@ def _join_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_digest(embeddings: DataFrame) -> DataFrame:
-    """Add the ``space`` within which a vector is compared, and a ``digest`` that is null if it can link with nothing."""
+    """Add the ``space`` within which a vector is compared, and a ``digest`` that is null if it cannot link."""
     is_usable = (
         F.col("label").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -166,8 +167,8 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Dat
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     rows = pin(_with_digest(embeddings))
-    distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest")
-    distinct = distinct.agg(*(F.first(name).alias(name) for name in ("space", "embedding")), F.count("*").alias("n_copies"))
+    usable = rows.where(F.col("digest").isNotNull())
+    distinct = usable.groupBy("digest", "space", "embedding").agg(F.count("*").alias("n_copies"))
     distinct, size = pin_and_measure(distinct, n_vectors=F.count("*"), longest=F.max(F.size("embedding")))
     cells = _cells(_draw_pivots(distinct, size["n_vectors"], size["longest"] or 1), math.sqrt(2 - 2 * threshold))
     distinct = pin(distinct.withColumns({"node": F.monotonically_increasing_id(), "cells": cells}))

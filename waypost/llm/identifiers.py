@@ -1,4 +1,4 @@
-"""What a single text tells about personal data: matches of four fixed rules, and other strings that may be such data."""
+"""What one text tells about personal data: matches of four fixed rules, and other strings that may be such data."""
 
 import re
 from bisect import bisect_left

@@ -47,7 +47,8 @@ def _with_edits(documents: DataFrame, min_lines: int, min_chars: int) -> DataFra
 
     @F.arrow_udf(_EDIT_DDL)
     def edit(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        return pa.array(list(map(partial(_delete_runs, min_lines, min_chars), texts.to_pylist(), runs.to_pylist())), _EDIT)
+        edits = map(partial(_delete_runs, min_lines, min_chars), texts.to_pylist(), runs.to_pylist())
+        return pa.array(edits, _EDIT)
 
     repeats = earlier_repeats(_line_ids(documents)).groupBy(*KEY)
     runs = repeats.agg(F.sort_array(F.collect_list(F.struct("position", "length"))).alias("runs"))

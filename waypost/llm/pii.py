@@ -108,19 +108,21 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, min_support: int)
 
 
 def _best_kind(scored: DataFrame, key: str) -> DataFrame:
-    return scored.groupBy(key).agg(F.max(F.struct("score", "kind")).alias("best")).select(key, "best.kind", "best.score")
+    best = F.max(F.struct("score", "kind")).alias("best")
+    return scored.groupBy(key).agg(best).select(key, "best.kind", "best.score")
 
 
 def _propagate(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
     """The known values and the trusted patterns, each with a kind and a score, once the scores stop rising."""
     # Decimal sums do not depend on the order of the rows, so neither does which side of the threshold they fall on.
     total = F.sum(F.col("score").cast("decimal(10,9)"))
+    confidence = total.cast("double") / (F.col("n_fillers") + 1)
+    is_trusted = (F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence)
     seeds, before = pin_and_measure(_best_kind(seeds.withColumn("score", F.lit(1.0)), "value"), total=total)
     known = seeds
     for _ in range(bootstrap.max_iterations):
         evidence = graph.join(known, "value").groupBy("pattern", "n_fillers", "kind")
-        evidence = evidence.agg((total.cast("double") / (F.col("n_fillers") + 1)).alias("score"), F.count("*").alias("n"))
-        is_trusted = (F.col("n") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence)
+        evidence = evidence.agg(confidence.alias("score"), F.count("*").alias("support"))
         trusted = Lookup(_best_kind(evidence.where(is_trusted), "pattern"))
         proposed = trusted.join_to(graph, ["pattern"]).select(*seeds.columns)
         known, after = pin_and_measure(_best_kind(seeds.union(proposed), "value"), total=total)
@@ -151,7 +153,8 @@ def find_personal_data(
     all_seeds = mentions.select("value", "kind")
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("value", "kind"))
-    known, patterns = _propagate(_pattern_graph(documents, mentions, bootstrap.min_support), all_seeds.dropna(), bootstrap)
+    graph = _pattern_graph(documents, mentions, bootstrap.min_support)
+    known, patterns = _propagate(graph, all_seeds.dropna(), bootstrap)
 
     by_rule = mentions.where("by_rule").drop("patterns").withColumn("score", F.lit(1.0))
     learned = lookup_join(mentions.where("NOT by_rule").drop("kind", "patterns"), known, ["value"])
@@ -165,4 +168,4 @@ def find_personal_data(
 
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")

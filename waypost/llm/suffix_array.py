@@ -39,7 +39,8 @@ def _rank_prefixes(symbols: DataFrame) -> DataFrame:
     in_stretch = Window.partitionBy(*KEY, "stretch")
 
     def with_second_half(rows: DataFrame, span: int) -> DataFrame:
-        return rows.withColumn("next", F.when(F.col("length") > span, F.lead("rank", span).over(in_document)).otherwise(-1))
+        following = F.lead("rank", span).over(in_document)
+        return rows.withColumn("next", F.when(F.col("length") > span, following).otherwise(-1))
 
     suffixes = symbols.withColumn("stretch", F.col("position") - F.row_number().over(in_document)).select(
         *_PLACE,
