@@ -41,9 +41,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids, their checksum and its place. A null or empty text is one end token."""
-    return pack_documents(docs, queries.SEQUENCE).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset", "token_ids"
-    )
+    placed = pack_documents(docs, queries.SEQUENCE).withColumn("ids_crc32", F.crc32("token_ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
 STAGES = [
