@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from waypost.runtime.folders import ScratchFolder
 
 _application_scratch: dict[tuple[str, str], str] = {}
 _short_lived_scratch: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+_folder_of_pin: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -36,19 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own scratch folder in the shared folder."""
+def _scratch(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = spark.sparkContext.applicationId, parent
     if owner not in _application_scratch:
-        _application_scratch[owner] = ScratchFolder(spark, parent).path
-    return f"{_short_lived_scratch.get() or _application_scratch[owner]}/{purpose}-{uuid.uuid4().hex}"
+        _application_scratch[owner] = ScratchFolder(spark, parent).discard_at_exit().path
+    return _short_lived_scratch.get() or _application_scratch[owner]
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's own scratch folder in the shared folder."""
+    return f"{_scratch(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_pins(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread pins inside the block when it ends, so that a long-running job does not pile it up."""
-    scratch = ScratchFolder(spark, shared_folder(spark))
+    scratch = ScratchFolder(spark, shared_folder(spark)).discard_at_exit()
     token = _short_lived_scratch.set(scratch.path)
     try:
         yield
@@ -60,9 +66,17 @@ def short_lived_pins(spark: SparkSession) -> Iterator[None]:
 def pin(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and read it back without its lineage, in its own or another ``session``."""
     session = session or frame.sparkSession
-    path = new_work_folder(session, "pinned")
-    frame.write.parquet(path)
-    return session.read.schema(frame.schema).parquet(path)
+    folder = ScratchFolder(session, _scratch(session), "pinned")
+    frame.write.parquet(folder.path)
+    pinned = session.read.schema(frame.schema).parquet(folder.path)
+    _folder_of_pin[pinned] = folder
+    return pinned
+
+
+def unpin(frame: DataFrame) -> None:
+    """Free the files of a frame that ``pin`` returned and that nothing will read again. Ignores any other frame."""
+    if folder := _folder_of_pin.pop(frame, None):
+        folder.discard()
 
 
 def pin_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

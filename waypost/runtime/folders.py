@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,12 +40,16 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new, uniquely named folder inside ``parent``. It is removed when the application ends, if not before."""
+    """A new, uniquely named folder inside ``parent``: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "waypost"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    def discard_at_exit(self) -> "ScratchFolder":
+        """Create the folder, and have it removed when the application ends, if not before."""
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+        return self
 
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._root)

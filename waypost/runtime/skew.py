@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waypost.runtime.checkpoints import pin_and_count, pin_and_measure
+from waypost.functions.text import column_named
+from waypost.runtime.checkpoints import pin, pin_and_count, pin_and_measure
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 2_000_000
 _SAMPLED_PER_TASK = 200
 # Keys beyond the hottest ones hold under 0.01% of the rows each, and are joined unsalted.
 _MAX_SALTED_KEYS = 10_000
-_MAX_TASKS = 200_000
+_MIN_TASKS, _MAX_TASKS = 8, 200_000
+# A task gets this many cells of a multiplying join, so that hashing them fills the tasks evenly.
+_CELLS_PER_TASK = 8
 
 
 def tasks_for(n_rows: float, rows_per_task: int) -> int:
@@ -23,6 +26,19 @@ def tasks_for(n_rows: float, rows_per_task: int) -> int:
     return min(max(math.ceil(n_rows / rows_per_task), 1), _MAX_TASKS)
 
 
+def _all_cores(frame: DataFrame) -> int:
+    return max(frame.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS)
+
+
+def spread_over_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows that are about to multiply by an unknown factor out to the whole cluster."""
+    return rows.repartition(_all_cores(rows), *by)
+
+
+def _row_hash(rows: DataFrame, *more: Column) -> Column:
+    return F.xxhash64(*more, *(column_named(name) for name, kind in rows.dtypes if "map<" not in kind))
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         size = F.octet_length(value)
@@ -36,11 +52,14 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
 
 
 class Lookup:
-    """A pinned table of measured size that other rows are joined to, perhaps many times."""
-
-    def __init__(self, table: DataFrame):
-        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = pin_and_measure(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    """A table of measured size that other rows are joined to. It is pinned, unless it ``is_stored`` already."""
+
+    def __init__(self, table: DataFrame, is_stored: bool = False):
+        n_bytes = F.sum(sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema))
+        if is_stored:
+            self.table, size = table, table.agg(F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")).first()
+        else:
+            self.table, size = pin_and_measure(table, n_rows=F.count("*"), n_bytes=n_bytes)
         self.n_rows = size["n_rows"]
         self.is_small = (size["n_bytes"] or 0) <= BROADCAST_BYTES
 
@@ -61,6 +80,36 @@ class Lookup:
             return rows.join(self.hinted, list(on), how)
         return salted_join(rows, self.table, on, how)
 
+    def fan_out(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join of distinct ``rows`` whose result may be far larger than either side, spread over the cluster.
+
+        Adaptive execution sizes tasks by their input, and would leave the whole product of a key to one of them.
+        """
+        if self.is_small:
+            return spread_over_cores(rows, _row_hash(rows)).join(self.hinted, list(on))
+        return _grid_join(pin(rows), self.table, list(on))
+
+
+def _grid_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Cut each large product of a key into a grid of cells. A row goes to one line of the grid, or to one column."""
+    n_left, n_right = F.col("_n_left").cast("double"), F.col("_n_right")
+    sizes = left.groupBy(*on).count().toDF(*on, "_n_left").join(right.groupBy(*on).count().toDF(*on, "_n_right"), on)
+    sizes, measured = pin_and_measure(sizes, n_joined=F.zeroifnull(F.sum(n_left * n_right)))
+    n_tasks = max(_all_cores(left), tasks_for(measured["n_joined"], ROWS_PER_TASK))
+    n_cells = F.ceil(n_left * n_right / max(measured["n_joined"] / (n_tasks * _CELLS_PER_TASK), 1))
+    n_lines = F.least(F.ceil(F.sqrt(n_cells * n_left / n_right)), n_cells)
+    # Each of these keys fills more than a cell, so there are fewer of them than cells.
+    grids = sizes.where(n_cells > 1).select(*on, n_lines.alias("_lines"), F.ceil(n_cells / n_lines).alias("_columns"))
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = side.join(F.broadcast(grids), on, "left").fillna(1, [own, other])
+        side = side.withColumn(own, F.pmod(_row_hash(side), F.col(own)))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return side.repartition(n_tasks, *grids.columns)
+
+    joined = in_cells(left, "_lines", "_columns").join(in_cells(right, "_columns", "_lines"), grids.columns)
+    return joined.drop("_lines", "_columns")
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a ``table`` that is needed only once."""
@@ -76,13 +125,13 @@ class Salted:
     """Skewed rows, prepared for shuffle joins in which the other side is copied once per salt.
 
     A sample only decides how many tasks a key gets; every row is joined. The salt comes from the
-    column ``spread_by``, or else from the row's partition, which separates even identical rows. Both
-    are the same when a task is retried.
+    column ``spread_by``, or else from the whole row and its partition, which splits a key that fills one
+    partition as well as identical rows in many. Both are the same when a task is retried.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str | None = None):
         self._rows, self._on = rows, list(on)
-        self._spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+        self._spread = F.hash(spread_by) if spread_by else _row_hash(rows, F.spark_partition_id())
         self._key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
         self._hot_keys, self._n_hot = pin_and_count(
             rows.select(*on)
