@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.geo import POSITION, is_located
 from waypost.operators import catalog
-from waypost.operators.dedup import FINGERPRINT, clean_requests, content_of, fingerprint
+from waypost.operators.dedup import FINGERPRINT, clean_requests, fingerprint
 from waypost.operators.reshape import match_keys
 from waypost.runtime.checkpoints import pin
 from waypost.sources.store import Replace, Store, Upsert
@@ -20,25 +20,25 @@ def merge_requests(store: Store, requests: DataFrame, source: str) -> None:
 
     A request keeps the smallest id of all its copies. Its ``found_in`` is the ``source`` that they
     came from, or "both" once they came from different ones. The table is keyed by fingerprint, so
-    matching a delivery reads four narrow columns of it and none of the text.
+    matching a delivery reads three narrow columns of it and none of the text.
     """
-    key = fingerprint(content_of(requests, "request_id"))
+    key = fingerprint(requests, "request_id")
     offered = clean_requests(requests).withColumns({"found_in": F.lit(source), **key})
     if store.has_table("requests"):
         offered = _improvements(pin(offered), store.read("requests"))
-    store.commit(source, requests=Upsert(offered, FINGERPRINT))
+    store.commit(source, requests=Upsert(offered, [FINGERPRINT]))
 
 
 def stored_requests(store: Store) -> DataFrame:
     """The clean requests merged so far."""
-    return store.read("requests").drop(*FINGERPRINT)
+    return store.read("requests").drop(FINGERPRINT)
 
 
 def _improvements(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered requests that are new, or that lower a stored id or add a source."""
     old_id, old_source = F.col("old_id"), F.col("old_source")
-    known = stored.select(*FINGERPRINT, F.col("request_id").alias("old_id"), F.col("found_in").alias("old_source"))
-    merged = offered.join(match_keys(known, offered, FINGERPRINT), list(FINGERPRINT), "left").withColumns(
+    known = stored.select(FINGERPRINT, F.col("request_id").alias("old_id"), F.col("found_in").alias("old_source"))
+    merged = offered.join(match_keys(known, offered, [FINGERPRINT]), FINGERPRINT, "left").withColumns(
         {
             "request_id": F.least("request_id", old_id),
             "found_in": F.when(old_source != F.col("found_in"), "both").otherwise(F.col("found_in")),

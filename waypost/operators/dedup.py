@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waypost.functions.geo import POSITION, parsed_position
 from waypost.functions.text import column_named
 
-FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+FINGERPRINT = "_fingerprint"
 
 
 def content_of(frame: DataFrame, id_column: str) -> list[Column]:
@@ -20,10 +21,29 @@ def content_of(frame: DataFrame, id_column: str) -> list[Column]:
     return [column_named(name) for name in sorted(frame.columns) if name != id_column]
 
 
-def fingerprint(content: Sequence[Column]) -> dict[str, Column]:
-    """A 128-bit hash of ``content`` in two columns. Null differs from every value, in every position."""
-    cells = [part for cell in content for part in (cell.isNull(), cell)]
-    return {name: F.xxhash64(F.lit(seed), *cells) for seed, name in enumerate(FINGERPRINT)}
+def _spelled_out(value: Column, kind: T.DataType) -> Column:
+    """A text that only this value has: its length and its content, or a dash for null."""
+    if isinstance(kind, T.StructType):
+        text = F.when(value.isNotNull(), F.concat(*(_spelled_out(value[it.name], it.dataType) for it in kind)))
+    elif isinstance(kind, T.ArrayType):
+        text = F.array_join(F.transform(value, lambda item: _spelled_out(item, kind.elementType)), "")
+    else:
+        text = (F.unix_micros(value) if isinstance(kind, T.TimestampType) else value).cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
+def fingerprint(frame: DataFrame, id_column: str) -> dict[str, Column]:
+    """The column ``FINGERPRINT``: the SHA-256 of every cell but the id, so that no sender can craft a collision."""
+    cells = (
+        _spelled_out(column_named(name), frame.schema[name].dataType) for name in sorted({*frame.columns} - {id_column})
+    )
+    return {FINGERPRINT: F.unhex(F.sha2(F.concat(*cells), 256))}
+
+
+def set_fingerprint(member: Column) -> Column:
+    """An aggregate that names a set of distinct texts without gathering it: sums over 180 bits of their SHA-256."""
+    lanes = (F.conv(F.substring(F.sha2(member, 256), start, 15), 16, 10) for start in (1, 16, 31))
+    return F.concat_ws(" ", *(F.sum(lane.cast("decimal(19, 0)")) for lane in lanes))
 
 
 def _count(name: str | None) -> list[Column]:
@@ -55,10 +75,9 @@ def request_points(requests: DataFrame, *text_columns: str, count_as: str | None
     """The clean requests as ``request_id, ts, device_id``, their parsed position and ``text_columns``.
 
     This is the start of every job that does not hand the text cells on. Copies are recognised by
-    fingerprint, so a few fixed-width values are shuffled in place of the whole row. Even among
-    10^13 requests, the chance that two different ones share a fingerprint is below 10^-12.
+    fingerprint, so a few fixed-width values are shuffled in place of the whole row.
     """
-    keys = fingerprint(content_of(requests, "request_id"))
+    keys = fingerprint(requests, "request_id")
     values = [F.min(name).alias(name) for name in ("request_id", "ts", "device_id", *POSITION)]
     groups = requests.withColumns({**keys, **parsed_position()}).groupBy(*keys, *text_columns)
     return groups.agg(*values, *_count(count_as)).drop(*keys)

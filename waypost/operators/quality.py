@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.clock import date_of
 from waypost.functions.geo import POSITION, is_located, is_on_globe, parsed_position
-from waypost.operators.dedup import content_of, fingerprint
+from waypost.operators.dedup import fingerprint
 from waypost.runtime.checkpoints import pin_and_count
 from waypost.runtime.skew import lookup_join
 
@@ -14,7 +14,7 @@ _EXPECTED_IN_SAMPLE = 400
 
 def daily_quality(requests: DataFrame) -> DataFrame:
     """Per day: rows delivered again under the same id, copies under other ids, and unusable positions."""
-    content = fingerprint(content_of(requests, "request_id"))
+    content = fingerprint(requests, "request_id")
     flaws = {
         "n_unlocated": ~is_located(),
         "n_off_globe": is_located() & ~is_on_globe(),

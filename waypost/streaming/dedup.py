@@ -1,29 +1,28 @@
 """Removal of repeated rows from a stream."""
 
-from collections.abc import Iterator, Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waypost.operators.dedup import FINGERPRINT, content_of, fingerprint
+from waypost.operators.dedup import FINGERPRINT, fingerprint
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each value of the non-null ``keys``.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive for each value of the non-null ``key``.
 
     Spark's streaming ``dropDuplicates`` shuffles every row, so all copies of a row would queue up at
-    one task. Thinning each Arrow batch first leaves one copy in ten thousand rows at most.
+    one task. Thinning each Arrow batch first leaves one copy in ten thousand rows at most. Only the
+    key goes to Python.
     """
-    keys = list(keys)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def first_copies(requests: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of the first row to arrive of each request, whatever ids its copies have."""
-    marked = requests.withColumns(fingerprint(content_of(requests, "request_id")))
-    return first_arrivals(marked.select(*FINGERPRINT, *columns), FINGERPRINT).drop(*FINGERPRINT)
+    marked = requests.withColumns(fingerprint(requests, "request_id"))
+    return first_arrivals(marked.select(FINGERPRINT, *columns), FINGERPRINT).drop(FINGERPRINT)

@@ -1,7 +1,7 @@
 """Jobs on the stream of raw requests.
 
 None of them uses a watermark: a copy is recognised and a late request is counted however long after
-its time it arrives. The price is state that grows by one 16-byte key per distinct request.
+its time it arrives. The price is state that grows by one 32-byte key per distinct request.
 """
 
 from collections.abc import Callable, Sequence
@@ -44,7 +44,7 @@ def labels(requests: DataFrame, pois: DataFrame) -> StreamJob:
     """Append the nearest POIs of each request id to ``labels``."""
     label = labeller(pois)
     return StreamJob(
-        first_arrivals(requests.select("request_id", "ts", *POSITION), ["request_id"]),
+        first_arrivals(requests.select("request_id", "ts", *POSITION), "request_id"),
         lambda batch, _: {"labels": Append(label(batch).drop(*POSITION))},
     )
 
