@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.graphs import ask, make_graph
 from tests.support import assert_same_rows, nothing_is_small, spark_setting
+from waypost.operators.graph import paths, requirements
+from waypost.operators.graph.questions import per_question, valid_questions
+from waypost.operators.graph.traversal import reach_twice
 from waypost.operators.labelling import index_pois, label_with_ties, located
 from waypost.operators.windows import with_next, with_rank
 from waypost.plans.popularity import analyze_poi_density
 from waypost.plans.reports import sample_requests_per_poi
-from waypost.runtime.checkpoints import pin, pin_and_count, shared_folder, short_lived_pins
+from waypost.runtime.checkpoints import pin, pin_and_count, shared_folder, short_lived_pins, unpin
 from waypost.runtime.skew import Lookup, salted_join
 from waypost.sources.tables import read_table
 
@@ -24,6 +28,24 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def rows_per_task(frame):
+    return [task["count"] for task in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def assert_spread(frame, n_rows):
+    """There are ``n_rows``, and no task makes more than a quarter of them."""
+    counts = rows_per_task(frame)
+    assert sum(counts) == n_rows and max(counts) <= n_rows / 4
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_route(request, spark, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr("waypost.runtime.skew.BROADCAST_BYTES", -1)
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture
 def skewed(spark):
     """Three thousand rows, of which a third have the key 0 and a tenth have none."""
@@ -64,6 +86,48 @@ def test_salting_spreads_identical_rows_over_tasks(spark, skewed):
     assert max(task["count"] for task in tasks) < 400
 
 
+def test_salting_splits_a_key_that_fills_one_partition(spark):
+    rows = spark.range(3000, numPartitions=1).withColumn("key", F.col("id") - F.col("id") % 5000)
+    with nothing_is_small(spark), spark_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert_spread(salted_join(rows, spark.range(500).toDF("key"), ["key"]), 3000)
+
+
+def test_fanning_out_does_not_change_a_join(spark, skewed, either_route):
+    table = skewed.where("id < 60").toDF("other", "key")
+    assert_same_rows(Lookup(table).fan_out(skewed, ["key"]), skewed.join(table, "key"))
+
+
+def test_a_popular_goal_is_shared_among_tasks(spark, either_route):
+    edges = [(f"feeder {i}", "goal") for i in range(1500)]
+    graph = make_graph(spark, edges)
+    valid = valid_questions(graph, ask(spark, *edges))
+    lineage = paths.distances_to(requirements.starts_and_goals(valid), graph)
+    assert_spread(requirements.subtract_done(valid, lineage), 1500 * 1501)
+
+    one_pair = {"start": F.lit(1), "goal": F.lit(2)}
+    questions, answer = (pin(spark.range(900).toDF(name).withColumns(one_pair)) for name in ("question_id", "node"))
+    assert_spread(per_question(questions, answer), 900 * 900)
+
+
+def test_walks_through_a_bottleneck_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr("waypost.runtime.skew.BROADCAST_BYTES", -1)
+    starts = [f"start {i}" for i in range(2000)]
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        graph = make_graph(spark, [*((start, "gate") for start in starts), ("gate", "goal")])
+        valid = valid_questions(graph, ask(spark, *((start, "goal") for start in starts)))
+        to_goal = paths.distances_to(valid, graph)
+        with spark_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            walked = paths.paths_per_pair(graph, valid, to_goal)
+    written_per_task = [file["count"] for file in walked.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written_per_task) == 2000 and max(written_per_task) <= 500
+
+
+def test_a_search_from_many_seeds_keeps_two_rows_per_node(spark):
+    edges = spark.range(1, 300).selectExpr("id AS src", "IF(id < 280, 280, id + 1) AS dst")
+    found = reach_twice(spark.range(1, 280).selectExpr("0 AS search", "id AS node"), Lookup(edges), F.lit(True))
+    assert_same_rows(found.where("hops > 0").groupBy("node", "hops").count(), [(279 + n, n, 2) for n in range(1, 22)])
+
+
 def test_lookups_are_broadcast_by_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr("waypost.runtime.skew.BROADCAST_BYTES", 10_000)
     assert Lookup(spark.range(1000)).is_small
@@ -88,6 +152,15 @@ def test_short_lived_pins_are_removed_and_others_stay(spark):
     assert lasting.count() == pin(lasting).count() == 3
 
 
+def test_unpinning_frees_a_pin_and_nothing_else(spark):
+    pinned = pin(spark.range(3, numPartitions=1))
+    (file,) = pinned.inputFiles()
+    unpin(spark.read.parquet(file))
+    assert Path(urlparse(file).path).exists()
+    unpin(pinned)
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_pinned_tables_are_files_in_the_shared_folder(spark):
     pinned, n_rows = pin_and_count(spark.range(5))
     assert n_rows == pinned.count() == 5

@@ -100,6 +100,21 @@ def test_a_late_request_unites_two_stored_visits(spark, tmp_path):
     assert_same_rows(visits_after(30, 60), [(at(0), at(60), 3), (at(91), at(91), 1)])
 
 
+def test_a_late_edge_stores_only_itself_and_the_counts_that_it_changes(spark, tmp_path):
+    listed = Tasks(make_table(spark, "task_lists", [(1, "a,b,c,d,x,y")]))
+
+    def store_after(*lines):
+        make_table(spark, "relation_lines", [*enumerate(lines)]).write.parquet(str(tmp_path / "inbox"), mode="append")
+        stream = spark.readStream.schema(SCHEMAS["relation_lines"]).parquet(str(tmp_path / "inbox"))
+        return tasks.task_impact(stream, listed).catch_up(Store(spark, str(tmp_path / "store")))
+
+    store_after("a->b", "c->d", "x->y")
+    changed = [("a", 0, 3), ("b", 1, 2), ("c", 2, 1), ("d", 3, 0)]
+    assert_same_rows(store_after("b->c", "x->y").read("impact"), [*changed, ("x", 0, 1), ("y", 1, 0)])
+    written = {part.parent.name: spark.read.parquet(str(part)).count() for part in tmp_path.glob("store/*/*1-*/")}
+    assert written == {"edges": 1, "impact": len(changed)}
+
+
 def test_streamed_cleanup_keeps_one_original_row_of_each_request(spark, awkward_dir):
     clean = rows_of(stream_cleanup_requests(spark, awkward_dir))
     logged = set(rows_of(read_table(spark, awkward_dir, "requests")))

@@ -5,52 +5,28 @@ sequences of a path. An edge between different stops is therefore kept by all se
 and edges within a stop restrict the orders of that stop alone.
 """
 
-from collections import Counter
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.orderings import factorial
 from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
-from waypost.operators.graph.requirements import edges_among, starts_and_goals, subtract_done
+from waypost.operators.graph.requirements import starts_and_goals, subtract_done
 from waypost.operators.graph.sequences import PATH, path_steps
+from waypost.operators.graph.valid_orders import count_valid_orders
 from waypost.runtime.checkpoints import pin
-from waypost.runtime.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-def count_valid_orders(edges: list[tuple[int, int]]) -> int:
-    """In how many orders the tasks named by ``edges`` can run, counted over the sets of finished tasks."""
-    bits = {task: 1 << i for i, task in enumerate({task for edge in edges for task in edge})}
-    needs = dict.fromkeys(bits.values(), 0)
-    for src, dst in edges:
-        needs[bits[dst]] |= bits[src]
-    ways = Counter({0: 1})
-    for _ in needs:
-        earlier, ways = ways, Counter()
-        for finished, count in earlier.items():
-            for task, needed in needs.items():
-                if not finished & task and finished & needed == needed:
-                    ways[finished | task] += count
-    return ways.total()
-
-
-def _valid_orders(edges: Column) -> Column:
-    @F.arrow_udf("bigint")
-    def valid_orders(groups: pa.Array) -> pa.Array:
-        return pa.array([count_valid_orders(group) for group in groups.to_pylist()], pa.int64())
+from waypost.runtime.skew import lookup_join
 
-    return valid_orders(edges)
+_STOP = [*PATH, "stop_no"]
 
 
 def audit_sequences(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """Per question and shortest path: ``n_sequences``, ``n_missing_tasks`` and ``n_runnable``.
 
     A sequence is runnable if it holds every required task, each first occurring after its required
-    prerequisites. Where the sequences outnumber a BIGINT, counts other than 0 are null.
+    prerequisites. Sequences are counted in doubles, never null, and infinite beyond a double's range.
     """
     valid = valid_questions(graph, questions)
     lineage = distances_to(starts_and_goals(valid), graph)
@@ -58,51 +34,48 @@ def audit_sequences(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     steps = pin(path_steps(graph, paths_per_pair(graph, valid, lineage)))
     firsts = steps.join(required, [*PAIR, "node"], "semi").groupBy(*PATH, "node")
     firsts = pin(firsts.agg(F.min("stop_no").alias("stop_no")))
-    paths = pin(_path_sizes(steps, firsts, required))
+    stops = pin(steps.groupBy(*_STOP).agg(F.count("*").alias("n_tasks")))
+    paths = pin(_count_missing(stops, firsts, required))
 
-    edges = paths.where(F.col("n_missing_tasks") == 0).join(edges_among(required, graph), PAIR)
-    for end in ("src", "dst"):
-        edges = edges.join(firsts.withColumnsRenamed({"node": end, "stop_no": f"{end}_stop"}), [*PATH, end])
-    in_order = F.aggregate(
-        "limits", "n_sequences", lambda count, stop: F.call_function("div", count, stop["n_all"]) * stop["n_valid"]
+    complete = firsts.join(paths.where(F.col("n_missing_tasks") == 0), PATH, "semi")
+    n_orders = factorial(F.col("n_tasks"))
+    n_runnable = F.when((F.col("n_missing_tasks") > 0) | (F.min("n_valid") == 0), 0.0).otherwise(
+        F.product(F.coalesce("n_valid", n_orders))
     )
-    n_runnable = (
-        F.when((F.col("n_missing_tasks") > 0) | F.col("is_broken"), 0)
-        .when(F.col("limits").isNull(), F.col("n_sequences"))
-        .otherwise(in_order)
+    audited = (
+        stops.join(_restricted_stops(graph, complete, stops), _STOP, "left")
+        .join(paths, PATH)
+        .groupBy(*paths.columns)
+        .agg(F.product(n_orders).alias("n_sequences"), n_runnable.alias("n_runnable"))
     )
-    audited = paths.join(_order_limits(edges), PATH, "left")
-    return per_question(valid, audited.select(*paths.columns, n_runnable.alias("n_runnable")))
-
-
-def _path_sizes(steps: DataFrame, firsts: DataFrame, required: DataFrame) -> DataFrame:
-    orders = steps.groupBy(*PATH, "stop_no").agg(F.factorial(F.least(F.count("*"), F.lit(21))).alias("n_orders"))
-    product = F.aggregate(F.collect_list("n_orders"), F.lit(1).cast("bigint"), lambda a, b: F.try_multiply(a, b))
-    sizes = orders.groupBy(*PATH).agg(F.when(F.count("n_orders") == F.count("*"), product).alias("n_sequences"))
-    counted = (
-        sizes.join(firsts.groupBy(*PATH).agg(F.count("*").alias("n_present")), PATH, "left")
-        .join(required.groupBy(*PAIR).agg(F.count("*").alias("n_required")), PAIR, "left")
-        .fillna(0, ["n_present", "n_required"])
-    )
-    return counted.select(*PATH, "n_sequences", (F.col("n_required") - F.col("n_present")).alias("n_missing_tasks"))
+    return per_question(valid, audited.select(*PATH, "n_sequences", "n_missing_tasks", "n_runnable"))
+
+
+def _count_missing(stops: DataFrame, firsts: DataFrame, required: DataFrame) -> DataFrame:
+    present = stops.unionByName(firsts, allowMissingColumns=True).groupBy(*PATH).agg(F.count("node").alias("n_present"))
+    counted = present.join(required.groupBy(*PAIR).count(), PAIR, "left")
+    return counted.select(*PATH, (F.zeroifnull("count") - F.col("n_present")).alias("n_missing_tasks"))
 
 
-def _order_limits(edges: DataFrame) -> DataFrame:
-    """Per path: whether an edge points backwards, and for each stop the share of orders that its edges allow.
+def _restricted_stops(graph: TaskGraph, firsts: DataFrame, stops: DataFrame) -> DataFrame:
+    """The stops that an edge reaches from a later stop or from within, with their ``n_valid`` orders.
 
-    Edges are gathered only where ``n_sequences`` fits a BIGINT, and so only among at most 20 tasks.
+    Each distinct set of edges is counted once, however many paths stop there.
     """
-    is_backward = (F.col("src_stop") > F.col("dst_stop")) | (F.col("src") == F.col("dst"))
-    inner_edge = F.when(~is_backward & F.col("n_sequences").isNotNull(), F.array("src", "dst"))
-    stops = (
-        edges.where(F.col("src_stop") >= F.col("dst_stop"))
-        .groupBy(*PATH, "dst_stop")
-        .agg(F.bool_or(is_backward).alias("is_broken"), F.collect_list(inner_edge).alias("edges"))
-    )
-    n_all = F.factorial(F.size(F.array_distinct(F.flatten("edges"))))
-    limit = F.struct(n_all.alias("n_all"), _valid_orders(F.col("edges")).alias("n_valid"))
-    return (
-        stops.withColumn("limit", limit)
-        .groupBy(*PATH)
-        .agg(F.bool_or("is_broken").alias("is_broken"), F.collect_list("limit").alias("limits"))
-    )
+
+    @F.arrow_udf("double")
+    def valid_orders(sizes: pa.Array, edge_sets: pa.Array) -> pa.Array:
+        return pa.array(map(count_valid_orders, sizes.to_pylist(), edge_sets.to_pylist()), pa.float64())
+
+    incoming = graph.edges.fan_out(firsts.withColumnRenamed("node", "dst"), ["dst"])
+    edges = incoming.join(firsts.withColumnsRenamed({"node": "src", "stop_no": "src_stop"}), [*PATH, "src"])
+    is_backward = F.col("src_stop") > F.col("stop_no")
+    inner_edges = F.sort_array(F.collect_list(F.when(~is_backward, F.array("src", "dst"))))
+    restricted = edges.where(F.col("src_stop") >= F.col("stop_no")).groupBy(*_STOP)
+    restricted = restricted.agg(F.bool_or(is_backward).alias("is_broken"), inner_edges.alias("edges"))
+    restricted = pin(restricted.join(stops, _STOP))
+
+    problem = ["n_tasks", "edges"]
+    solved = restricted.where("NOT is_broken").select(*problem).distinct().withColumn("n_valid", valid_orders(*problem))
+    n_valid = F.when(F.col("is_broken"), 0.0).otherwise(F.col("n_valid")).alias("n_valid")
+    return lookup_join(restricted, solved, problem, "left").select(*_STOP, n_valid)

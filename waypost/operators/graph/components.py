@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.runtime.checkpoints import pin, pin_and_count
+from waypost.runtime.checkpoints import pin, pin_and_count, unpin
 from waypost.runtime.shipping import ship_with_tasks
 from waypost.runtime.skew import Lookup, lookup_join
 
@@ -52,9 +52,11 @@ def _representatives(links: DataFrame) -> DataFrame:
         offers = links.withColumns(lots).mapInArrow(_merge_within_chunks, "node BIGINT, parent BIGINT, lot BIGINT")
         parents = Lookup(offers.groupBy("node").agg(F.min_by("parent", "lot").alias("parent")))
         passes.append(parents)
+        superseded = links
         for end in ("src", "dst"):
             links = parents.renamed(parent=end).join_to(links.withColumnRenamed(end, "node"), ["node"]).drop("node")
         links, n_links = pin_and_count(links.where(F.col("src") != F.col("dst")).distinct())
+        unpin(superseded)
 
     result = passes.pop().table if passes else links.toDF("node", "parent")
     for earlier in reversed(passes):

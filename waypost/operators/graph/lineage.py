@@ -5,35 +5,31 @@ from pyspark.sql import functions as F
 
 from waypost.operators.graph.components import name_components, with_components
 from waypost.operators.graph.loading import EDGE, TaskGraph
-from waypost.operators.graph.traversal import reach, spread, upstream
-from waypost.runtime.skew import Lookup, lookup_join
+from waypost.operators.graph.traversal import reach, reach_twice, spread, upstream
+from waypost.runtime.skew import lookup_join
 
 # 2^12 HyperLogLog registers have a standard error of 1.6%. Small sets are stored sparsely, and exactly.
 _REGISTER_BITS = 12
 
 
-def ancestors_of(nodes: DataFrame, edges: Lookup) -> DataFrame:
-    """``node, ancestor, hops`` for every other node from which a path leads to one of the distinct ``nodes``."""
-    found = reach(nodes.select(F.col("node").alias("origin"), "node"), upstream(edges))
-    return found.where(F.col("hops") > 0).select("origin", "node", "hops").toDF("node", "ancestor", "hops")
-
-
 def all_ancestors(graph: TaskGraph) -> DataFrame:
     """``task_id, ancestor_id, hops`` for every pair of different tasks that a path connects."""
-    return graph.tasks.named(ancestors_of(graph.tasks.table, graph.edges), task_id="node", ancestor_id="ancestor")
+    found = reach(graph.tasks.table.select(F.col("node").alias("origin"), "node"), upstream(graph.edges))
+    return graph.tasks.named(found.where(F.col("hops") > 0), task_id="origin", ancestor_id="node")
 
 
 def implied_edges(graph: TaskGraph) -> DataFrame:
     """The edges that another path makes redundant, with the ``detour_hops`` of the shortest such path.
 
-    A detour reaches ``dst`` by way of one of its other prerequisites. So each prerequisite's ancestors
-    are searched, never through ``dst`` itself, for tasks that also feed ``dst`` directly.
+    A detour reaches ``dst`` by way of one of its other prerequisites. So there is one search per ``dst``,
+    from all its prerequisites and never through itself. Of the two nearest to ``src``, one is ``src``, and
+    the other ends the shortest detour.
     """
     edges = graph.edges.table.where(F.col("src") != F.col("dst"))
     joints = graph.prerequisite_counts().where(F.col("n_prerequisites") > 1).select("dst")
     last_hops = lookup_join(edges, joints, ["dst"], "semi")
-    seeds = last_hops.select(F.col("dst").alias("target"), F.col("src").alias("via"), F.col("src").alias("node"))
-    found = reach(seeds, upstream(graph.edges), allowed=F.col("next_node") != F.col("target"))
+    seeds = last_hops.select(F.col("dst").alias("target"), F.col("src").alias("node"))
+    found = reach_twice(seeds, upstream(graph.edges), allowed=F.col("next_node") != F.col("target"))
     detours = found.where(F.col("hops") > 0).select("node", "target", "hops").toDF(*EDGE, "hops")
     implied = graph.edges.join_to(detours, EDGE, "semi").groupBy(*EDGE).agg((F.min("hops") + 1).alias("detour_hops"))
     return graph.tasks.named(implied, src="src", dst="dst")

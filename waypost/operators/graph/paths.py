@@ -5,7 +5,7 @@ almost everywhere. Paths are then walked from the start along edges that are kno
 A ``path`` is an array of nodes, and a ``task_path`` is their ids joined by commas.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.orderings import factorial
@@ -17,6 +17,9 @@ from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, lookup_join, tasks_for
 
 _STEPS_PER_JOB = 10
+# A salted step reads the walks twice, so each one doubles the size of a job's plan.
+_SALTED_STEPS_PER_JOB = 2
+_SALTS_PER_TASK = 128
 # More joins in one stage would make its generated code too long for the JVM to compile.
 _STEPS_PER_STAGE = 5
 # A walk that has branched this often waits for the next job, before which walks are counted and dealt out.
@@ -52,14 +55,15 @@ def routes_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
 def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> DataFrame:
     """Per goal, the edges among its ancestors, with the ``hops_left`` from ``dst``."""
     ends = to_goal.select("goal", F.col("node").alias("dst"), F.col("hops").alias("hops_left"))
-    return graph.edges.join_to(ends, ["dst"]).where(F.col("src") != F.col("goal"))
+    return graph.edges.fan_out(ends, ["dst"]).where(F.col("src") != F.col("goal"))
 
 
-def _steps_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> Lookup:
-    """The ``_edges_toward_goal`` with the id of ``dst``, and the ``n_choices`` that a walk has at ``src``."""
+def _steps_toward_goal(graph: TaskGraph, to_goal: DataFrame, shortest_only: bool) -> Lookup:
+    """The ``_edges_toward_goal`` that a walk may take, with the id of ``dst`` and at most how many leave ``src``."""
     edges = _edges_toward_goal(graph, to_goal)
-    choices = edges.groupBy("goal", "src").agg(F.count("*").alias("n_choices"))
+    choices = edges.groupBy("goal", "src").agg(F.count("*").alias("n_choices"), F.min("hops_left").alias("best"))
     steps = edges.join(choices, ["goal", "src"]).withColumn("dst_id", F.col("dst"))
+    steps = (steps.where(F.col("hops_left") == F.col("best")) if shortest_only else steps).drop("best")
     return Lookup(graph.tasks.named(steps, dst_id="dst_id")).renamed(goal="step_goal", hops_left="step_left")
 
 
@@ -70,7 +74,7 @@ def paths_per_pair(
 
     ``to_goal`` holds the ``distances_to`` the goals.
     """
-    steps = _steps_toward_goal(graph, to_goal)
+    steps = _steps_toward_goal(graph, to_goal, shortest_only)
     walks = at_start(to_goal, distinct_pairs(valid)).select(
         *PAIR,
         "n_questions",
@@ -104,9 +108,7 @@ def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool, n_tasks: int)
     """Extend the walks in every way by a few steps. Those at their goal stay, and dead ends drop out."""
     must_wait = F.col("n_branches") > _BRANCHES_PER_JOB
     can_step = (F.col("goal") == F.col("step_goal")) & (F.element_at("path", -1) == F.col("src")) & ~must_wait
-    if shortest_only:
-        can_step &= F.col("hops_left") - 1 == F.col("step_left")
-    else:
+    if not shortest_only:
         can_step &= ~F.array_contains("path", F.col("dst"))
     has_step = F.col("dst").isNotNull()
     is_alive = has_step | must_wait | (F.col("hops_left") == 0)
@@ -119,13 +121,28 @@ def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool, n_tasks: int)
     }
     walks, table = walks.withColumn("n_branches", F.lit(1)), steps.hinted
     columns = [stepped.get(name, F.col(name)).alias(name) for name in walks.columns]
-    for step in range(_STEPS_PER_JOB):
-        if step % _STEPS_PER_STAGE == 0:
-            walks = walks.repartition(n_tasks, "goal", "path")
-        walks = walks.join(table, can_step, "left").where(is_alive).select(*columns)
+    for step in range(_STEPS_PER_JOB if steps.is_small else _SALTED_STEPS_PER_JOB):
+        if not steps.is_small:
+            walks = _join_by_path(walks, table, can_step, n_tasks)
+        elif step % _STEPS_PER_STAGE == 0:
+            walks = walks.repartition(n_tasks, "goal", "path").join(table, can_step, "left")
+        else:
+            walks = walks.join(table, can_step, "left")
+        walks = walks.where(is_alive).select(*columns)
     return walks.drop("n_branches")
 
 
+def _join_by_path(walks: DataFrame, steps: DataFrame, can_step: Column, n_tasks: int) -> DataFrame:
+    """A left join that salts the walks by their path, so that those at a bottleneck do not meet in one task.
+
+    A step is copied only to the salts at which some walk waits for it, so no hot key has to be known in advance.
+    """
+    walks = walks.withColumn("salt", F.pmod(F.xxhash64("path"), F.lit(n_tasks * _SALTS_PER_TASK)))
+    waiting = walks.select("goal", F.element_at("path", -1), "salt").toDF("step_goal", "src", "step_salt").distinct()
+    copies = steps.join(waiting, ["step_goal", "src"])
+    return walks.join(copies, can_step & (F.col("salt") == F.col("step_salt")), "left")
+
+
 def list_paths(
     graph: TaskGraph, questions: DataFrame, shortest_only: bool = True, max_rows: int | None = None
 ) -> DataFrame:
@@ -167,11 +184,8 @@ def bottlenecks(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     to_goal = routes_to(valid, graph)
     routes = pin(at_start(to_goal, distinct_pairs(valid)).where(F.col("hops") > 1))
     stops = routes.select(*PAIR, F.posexplode("path").alias("stop_no", "node"))
-    edges = pin(
-        routes.select(*PAIR)
-        .join(_edges_toward_goal(graph, to_goal), "goal")
-        .join(stops.withColumnRenamed("node", "dst"), [*PAIR, "dst"], "left")
-    )
+    edges = Lookup(_edges_toward_goal(graph, to_goal).drop("hops_left")).fan_out(routes.select(*PAIR), ["goal"])
+    edges = pin(edges.join(stops.withColumnRenamed("node", "dst"), [*PAIR, "dst"], "left"))
     rejoins = F.col("stop_no").isNotNull()
     jumps = spread(
         edges.where(rejoins).select(*PAIR, F.col("src").alias("node"), F.col("stop_no").alias("value")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waypost.functions.text import trimmed
 from waypost.operators.graph.loading import TaskGraph
 from waypost.runtime.checkpoints import pin
-from waypost.runtime.skew import lookup_join
+from waypost.runtime.skew import Lookup, lookup_join
 
 PAIR = ["start", "goal"]
 
@@ -28,7 +28,7 @@ def distinct_pairs(valid: DataFrame) -> DataFrame:
 
 def per_question(valid: DataFrame, per_pair: DataFrame) -> DataFrame:
     """Hand the rows of each pair to every question that asks for it."""
-    return lookup_join(valid, per_pair, PAIR).drop(*PAIR, "n_questions")
+    return Lookup(per_pair).fan_out(valid, PAIR).drop(*PAIR, "n_questions")
 
 
 def with_status(questions: DataFrame, valid: DataFrame, per_pair: DataFrame) -> DataFrame:

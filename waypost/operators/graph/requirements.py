@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import at_start, distances_to, routes_to
-from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question, valid_questions, with_status
+from waypost.operators.graph.questions import PAIR, per_question, valid_questions, with_status
 from waypost.operators.graph.traversal import both_ways, chain_lengths
 from waypost.operators.windows import with_rank
 from waypost.runtime.checkpoints import pin
@@ -22,8 +22,9 @@ def starts_and_goals(valid: DataFrame) -> DataFrame:
 
 def subtract_done(valid: DataFrame, lineage: DataFrame) -> DataFrame:
     """Each pair's required nodes, given the ``distances_to`` all ``starts_and_goals``."""
-    needed = distinct_pairs(valid).join(lineage, "goal").select(*PAIR, "node")
-    done = lineage.where(F.col("hops") > 0).select(F.col("goal").alias("start"), "node")
+    ancestors = Lookup(lineage.select("goal", "node"))
+    needed = ancestors.fan_out(valid.select(*PAIR).distinct(), ["goal"])
+    done = ancestors.renamed(goal="start").hinted.where(F.col("node") != F.col("start"))
     return needed.join(done, ["start", "node"], "anti")
 
 
@@ -33,7 +34,7 @@ def _required_per_pair(graph: TaskGraph, valid: DataFrame) -> DataFrame:
 
 def edges_among(required: DataFrame, graph: TaskGraph) -> DataFrame:
     """Each pair's edges whose two ends are both required."""
-    incoming = graph.edges.join_to(required.withColumnRenamed("node", "dst"), ["dst"])
+    incoming = graph.edges.fan_out(required.withColumnRenamed("node", "dst"), ["dst"])
     return incoming.join(required.withColumnRenamed("node", "src"), [*PAIR, "src"], "semi")
 
 

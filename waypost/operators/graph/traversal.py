@@ -1,4 +1,4 @@
-"""The three loops that the graph operators are made of.
+"""The loops that the graph operators are made of.
 
 Each moves a frontier of ``node`` rows along the edges, one join and one aggregation per hop, so
 that paths which meet are merged at once and a hub costs no more than its edges. Several hops go
@@ -10,12 +10,13 @@ An edge table may hold many separate graphs: the columns it shares with the fron
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.reshape import union_all
-from waypost.runtime.checkpoints import pin, pin_and_measure
-from waypost.runtime.skew import Lookup, Salted
+from waypost.operators.windows import top_per_group
+from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
+from waypost.runtime.skew import Lookup, Salted, spread_over_cores
 
 HOPS_PER_JOB = 7
 # A deep search merges its results into one table now and then, so that its plans stay small.
@@ -44,28 +45,63 @@ def _without_nulls(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
-def _waves(
-    frontier: DataFrame,
-    edges: Lookup,
-    by: Sequence[str],
-    hops: int,
-    merge: Mapping[str, Column],
-    allowed: Column | None = None,
-) -> list[DataFrame]:
-    """The frontier, which is ``hops`` out, after each of the next hops."""
-    steps = edges.renamed(src="node", dst="next_node").hinted
-    on = [*(name for name in by if name in steps.columns), "node"]
-    frontier, steps = _without_nulls(frontier, [*by, "node"]), _without_nulls(steps, [*on, "next_node"])
-    hubs_split = None if edges.is_small else Salted(steps, on, spread_by="next_node")
-    keys = [*map(F.col, by), F.col("next_node").alias("node")]
-    merged = [value.alias(name) for name, value in merge.items()]
-    waves = []
-    for hop in range(hops + 1, hops + HOPS_PER_JOB + 1):
-        moved = hubs_split.join(frontier) if hubs_split else frontier.join(steps, on)
-        moved = moved if allowed is None else moved.where(allowed)
-        frontier = moved.groupBy(*keys).agg(F.lit(hop).alias("hops"), *merged)
-        waves.append(frontier)
-    return waves
+class _Steps:
+    """Edges prepared once, hubs included, for all jobs of a loop whose searches are told apart ``by`` some columns."""
+
+    def __init__(self, edges: Lookup, by: Sequence[str]):
+        steps = edges.renamed(src="node", dst="next_node").hinted
+        self._by, self._on = by, [*(name for name in by if name in steps.columns), "node"]
+        self._steps = _without_nulls(steps, [*self._on, "next_node"])
+        self._hubs_split = None if edges.is_small else Salted(self._steps, self._on, spread_by="next_node")
+
+    def waves(
+        self, frontier: DataFrame, hops: int, merge: Mapping[str, Column], allowed: Column | None = None
+    ) -> list[DataFrame]:
+        """The frontier, which is ``hops`` out, after each of the next hops."""
+        frontier = _without_nulls(frontier, [*self._by, "node"])
+        keys = [*map(F.col, self._by), F.col("next_node").alias("node")]
+        merged = [value.alias(name) for name, value in merge.items()]
+        waves = []
+        for hop in range(hops + 1, hops + HOPS_PER_JOB + 1):
+            moved = self._hubs_split.join(frontier) if self._hubs_split else frontier.join(self._steps, self._on)
+            moved = moved if allowed is None else moved.where(allowed)
+            frontier = moved.groupBy(*keys).agg(F.lit(hop).alias("hops"), *merged)
+            waves.append(frontier)
+        return waves
+
+    def first_visits(
+        self, known: DataFrame, frontier: DataFrame, hops: int, carry: Mapping[str, Column], allowed: Column | None
+    ) -> DataFrame:
+        """The ``known`` visits, of which the ``frontier`` is ``hops`` out, and the new ones of the next hops."""
+        if self._by and not self._hubs_split:
+            return self._first_visits_in_place(known, hops, carry, allowed)
+        earliest = [F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)]
+        return union_all([known, *self.waves(frontier, hops, carry, allowed)]).groupBy(*self._by, "node").agg(*earliest)
+
+    def _first_visits_in_place(
+        self, known: DataFrame, hops: int, carry: Mapping[str, Column], allowed: Column | None
+    ) -> DataFrame:
+        """A search is no larger than its broadcast edges, so it can stay in one task and hop without a shuffle."""
+        steps = self._steps.withColumnsRenamed({name: f"from_{name}" for name in self._on})
+        can_step = [F.col("is_open"), *(F.col(name) == F.col(f"from_{name}") for name in self._on)]
+        can_step += [] if allowed is None else [allowed]
+        moves = F.explode(F.sequence(F.lit(0), F.col("next_node").isNotNull().cast("int"))).alias("moves")
+        has_moved = F.col("moves") == 1
+        arrival = F.when(has_moved, F.col("next_node")).otherwise(F.col("node")).alias("arrival")
+        by_age = Window.partitionBy(*self._by, "arrival").orderBy("moves")
+        columns = [
+            *map(F.col, self._by),
+            F.col("arrival").alias("node"),
+            (F.col("hops") + F.col("moves")).alias("hops"),
+            *(F.when(has_moved, new.over(by_age)).otherwise(F.col(name)).alias(name) for name, new in carry.items()),
+            has_moved.alias("is_open"),
+            F.lag("moves").over(by_age).isNull().alias("is_first"),
+        ]
+        visits = spread_over_cores(known, *self._by).withColumn("is_open", F.col("hops") == hops)
+        for _ in range(HOPS_PER_JOB):
+            moved = visits.join(steps, can_step, "left").select("*", moves).select("*", arrival)
+            visits = moved.select(*columns).where("is_first")
+        return visits.select(*known.columns)
 
 
 def reach(
@@ -79,12 +115,10 @@ def reach(
     """
     carry = carry or {}
     by = [name for name in seeds.columns if name != "node" and name not in carry]
-    earliest = [F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)]
-    frontier, hops = pin(seeds.withColumn("hops", F.lit(0))), 0
+    steps, frontier, hops = _Steps(edges, by), pin(seeds.withColumn("hops", F.lit(0))), 0
     reached = known = frontier
     while True:
-        visits = union_all([known, *_waves(frontier, edges, by, hops, carry, allowed)])
-        new = visits.groupBy(*by, "node").agg(*earliest).where(F.col("hops") > hops)
+        new = steps.first_visits(known, frontier, hops, carry, allowed).where(F.col("hops") > hops)
         hops += HOPS_PER_JOB
         new, measured = pin_and_measure(new, n_open=F.count_if(F.col("hops") == hops))
         reached = reached.unionByName(new)
@@ -96,6 +130,31 @@ def reach(
         known = reached.join(frontier.select(*by).distinct(), by, "semi") if by else reached
 
 
+def reach_twice(seeds: DataFrame, edges: Lookup, allowed: Column) -> DataFrame:
+    """Like ``reach``, for searches that start from many seeds: each node's two nearest, as ``seed`` and ``hops``.
+
+    A wave passes on only its lowest and highest seed, which are two different ones whenever there are two.
+    """
+    by = seeds.drop("node").columns
+    steps, hops, settled = _Steps(edges, by), 0, []
+    known = pin(seeds.withColumns({"seed": F.col("node"), "hops": F.lit(0)}))
+    while True:
+        frontier = known.where(F.col("hops") == hops).withColumns({"low": F.col("seed"), "high": F.col("seed")})
+        waves = union_all(steps.waves(frontier, hops, {"low": F.min("low"), "high": F.max("high")}, allowed))
+        offers = waves.select(*by, "node", "hops", F.explode(F.array_distinct(F.array("low", "high"))).alias("seed"))
+        earliest = known.unionByName(offers).groupBy(*by, "node", "seed").agg(F.min("hops").alias("hops"))
+        hops += HOPS_PER_JOB
+        known, measured = pin_and_measure(
+            top_per_group(earliest, [*by, "node"], ["hops", "seed"], 2, "place").drop("place"),
+            n_open=F.count_if(F.col("hops") == hops),
+        )
+        if not measured["n_open"]:
+            return union_all([*settled, known])
+        unfinished = known.where(F.col("hops") == hops).select(*by).distinct()
+        settled.append(known.join(unfinished, by, "anti"))
+        known = known.join(unfinished, by, "semi")
+
+
 def chain_lengths(edges: Lookup) -> DataFrame:
     """For each node with an incoming edge, the ``hops`` of the longest chain that ends there.
 
@@ -106,7 +165,7 @@ def chain_lengths(edges: Lookup) -> DataFrame:
     frontier, hops = edges.table.select(*by, F.col("dst").alias("node"), F.lit(1).alias("hops")).distinct(), 1
     settled = []
     while True:
-        visits = union_all([frontier, *_waves(frontier, edges, by, hops, {})])
+        visits = union_all([frontier, *_Steps(edges, by).waves(frontier, hops, {})])
         hops += HOPS_PER_JOB
         longest, measured = pin_and_measure(
             visits.groupBy(*by, "node").agg(F.max("hops").alias("hops")),
@@ -135,14 +194,16 @@ def spread(
     value = F.col("value")
     before_last_hop = merge(F.when(F.col("hops") < HOPS_PER_JOB, value))
     is_open = ~gauge(merge(value)).eqNullSafe(gauge(before_last_hop))
+    steps = _Steps(edges, by)
     state = frontier = pin(values)
     while True:
-        waves = _waves(frontier, edges, by, 0, {"value": merge(value)})
+        superseded, waves = state, steps.waves(frontier, 0, {"value": merge(value)})
         offers = union_all([state.select(*values.columns, F.lit(0).alias("hops")), *waves])
         state, measured = pin_and_measure(
             offers.groupBy(*by, "node").agg(merge(value).alias("value"), is_open.alias("is_open")),
             n_open=F.count_if("is_open"),
         )
+        unpin(superseded)
         if not measured["n_open"]:
             return state.drop("is_open")
         frontier = state.where("is_open")

@@ -97,8 +97,8 @@ checked AS (
         len(list_filter(pairs, lambda p: list_position(steps, p[1]) >= list_position(steps, p[2]))) AS n_broken
     FROM sequences JOIN workloads USING (question_id) LEFT JOIN rules USING (question_id)
 )
-SELECT question_id, task_path, count(*) AS n_sequences, n_missing AS n_missing_tasks,
-    count(*) FILTER (n_missing = 0 AND coalesce(n_broken, 0) = 0) AS n_runnable
+SELECT question_id, task_path, count(*)::DOUBLE AS n_sequences, n_missing AS n_missing_tasks,
+    (count(*) FILTER (n_missing = 0 AND coalesce(n_broken, 0) = 0))::DOUBLE AS n_runnable
 FROM checked GROUP BY ALL"""
 
 REQUIRED_TASKS = f"{_QUESTIONS} SELECT * FROM required"

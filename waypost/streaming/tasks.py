@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators.graph.lineage import ancestors_of
 from waypost.operators.graph.loading import EDGE, TaskGraph, Tasks
 from waypost.operators.graph.requirements import answer_questions
+from waypost.operators.graph.traversal import reach, upstream
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import Lookup
 from waypost.sources.store import Append, Change, Store, Upsert
 from waypost.streaming.runner import StreamJob
 
-_PAIR = ["node", "ancestor"]
 _COUNTS = ("n_ancestors", "n_descendants")
 
 
@@ -25,37 +24,34 @@ def answers(questions: DataFrame, graph: TaskGraph) -> StreamJob:
 def task_impact(relation_lines: DataFrame, tasks: Tasks) -> StreamJob:
     """Keep each task's numbers of ancestors and descendants current in ``impact``.
 
-    The store also holds the ``edges`` and the ``lineage`` so far, by node. Every new path ends in a
-    new edge followed by old ones, so only the targets of new edges are searched; the ancestors that
-    they gain are handed on to their known descendants.
+    The store also holds the ``edges`` so far, by node, and no lineage. Only tasks downstream of a new
+    edge can gain ancestors, so only theirs are searched, once with the new edges and once without.
     """
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         stated = tasks.edges_in(batch)
         old_edges = store.read("edges", like=stated)
         new_edges = pin(stated.join(old_edges, EDGE, "anti"), store.spark)
-        lineage = store.read("lineage", like=new_edges.toDF(*_PAIR))
-
-        targets = new_edges.select(F.col("dst").alias("node")).distinct()
-        found = ancestors_of(targets, Lookup(new_edges.unionByName(old_edges))).select(*_PAIR)
-        gained = pin(found.join(lineage, _PAIR, "anti"))
-        heirs = lineage.join(targets, "node", "anti").toDF("node", "target")
-        inherited = heirs.join(gained.toDF("target", "ancestor"), "target").select(*_PAIR).distinct()
-        inherited = pin(inherited.where(F.col("node") != F.col("ancestor")).join(lineage, _PAIR, "anti"))
-        new_pairs = gained.unionByName(inherited)
-        return {
-            "edges": Append(new_edges),
-            "lineage": Append(new_pairs),
-            "impact": Upsert(_raised_counts(store, tasks, new_pairs), ["task_id"]),
-        }
+        counts = _raised_counts(store, tasks, _gains(old_edges, new_edges))
+        return {"edges": Append(new_edges), "impact": Upsert(counts, ["task_id"])}
 
     return StreamJob(relation_lines, step)
 
 
-def _raised_counts(store: Store, tasks: Tasks, new_pairs: DataFrame) -> DataFrame:
-    """The counts of the tasks in ``new_pairs``; in the first batch, of all tasks."""
-    ends = new_pairs.select(F.posexplode(F.array(*_PAIR)).alias("end", "node"))
-    gains = ends.groupBy("node").agg(*(F.count_if(F.col("end") == i).alias(name) for i, name in enumerate(_COUNTS)))
+def _gains(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """The nodes whose counts the new edges raise, and by how much."""
+    marked = new_edges.withColumn("is_old", F.lit(False)).unionByName(old_edges.withColumn("is_old", F.lit(True)))
+    edges = Lookup(marked, is_stored=True)
+    affected = reach(new_edges.select(F.col("dst").alias("node")).distinct(), edges, allowed=F.col("is_old"))
+    seeds = affected.select("node", F.col("node").alias("heir"), F.explode(F.lit([1, -1])).alias("sign"))
+    pairs = reach(seeds, upstream(edges), allowed=F.col("is_old") | (F.col("sign") == 1)).where(F.col("hops") > 0)
+    ends = pairs.select("sign", F.posexplode(F.array("heir", "node")).alias("end", "node"))
+    gains = (F.sum(F.when(F.col("end") == i, F.col("sign")).otherwise(0)).alias(name) for i, name in enumerate(_COUNTS))
+    return ends.groupBy("node").agg(*gains).where(F.greatest(*_COUNTS) > 0)
+
+
+def _raised_counts(store: Store, tasks: Tasks, gains: DataFrame) -> DataFrame:
+    """The counts of the tasks in ``gains``; in the first batch, of all tasks."""
     if not store.has_table("impact"):
         return tasks.table.join(gains, "node", "left").drop("node").fillna(0)
     before = store.read("impact").select("task_id", F.struct(*_COUNTS).alias("before"))
