@@ -1,6 +1,7 @@
 """Circular dependencies: finding them, seeing what they block, and proposing edges to cut."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,21 +95,23 @@ def propose_cuts(graph: TaskGraph) -> DataFrame:
     """Every edge on a cycle, ``removed`` marking a set that breaks all cycles and has no edge to spare.
 
     Each group is entered at a root that keeps a path to all its tasks, so every edge back to the root
-    closes a cycle. A group of bounded size is finished by one depth-first search. A larger one loses
-    just the edges into its root, falls into smaller groups, and those are treated in the next pass.
+    closes a cycle. Without those edges it falls into smaller groups, which are treated in the same way.
+    That takes one pass per level, so a task finishes a group of bounded size alone, with the same cuts.
     """
     cyclic = cyclic_edges(graph.edges)
     is_loop = F.col("src") == F.col("dst")
     cuts = [cyclic.where(is_loop).select(*EDGE)]
     edges = cyclic.where(~is_loop).withColumn("is_entrance", F.lit(True))
     is_large, into_root = F.col("n_edges") > EDGES_PER_SEARCH, F.col("dst") == F.col("root")
+    # One cut opens a plain ring.
+    is_unsettled = ~into_root & (F.col("n_edges") > F.col("n_tasks"))
     while True:
-        edges, measured = pin_and_measure(_with_roots(edges), n_large=F.count_if(is_large))
-        cuts.append(edges.where(~is_large).groupBy("root").applyInArrow(_back_edges, "src BIGINT, dst BIGINT"))
+        edges, measured = pin_and_measure(_with_roots(edges), n_large=F.count_if(is_unsettled & is_large))
+        small = edges.where(is_unsettled & ~is_large).select("root", *EDGE).groupBy("root")
+        cuts += [edges.where(into_root).select(*EDGE), small.applyInArrow(_inner_cuts, "src BIGINT, dst BIGINT")]
         if not measured["n_large"]:
             break
-        cuts.append(edges.where(is_large & into_root).select(*EDGE))
-        edges = _inner_groups(Lookup(edges.where(is_large & ~into_root).select(*EDGE)))
+        edges = _inner_groups(Lookup(edges.where(is_unsettled & is_large).select(*EDGE)))
 
     marked = cyclic.join(union_all(cuts).withColumn("removed", F.lit(True)), EDGE, "left").fillna(False)
     named = pin(graph.tasks.named(marked, src="src", dst="dst"))
@@ -117,7 +120,7 @@ def propose_cuts(graph: TaskGraph) -> DataFrame:
 
 
 def _with_roots(edges: DataFrame) -> DataFrame:
-    """Add each group's ``n_edges`` and its ``root``.
+    """Add each group's ``n_edges``, ``n_tasks`` and ``root``.
 
     The edges into the root will be cut, so it is an entrance with few of those and many edges out.
     """
@@ -125,7 +128,8 @@ def _with_roots(edges: DataFrame) -> DataFrame:
     nodes = edges.groupBy("component", "dst", "is_entrance").agg(F.count("*").alias("n_in")).join(out_of, "dst")
     merit = (F.col("n_out") ** 2 / F.col("n_in")).alias("merit")
     root = F.max(F.struct("is_entrance", merit, "dst"))["dst"]
-    groups = nodes.groupBy("component").agg(root.alias("root"), F.sum("n_in").alias("n_edges"))
+    sizes = F.sum("n_in").alias("n_edges"), F.count("*").alias("n_tasks")
+    groups = nodes.groupBy("component").agg(root.alias("root"), *sizes)
     return lookup_join(edges, groups, ["component"])
 
 
@@ -138,19 +142,33 @@ def _inner_groups(edges: Lookup) -> DataFrame:
     return lookup_join(inner, entrances, ["dst"])
 
 
-def _back_edges(group: pa.Table) -> pa.Table:
-    """The edges that lead a depth-first search from the root back to a node that it has not left yet."""
-    untried = defaultdict(list)
-    for src, dst in sorted(zip(group["src"].to_pylist(), group["dst"].to_pylist())):
+def _finished(starts: Iterable[int], edges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Each node as a depth-first search leaves it, with the start from which it was found."""
+    untried, seen = defaultdict(list), set()
+    for src, dst in edges:
         untried[src].append(dst)
-    path = [group["root"][0].as_py()]
-    is_open, back = {path[0]: True}, []
-    while path:
-        if not untried[path[-1]]:
-            is_open[path.pop()] = False
-        elif (dst := untried[path[-1]].pop()) not in is_open:
-            is_open[dst] = True
-            path.append(dst)
-        elif is_open[dst]:
-            back.append({"src": path[-1], "dst": dst})
-    return pa.Table.from_pylist(back, group.select(["src", "dst"]).schema)
+    for start in starts:
+        path = [] if start in seen else [start]
+        seen.add(start)
+        while path:
+            if not untried[path[-1]]:
+                yield path.pop(), start
+            elif (node := untried[path[-1]].pop()) not in seen:
+                seen.add(node)
+                path.append(node)
+
+
+def _inner_cuts(group: pa.Table) -> pa.Table:
+    """What further passes of ``_inner_groups`` and ``_with_roots`` would cut. Groups are found by Kosaraju's method."""
+    edges, cuts = list(zip(group["src"].to_pylist(), group["dst"].to_pylist())), []
+    while edges:
+        order = [node for node, _ in _finished((src for src, _ in edges), edges)]
+        group_of = dict(_finished(reversed(order), ((dst, src) for src, dst in edges)))
+        entrances = {dst for src, dst in edges if group_of[src] != group_of[dst]}
+        edges = [(src, dst) for src, dst in edges if group_of[src] == group_of[dst]]
+        n_out, n_in = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)
+        by_merit = sorted(n_in, key=lambda node: (node in entrances, n_out[node] ** 2 / n_in[node], node))
+        roots = set({group_of[node]: node for node in by_merit}.values())
+        cuts += ({"src": src, "dst": dst} for src, dst in edges if dst in roots)
+        edges = [(src, dst) for src, dst in edges if dst not in roots]
+    return pa.Table.from_pylist(cuts, group.select(["src", "dst"]).schema)
