@@ -24,6 +24,7 @@ def run(spark, tmp_path):
     """Runs a command line in which ``@name`` stands for a path in the test's folder, and reads its result."""
     files = {
         "requests.csv": REQUESTS,
+        "lettered.csv": REQUESTS.replace("\n3,", "\nc,"),
         "pois.csv": POIS,
         "tasks.txt": ",".join(sorted({task for edge in EXAMPLE_EDGES for task in edge})),
         "edges.txt": "".join(f"{src}->{dst}\r\n" for src, dst in EXAMPLE_EDGES) + "no arrow\n",
@@ -44,6 +45,7 @@ def run(spark, tmp_path):
 
 
 LOCATIONS = "--requests @requests.csv --pois @pois.csv"
+LETTERED = "--requests @lettered.csv --text-ids --pois @pois.csv"
 GRAPH = "--task-lists @tasks.txt --relation-lines @edges.txt"
 FILES = "--request-lines @requests.csv --store @store"
 
@@ -57,6 +59,9 @@ FILES = "--request-lines @requests.csv --store @store"
         (f"analyze {LOCATIONS} --trim", "poi_id threshold n_removed", [("A", 5.0, 0), ("B", 1.0, 0)]),
         (f"score {LOCATIONS}", "*", [("A", -2.4), ("B", 2.6)]),
         (f"score {LOCATIONS} --monotonic", "*", [("A", -5.2), ("B", 5.2)]),
+        (f"label {LETTERED}", "request_id poi_id", [("1", "A"), ("c", "B")]),
+        (f"score {LETTERED}", "*", [("A", -2.4), ("B", 2.6)]),
+        (f"label-files {FILES} --pois @pois.csv", "line_no request_id n_lines", [(3, "1", 2), (4, "3", 1)]),
         (f"publish {LOCATIONS} --table @table --day 2025-03-04", "n_rows", [(1,)]),
         (f"ingest {FILES}", "line_no request_id", [(2, 2), (3, 1), (4, 3)]),
         (f"score-from-files {FILES} --pois @pois.csv", "poi_id popularity", [("A", -2.4), ("B", 2.6)]),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 from contextlib import nullcontext
 from functools import partial
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from tests.graphs import EXAMPLE_EDGES, ask, make_graph, reachable, successors
 from tests.support import assert_same_rows, make_table, rows_of, run_sql, side_by_side
-from waypost.operators.graph.audit import audit_sequences, count_valid_orders
+from waypost.operators.graph.audit import audit_sequences
 from waypost.operators.graph.components import with_components
 from waypost.operators.graph.cycles import propose_cuts
 from waypost.operators.graph.lineage import estimate_impact
 from waypost.operators.graph.loading import parse_relations
 from waypost.operators.graph.paths import TooManyRows, count_paths, list_paths
 from waypost.operators.graph.requirements import level_required
-from waypost.operators.graph.sequences import list_sequences
+from waypost.operators.graph.sequences import list_sequences, sequence_table
+from waypost.operators.graph.valid_orders import count_valid_orders
 from waypost.operators.reshape import step_columns
 from waypost.plans import graph_sql, questions_sql
 from waypost.plans.graph import break_dependency_cycles
@@ -42,7 +44,7 @@ def run_all(graph, questions, **operators):
 @pytest.fixture(scope="module")
 def example(spark):
     operators = {"paths": list_paths, "sequences": list_sequences, "audit": audit_sequences}
-    operators |= {"levels": level_required, "wide": lambda *inputs: step_columns(list_sequences(*inputs, 108))}
+    operators |= {"levels": level_required, "wide": partial(sequence_table, max_rows=108)}
     operators |= {"limited": partial(list_sequences, max_rows=107)}
     return run_all(make_graph(spark, EXAMPLE_EDGES), ask(spark, ("73", "36")), **operators)
 
@@ -83,11 +85,13 @@ def test_example_levels_leave_out_what_the_start_needed(example):
 
 @pytest.fixture(scope="module")
 def explosive(spark):
-    """A ladder with a billion paths, and two tasks with 20 and 200 prerequisites."""
+    """A ladder with a billion paths, tasks with 20 and 200 prerequisites, and one with 200 in a chain."""
     layers = [["top"], *([f"{depth}.{i}" for i in range(3)] for depth in range(19)), ["bottom"]]
     ladder = [edge for upper, lower in pairwise(layers) for edge in product(upper, lower)]
     hubs = [(f"feeder {i}", f"hub {size}") for size in (20, 200) for i in range(size)]
-    return make_graph(spark, [*ladder, *hubs, ("feeder 1", "feeder 2")])
+    links = [f"link {i}" for i in range(200)]
+    chained = [*pairwise(links), *((link, "chained hub") for link in links)]
+    return make_graph(spark, [*ladder, *hubs, *chained, ("feeder 1", "feeder 2")])
 
 
 def test_counts_need_no_listing(spark, explosive):
@@ -101,10 +105,11 @@ def test_a_billion_paths_fail_long_before_any_is_complete(spark, explosive):
 
 
 def test_hubs_are_audited_but_never_listed(spark, explosive):
-    questions = ask(spark, ("feeder 0", "hub 20"), ("feeder 0", "hub 200"))
+    questions = ask(spark, ("feeder 0", "hub 20"), ("feeder 0", "hub 200"), ("link 0", "chained hub"))
     answers = run_all(explosive, questions, audit=audit_sequences, sequences=list_sequences)
-    orders = math.factorial(20)
-    expected = [(1, "feeder 0,hub 20", orders, 0, orders // 2), (2, "feeder 0,hub 200", None, 0, None)]
+    orders = float(math.factorial(20))
+    expected = [(1, "feeder 0,hub 20", orders, 0, orders / 2), (2, "feeder 0,hub 200", math.inf, 0, math.inf)]
+    expected += [(3, "link 0,chained hub", math.inf, 0, 1.0)]
     assert_same_rows(answers["audit"].result(), expected)
     with pytest.raises(TooManyRows):
         answers["sequences"].result()
@@ -120,9 +125,19 @@ def test_dead_ends_do_not_count_towards_the_path_limit(spark):
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), max_size=7))
 def test_valid_orders_are_counted_like_by_trying_all(edges):
-    orders = permutations({task for edge in edges for task in edge})
-    expected = sum(all(order.index(src) < order.index(dst) for src, dst in edges) for order in orders)
-    assert count_valid_orders(edges) == expected
+    for rules in edges, [sorted(edge) for edge in edges if edge[0] != edge[1]]:
+        expected = sum(all(order[src] < order[dst] for src, dst in rules) for order in permutations(range(6)))
+        assert count_valid_orders(6, rules) == expected
+
+
+def test_valid_orders_of_large_stops_need_no_exhaustive_search():
+    began = time.process_time()
+    assert count_valid_orders(20, [(0, i) for i in range(1, 20)]) == float(math.factorial(19))
+    assert count_valid_orders(1000, list(pairwise(range(1000)))) == 1
+    assert count_valid_orders(5000, [(0, i) for i in range(1, 5000)]) == math.inf
+    ladder = [*pairwise(range(30)), *pairwise(range(30, 60)), *((i, 30 + i) for i in range(30))]
+    assert count_valid_orders(60, ladder) == float(math.comb(60, 30) // 31)
+    assert time.process_time() - began < 1
 
 
 def test_wide_table_holds_the_same_sequences(spark, awkward_dir):
@@ -185,11 +200,14 @@ def test_cuts_break_every_cycle_and_none_is_needless(spark, awkward_dir):
     assert_same_rows(proposals["shuffled"].result(), proposals["stored"].result())
 
 
-def test_cuts_in_a_group_too_large_for_one_task(spark, monkeypatch):
-    monkeypatch.setattr("waypost.operators.graph.cycles.EDGES_PER_SEARCH", 8)
+def test_cuts_are_the_same_if_a_group_is_too_large_for_one_task(spark, monkeypatch):
     knots = [list(permutations([f"{size}.{i}" for i in range(size)], 2)) for size in (2, 3, 4)]
     edges = [edge for knot in knots for edge in [("hub", knot[0][0]), *knot, (knot[-1][0], "hub")]]
-    assert_minimal_cuts(rows_of(propose_cuts(make_graph(spark, edges))), edges)
+    graph = make_graph(spark, edges)
+    in_one_task = rows_of(propose_cuts(graph))
+    assert_minimal_cuts(in_one_task, edges)
+    monkeypatch.setattr("waypost.operators.graph.cycles.EDGES_PER_SEARCH", 8)
+    assert_same_rows(propose_cuts(graph), in_one_task)
 
 
 def test_one_wrong_edge_back_to_a_shared_root_is_the_only_cut(spark):

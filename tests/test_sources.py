@@ -5,14 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.support import assert_same_rows, rows_of, spark_setting
+from tests.support import assert_same_rows, make_table, rows_of, spark_setting
 from waypost.operators.dedup import clean_requests
 from waypost.operators.graph.loading import count_mentions, listed_edges, listed_tasks, relation_problems
 from waypost.operators.reshape import trim_headers, union_ragged
-from waypost.sources.csv_files import read_csv, read_poi_csv, read_request_csv, write_csv
+from waypost.sources.csv_files import CsvOptions, read_csv, read_poi_csv, read_request_csv, write_csv
 from waypost.sources.readers import read_input
-from waypost.sources.replay import deliveries
-from waypost.sources.request_files import with_typed_cells
+from waypost.sources.replay import deliveries, stream_table
 from waypost.sources.tables import read_table
 from waypost.sources.text_files import read_lines, read_relation_lines, read_task_lists
 
@@ -20,7 +19,7 @@ from waypost.sources.text_files import read_lines, read_relation_lines, read_tas
 def folder_with(path, **files):
     path.mkdir(exist_ok=True)
     for name, text in files.items():
-        (path / f"{name} file.csv").write_bytes(text.encode())
+        (path / f"{name} [1] {{a,b}} 100%.csv").write_bytes(text.encode())
     return str(path)
 
 
@@ -54,7 +53,7 @@ def test_missing_inputs_and_columns_fail(spark, tmp_path, sample_dir):
 
 def test_request_csv_keeps_unknown_columns_and_fills_absent_ones(spark, tmp_path):
     folder = folder_with(tmp_path, a="_ID, Time,Latitude,Longitude, Sig.nal\n7,2025-03-03 01:02:03, 1.0,2,weak\n")
-    row = with_typed_cells(read_request_csv(spark, folder)).first().asDict()
+    row = read_request_csv(spark, folder).first().asDict()
     assert {name: value for name, value in row.items() if value is not None} == {
         "request_id": 7,
         "ts": datetime(2025, 3, 3, 1, 2, 3),
@@ -65,9 +64,28 @@ def test_request_csv_keeps_unknown_columns_and_fills_absent_ones(spark, tmp_path
     assert row["device_id"] is None
 
 
-def test_requests_that_differ_only_in_an_unreadable_time_are_not_copies(spark, tmp_path):
+def test_request_csv_has_the_columns_of_the_table(spark, awkward_dir, tmp_path):
+    text = "Longitude,Device,Time,Latitude,_ID\n2,7,2025-03-03 10:00:00,1,5\n2,07,2025-03-03 10:00:00.000,1,4\n"
+    clean = clean_requests(read_request_csv(spark, folder_with(tmp_path, a=text)))
+    assert clean.dtypes == read_table(spark, awkward_dir, "requests").dtypes
+    assert rows_of(clean) == [(4, datetime(2025, 3, 3, 10), 7, None, None, None, "1", "2", None)]
+
+
+@pytest.mark.parametrize("row", ["1,2,3,4", "1,2", '1,"2\n",3'])
+def test_a_row_of_another_width_fails_whatever_is_selected(spark, tmp_path, row):
+    with pytest.raises(PySparkException, match="does not have the 3 cells"):
+        read_csv(spark, folder_with(tmp_path, a=f"x,y,z\n7,8,9\n{row}\n")).select("x").collect()
+
+
+def test_text_ids_stay_as_written_on_request(spark, tmp_path):
+    folder = folder_with(tmp_path, a="_ID,Latitude,Longitude\na1,1,2\n007,1,2\n7,3,4\n,5,6\n")
+    clean = clean_requests(read_request_csv(spark, folder, CsvOptions(text_ids=True)))
+    assert_same_rows(clean.select("request_id"), [("007",), ("7",), (None,)])
+
+
+def test_times_in_any_format_can_be_compared_as_written(spark, tmp_path):
     folder = folder_with(tmp_path, a="_ID,Time,Latitude,Longitude\n10,3/3/25,1,2\n9,3/3/25,1,2\n11,4/3/25,1,2\n")
-    clean = clean_requests(read_request_csv(spark, folder))
+    clean = clean_requests(read_request_csv(spark, folder, CsvOptions(as_written=True)))
     assert_same_rows(clean.select("request_id", "ts"), [(9, "3/3/25"), (11, "4/3/25")])
 
 
@@ -77,9 +95,10 @@ def test_request_csv_with_a_junk_id_fails(spark, tmp_path):
 
 
 def test_requests_survive_being_written_as_csv_and_read_again(spark, awkward_dir, tmp_path):
-    requests = read_table(spark, awkward_dir, "requests")
+    breaks = [(n, None, None, None, None, f"a{it}b", f"4.5{it}", it, it) for n, it in enumerate(["\n", "\r", "\r\n"])]
+    requests = read_table(spark, awkward_dir, "requests").union(make_table(spark, "requests", breaks))
     write_csv(requests, str(tmp_path / "out"))
-    assert_same_rows(with_typed_cells(read_request_csv(spark, str(tmp_path / "out"))), requests)
+    assert_same_rows(read_request_csv(spark, str(tmp_path / "out"), CsvOptions(multi_line=True)), requests)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -114,3 +133,11 @@ def test_deliveries_hold_every_row_once(spark):
     parts = [rows_of(part) for part in deliveries(spark.range(2**60, 2**60 + 30_000), "id")]
     assert len(parts) == 3 and all(parts)
     assert sorted(row for part in parts for row in part) == [(2**60 + i,) for i in range(30_000)]
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "questions").repartition(6).write.parquet(str(tmp_path / "questions.parquet"))
+    writer = stream_table(spark, str(tmp_path), "questions").writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    query.awaitTermination()
+    assert ["questions.parquet" in batch.sources[0].description for batch in query.recentProgress] == [True] * 3

@@ -2,23 +2,24 @@
 
 import inspect
 from argparse import Namespace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.jobs import merges
-from waypost.jobs.ingest import ingest_folder, ingest_lines
+from waypost.jobs.ingest import ingest_folder, ingest_lines, label_lines
 from waypost.jobs.publish import count_days, publish_days
 from waypost.jobs.staged import score_files
 from waypost.models.devices import without_suspicious
 from waypost.operators.dedup import clean_requests
 from waypost.operators.graph.loading import TaskGraph, Tasks, listed_tasks, relation_problems
-from waypost.operators.graph.sequences import list_sequences
+from waypost.operators.graph.sequences import list_sequences, sequence_table
 from waypost.operators.labelling import label_requests, labelled_points
 from waypost.operators.outliers import outlier_thresholds, trimmed_stats
-from waypost.operators.reshape import step_columns
 from waypost.operators.scoring import with_scaled_popularity, with_signed_popularity
 from waypost.operators.stats import distance_stats
 from waypost.plans.listing import all_queries
+from waypost.sources.csv_files import CsvOptions
 from waypost.sources.readers import is_table, read_input
 from waypost.sources.request_files import LINE, accepted_requests, judge_lines, with_typed_cells
 from waypost.sources.store import Store
@@ -40,7 +41,8 @@ POI_STREAMS = {
 
 
 def _read(spark: SparkSession, args: Namespace, *tables: str) -> list[DataFrame]:
-    return [read_input(spark, getattr(args, table), table) for table in tables]
+    options = CsvOptions(**{switch.name: getattr(args, switch.name, False) for switch in fields(CsvOptions)})
+    return [read_input(spark, getattr(args, table), table, options) for table in tables]
 
 
 def cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -76,8 +78,7 @@ def dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
         questions = spark.createDataFrame([(i, *pair) for i, pair in enumerate(args.ask, 1)], SCHEMAS["questions"])
     else:
         (questions,) = _read(spark, args, "questions")
-    sequences = list_sequences(graph, questions, args.max_rows)
-    return step_columns(sequences) if args.wide else sequences
+    return (sequence_table if args.wide else list_sequences)(graph, questions, args.max_rows)
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,6 +100,11 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read("requests")
 
 
+def label_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean and label request files whose ids are any text, setting bad lines aside."""
+    return label_lines(Store(spark, args.store), *_read(spark, args, "request_lines", "pois"))
+
+
 def score_from_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from request files to scores, storing each stage and resuming after a stop."""
     store = Store(spark, args.store)
@@ -109,8 +115,8 @@ def merge_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge request files into a store of clean requests, which starts as the cleaned log."""
     store = Store(spark, args.store)
     if not store.has_batch("log"):
-        merges.merge_requests(store, with_typed_cells(*_read(spark, args, "requests")), source="log")
-    delivered = accepted_requests(judge_lines(*_read(spark, args, "request_lines")))
+        merges.merge_requests(store, with_typed_cells(*_read(spark, args, "requests"), args.text_ids), source="log")
+    delivered = accepted_requests(judge_lines(*_read(spark, args, "request_lines"), args.text_ids))
     merges.merge_requests(store, delivered.drop(*LINE), source="files")
     return merges.stored_requests(store)
 
@@ -125,7 +131,7 @@ def merge_changes(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write labelled requests with one folder per day, replacing only the days written."""
-    return count_days(publish_days(with_typed_cells(label(spark, args)), args.table, args.day))
+    return count_days(publish_days(with_typed_cells(label(spark, args), args.text_ids), args.table, args.day))
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -19,6 +19,12 @@ _PATHS = {
     "store": "folder of the job's stored tables",
     "inbox": "folder in which files arrive: CSV for alerts, otherwise Parquet",
 }
+# The help text of each switch for reading the CSV files of --requests.
+_CSV_SWITCHES = {
+    "text-ids": "keep request ids as written, so that they need not be whole numbers",
+    "as-written": "keep times and devices as written, and compare them so",
+    "multi-line": "let quoted cells hold line breaks; a file is then read by one task",
+}
 _MAX_ROWS = {"type": int, "help": "fail rather than list more rows than this"}
 
 AddJob = Callable[..., ArgumentParser]
@@ -34,6 +40,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
+        for switch in _CSV_SWITCHES if "requests" in paths else ():
+            command.add_argument(f"--{switch}", action="store_true", help=_CSV_SWITCHES[switch])
         command.add_argument("--output", metavar="PATH", help="new folder for the result; default: show its start")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of --output")
         return command
@@ -72,6 +80,7 @@ def _add_batch_jobs(add: AddJob) -> None:
 
 def _add_store_jobs(add: AddJob) -> None:
     add(commands.ingest, "request-lines", "store")
+    add(commands.label_files, "request-lines", "pois", "store")
     add(commands.score_from_files, "request-lines", "pois", "store")
     add(commands.merge_files, "requests", "request-lines", "store")
     add(commands.merge_changes, "pois", "poi-changes", "store")

@@ -1,11 +1,15 @@
 """Loading request files into a store: accepted rows to ``requests``, rejected lines to ``quarantine``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waypost.runtime.checkpoints import pin_and_count
+from waypost.functions.geo import parsed_position
+from waypost.operators.dedup import content_of
+from waypost.operators.labelling import index_pois, label_with_ties
+from waypost.runtime.checkpoints import pin, pin_and_count
 from waypost.runtime.skew import lookup_join
-from waypost.sources.request_files import accepted_requests, judge_lines, rejected_lines
-from waypost.sources.store import Append, Store
+from waypost.sources.request_files import LINE, accepted_requests, judge_lines, rejected_lines
+from waypost.sources.store import Append, Replace, Store
 from waypost.sources.text_files import read_lines
 
 
@@ -28,3 +32,19 @@ def ingest_lines(store: Store, lines: DataFrame) -> None:
 def ingest_folder(store: Store, folder: str) -> None:
     """Load the CSV files of ``folder`` that are new. A file is known by its path."""
     ingest_lines(store, read_lines(store.spark, folder, skip=store.read("files") if store.has_table("files") else None))
+
+
+def label_lines(store: Store, lines: DataFrame, pois: DataFrame) -> DataFrame:
+    """Store and return the ``labels`` of the requests in ``lines``, whose ids may be any text or missing.
+
+    Of a request's ``n_lines``, that with the smallest id stays, null last, and then the first by file and line.
+    """
+    judged = pin(judge_lines(lines, text_ids=True))
+    accepted = accepted_requests(judged)
+    first = F.min(F.struct(F.col("request_id").isNull().alias("lacks_id"), "request_id", *LINE)).alias("first")
+    content = content_of(accepted.drop(*LINE), "request_id")
+    requests = accepted.groupBy(*content).agg(first, F.count("*").alias("n_lines"))
+    labelled = label_with_ties(requests.select("*", "first.*").withColumns(parsed_position()), index_pois(pois))
+    labels = labelled.select(*LINE, "request_id", "n_lines", "poi_id", "distance")
+    store.commit("labels", labels=Replace(labels), quarantine=Replace(rejected_lines(judged)))
+    return store.read("labels")

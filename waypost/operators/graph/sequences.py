@@ -13,7 +13,8 @@ from waypost.functions.orderings import factorial, orderings
 from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import TooManyRows, distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
-from waypost.runtime.checkpoints import pin, pin_and_measure
+from waypost.operators.reshape import step_columns
+from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
 from waypost.runtime.skew import tasks_for
 
 PATH = [*PAIR, "task_path"]
@@ -29,7 +30,7 @@ def _stops(paths: DataFrame) -> DataFrame:
 
 def path_steps(graph: TaskGraph, paths: DataFrame) -> DataFrame:
     """Each ``node`` of a path's sequences, with the ``stop_no`` that it feeds. The goal comes last, alone."""
-    feeding = graph.edges.renamed(src="node").join_to(_stops(paths), ["dst"]).drop("dst")
+    feeding = graph.edges.renamed(src="node").fan_out(_stops(paths), ["dst"]).drop("dst")
     last = paths.withColumns({"stop_no": F.size("path"), "node": F.col("goal")})
     return feeding.unionByName(last.select(*feeding.columns))
 
@@ -39,12 +40,21 @@ def list_sequences(graph: TaskGraph, questions: DataFrame, max_rows: int | None
 
     Raises ``TooManyRows`` before listing any if there would be more than ``max_rows``.
     """
+    return _sequences_and_width(graph, questions, max_rows)[0]
+
+
+def sequence_table(graph: TaskGraph, questions: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The rows of ``list_sequences`` with one column per step, as many as the longest sequence has."""
+    return step_columns(*_sequences_and_width(graph, questions, max_rows))
+
+
+def _sequences_and_width(graph: TaskGraph, questions: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
     valid = valid_questions(graph, questions)
     paths = paths_per_pair(graph, valid, distances_to(valid, graph), max_rows=max_rows)
     steps = pin(graph.tasks.named(path_steps(graph, paths), task_id="node"))
-    n_rows = _count_rows(steps, PATH, F.max("n_questions"), max_rows)
+    n_rows, width = _measure_listing(steps, PATH, F.max("n_questions"), max_rows)
     blocks = per_question(valid, _blocks(steps, PATH))
-    return _expand(blocks, n_rows).select("question_id", "task_path", "step_sequence", "n_steps")
+    return _expand(blocks, n_rows).select("question_id", "task_path", "step_sequence", "n_steps"), width
 
 
 def order_prerequisites(graph: TaskGraph, questions: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -52,19 +62,21 @@ def order_prerequisites(graph: TaskGraph, questions: DataFrame, max_rows: int |
     valid = valid_questions(graph, questions)
     stops = _stops(paths_per_pair(graph, valid, distances_to(valid, graph))).select("dst", F.lit(1).alias("stop_no"))
     steps = pin(graph.tasks.named(graph.edges.join_to(stops.distinct(), ["dst"]), task_id="src"))
-    n_rows = _count_rows(steps, ["dst"], F.lit(1), max_rows)
+    n_rows, _ = _measure_listing(steps, ["dst"], F.lit(1), max_rows)
     listed = _expand(graph.tasks.named(_blocks(steps, ["dst"]), task_id="dst"), n_rows)
     return listed.select("task_id", F.col("step_sequence").alias("ordering"))
 
 
-def _count_rows(steps: DataFrame, by: list[str], repeats: Column, max_rows: int | None) -> float:
-    groups = steps.groupBy(*by, "stop_no").agg(factorial(F.count("*")).alias("n_orders"), repeats.alias("repeats"))
-    listings = groups.groupBy(*by).agg((F.product("n_orders") * F.max("repeats")).alias("n_rows"))
-    n_rows = listings.agg(F.sum("n_rows")).first()[0] or 0
+def _measure_listing(steps: DataFrame, by: list[str], repeats: Column, max_rows: int | None) -> tuple[float, int]:
+    """The number of sequences and the steps of the longest, without listing any."""
+    groups = steps.groupBy(*by, "stop_no").agg(F.count("*").alias("size"), repeats.alias("repeats"))
+    n_listed = F.product(factorial(F.col("size"))) * F.max("repeats")
+    listings = groups.groupBy(*by).agg(n_listed.alias("n_rows"), F.sum("size").alias("width"))
+    n_rows, width = (total or 0 for total in listings.agg(F.sum("n_rows"), F.max("width")).first())
     limit = _MOST_ROWS if max_rows is None else min(max_rows, _MOST_ROWS)
     if n_rows > limit:
         raise TooManyRows(f"the listing would have {n_rows:.0f} rows, but the limit is {limit}")
-    return n_rows
+    return n_rows, width
 
 
 def _blocks(steps: DataFrame, by: list[str]) -> DataFrame:
@@ -74,11 +86,13 @@ def _blocks(steps: DataFrame, by: list[str]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("stop_no", "tasks")))["tasks"].alias("groups"),
         F.product(factorial(F.size("tasks"))).alias("n_sequences"),
     )
-    while True:
-        blocks, measured = pin_and_measure(blocks, n_large=F.count_if(F.col("n_sequences") > SEQUENCES_PER_BLOCK))
-        if not measured["n_large"]:
-            return blocks
-        blocks = _split_large(_split_large(blocks))
+    n_large = F.count_if(F.col("n_sequences") > SEQUENCES_PER_BLOCK)
+    blocks, measured = pin_and_measure(blocks, n_large=n_large)
+    while measured["n_large"]:
+        superseded = blocks
+        blocks, measured = pin_and_measure(_split_large(_split_large(blocks)), n_large=n_large)
+        unpin(superseded)
+    return blocks
 
 
 def _split_large(blocks: DataFrame) -> DataFrame:

@@ -60,13 +60,8 @@ def match_keys(frame: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return frame.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)
 
 
-def step_columns(sequences: DataFrame, width: int | None = None) -> DataFrame:
-    """Spread ``step_sequence`` over ``step_1`` to ``step_<width>``, padding short sequences with nulls.
-
-    The default width is that of the longest sequence. A sequence longer than ``width`` raises.
-    """
-    if width is None:
-        width = sequences.agg(F.max("n_steps")).first()[0] or 0
+def step_columns(sequences: DataFrame, width: int) -> DataFrame:
+    """Spread ``step_sequence`` over ``step_1`` to ``step_<width>``. Shorter ones get nulls, and a longer one raises."""
     too_long = F.raise_error(F.lit(f"a step sequence has more than {width} steps"))
     steps = F.when(F.col("n_steps") > width, too_long).otherwise(F.split("step_sequence", ","))
     return (

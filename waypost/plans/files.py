@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.jobs.ingest import ingest_lines
+from waypost.jobs.ingest import ingest_lines, label_lines
 from waypost.jobs.merges import merge_requests, stored_requests
 from waypost.jobs.publish import count_days, publish_days
 from waypost.jobs.staged import score_files
@@ -26,6 +26,12 @@ def audit_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(judge_lines(read_table(spark, data_dir, "request_lines")))
 
 
+def label_request_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The nearest POIs of the distinct requests in the files, ids kept as text. Rejected lines go to ``quarantine``."""
+    lines, pois = (read_table(spark, data_dir, name) for name in ("request_lines", "pois"))
+    return label_lines(inputs.open_store(spark, output_dir), lines, pois)
+
+
 def popularity_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Popularity scores from the request files, with every stage stored and reused on a restart."""
     lines, pois = (read_table(spark, data_dir, name) for name in ("request_lines", "pois"))

@@ -32,6 +32,7 @@ SELECT file_id, line_no, {_typed("_ID", "[0-9]{1,18}", "BIGINT")} AS request_id,
     {_typed("Device", "[0-9]{1,18}", "BIGINT")} AS device_id,
     {_cell("Country")} AS country, {_cell("Province")} AS province, {_cell("City")} AS city,
     {_cell("Latitude")} AS latitude, {_cell("Longitude")} AS longitude, {_cell("Agent")} AS user_agent,
+    {_cell("_ID")} AS written_id,
     coalesce(list_unique(names) = len(names) AND list_has_all(names, ['_ID', 'Latitude', 'Longitude']), false)
         AS header_ok,
     CASE WHEN line_no = 1 THEN 'header'
@@ -43,7 +44,19 @@ SELECT file_id, line_no, {_typed("_ID", "[0-9]{1,18}", "BIGINT")} AS request_id,
 FROM split LEFT JOIN headers USING (file_id)
 )"""
 
-INGEST_REQUEST_FILES = f"SELECT * EXCLUDE (header_ok, verdict) FROM {_JUDGED_LINES} WHERE verdict = 'accepted'"
+INGEST_REQUEST_FILES = f"""
+SELECT * EXCLUDE (written_id, header_ok, verdict) FROM {_JUDGED_LINES} WHERE verdict = 'accepted'
+"""
+
+_RANKED_LINES = f"""(
+SELECT * REPLACE (row_number() OVER (ORDER BY written_id NULLS LAST, file_id, line_no) AS request_id),
+    count(*) OVER (PARTITION BY {CONTENT}) AS n_lines
+FROM {_JUDGED_LINES} WHERE verdict IN ('accepted', 'bad_id')
+)"""
+
+LABEL_REQUEST_FILES = f"""{locations(requests=_RANKED_LINES)}
+SELECT file_id, line_no, written_id AS request_id, n_lines, poi_id, distance
+FROM labelled JOIN {_RANKED_LINES} USING (request_id)"""
 
 AUDIT_REQUEST_FILES = f"""
 SELECT file_id, header_ok, count(*) FILTER (line_no <> 1) AS n_lines, count(*) FILTER (verdict = 'blank') AS n_blank,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.operators.graph import paths, requirements, sequences
 from waypost.operators.graph.audit import audit_sequences
-from waypost.operators.reshape import step_columns
 from waypost.plans.inputs import deliver, graph_and_questions
 from waypost.runtime.checkpoints import pin
 
@@ -50,7 +49,7 @@ def dependency_step_sequences(spark: SparkSession, data_dir: str, max_rows: int
 
 def dependency_step_table(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
     """The step sequences as one wide table, ``step_1`` to ``step_N``, shorter ones padded with nulls."""
-    return step_columns(dependency_step_sequences(spark, data_dir, max_rows))
+    return sequences.sequence_table(*graph_and_questions(spark, data_dir), max_rows)
 
 
 def audit_step_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.operators.graph.loading import Tasks
 from waypost.operators.stats import STATISTICS
 from waypost.plans import inputs
-from waypost.sources.replay import as_stream
+from waypost.sources.replay import stream_table
 from waypost.sources.tables import read_table
 from waypost.streaming import requests, tasks
 from waypost.streaming.popularity import popularity_board
@@ -17,12 +17,12 @@ def _final_table(job: StreamJob, table: str) -> DataFrame:
 
 
 def _requests_and_pois(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return as_stream(read_table(spark, data_dir, "requests")), read_table(spark, data_dir, "pois")
+    return stream_table(spark, data_dir, "requests"), read_table(spark, data_dir, "pois")
 
 
 def stream_cleanup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that results from dropping duplicate requests as they arrive."""
-    return _final_table(requests.cleanup(as_stream(read_table(spark, data_dir, "requests"))), "requests")
+    return _final_table(requests.cleanup(stream_table(spark, data_dir, "requests")), "requests")
 
 
 def stream_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +54,11 @@ def stream_poi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving question's status, one shortest path and number of required tasks."""
-    graph, questions = inputs.graph_and_questions(spark, data_dir)
-    return _final_table(tasks.answers(as_stream(questions), graph), "answers")
+    graph = inputs.task_graph(spark, data_dir)
+    return _final_table(tasks.answers(stream_table(spark, data_dir, "questions"), graph), "answers")
 
 
 def stream_task_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's numbers of ancestors and descendants, kept current while relations arrive."""
     listed = Tasks(read_table(spark, data_dir, "task_lists"))
-    return _final_table(tasks.task_impact(as_stream(read_table(spark, data_dir, "relation_lines")), listed), "impact")
+    return _final_table(tasks.task_impact(stream_table(spark, data_dir, "relation_lines"), listed), "impact")

@@ -2,38 +2,62 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waypost.functions.text import is_blank, parse_identifier
+from waypost.functions.text import column_named, is_blank, parse_identifier
 from waypost.operators.reshape import pad_columns, trimmed_names, union_ragged
-from waypost.sources.request_files import REQUEST_HEADERS, REQUIRED_COLUMNS
+from waypost.sources.request_files import REQUEST_HEADERS, REQUIRED_COLUMNS, with_typed_cells
 from waypost.sources.tables import SCHEMAS
+from waypost.sources.text_files import exact_paths
 
 # The header name of each POI column.
 POI_HEADERS = {"poi_id": "POIID", "latitude": "Latitude", "longitude": "Longitude"}
 
+_MISFIT = "_row_of_another_width"
 # Quotes are escaped by doubling. An empty cell is null, while a quoted empty cell is the empty string.
-_DIALECT = {"header": True, "escape": '"', "nullValue": "\0", "recursiveFileLookup": True}
+_DIALECT = {"header": True, "escape": '"', "nullValue": "\0", "columnNameOfCorruptRecord": _MISFIT}
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class CsvOptions:
+    """How CSV files are read.
+
+    ``multi_line`` lets quoted cells hold line breaks, at the price that one task reads a whole file.
+    ``text_ids`` keeps request ids as written; otherwise they must be whole numbers. ``as_written`` does the same
+    for times and devices, so that cleanup can tell requests apart by times in any format.
+    """
+
+    multi_line: bool = False
+    text_ids: bool = False
+    as_written: bool = False
+
+
+def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """A CSV file or a folder of them as text columns: header names trimmed, cells untouched.
 
     Spark would read all files by the first one's header, so files are grouped by their own headers and
-    united by name. Raises if there is no file, or if a header's names collide.
+    united by name. Raises if there is no file, if a header's names collide, or if a row is not as wide as its header.
     """
     layouts = _files_by_header(spark, path)
     if not layouts:
         raise FileNotFoundError(f"there is no CSV file with a header in {path}")
-    tables = []
-    for names, files in sorted(layouts.items()):
-        table = spark.read.csv(path, StructType([StructField(name, StringType()) for name in names]), **_DIALECT)
-        tables.append(table if len(layouts) == 1 else table.where(F.col("_metadata.file_path").isin(files)))
-    return union_ragged(tables)
+    return union_ragged([_read_layout(spark, names, files, options) for names, files in sorted(layouts.items())])
+
+
+def _read_layout(spark: SparkSession, names: Sequence[str], files: list[str], options: CsvOptions) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in (*names, _MISFIT)])
+    table = spark.read.csv(exact_paths(files), schema, multiLine=options.multi_line, **_DIALECT)
+    # Spark counts a row's cells only if it has to parse all of them, which naming them in the message ensures.
+    complaint = F.format_string(
+        f"the row %s does not have the {len(names)} cells of its header; cells with line breaks need multi-line mode",
+        F.to_json(F.array(*map(column_named, names))),
+    )
+    return table.where(F.when(F.col(_MISFIT).isNull(), True).otherwise(F.raise_error(complaint))).drop(_MISFIT)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -55,24 +79,27 @@ def _with_column_names(table: DataFrame, headers: Mapping[str, str], required: I
     return named
 
 
-def read_request_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Requests with the columns of the request table; absent ones are null and unknown ones are kept.
+def read_request_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """Requests with the columns of the request table, in its order and types; absent ones are null.
 
-    All cells but the id stay text as written, so that cleanup tells apart whatever the files tell
-    apart. An id that is not a whole number raises.
+    Unknown columns follow as text. Unless ``options`` keep them as written, a time or device that cannot be
+    parsed is null, and an id that is not a whole number raises.
     """
-    named = _with_column_names(read_csv(spark, path), REQUEST_HEADERS, REQUIRED_COLUMNS, path)
-    complaint = F.format_string("request id %s in %s is not a whole number", "request_id", F.lit(path))
-    numbered = named.withColumn("request_id", F.coalesce(parse_identifier("request_id"), F.raise_error(complaint)))
-    return pad_columns(numbered, StructType.fromDDL(SCHEMAS["requests"]))
+    named = _with_column_names(read_csv(spark, path, options), REQUEST_HEADERS, REQUIRED_COLUMNS, path)
+    if not options.text_ids:
+        complaint = F.format_string("request id %s in %s is no whole number; use text ids", "request_id", F.lit(path))
+        named = named.withColumn("request_id", F.coalesce(parse_identifier("request_id"), F.raise_error(complaint)))
+    schema = StructType.fromDDL(SCHEMAS["requests"])
+    requests = pad_columns(named if options.as_written else with_typed_cells(named, options.text_ids), schema)
+    return requests.select(*map(column_named, dict.fromkeys([*schema.names, *requests.columns])))
 
 
-def read_poi_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_poi_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """POIs with the columns of the POI table; unknown columns are kept."""
-    return _with_column_names(read_csv(spark, path), POI_HEADERS, POI_HEADERS, path)
+    return _with_column_names(read_csv(spark, path, options), POI_HEADERS, POI_HEADERS, path)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that the readers above read back unchanged, padding included."""
+    """Write a new folder of CSV files that read back unchanged: padding always, line breaks in multi-line mode."""
     writer = table.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.operators.reshape import trim_headers
-from waypost.sources.csv_files import read_csv, read_poi_csv, read_request_csv
+from waypost.sources.csv_files import CsvOptions, read_csv, read_poi_csv, read_request_csv
 from waypost.sources.tables import SCHEMAS
 from waypost.sources.text_files import read_lines, read_relation_lines, read_task_lists
 
-_TEXT_READERS = {
-    "requests": read_request_csv,
-    "request_lines": read_lines,
-    "pois": read_poi_csv,
-    "task_lists": read_task_lists,
-    "relation_lines": read_relation_lines,
-}
+_CSV_READERS = {"requests": read_request_csv, "pois": read_poi_csv}
+_TEXT_READERS = {"request_lines": read_lines, "task_lists": read_task_lists, "relation_lines": read_relation_lines}
 
 
 def is_table(path: str) -> bool:
@@ -23,12 +18,15 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, table: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read ``path`` in the shape of the named input table. Raises if it is missing or lacks a column."""
+    if not is_table(path) and table in _CSV_READERS:
+        return _CSV_READERS[table](spark, path, options)
     if not is_table(path) and table in _TEXT_READERS:
         return _TEXT_READERS[table](spark, path)
-    frame = trim_headers(spark.read.parquet(path)) if is_table(path) else read_csv(spark, path)
+    frame = trim_headers(spark.read.parquet(path)) if is_table(path) else read_csv(spark, path, options)
     schema = StructType.fromDDL(SCHEMAS[table])
     if missing := [name for name in schema.names if name not in frame.columns]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {frame.columns}")
-    return frame.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in schema})
+    types = {it.name: "string" if options.text_ids and it.name == "request_id" else it.dataType for it in schema}
+    return frame.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})

@@ -6,10 +6,12 @@ Every row is delivered exactly once and unchanged.
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.runtime.checkpoints import new_work_folder
+from waypost.runtime.folders import Folder
+from waypost.sources.tables import read_table
 
 N_DELIVERIES = 3
 _MAX_FILES_PER_BATCH = 10_000
@@ -22,11 +24,24 @@ def deliveries(table: DataFrame, arrival: str, count: int = N_DELIVERIES) -> lis
     return [table.where(started & ~ended) for started, ended in pairwise(starts)]
 
 
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(not name.startswith(("_", ".")) for name in Folder(spark, folder).names())
+
+
+def _follow(table: DataFrame, folder: str, n_batches: int) -> DataFrame:
+    files_per_batch = min(math.ceil(_count_files(table.sparkSession, folder) / n_batches), _MAX_FILES_PER_BATCH)
+    reader = table.sparkSession.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def as_stream(table: DataFrame, n_batches: int = N_DELIVERIES) -> DataFrame:
     """Copy the table into a landing folder, and read that as a stream of about ``n_batches`` micro-batches."""
-    spark = table.sparkSession
-    landing = new_work_folder(spark, "landing")
+    landing = new_work_folder(table.sparkSession, "landing")
     table.write.option("maxRecordsPerFile", table.count() // (4 * n_batches) + 1).parquet(landing)
-    n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    files_per_batch = min(math.ceil(n_files / n_batches), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return _follow(table, landing, n_batches)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = N_DELIVERIES) -> DataFrame:
+    """An input table as a stream: read in place if it has more files than batches, and otherwise from a copy."""
+    table, folder = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    return _follow(table, folder, n_batches) if _count_files(spark, folder) > n_batches else as_stream(table, n_batches)

@@ -48,17 +48,18 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_typed_cells(requests: DataFrame) -> DataFrame:
-    """Parse the id, time and device where they are still text. Junk becomes null."""
-    parsers = {"request_id": parse_identifier, "ts": parse_time, "device_id": parse_identifier}
+def with_typed_cells(requests: DataFrame, text_ids: bool = False) -> DataFrame:
+    """Parse the time, the device and, unless there are ``text_ids``, the id where they are text. Junk becomes null."""
+    parsers = {"ts": parse_time, "device_id": parse_identifier} | ({} if text_ids else {"request_id": parse_identifier})
     as_text = [name for name, kind in requests.dtypes if name in parsers and kind == "string"]
     return requests.withColumns({name: parsers[name](name) for name in as_text})
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, text_ids: bool = False) -> DataFrame:
     """Every line with ``header_ok``, the request columns and a ``verdict``.
 
-    That is the first that applies of: header, blank, bad_header, malformed, bad_id, accepted.
+    That is the first that applies of: header, blank, bad_header, malformed, bad_id, accepted. With
+    ``text_ids`` an id stays as written, null if empty, and none is bad.
     """
     cells = {column: unquoted(F.get("fields", F.col("places")[column])) for column in REQUEST_HEADERS}
     verdict = (
@@ -66,7 +67,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(is_blank("raw_line"), "blank")
         .when(~F.col("header_ok"), "bad_header")
         .when(~F.col("is_well_formed") | (F.size("fields") != F.col("n_fields")), "malformed")
-        .when(F.col("request_id").isNull(), "bad_id")
+        .when(F.col("request_id").isNull() & F.lit(not text_ids), "bad_id")
         .otherwise("accepted")
     )
     return (
@@ -74,7 +75,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .fillna(False, ["header_ok"])
         .withColumns(cells)
         .withColumns({column: F.nullif(column, F.lit("")) for column in cells})
-        .transform(with_typed_cells)
+        .transform(with_typed_cells, text_ids)
         .select(*LINE, "raw_line", "header_ok", verdict.alias("verdict"), *cells)
     )
 

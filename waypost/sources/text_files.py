@@ -1,5 +1,9 @@
 """Plain text files, read in the shapes of the input tables. A large file is split over many tasks."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,7 +12,12 @@ from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import lookup_join
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def exact_paths(file_ids: Iterable[str]) -> list[str]:
+    """Values of ``_metadata.file_path`` as a reader takes them: decoded, and with nothing that it could expand."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_id)) for file_id in file_ids]
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Lines ending in LF, with their file's path as ``file_id`` and what ``number_lines`` needs."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -38,7 +47,7 @@ def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) ->
         listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
         # At most as many paths as Spark's own listing of the folder holds.
         wanted = listing.toDF("file_id").join(skip, "file_id", "anti").toArrow()["file_id"]
-        lines = lines.where(F.col("file_id").isin(wanted.to_pylist()))
+        lines = scan_lines(spark.read, exact_paths(wanted.to_pylist())) if len(wanted) else lines.limit(0)
     return number_lines(lines)
 
 
