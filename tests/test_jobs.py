@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, make_table, rows_of, stop_at_commit
 from waypost.jobs import merges
 from waypost.jobs.ingest import ingest_folder
-from waypost.jobs.publish import publish_days
+from waypost.jobs.publish import publish_days, read_published
 from waypost.jobs.staged import score_files
 from waypost.operators.catalog import apply_changes
 from waypost.operators.dedup import request_points
 from waypost.plans.catalog import relabel_after_poi_changes
 from waypost.plans.files import popularity_from_files
 from waypost.plans.files_sql import POPULARITY_FROM_FILES
+from waypost.sources.replay import as_stream
 from waypost.sources.store import Append, Replace, Store, Upsert
 from waypost.sources.tables import read_table
+from waypost.streaming.requests import cleanup
 
 
 @pytest.fixture
@@ -140,3 +142,31 @@ def test_republishing_a_day_leaves_the_others_untouched(spark, tmp_path):
 
     assert_same_rows(published.drop("ts"), [("old", date(2025, 3, 3)), ("new", date(2025, 3, 4)), ("new", None)])
     assert sorted((tmp_path / "request_date=2025-03-03").iterdir()) == untouched
+
+
+def test_a_day_that_is_republished_without_rows_is_gone_until_it_has_some_again(spark, tmp_path):
+    times = [datetime(2025, 3, 3), datetime(2025, 3, 4), None]
+    labelled = spark.createDataFrame([(time, "A") for time in times], "ts TIMESTAMP_NTZ, poi_id STRING")
+    publish_days(labelled, str(tmp_path))
+    untouched = sorted((tmp_path / "request_date=2025-03-03").iterdir())
+
+    for _ in range(2):
+        published = publish_days(labelled.limit(0), str(tmp_path), [date(2025, 3, 4), date(2025, 3, 5), None])
+        assert rows_of(published.select("ts")) == rows_of(read_published(spark, str(tmp_path))[["ts"]]) == [(times[0],)]
+
+    assert sorted((tmp_path / "request_date=2025-03-03").iterdir()) == untouched
+    assert_same_rows(publish_days(labelled, str(tmp_path), [None]).select("ts"), [(times[0],), (None,)])
+
+
+def test_requests_crafted_to_share_a_fast_hash_stay_apart(spark, reopen, tmp_path):
+    # These made-up agents have the same xxhash64 under most seeds.
+    agents = [f"{head}{'x' * 24},{{vmIKR{tail}{'x' * 24}" for head, tail in [("x^n8Tz)t", "6"), ("x^nva>(g", "]")]]
+    contents = [(None, device, None, None, None, "1", "2", agent) for device in range(100) for agent in agents]
+    shifted = [("a", "b", None), ("ab", "", None), (None, "a", "b"), ("-", "a", "b"), ("1:a", "b", None)]
+    contents += [(datetime(2025, 3, 9, 2, 30, 0, tick), 1, *it, "1", "2", "") for it in shifted for tick in (0, 1)]
+    requests = make_table(spark, "requests", [(number, *content) for number, content in enumerate(contents * 2)])
+
+    merges.merge_requests(reopen(), requests, "log")
+    streamed = cleanup(as_stream(requests, 1)).catch_up(Store(spark, str(tmp_path / "streamed"))).read("requests")
+
+    assert request_points(requests).count() == merges.stored_requests(reopen()).count() == streamed.count() == 210

@@ -3,25 +3,57 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waypost.functions.clock import date_of
+from waypost.runtime.checkpoints import pin
+from waypost.runtime.folders import Folder
 
+Days = Collection[datetime.date | None]
 
-def publish_days(labelled: DataFrame, path: str, days: Collection[datetime.date | None] | None = None) -> DataFrame:
-    """Write the days found in ``labelled``, or only ``days``, and return the whole table as written.
+# How Spark names the folder of a day, and that of the rows without one.
+_DAY_PREFIX, _NO_DAY = "request_date=", "__HIVE_DEFAULT_PARTITION__"
+_WITHDRAWN = "_WITHDRAWN"
 
-    A day that is written replaces its earlier version; all other days stay untouched. Requests without
-    a time are the day ``None``. Rebalancing gives a busy day many files and a quiet one few.
+
+def _is_among(days: Days) -> Column:
+    day = F.col("request_date")
+    return F.when(day.isNull(), None in days).otherwise(day.isin(*filter(None, days)))
+
+
+def _day_folders(spark: SparkSession, path: str) -> dict[datetime.date | None, Folder]:
+    days = [name.removeprefix(_DAY_PREFIX) for name in Folder(spark, path).names() if name.startswith(_DAY_PREFIX)]
+    return {
+        None if day == _NO_DAY else datetime.date.fromisoformat(day): Folder(spark, f"{path}/{_DAY_PREFIX}{day}")
+        for day in days
+    }
+
+
+def publish_days(labelled: DataFrame, path: str, days: Days | None = None) -> DataFrame:
+    """Write the days found in ``labelled``, or only ``days``, and return the whole table as ``read_published``.
+
+    A day that is written replaces its earlier version; all other days stay untouched. One of ``days`` that has
+    no rows any more is withdrawn by a marker in its folder, until it is written again. Requests without a time
+    are the day ``None``. Rebalancing gives a busy day many files and a quiet one few.
     """
-    rows = labelled.withColumn("request_date", date_of("ts"))
+    spark, rows, emptied = labelled.sparkSession, labelled.withColumn("request_date", date_of("ts")), set()
     if days is not None:
-        day = F.col("request_date")
-        rows = rows.where(day.isin(*days) | (day.isNull() & F.lit(None in days)))
+        rows = pin(rows.where(_is_among(days)))
+        emptied = set(days) - {day for (day,) in rows.select("request_date").distinct().collect()}
     writer = rows.hint("rebalance", "request_date").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="request_date")
-    return labelled.sparkSession.read.schema(rows.schema).parquet(path)
+    for day, folder in _day_folders(spark, path).items():
+        if day in emptied and _WITHDRAWN not in folder.names():
+            folder.publish_text(_WITHDRAWN, "This day was published again without rows.\n")
+    return read_published(spark, path, rows.schema)
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The published table without its withdrawn days, whose files are left to your retention policy."""
+    withdrawn = [day for day, folder in _day_folders(spark, path).items() if _WITHDRAWN in folder.names()]
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).where(~_is_among(withdrawn))
 
 
 def count_days(published: DataFrame) -> DataFrame:
