@@ -173,6 +173,27 @@ def test_mixture_recovers_planted_ellipses_despite_stray_positions(spark):
     # The first point is nearer to the circular catchment, but lies on the long axis of the other.
     probes = memberships(spark.createDataFrame([(51.5, 11.5), (-40.0, -40.0)], POSITION), model)
     assert_same_rows(probes.where("membership > 0.9").select("latitude", "poi_id"), [(51.5, "slanted"), (-40.0, None)])
+    parts = [(51.5, "poi"), (51.5, "other_pois"), (51.5, "background"), (-40.0, "background")]
+    assert_same_rows(probes.select("latitude", "part"), parts)
+    assert model.has_converged and list(model.history) == sorted(model.history)
+    assert not fit_mixture(points, sites, iterations=2, tolerance=0.0005).has_converged
+
+
+def test_mixture_of_thousands_of_pois_equals_weighing_every_one(spark):
+    rng = np.random.default_rng(1)
+    centres = np.mgrid[-25:25, -30:30].reshape(2, -1).T.astype(float)
+    positions = centres.repeat(4, axis=0) + rng.normal(0, 0.15, (12_000, 2))
+    sites = spark.createDataFrame([(f"P{i}", *at) for i, at in enumerate(centres.tolist())], ["poi_id", *POSITION])
+
+    model = fit_mixture(spark.createDataFrame(positions.tolist(), POSITION), sites, iterations=2)
+
+    assert len(model.poi_ids) == 3000
+    for rows, components, _, log_density in model.posterior(*positions.T):
+        gaps = positions[rows[0]] - model.mean
+        exponents = np.einsum("ki,kij,kj->k", gaps, np.linalg.inv(model.covariance), gaps) / -2
+        densities = model.weight * np.exp(exponents) / (2 * np.pi * np.sqrt(np.linalg.det(model.covariance)))
+        assert log_density[0] == pytest.approx(np.log(densities.sum() + (1 - model.weight.sum()) / (180 * 360)))
+        assert len(components) < 500
 
 
 def test_memberships_add_up_for_every_request_on_the_globe(spark, awkward_dir):

@@ -3,6 +3,7 @@
 There is one component per POI, and an even background over the globe that takes up stray positions
 which would otherwise stretch the ellipses. It is fitted by expectation-maximisation. In each pass the
 tasks reduce their positions to six sums per component, so only the model ever leaves the cluster.
+Positions are taken in compact blocks, and a block is weighed only against the catchments that reach it.
 """
 
 import math
@@ -24,24 +25,32 @@ from waypost.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_COMPONENTS = 2000
+# The model travels with every task, at about a hundred bytes per component.
+MAX_COMPONENTS = 500_000
+# A catchment ends where its density is e to minus this times the background's: less than a double can add to it.
+_NEGLIGIBLE = 40
 _FIRST_BACKGROUND_WEIGHT = 0.01
 _GLOBE_AREA = 180.0 * 360.0
 # No catchment gets narrower than about 100 metres, even if all its requests share one position.
 _MIN_VARIANCE = 1e-6
 # Few enough positions at a time for their memberships to stay in the processor's cache.
-_ROWS_PER_STEP = 1000
+_SHARES_PER_BLOCK = 100_000
 _SUMS = ("n", "y", "x", "yy", "yx", "xx")
 
 
 @dataclass(frozen=True)
 class DemandMixture:
-    """Per POI a ``weight``, ``mean`` and ``covariance``. What the weights leave of 1 is the background's."""
+    """Per POI a ``weight``, ``mean`` and ``covariance``. What the weights leave of 1 is the background's.
+
+    ``history`` holds the points' mean log density before each iteration of the fit.
+    """
 
     poi_ids: list[str]
     weight: np.ndarray
     mean: np.ndarray
     covariance: np.ndarray
+    history: tuple[float, ...] = ()
+    has_converged: bool = False
 
     @cached_property
     def coefficients(self) -> np.ndarray:
@@ -53,16 +62,41 @@ class DemandMixture:
         background = [math.log((1 - self.weight.sum()) / _GLOBE_AREA), 0, 0, 0, 0, 0]
         return np.vstack([np.c_[height - (pull * self.mean).sum(axis=1) / 2, pull, curvature], background]).T
 
-    def posterior(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``_terms`` of some positions: their memberships, background last, and their log densities."""
-        shares = terms @ self.coefficients
-        peak = shares.max(axis=1, keepdims=True)
-        shares -= peak
-        # Most catchments are too far away to matter, and are spared the exponential.
-        shares = np.exp(shares, where=shares > -40, out=np.zeros_like(shares))
-        total = shares.sum(axis=1, keepdims=True)
-        shares /= total
-        return shares, (peak + np.log(total))[:, 0]
+    @cached_property
+    def reach(self) -> np.ndarray:
+        """How far from its mean each component matters, along both axes."""
+        peak = self.weight / (2 * math.pi * np.sqrt(np.linalg.det(self.covariance)))
+        drop = np.maximum(np.log(peak) - self.coefficients[0, -1] + _NEGLIGIBLE, 0)
+        return np.sqrt(2 * drop[:, None] * self.covariance[:, [0, 1], [0, 1]])
+
+    def _blocks(self, positions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Halve the positions until few enough are left for the components that reach them, background last."""
+        pending = [(np.arange(len(positions)), np.arange(len(self.poi_ids)))]
+        while pending:
+            rows, near = pending.pop()
+            low, high = positions[rows].min(axis=0), positions[rows].max(axis=0)
+            near = near[(np.abs(self.mean[near].clip(low, high) - self.mean[near]) <= self.reach[near]).all(axis=1)]
+            if len(rows) == 1 or len(rows) * len(near) <= _SHARES_PER_BLOCK:
+                yield rows, np.r_[near, len(self.poi_ids)]
+            else:
+                in_order = rows[positions[rows, (high - low).argmax()].argsort()]
+                pending += ((half, near) for half in np.array_split(in_order, 2))
+
+    def posterior(self, y: np.ndarray, x: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per block of the positions: its rows, its components, their memberships, and the rows' log densities."""
+        for rows, components in self._blocks(np.c_[y, x]) if len(y) else ():
+            shares = _terms(y[rows], x[rows]) @ self.coefficients[:, components]
+            peak = shares.max(axis=1, keepdims=True)
+            shares -= peak
+            shares = np.exp(shares, where=shares > -_NEGLIGIBLE, out=np.zeros_like(shares))
+            total = shares.sum(axis=1, keepdims=True)
+            yield rows, components, shares / total, (peak + np.log(total))[:, 0]
+
+
+def fit_report(spark: SparkSession, model: DemandMixture) -> DataFrame:
+    """One row: whether the fit converged, after how many iterations, and its mean log density before each."""
+    report = [(model.has_converged, len(model.history), list(model.history))]
+    return spark.createDataFrame(report, "has_converged BOOLEAN, n_iterations INT, mean_log_densities ARRAY<DOUBLE>")
 
 
 def catchments(spark: SparkSession, model: DemandMixture) -> DataFrame:
@@ -80,20 +114,27 @@ def catchments(spark: SparkSession, model: DemandMixture) -> DataFrame:
 
 
 def memberships(points: DataFrame, model: DemandMixture, at_least: float = 0.01) -> DataFrame:
-    """One row per point on the globe and POI to which it belongs by ``at_least``, with ``log_density``.
+    """Each point on the globe with its ``log_density``, in rows whose ``membership`` adds up to 1.
 
-    A row with a null ``poi_id`` holds the rest, so that a point's memberships add up to 1.
+    The ``part`` is ``poi`` for each POI to which the point belongs by ``at_least``, ``other_pois`` for the
+    sum of the smaller memberships, and ``background`` for what belongs to no POI.
     """
-    poi_ids = pa.array([*model.poi_ids, None], pa.string())
+    poi_ids = pa.array([*model.poi_ids, None, None], pa.string())
+    parts = pa.array(["poi"] * len(model.poi_ids) + ["background", "other_pois"])
 
-    @F.arrow_udf("array<struct<poi_id: string, membership: double, log_density: double>>")
+    @F.arrow_udf("array<struct<part: string, poi_id: string, membership: double, log_density: double>>")
     def belongs_to(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        shares, log_density = model.posterior(_terms(*as_arrays([latitude, longitude])))
-        shares[shares < at_least] = 0
-        shares[:, -1] = 1 - shares[:, :-1].sum(axis=1)
-        rows, parts = np.nonzero(shares > 1e-9)
-        fields = {"poi_id": poi_ids.take(parts), "membership": shares[rows, parts], "log_density": log_density[rows]}
-        return lists_per_point(rows, pa.record_batch(fields).to_struct_array(), len(latitude))
+        found = []
+        for rows, components, shares, log_density in model.posterior(*as_arrays([latitude, longitude])):
+            small = np.where(shares[:, :-1] < at_least, shares[:, :-1], 0)
+            shares = np.c_[shares[:, :-1] - small, shares[:, -1], small.sum(axis=1)]
+            row, column = np.nonzero(shares)
+            found.append((rows[row], np.r_[components, len(parts) - 1][column], shares[row, column], log_density[row]))
+        rows, which, shares, log_density = map(np.concatenate, zip(*found))
+        fields = {"part": parts.take(which), "poi_id": poi_ids.take(which)}
+        fields |= {"membership": shares, "log_density": log_density}
+        order = rows.argsort(kind="stable")
+        return lists_per_point(rows[order], pa.record_batch(fields).to_struct_array().take(order), len(latitude))
 
     return points.where(is_on_globe()).select("*", F.inline_outer(belongs_to(*POSITION)))
 
@@ -102,21 +143,19 @@ def _terms(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones_like(y), y, x, y * y, y * x, x * x])
 
 
-def fit_mixture(points: DataFrame, sites: DataFrame, iterations: int = 15, tolerance: float = 0.01) -> DemandMixture:
-    """Fit a catchment for each site that is nearest to some point. Raises above ``MAX_COMPONENTS`` of them.
+def fit_mixture(points: DataFrame, sites: DataFrame, iterations: int = 100, tolerance: float = 0.01) -> DemandMixture:
+    """Fit a catchment for each site that is nearest to some point.
 
-    Stops early when an iteration gains less than ``tolerance`` in mean log density.
+    The fit has converged, and stops, once an iteration gains less than ``tolerance`` in mean log density.
     """
     positions = weighted_positions(points)
     prior = model = _nearest_site_model(positions, sites)
-    fit = -math.inf
-    for _ in range(iterations if model.poi_ids else 0):
-        sums, new_fit = _expected_sums(positions, model)
-        model = _most_likely(sums, prior)
-        if new_fit - fit < tolerance:
-            break
-        fit = new_fit
-    return model
+    history, has_converged = [], not model.poi_ids
+    while len(history) < iterations and not has_converged:
+        sums, fit = _expected_sums(positions, model)
+        model, has_converged = _most_likely(sums, prior), bool(history) and fit - history[-1] < tolerance
+        history.append(fit)
+    return replace(model, history=tuple(history), has_converged=has_converged)
 
 
 def _nearest_site_model(positions: DataFrame, sites: DataFrame) -> DemandMixture:
@@ -126,7 +165,7 @@ def _nearest_site_model(positions: DataFrame, sites: DataFrame) -> DemandMixture
     drawn = drawn.agg(F.sum("weight").alias("size"), F.exp(log_distance).alias("width")).join(sites, "poi_id")
     components = drawn.orderBy("poi_id").limit(MAX_COMPONENTS + 1).toArrow()
     if components.num_rows > MAX_COMPONENTS:
-        raise ValueError(f"a mixture weighs every position against every POI, so it takes at most {MAX_COMPONENTS}")
+        raise ValueError(f"a mixture of more than {MAX_COMPONENTS} POIs is too large to send to the tasks")
     size, width, *position = as_arrays(components.select(["size", "width", *POSITION]).columns)
     covariance = width[:, None, None] ** 2 * np.eye(2)
     weight = (1 - _FIRST_BACKGROUND_WEIGHT) * size / size.sum()
@@ -138,17 +177,19 @@ def _expected_sums(positions: DataFrame, model: DemandMixture) -> tuple[np.ndarr
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(model.poi_ids) + 1, len(_SUMS) + 1))
-        for part in (batch.slice(i, _ROWS_PER_STEP) for batch in batches for i in range(0, len(batch), _ROWS_PER_STEP)):
-            y, x, weight = as_arrays(part.columns)
-            shares, log_density = model.posterior(terms := _terms(y, x))
-            sums += shares.T @ (np.c_[terms, log_density] * weight[:, None])
-        yield pa.record_batch([np.arange(len(sums)), *sums.T], names=["component", *_SUMS, "fit"])
+        for batch in batches:
+            y, x, weight = as_arrays(batch.columns)
+            for rows, components, shares, log_density in model.posterior(y, x):
+                sums[components] += shares.T @ (np.c_[_terms(y[rows], x[rows]), log_density] * weight[rows, None])
+        seen = np.flatnonzero(sums[:, 0])
+        yield pa.record_batch([seen, *sums[seen].T], names=["component", *_SUMS, "fit"])
 
     schema = ", ".join(["component BIGINT", *(f"{name} DOUBLE" for name in (*_SUMS, "fit"))])
     per_task = positions.select(*POSITION, "weight").mapInArrow(reduce_task, schema)
-    totals = per_task.groupBy("component").sum(*_SUMS, "fit").toArrow().sort_by("component")
-    _, *sums, fit = as_arrays(totals.columns)
-    return np.column_stack(sums), fit.sum() / sums[0].sum()
+    seen, *totals, fit = as_arrays(per_task.groupBy("component").sum(*_SUMS, "fit").toArrow().columns)
+    sums = np.zeros((len(model.poi_ids) + 1, len(_SUMS)))
+    sums[seen] = np.column_stack(totals)
+    return sums, float(fit.sum() / totals[0].sum())
 
 
 def _most_likely(sums: np.ndarray, prior: DemandMixture) -> DemandMixture:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.models.devices import score_devices
 from waypost.models.forecast import forecast_error, forecast_week
 from waypost.models.median_centres import median_centres
-from waypost.models.mixture import catchments, fit_mixture, memberships
+from waypost.models.mixture import catchments, fit_mixture, fit_report, memberships
 from waypost.models.provinces import study_provinces
 from waypost.models.recentring import recentre
 from waypost.models.rhythms import cluster_by_rhythm
@@ -61,11 +61,13 @@ def cluster_pois_by_rhythm(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def fit_demand_mixture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each request's soft POI memberships under elliptical catchments. Also saves the ``catchments``."""
+    """Each request's soft POI memberships under elliptical catchments. Also saves ``catchments`` and ``fit``."""
     points = inputs.points(spark, data_dir)
     model = fit_mixture(points, _distinct_sites(spark, data_dir))
-    inputs.deliver(spark, output_dir, catchments=catchments(spark, model))
-    return memberships(points, model).select("request_id", "poi_id", "membership", "log_density")
+    inputs.deliver(spark, output_dir, catchments=catchments(spark, model), fit=fit_report(spark, model))
+    if not model.has_converged:
+        logger.warning("the demand mixture was still improving after %d iterations", len(model.history))
+    return memberships(points, model).select("request_id", "part", "poi_id", "membership", "log_density")
 
 
 def score_suspicious_devices(spark: SparkSession, data_dir: str) -> DataFrame:
