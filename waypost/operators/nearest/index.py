@@ -9,7 +9,7 @@ from waypost.operators.nearest.broadcast_tree import MATCHES_TYPE, broadcast_tre
 from waypost.operators.nearest.kdtree import Search
 from waypost.operators.nearest.short_list import short_list_index
 from waypost.operators.nearest.tiled import tiled_index
-from waypost.runtime.skew import BROADCAST_BYTES
+from waypost.runtime.skew import BROADCAST_BYTES, Lookup
 
 SHORT_LIST_SITES = 500
 BROADCAST_SITES = 500_000
@@ -25,12 +25,16 @@ def index_sites(sites: DataFrame, search: Search = Search()) -> SiteIndex:
     Latitudes and longitudes must be below 1000 in magnitude, as ``parse_coordinate`` ensures.
     """
     sites = sites.select("poi_id", *search.site_columns)
-    head = sites.limit(BROADCAST_SITES + 1).toArrow()
+    n_short = min(SHORT_LIST_SITES, BROADCAST_SITES)
+    head = sites.limit(n_short + 1).toArrow()
     if head.num_rows == 0:
         return lambda points: points.withColumn("nearest", F.lit(None).cast(MATCHES_TYPE))
-    if head.num_rows > BROADCAST_SITES or head.nbytes > BROADCAST_BYTES:
-        return tiled_index(sites, search)
+    if head.num_rows > n_short or head.nbytes > BROADCAST_BYTES:
+        measured = Lookup(sites)
+        if measured.n_rows > BROADCAST_SITES or not measured.is_small:
+            return tiled_index(measured, search)
+        head = measured.table.toArrow()
     head = head.sort_by([(name, "ascending") for name in head.column_names])
-    if head.num_rows <= SHORT_LIST_SITES and search == Search():
+    if head.num_rows <= n_short and search == Search():
         return short_list_index(sites.sparkSession, head)
     return broadcast_tree_index(head, search)

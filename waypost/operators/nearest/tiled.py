@@ -1,8 +1,8 @@
 """Nearest of any number of sites, with both sides partitioned.
 
-A tree over a bounded sample of the sites cuts space into tiles that hold equally many sites. Sampled
-sites are real ones, so a point's distance to them bounds its true distance: the point visits only
-the tiles within that bound, mostly one or two, and the result is exact whatever the sample.
+A tree over a bounded sample of the sites cuts space into tiles that hold equally many sites. Every point
+is searched in its own tile, which settles nearly all of them in one shuffle. Only where another tile lies within
+the distance found is the position searched there too, so the result is exact whatever the sample.
 """
 
 import math
@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators.nearest.broadcast_tree import MATCHES_TYPE
 from waypost.operators.nearest.kdtree import KdTree, Search, as_arrays, lists_per_point
-from waypost.runtime.checkpoints import pin, pin_and_count
+from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, lookup_join
 
 SITES_PER_TILE = 100_000
@@ -24,20 +25,24 @@ _MAX_SAMPLE = 1 << 20
 _GROUP = ("_tile", "_group")
 
 
-def tiled_index(sites: DataFrame, search: Search) -> Callable[[DataFrame], DataFrame]:
+def tiled_index(measured: Lookup, search: Search) -> Callable[[DataFrame], DataFrame]:
     """Assign the sites to tiles, and return the join against them."""
-    sites, n_sites = pin_and_count(sites)
-    atlas = _sample_tree(sites, n_sites, search)
-    sites = pin(sites.withColumn("_tile", _home_tile(atlas, search)))
+    atlas = _sample_tree(measured.table, measured.n_rows, search)
+    sites = pin(measured.table.withColumn("_tile", _home_tile(atlas, search.site_columns)))
     _fit_tiles(atlas, sites, search)
     keys = search.point_columns
 
     def with_nearest(points: DataFrame) -> DataFrame:
-        points = pin(points)
-        # Each position is searched once, however many points share it.
-        positions = points.select(*keys).dropna().distinct()
-        visits = pin(positions.withColumn("_tile", F.explode_outer(_tiles_to_visit(atlas, search))))
-        return lookup_join(points, _best_of_tiles(_search_tiles(visits, sites, search), search), keys, "left")
+        visits = points.select(*keys, F.struct("*").alias("_point"), _home_tile(atlas, keys).alias("_tile"))
+        is_at_border = F.size("_tiles") > 0
+        at_home, found = pin_and_measure(_search_tiles(visits, sites, atlas), n_at_border=F.count_if(is_at_border))
+        if not found["n_at_border"]:
+            return at_home.select("_point.*", "nearest")
+        border = at_home.where(is_at_border)
+        visits = border.select(*keys, F.explode(F.array_append("_tiles", F.col("_tile"))).alias("_tile")).distinct()
+        offers = _search_tiles(visits, sites, atlas)
+        settled = lookup_join(border.select(*keys, "_point"), _best_of_tiles(offers, search), keys)
+        return at_home.where(~is_at_border).select("_point.*", "nearest").union(settled.select("_point.*", "nearest"))
 
     return with_nearest
 
@@ -49,12 +54,12 @@ def _sample_tree(sites: DataFrame, n_sites: int, search: Search) -> KdTree:
     return KdTree(as_arrays(sample.columns), search, leaf_size=math.ceil(sample.num_rows / n_tiles))
 
 
-def _home_tile(atlas: KdTree, search: Search) -> Column:
+def _home_tile(atlas: KdTree, names: list[str]) -> Column:
     @F.arrow_udf("bigint")
     def home_tile(*columns: pa.Array) -> pa.Array:
         return pa.array(atlas.leaf_of(as_arrays(columns)))
 
-    return home_tile(*search.site_columns)
+    return home_tile(*names)
 
 
 def _fit_tiles(atlas: KdTree, sites: DataFrame, search: Search) -> None:
@@ -68,44 +73,41 @@ def _fit_tiles(atlas: KdTree, sites: DataFrame, search: Search) -> None:
     atlas.fit_boxes(bounds[: len(columns)], bounds[len(columns) :])
 
 
-def _tiles_to_visit(atlas: KdTree, search: Search) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def tiles_to_visit(*columns: pa.Array) -> pa.Array:
-        points, n_points = as_arrays(columns), len(columns[0])
-        rows, _, distances = atlas.nearest(points)
-        rows, tiles = atlas.leaves_within(points, atlas.radius_of(rows, distances, n_points))
-        return lists_per_point(rows, pa.array(tiles), n_points)
+def _search_tiles(visits: DataFrame, sites: DataFrame, atlas: KdTree) -> DataFrame:
+    """Add each visit's ``nearest`` sites in its ``_tile``, and the other ``_tiles`` that may hold some as near.
 
-    return tiles_to_visit(*search.point_columns)
-
-
-def _search_tiles(visits: DataFrame, sites: DataFrame, search: Search) -> DataFrame:
-    """Each visit's matches within its tile. A busy tile is copied so that its visits can be split."""
-    keys = search.point_columns
+    A busy tile is copied so that its visits can be split, even if they all share one position.
+    """
+    search, columns = atlas.search, visits.columns
+    schema = f"{visits.schema.toNullable().toDDL()}, nearest {MATCHES_TYPE}, _tiles ARRAY<BIGINT>"
+    visits = pin(visits.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id())))
     groups = Lookup(visits.groupBy("_tile").agg(F.ceil(F.count("*") / POSITIONS_PER_GROUP).alias("_n_groups")))
-    visits = groups.join_to(visits, ["_tile"]).withColumn("_group", F.pmod(F.xxhash64(*keys), F.col("_n_groups")))
+    visits = groups.join_to(visits, ["_tile"]).withColumn("_group", F.pmod("_lot", "_n_groups"))
     sites = groups.join_to(sites, ["_tile"]).withColumn(
         "_group", F.explode(F.sequence(F.lit(0), F.col("_n_groups") - 1))
     )
 
     def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        points, n_points = as_arrays(visitors.select(search.point_columns).columns), len(visitors)
         rows, found, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if visitors.num_rows and residents.num_rows:
+        if n_points and residents.num_rows:
             tree = KdTree(as_arrays(residents.select(search.site_columns).columns), search)
-            rows, found, distances = tree.nearest(as_arrays(visitors.select(keys).columns))
-        matched = visitors.select(keys).take(rows).append_column("distance", pa.array(distances))
-        return matched.append_column("poi_id", residents["poi_id"].take(found))
-
-    schema = f"{visits.select(*keys).schema.toNullable().toDDL()}, distance DOUBLE, poi_id STRING"
-    visitors = visits.select(*_GROUP, *keys).groupBy(*_GROUP)
+            rows, found, distances = tree.nearest(points)
+        matches = pa.record_batch({"distance": distances, "poi_id": residents["poi_id"].combine_chunks().take(found)})
+        nearest = lists_per_point(rows, matches.to_struct_array(), n_points)
+        rows, tiles = atlas.leaves_within(points, atlas.radius_of(rows, distances, n_points) / search.stretch)
+        is_other = tiles != visitors["_tile"].to_numpy()[rows]
+        others = lists_per_point(rows[is_other], pa.array(tiles[is_other]), n_points)
+        return visitors.select(columns).append_column("nearest", nearest).append_column("_tiles", others)
+
+    visitors = visits.select("_group", *columns).groupBy(*_GROUP)
     residents = sites.select(*_GROUP, "poi_id", *search.site_columns).groupBy(*_GROUP)
-    return visitors.cogroup(residents).applyInArrow(search_tile, schema)
+    return visitors.cogroup(residents).applyInArrow(search_tile, schema).withColumn("nearest", F.sort_array("nearest"))
 
 
-def _best_of_tiles(found: DataFrame, search: Search) -> DataFrame:
+def _best_of_tiles(offers: DataFrame, search: Search) -> DataFrame:
     """One row per position, with the nearest of what its few tiles offered."""
-    offers = found.groupBy(*search.point_columns).agg(
-        F.sort_array(F.collect_list(F.struct("distance", "poi_id"))).alias("nearest")
-    )
+    in_order = F.sort_array(F.flatten(F.collect_list("nearest")))
+    offers = offers.groupBy(*search.point_columns).agg(in_order.alias("nearest"))
     radius = F.coalesce(F.get("nearest", search.count - 1)["distance"], F.lit(math.inf)) + search.slack
     return offers.withColumn("nearest", F.filter("nearest", lambda match: match["distance"] <= radius))

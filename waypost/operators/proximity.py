@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import CELL, POSITION, cell_key, grid_cell, is_located, parsed_position, planar_distance
+from waypost.operators.dedup import set_fingerprint
 from waypost.operators.graph.components import name_components, with_components
 from waypost.operators.labelling import first_per_position, label_first
 from waypost.operators.nearest import Search, index_sites
 from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, lookup_join
 
-# The positions with the most devices, from this many on, are counted in groups; all others device by device.
-CROWD_SIZE = 1000
-_MAX_CROWDS = 100
+# The devices of a position with this many are counted in groups; all others one by one.
+CROWD_SIZE = 100
 # Degrees added to a search box, so that floating-point error cannot lose a point on its border.
 _BOX_MARGIN = 1e-9
 # Circles smaller than this many degrees share the finest grid.
@@ -40,30 +40,26 @@ def count_within_radius(points: DataFrame, sites: DataFrame, radius: float) -> D
     """Per site: the points within ``radius``, their distinct devices and their mean distance.
 
     Both sides are first reduced to distinct positions, the points per device. The devices of a
-    *crowded* position would still meet every site near it one by one, so they are counted in groups
-    that share the same crowded ``haunts``, and a device's other points count only for the sites that
-    none of its haunts reaches.
+    *crowded* position would still meet every site near it one by one, so they are counted in
+    ``crowd`` groups that visit the same crowded positions, and a device's other points count only for
+    the sites that its group does not reach.
     """
     sites = pin(sites.select("poi_id", F.struct(*POSITION).alias("site")))
     circles = Lookup(_cells_around(sites.select("site", "site.*").distinct(), radius, 1 / radius).drop(*POSITION))
     visits, haunts = _set_crowds_apart(points)
+    reached = Lookup(_inside(haunts, circles, radius).select("site", "crowd", "n_members").distinct())
 
-    by_haunt = F.coalesce(F.exists("haunts", lambda at: planar_distance(F.col("site"), at) <= radius), F.lit(False))
     totals = (
         _inside(visits, circles, radius)
+        .join(reached.hinted, ["site", "crowd"], "left")
         .groupBy("site")
         .agg(
             F.sum("count").alias("n_requests"),
-            F.count_distinct(F.when(~by_haunt, F.col("device_id"))).alias("n_single"),
+            F.count_distinct(F.when(F.col("n_members").isNull(), F.col("device_id"))).alias("n_single"),
             (F.sum(F.col("count") * F.col("distance")) / F.sum("count")).alias("avg_distance"),
         )
     )
-    crowds = (
-        _inside(haunts.groupBy("haunts").count().select("*", F.inline("haunts")), circles, radius)
-        .dropDuplicates(["site", "haunts"])
-        .groupBy("site")
-        .agg(F.sum("count").alias("n_grouped"))
-    )
+    crowds = reached.table.groupBy("site").agg(F.sum("n_members").alias("n_grouped"))
     return (
         sites.join(totals, "site", "left")
         .join(crowds, "site", "left")
@@ -79,15 +75,20 @@ def _inside(rows: DataFrame, circles: Lookup, radius: float) -> DataFrame:
 
 
 def _set_crowds_apart(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Points counted per position and device, each crowded position as one row; and the devices' ``haunts``."""
+    """Points counted per position and device, each crowded position as one row; and the positions of each ``crowd``.
+
+    A crowd is named by its smallest device, whose crowded positions stand for those of all ``n_members``.
+    """
     visits = pin(points.where(is_located()).groupBy(*POSITION, "device_id").count())
     sizes = visits.groupBy(*POSITION).agg(F.count("*").alias("n_devices"), F.sum("count").alias("count"))
-    largest = sizes.where(F.col("n_devices") >= CROWD_SIZE).orderBy(F.desc("n_devices")).limit(_MAX_CROWDS)
-    crowded = Lookup(largest.drop("n_devices"))
+    crowded = Lookup(sizes.where(F.col("n_devices") >= CROWD_SIZE).drop("n_devices"))
     members = crowded.join_to(visits.where(F.col("device_id").isNotNull()), POSITION, "semi")
-    haunts = Lookup(members.groupBy("device_id").agg(F.sort_array(F.collect_list(F.struct(*POSITION))).alias("haunts")))
-    elsewhere = haunts.join_to(crowded.join_to(visits, POSITION, "anti"), ["device_id"], "left")
-    return elsewhere.unionByName(crowded.table, allowMissingColumns=True), haunts.table
+    habits = pin(members.groupBy("device_id").agg(set_fingerprint(F.concat_ws(" ", *POSITION)).alias("habit")))
+    crowds = Lookup(habits.groupBy("habit").agg(F.min("device_id").alias("crowd"), F.count("*").alias("n_members")))
+    crowd_of = Lookup(crowds.join_to(habits, ["habit"]).select("device_id", "crowd"))
+    elsewhere = crowd_of.join_to(crowded.join_to(visits, POSITION, "anti"), ["device_id"], "left")
+    haunts = crowds.join_to(members.withColumnRenamed("device_id", "crowd"), ["crowd"])
+    return elsewhere.unionByName(crowded.table, allowMissingColumns=True), haunts
 
 
 def overlapping_circles(circles: DataFrame) -> DataFrame:
