@@ -102,6 +102,7 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
         "operators.nearest.tiled.SITES_PER_TILE": 80,
         "operators.nearest.tiled.POSITIONS_PER_GROUP": 100,
         "operators.proximity.CROWD_SIZE": 2,
+        "operators.audience.GATEWAY_POIS": 5,
         "operators.quantiles.BINS": 2,
         "operators.clipping.TAIL_ROWS": 60,
         "operators.graph.cycles.EDGES_PER_SEARCH": 6,

@@ -60,6 +60,8 @@ def test_awkward_tables(on_awkward, name):
         "dependency_step_sequences",
         "all_task_paths",
         "critical_tasks",
+        "redundant_relations",
+        "poi_shared_audience",
         "trim_until_stable",
         "independent_task_groups",
         "poi_robust_density",

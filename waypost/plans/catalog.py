@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.jobs import merges
-from waypost.operators import catalog, coverage, labelling, proximity
+from waypost.operators import audience, catalog, coverage, labelling, proximity
 from waypost.operators.dedup import drop_copies
 from waypost.operators.nearest import Search, index_sites
 from waypost.operators.outliers import trimmed_stats
@@ -72,6 +72,11 @@ def top_pois_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.top_pois_by_city(labelling.label_with_ties(points, inputs.poi_index(spark, data_dir, CATALOG)))
 
 
+def poi_shared_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalog POI, the five others whose audience of devices is most like its own."""
+    return audience.similar_audiences(inputs.labelled(spark, data_dir, CATALOG), 5)
+
+
 def merge_poi_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored catalog after the change feed has been merged into it in several batches."""
     store = inputs.open_store(spark, output_dir)

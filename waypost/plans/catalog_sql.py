@@ -93,3 +93,19 @@ found AS (
     WHERE CASE WHEN changed_at <= ts THEN ts < valid_to END GROUP BY request_id
 )
 SELECT request_id, best.poi_id AS poi_id, best.distance AS distance FROM points LEFT JOIN found USING (request_id)"""
+
+POI_SHARED_AUDIENCE = f"""{_CATALOG},
+audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY poi_id) AS size
+    FROM (SELECT DISTINCT poi_id, device_id FROM labels WHERE device_id IS NOT NULL)
+),
+shared AS (
+    SELECT a.poi_id, b.poi_id AS other_poi_id, count(*) AS n_shared,
+        n_shared / (a.size + b.size - n_shared) AS similarity
+    FROM audiences a JOIN audiences b USING (device_id) WHERE a.poi_id <> b.poi_id
+    GROUP BY a.poi_id, b.poi_id, a.size, b.size
+)
+SELECT poi_id,
+    (row_number() OVER (PARTITION BY poi_id ORDER BY similarity DESC, n_shared DESC, other_poi_id))::INT AS poi_rank,
+    other_poi_id, n_shared, similarity
+FROM shared QUALIFY poi_rank <= 5"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.operators import coverage, demand, estimates, quality, traffic
-from waypost.operators.labelling import located
+from waypost.operators import audience, coverage, demand, estimates, quality, traffic
+from waypost.operators.labelling import label_first, located
 from waypost.plans import inputs
 from waypost.sources.tables import read_table
 
@@ -33,6 +33,12 @@ def poi_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_spikes(inputs.labelled(spark, data_dir))
 
 
+def poi_trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how fast, devices move from within 0.05 degrees of one POI to another within a day."""
+    labelled = label_first(inputs.points(spark, data_dir), inputs.poi_index(spark, data_dir))
+    return audience.trip_flows(labelled, max_distance=0.05, max_hours=24)
+
+
 def poi_distance_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How density falls off around each POI, in rings a sixteenth of a degree wide."""
     return coverage.distance_rings(inputs.labelled(spark, data_dir))

@@ -92,3 +92,17 @@ picks(pick_no, cell_y, cell_x, n_gained, covered) AS (
     GROUP BY pick_no, y, x, covered QUALIFY row_number() OVER (ORDER BY sum(n) DESC, y, x) = 1
 )
 SELECT * EXCLUDE (covered) FROM picks WHERE pick_no > 0"""
+
+POI_TRIP_FLOWS = f"""{LOCATIONS},
+stops AS (
+    SELECT request_id, device_id, ts, min(poi_id) AS poi_id FROM labels
+    WHERE distance <= 0.05 AND device_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+),
+trips AS (
+    SELECT device_id, poi_id AS from_poi_id, lead(poi_id) OVER device AS to_poi_id,
+        (epoch_us(lead(ts) OVER device) - epoch_us(ts)) / 1e6 AS seconds
+    FROM stops WINDOW device AS (PARTITION BY device_id ORDER BY ts, request_id)
+)
+SELECT from_poi_id, to_poi_id, count(*) AS n_trips, count(DISTINCT device_id) AS n_devices, avg(seconds) AS avg_seconds,
+    n_trips / sum(n_trips) OVER (PARTITION BY from_poi_id) AS trip_share
+FROM trips WHERE from_poi_id <> to_poi_id AND seconds <= 86400 GROUP BY from_poi_id, to_poi_id"""
