@@ -4,7 +4,8 @@ from hypothesis import given, settings
 from tests.llm.corpus import ODD_ROWS, documents, executed_plan, ids_of, sample_rows, tokenizer_path
 from tests.llm.test_words import TEXTS, chunks_of
 from tests.support import assert_same_rows
-from waypost.llm import queries, token_counts
+from waypost.llm import token_counts
+from waypost.llm.__main__ import main
 from waypost.llm.subwords import Vocabulary
 from waypost.llm.token_counts import TokenCounter, count_merges, count_tokens
 
@@ -53,6 +54,7 @@ def test_tokenizers_that_merge_differently_are_refused(spark):
         count_tokens(documents(spark, []), tokenizer_path("word_bpe_49k.json"))
 
 
-def test_query_on_the_sample(spark, sample_dir):
+def test_query_on_the_sample_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["document_token_counts", "--data-dir", sample_dir, "--output", str(tmp_path / "counts")])
     wanted = [(*row, row[-1] > 512) for row in expected(sample_rows(sample_dir))]
-    assert_same_rows(queries.document_token_counts(spark, sample_dir), wanted)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), wanted)

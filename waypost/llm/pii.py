@@ -139,7 +139,7 @@ def find_personal_data(
 
     A span has ``kind, start, end, by_rule, score``: code points with the end excluded, ordered by start and then
     by kind as in ``KINDS``. Every rule match is one. So is every other mention of a known value, be it a seed
-    or discovered. ``seeds`` may add rows of ``kind, value``, such as a few account numbers; rows with a null are
+    or discovered. ``seeds`` may add rows of ``kind, value``, such as known account numbers; rows with a null are
     ignored. Copies of a document add no evidence, and a tie between kinds goes to the last by name.
 
     Texts are searched whole. Null and empty ones have no spans, and rows with a null or repeated id each get
