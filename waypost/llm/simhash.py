@@ -141,10 +141,11 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 4, radius: int =
     """One whole row of each group of ``group_near_copies``: that with the smallest id, null last, even if repeated."""
     key = F.struct(*KEY)
     fingerprinted = documents.select(*document_key(), simhash("text", shingle_words).alias("fingerprint"))
-    leaders = with_hamming_leader(fingerprinted, radius, key).where(F.col("leader") == key).groupBy(*KEY).count()
-    leaders, measured = pin_and_measure(leaders, n_repeated=F.count_if(F.col("count") > 1))
-    kept = join_decisions(documents, leaders, "inner")
-    if not measured["n_repeated"]:
-        return kept.select("row.*")
-    repeated = kept.where(F.col("count") > 1).groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return kept.where(F.col("count") == 1).select("row.*").union(repeated.select("row.*"))
+    copies = with_hamming_leader(fingerprinted, radius, key).groupBy(*KEY, (F.col("leader") == key).alias("stays"))
+    exceptions, measured = pin_and_measure(copies.count().where("NOT stays OR count > 1"), n_stay=F.count_if("stays"))
+    judged = join_decisions(documents, exceptions.drop("count"), "left")
+    kept = judged.where(F.col("stays").isNull()).select("row.*")
+    if not measured["n_stay"]:
+        return kept
+    repeated = judged.where("stays").groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.union(repeated.select("row.*"))
