@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from waypost.llm.attention import Architecture, AttentionModel
 from waypost.llm.subwords import Vocabulary
-from waypost.llm.word_counts import WordCounts
+from waypost.llm.word_counts import TALLY, WordCounts
 from waypost.llm.words import chunk_udf, flat_bytes
 from waypost.runtime.checkpoints import pin_and_measure
 
 TOKENS_PER_SHARD = 2_000_000
 _WAVE_GROWTH = 12
+_CHUNK_BYTES = 4 << 20
 # Beside its changes, a shard reports its number of tokens under this index.
 _N_TOKENS = -1
 
@@ -82,6 +83,16 @@ def _train_wave(model: AttentionModel, shards: DataFrame) -> None:
     shared.parameters.unpersist()
 
 
+def _read_text(vocabulary: Vocabulary, baseline: WordCounts) -> Column:
+    """A text's word ``tally`` and its ``token_ids``, in one function so that a task needs one Python worker."""
+    tally, id_type = baseline.tally, _id_type(vocabulary.n_ids).str
+
+    def read(texts: pa.LargeBinaryArray) -> pa.Array:
+        return pa.StructArray.from_arrays([tally(texts), vocabulary.encode(texts, id_type)], ["tally", "token_ids"])
+
+    return chunk_udf(read, f"STRUCT<tally: {TALLY}, token_ids: BINARY>", _CHUNK_BYTES)("text")
+
+
 def score_documents(
     documents: DataFrame,
     held_out: Column,
@@ -101,13 +112,13 @@ def score_documents(
     """
     spark = documents.sparkSession
     vocabulary = Vocabulary(spark, tokenizer_path)
-    id_type = _id_type(vocabulary.n_ids)
     texts = documents.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
-    is_training, n_subwords = ~F.col("held_out"), (F.octet_length("token_ids") / id_type.itemsize).cast("long") + 1
+    is_training = ~F.col("held_out")
+    n_subwords = (F.octet_length("token_ids") / _id_type(vocabulary.n_ids).itemsize).cast("long") + 1
     baseline = WordCounts(texts.where(is_training))
-    encoded = {"tally": baseline.tally("text"), "token_ids": vocabulary.token_ids("text", id_type.str)}
+    read = texts.withColumn("read", _read_text(vocabulary, baseline))
     rows, measured = pin_and_measure(
-        texts.withColumns(encoded).drop("text").withColumn("row", F.monotonically_increasing_id()),
+        read.select("doc_id", "held_out", "read.*", F.monotonically_increasing_id().alias("row")),
         n_padded=F.zeroifnull(F.sum(F.when(is_training, n_subwords + architecture.stride))),
     )
 

@@ -1,15 +1,16 @@
 """Exact word counts of a corpus, as the baseline that a language model's scores are read against."""
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.words import WHITESPACE, Words, chunk_udf, in_chunks
+from waypost.llm.words import WHITESPACE, Words, in_chunks
 from waypost.runtime.checkpoints import pin_and_measure
 
 FREQUENT_BYTES = 16 << 20
@@ -17,9 +18,7 @@ _BYTES_PER_ENTRY = 32
 _CHUNK_BYTES = 8 << 20
 # No word is empty, so the empty one stands for the end of a text.
 _END = b""
-_TALLY = (
-    "STRUCT<n_tokens: BIGINT, n_known: BIGINT, log_counts: DOUBLE, rare: ARRAY<STRUCT<word: BINARY, times: BIGINT>>>"
-)
+TALLY = "STRUCT<n_tokens: LONG, n_known: LONG, log_counts: DOUBLE, rare: ARRAY<STRUCT<word: BINARY, times: LONG>>>"
 
 
 def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,8 +32,9 @@ class WordCounts:
     """How often each token occurs in all rows of ``training``: an add-one unigram model.
 
     A text's tokens are its words between ASCII white space, with A to Z in lower case, and then one end. Texts
-    are scored in two steps. ``tally`` looks up the most frequent words, which are broadcast within
-    ``FREQUENT_BYTES``; ``with_scores`` finds all others by a join, in which no word is frequent enough to skew it.
+    are scored in two steps. Inside a task, ``tally`` gives each text of a chunk its ``TALLY`` of the most frequent
+    words, which are broadcast within ``FREQUENT_BYTES``. ``with_scores`` then finds all other words by a join,
+    in which none is frequent enough to skew it.
     """
 
     def __init__(self, training: DataFrame):
@@ -53,21 +53,18 @@ class WordCounts:
         filled = accumulate(n_bytes for _, n_bytes in tiers)
         is_frequent = worth.isin([tier for (tier, _), n_bytes in zip(tiers, filled) if n_bytes <= FREQUENT_BYTES])
         self._rare = counts.where(~is_frequent)
-        self._tally = _Tally(counts.where(is_frequent), totals["n_ends"])
-
-    def tally(self, text: Column | str) -> Column:
-        return chunk_udf(self._tally, _TALLY, _CHUNK_BYTES)(text)
+        self.tally = _Tally(counts.where(is_frequent), totals["n_ends"])
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Replace ``tally`` by ``n_tokens, n_known, base_score`` in pinned rows that have a unique ``row``."""
         rare = rows.select("row", F.inline("tally.rare")).join(self._rare, "word").groupBy("row")
         log_counts = F.sum(F.col("times") * F.log10(F.col("count") + 1))
         rare = rare.agg(F.sum("times").alias("n_rare"), log_counts.alias("rare_log_counts"))
-        log_total = F.log10(F.lit(self.n_tokens + self.n_distinct + 1))
+        log_totals = F.col("tally.n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
         scores = {
             "n_tokens": F.col("tally.n_tokens"),
             "n_known": F.col("tally.n_known") + F.zeroifnull("n_rare"),
-            "base_score": F.col("tally.log_counts") + F.zeroifnull("rare_log_counts") - F.col("tally.n_tokens") * log_total,
+            "base_score": F.col("tally.log_counts") + F.zeroifnull("rare_log_counts") - log_totals,
         }
         return rows.join(rare, "row", "left").withColumns(scores).drop("tally", "n_rare", "rare_log_counts")
 
@@ -84,7 +81,8 @@ class _Tally:
         words = Words.split(texts, WHITESPACE)
         counts = np.fromiter(map(self._count_of.get, words.vocabulary(), repeat(0)), np.int64)
         is_rare = (counts == 0).take(words.codes)
-        pairs, times = np.unique(words.owners()[is_rare].astype(np.int64) << 32 | words.codes[is_rare], return_counts=True)
+        text_and_word = words.owners()[is_rare].astype(np.int64) << 32 | words.codes[is_rare]
+        pairs, times = np.unique(text_and_word, return_counts=True)
         rare = pa.record_batch({"word": words.distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()), "times": times})
         bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
         fields = {
