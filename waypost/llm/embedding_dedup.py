@@ -80,10 +80,10 @@ def _draw_pivots(vectors: DataFrame, n_vectors: int, longest: int) -> Broadcast:
 def _cells(pivots: Broadcast, radius: float) -> Column:
     @F.arrow_udf("ARRAY<INT>")
     def assign(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
-        cells = {}
-        for space, rows in _rows_by_space(spaces).items():
-            for start in range(0, len(rows) * (space in pivots.value), _ROWS_PER_PRODUCT):
-                part = rows[start : start + _ROWS_PER_PRODUCT]
+        cells, rows = {}, _rows_by_space(spaces)
+        for space in rows.keys() & pivots.value.keys():
+            for start in range(0, len(rows[space]), _ROWS_PER_PRODUCT):
+                part = rows[space][start : start + _ROWS_PER_PRODUCT]
                 cells.update(zip(part, cells_to_join(_unit_matrix(embeddings.take(part)), pivots.value[space], radius)))
         return pa.array([cells.get(row, [0]) for row in range(len(spaces))], pa.list_(pa.int32()))
 
