@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ids_of, library_tokenizer, tokenizer_path
 from waypost.llm.bloom import BloomFilter
-from waypost.llm.subwords import Vocabulary
+from waypost.llm.subwords import Encoder, Vocabulary
 from waypost.llm.words import NOT_ALPHANUMERIC, WHITESPACE, Words, hash_phrase, in_chunks, phrase_hashes
 
 FRAGMENTS = [*"aZ9.,'s  \n\n\t\r\x1c\x85  é×ß́ж漢🙂<|>", "'ll", " the", "<|endoftext|>"]
@@ -16,8 +16,8 @@ TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).ma
 
 
 @pytest.fixture(scope="module")
-def vocabulary(spark):
-    return Vocabulary(spark)
+def encode(spark):
+    return Encoder(Vocabulary(spark), "<u2")
 
 
 def chunks_of(texts):
@@ -44,20 +44,21 @@ def test_a_phrase_hashes_alike_alone_and_in_a_text():
 
 @given(texts=TEXTS)
 @settings(deadline=None, max_examples=400)
-def test_ids_are_those_of_the_library(vocabulary, texts):
-    encoded = [ids for chunk in chunks_of(texts) for ids in vocabulary.encode(chunk, "<u4").to_pylist()]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(ids_of, texts))
+def test_ids_are_those_of_the_library(encode, texts):
+    encoded = [ids for chunk in chunks_of(texts) for ids in encode(chunk).to_pylist()]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
-def test_every_character_near_a_cut_gets_the_ids_of_the_library(vocabulary):
+def test_every_character_near_a_cut_gets_the_ids_of_the_library(encode, monkeypatch):
+    monkeypatch.setattr("waypost.llm.subwords._REMEMBERED_BYTES", 0)
     text = "".join(f" a{char}1{char}.{char} \n{char}" for char in map(chr, range(0x900)))
-    [ids] = vocabulary.encode(pa.array([text.encode()], pa.large_binary()), "<u2").to_pylist()
+    [ids] = encode(pa.array([text.encode()], pa.large_binary())).to_pylist()
     assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 
 
 def test_other_tokenizers_get_whole_texts(spark):
     name, text = "word_bpe_49k.json", "A  Lower-case tokenizer, with word ends."
-    [ids] = Vocabulary(spark, tokenizer_path(name)).encode(next(chunks_of([text])), "<u4").to_pylist()
+    [ids] = Encoder(Vocabulary(spark, tokenizer_path(name)), "<u4")(next(chunks_of([text]))).to_pylist()
     assert np.frombuffer(ids, "<u4").tolist() == library_tokenizer(name).encode(text, add_special_tokens=False).ids
 
 

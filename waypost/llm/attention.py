@@ -9,12 +9,13 @@ ascent, and the class distributions by counting expected occurrences.
 Arrays have one row per feature and one column per token, so that every numpy loop is long and contiguous.
 """
 
+import copy
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 _TOKENS_PER_BATCH = 8192
 # Few texts are learned in smaller batches, so that a pass over them still makes this many steps.
@@ -25,6 +26,7 @@ _PRIOR_COUNT = 1e-3
 _LOGIT_LIMIT = 20.0
 # The softmax takes e^x as (1 + x / 2^n)^(2^n), which is several times faster than ``numpy.exp``.
 _SQUARINGS = 6
+_TABLES = ("embedding", "counts")
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class Architecture:
 
 
 class _Activations(NamedTuple):
+    """``classes``, and the ``joint`` probability of each with the target, are yet to be divided by the classes' sum."""
+
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -50,18 +54,31 @@ class _Activations(NamedTuple):
     joint: np.ndarray
 
 
-def _softmax_in_place(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+def _exp_in_place(logits: np.ndarray) -> np.ndarray:
     logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
     logits *= 0.5**_SQUARINGS
     logits += 1
     for _ in range(_SQUARINGS):
-        logits *= logits
-    if mask is not None:
-        logits[: len(mask)] *= mask
-    logits *= 1 / logits.sum(axis=0)
+        np.square(logits, out=logits)
     return logits
 
 
+def _band(values: np.ndarray, n_places: int, step: int) -> np.ndarray:
+    """A view with one more axis, along which the columns are shifted by ``step`` at a time."""
+    *rows, n_columns = values.shape
+    strides = *values.strides[:-1], step * values.strides[-1], values.strides[-1]
+    return as_strided(values, (*rows, n_places, n_columns - (n_places - 1) * step), strides)
+
+
+def _sum_over_band(weights: np.ndarray, values: np.ndarray, step: int) -> np.ndarray:
+    """The reverse of reading a ``_band``: for each input, the weighted values of the targets that read it."""
+    margin = (len(weights) - 1) * step
+    padded = np.zeros((len(weights) + len(values), margin + values.shape[1] + margin), values.dtype)
+    np.concatenate([weights[::-1], values], out=padded[:, margin : margin + values.shape[1]])
+    shifted = _band(padded, len(weights), step)
+    return np.einsum("kku,dku->du", shifted[: len(weights)], shifted[len(weights) :])
+
+
 def _add_columns(table: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
     """``table[:, columns] += values``, where columns may repeat."""
     for row, more in zip(table, values):
@@ -94,6 +111,18 @@ class AttentionModel:
         self.weights = {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(parameters, ends))}
         self._class_totals = self.weights["counts"][:, : self.padding_id].sum(axis=1, dtype=float, keepdims=True)
 
+    def _narrowed(self, ids: np.ndarray) -> tuple["AttentionModel", np.ndarray, np.ndarray]:
+        """A model for just these ids, the ids in its numbering, and its columns in this model's tables.
+
+        It shares the dense weights. Its own tables begin with the commonest ids, and so stay in the processor's cache.
+        """
+        counts = np.bincount(ids, minlength=self.end_id)
+        columns = np.r_[np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)], self.end_id, self.padding_id]
+        narrow, numbers = copy.copy(self), np.zeros(self.padding_id + 1, np.int32)
+        narrow.end_id, narrow.padding_id, numbers[columns] = len(columns) - 2, len(columns) - 1, np.arange(len(columns))
+        narrow.weights = self.weights | {name: self.weights[name].take(columns, axis=1) for name in _TABLES}
+        return narrow, numbers.take(ids), columns
+
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows, one per row, over the texts ``ids[offsets[i]:offsets[i + 1]]``, and the text of each.
 
@@ -118,20 +147,19 @@ class AttentionModel:
     def _targets(self, batch: np.ndarray) -> np.ndarray:
         return batch[self.architecture.context :].ravel()
 
-    def _causal_band(self, inputs: np.ndarray, n_windows: int) -> np.ndarray:
-        """A view that gives each target the ``context`` inputs before it, farthest first, and never a later one."""
-        return sliding_window_view(inputs, self.architecture.stride * n_windows, axis=-1)[..., ::n_windows, :]
-
     def _forward(self, batch: np.ndarray) -> _Activations:
         weights, inputs, n_windows = self.weights, batch[:-1].ravel(), batch.shape[1]
-        keys = self._causal_band(weights["embedding"].take(inputs, axis=1, mode="wrap"), n_windows)
-        is_text = self._causal_band((inputs != self.padding_id).astype(keys.dtype), n_windows)
+        # The band is the causal mask: it gives each target the inputs before it, farthest first, and no later one.
+        keys = _band(weights["embedding"].take(inputs, axis=1, mode="wrap"), self.architecture.context, n_windows)
+        is_text = _band((inputs != self.padding_id).astype(keys.dtype), self.architecture.context, n_windows)
         queries = weights["query_key"] @ keys[:, -1]
         scores = np.einsum("dt,dkt->kt", queries, keys)
         scores += weights["distance_bias"]
-        attention = _softmax_in_place(scores, mask=is_text[:-1])
+        attention = _exp_in_place(scores)
+        attention[:-1] *= is_text[:-1]
+        attention *= 1 / attention.sum(axis=0)
         features = np.concatenate([keys[:, -1], np.einsum("kt,dkt->dt", attention, keys)])
-        classes = _softmax_in_place(weights["output"] @ features)
+        classes = _exp_in_place(weights["output"] @ features)
         joint = weights["counts"].take(self._targets(batch), axis=1, mode="wrap")
         joint *= (1 / self._class_totals).astype(joint.dtype)
         joint *= classes
@@ -139,13 +167,15 @@ class AttentionModel:
 
     def log10_probabilities(self, batch: np.ndarray) -> np.ndarray:
         """The log10 probability of each of the last ``stride`` ids of each window; 0 for padding."""
-        logs = np.log10(self._forward(batch).joint.sum(axis=0))
+        seen = self._forward(batch)
+        logs = np.log10(seen.joint.sum(axis=0) / seen.classes.sum(axis=0))
         return np.where(self._targets(batch) == self.padding_id, 0, logs).reshape(-1, batch.shape[1])
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text and its end."""
-        windows, owners = self.windows(ids, offsets)
-        sums = [self.log10_probabilities(batch).sum(axis=0, dtype=float) for batch in self._batches(windows)]
+        narrow, ids, _ = self._narrowed(ids)
+        windows, owners = narrow.windows(ids, offsets)
+        sums = [narrow.log10_probabilities(batch).sum(axis=0, dtype=float) for batch in self._batches(windows)]
         return np.bincount(owners, np.concatenate(sums))
 
     def gradients(self, batch: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -154,20 +184,19 @@ class AttentionModel:
         is_target = (self._targets(batch) != self.padding_id).astype(seen.joint.dtype)
         shares = seen.joint
         shares *= is_target / shares.sum(axis=0)
-        by_logits = np.subtract(shares, seen.classes, out=seen.classes)
-        by_logits *= is_target
+        by_logits = seen.classes
+        by_logits *= -is_target / by_logits.sum(axis=0)
+        by_logits += shares
 
         by_latest, by_attended = np.split(self.weights["output"].T @ by_logits, 2)
         by_scores = np.einsum("dt,dkt->kt", by_attended, seen.keys)
         by_scores -= np.einsum("kt,kt->t", by_scores, seen.attention)
         by_scores *= seen.attention
         by_queries = np.einsum("kt,dkt->dt", by_scores, seen.keys)
-        by_inputs = np.zeros((self.architecture.width, batch[:-1].size), shares.dtype)
-        by_inputs[:, -len(is_target) :] = by_latest + self.weights["query_key"].T @ by_queries
-        for place in range(self.architecture.context):
-            by_key = by_inputs[:, place * n_windows :][:, : len(is_target)]
-            by_key += seen.attention[place] * by_attended
-            by_key += by_scores[place] * seen.queries
+        by_inputs = _sum_over_band(seen.attention, by_attended, n_windows)
+        by_inputs += _sum_over_band(by_scores, seen.queries, n_windows)
+        by_latest += self.weights["query_key"].T @ by_queries
+        by_inputs[:, -len(is_target) :] += by_latest
         dense = {
             "query_key": by_queries @ seen.keys[:, -1].T,
             "distance_bias": by_scores.sum(axis=1, keepdims=True),
@@ -180,7 +209,12 @@ class AttentionModel:
 
         Later batches know the classes better, so their counts weigh more; on average a token counts once.
         """
-        windows, _ = self.windows(ids, offsets)
+        narrow, ids, columns = self._narrowed(ids)
+        narrow._learn_windows(narrow.windows(ids, offsets)[0])
+        for name in _TABLES:
+            self.weights[name][:, columns] = narrow.weights[name]
+
+    def _learn_windows(self, windows: np.ndarray) -> None:
         batches = self._batches(windows[np.random.default_rng(0).permutation(len(windows))], _MIN_STEPS)
         squares, embedding_squares = {}, np.full(self.padding_id + 1, 1e-3, self.parameters.dtype)
         for step, batch in enumerate(batches):

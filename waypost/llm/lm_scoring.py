@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.llm.attention import Architecture, AttentionModel
-from waypost.llm.subwords import Vocabulary
+from waypost.llm.subwords import Encoder, Vocabulary
 from waypost.llm.word_counts import TALLY, WordCounts
 from waypost.llm.words import chunk_udf, flat_bytes
 from waypost.runtime.checkpoints import pin_and_measure
 
 TOKENS_PER_SHARD = 2_000_000
 _WAVE_GROWTH = 12
-_CHUNK_BYTES = 4 << 20
 # Beside its changes, a shard reports its number of tokens under this index.
 _N_TOKENS = -1
 
@@ -85,12 +84,12 @@ def _train_wave(model: AttentionModel, shards: DataFrame) -> None:
 
 def _read_text(vocabulary: Vocabulary, baseline: WordCounts) -> Column:
     """A text's word ``tally`` and its ``token_ids``, in one function so that a task needs one Python worker."""
-    tally, id_type = baseline.tally, _id_type(vocabulary.n_ids).str
+    tally, encode = baseline.tally, Encoder(vocabulary, _id_type(vocabulary.n_ids).str)
 
     def read(texts: pa.LargeBinaryArray) -> pa.Array:
-        return pa.StructArray.from_arrays([tally(texts), vocabulary.encode(texts, id_type)], ["tally", "token_ids"])
+        return pa.StructArray.from_arrays([tally(texts), encode(texts)], ["tally", "token_ids"])
 
-    return chunk_udf(read, f"STRUCT<tally: {TALLY}, token_ids: BINARY>", _CHUNK_BYTES)("text")
+    return chunk_udf(read, f"STRUCT<tally: {TALLY}, token_ids: BINARY>")("text")
 
 
 def score_documents(

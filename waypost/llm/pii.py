@@ -7,7 +7,6 @@ pattern. So an identifier that no rule describes is found if it is introduced th
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +19,15 @@ from pyspark.sql import functions as F
 
 from waypost.llm.bloom import BloomFilter
 from waypost.llm.identifiers import KINDS, Span, candidate_spans, rule_spans
-from waypost.llm.words import NOT_ALPHANUMERIC, Words, chunk_udf, hash_phrase, in_chunks, phrase_hashes, within_one_text
+from waypost.llm.words import (
+    NOT_ALPHANUMERIC,
+    Words,
+    chunk_udf,
+    hash_phrase,
+    map_chunks,
+    phrase_hashes,
+    within_one_text,
+)
 from waypost.runtime.checkpoints import pin, pin_and_measure
 from waypost.runtime.skew import Lookup, lookup_join
 
@@ -84,14 +91,14 @@ def _find_mentions(texts: pa.LargeBinaryArray) -> pa.Array:
     return pa.array(mentions, pa.list_(_MENTION))
 
 
-def _count_phrases(wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in in_chunks(batch["text"] for batch in batches):
-        words = Words.split(texts, NOT_ALPHANUMERIC)
-        hashes, owners = words.hashes(), words.owners()
-        for n_words in {*_WORDS_BEFORE, *_WORDS_AFTER}:
-            phrases = phrase_hashes(hashes, n_words)[within_one_text(owners, n_words)]
-            found, counts = np.unique(phrases[wanted.positions_in(phrases)], return_counts=True)
-            yield pa.record_batch({"phrase": found, "n_anywhere": counts})
+def _count_phrases(wanted: BloomFilter, texts: pa.LargeBinaryArray) -> pa.RecordBatch:
+    words = Words.split(texts, NOT_ALPHANUMERIC)
+    hashes, owners, passing = words.hashes(), words.owners(), []
+    for n_words in {*_WORDS_BEFORE, *_WORDS_AFTER}:
+        phrases = phrase_hashes(hashes, n_words)[within_one_text(owners, n_words)]
+        passing.append(phrases[wanted.positions_in(phrases)])
+    found, counts = np.unique(np.concatenate(passing), return_counts=True)
+    return pa.record_batch({"phrase": found, "n_anywhere": counts})
 
 
 def _pattern_graph(documents: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
@@ -100,7 +107,7 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, min_support: int)
     patterns = edges.groupBy("pattern", "phrase").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_filled"))
     patterns = pin(patterns.where(F.col("n_values") >= min_support))
     count_wanted = partial(_count_phrases, BloomFilter(patterns, "phrase"))
-    phrases = documents.select("text").mapInArrow(count_wanted, "phrase BIGINT, n_anywhere BIGINT")
+    phrases = map_chunks(documents, count_wanted, "phrase BIGINT, n_anywhere BIGINT")
     counted = patterns.join(phrases.groupBy("phrase").agg(F.sum("n_anywhere").alias("n_anywhere")), "phrase", "left")
     n_fillers = F.col("n_values") + F.greatest(F.col("n_anywhere") - F.col("n_filled"), F.lit(0))
     fillers = counted.select("pattern", n_fillers.alias("n_fillers"))

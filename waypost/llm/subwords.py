@@ -1,4 +1,4 @@
-"""Applying a published tokenizer to a corpus, working out each distinct word of a chunk only once."""
+"""Applying a published tokenizer to a corpus, working out each distinct word of a task only once."""
 
 import json
 import os
@@ -12,11 +12,11 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from waypost.llm.words import Words, chunk_udf, cut_bytes, flat_bytes
+from waypost.llm.words import WordIndex, Words, chunk_udf, cut_bytes, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_FILE_BYTES = 128 << 20
-_CHUNK_BYTES = 8 << 20
+_REMEMBERED_BYTES = 16 << 20
 
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order as U+0100 and up.
 _INVISIBLE = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
@@ -83,19 +83,26 @@ class Vocabulary:
         return json.loads(self._source.value)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._source.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _bulk_encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+    def bulk_encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         """A faster encoder of the same vocabulary, and the number of bytes of each id."""
         ranks, n_bytes = self._ranks.value, np.zeros(self.n_ids, np.int64)
         n_bytes[list(ranks.values())] = list(map(len, ranks))
         return tiktoken.Encoding("bulk", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), n_bytes
 
+    def can_join(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """Whether the ``bulk_encoder`` gives each word its right ids amid any other such words."""
+        fits = np.asarray(pc.match_substring_regex(words.view(pa.large_string()), _JOINABLE))
+        for token in self.special_tokens:
+            fits = fits & ~np.asarray(pc.match_substring(words, token))
+        return fits & (self._ranks.value is not None)
+
     def independent_words(self, texts: pa.LargeBinaryArray) -> Words:
         """The texts cut into parts that get the same tokens alone as they do in place.
 
@@ -115,33 +122,47 @@ class Vocabulary:
             is_cut[1:-1] |= within(*b"az")[:-1] & ((codes == ord(".")) | (codes == ord(",")))[1:]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return Words.of(cut_bytes(data, cuts), np.searchsorted(cuts, bounds))
+        return Words(cut_bytes(data, cuts), np.searchsorted(cuts, bounds))
+
+    def token_ids(self, text: Column | str, id_type: str = "<u4") -> Column:
+        """The ids of a whole text, no special token added, as BINARY: one numpy ``id_type`` after the other."""
+        return chunk_udf(Encoder(self, id_type), "BINARY")(text)
+
+
+class Encoder:
+    """Gives chunks of texts their ids inside a task, and remembers those of the words that it has met."""
 
-    def _encode_joined(self, words: pa.LargeBinaryArray, id_type: str) -> pa.LargeBinaryArray:
+    def __init__(self, vocabulary: Vocabulary, id_type: str):
+        self._vocabulary, self._id_type = vocabulary, id_type
+        self._known = self._ids = None
+
+    def _encode_joined(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         if not len(words):
             return words
-        (encoder, n_bytes), (data, offsets) = self._bulk_encoder, flat_bytes(words)
-        ids = encoder.encode_to_numpy(data.decode(), disallowed_special=()).astype(id_type)
+        (encoder, n_bytes), (data, offsets) = self._vocabulary.bulk_encoder, flat_bytes(words)
+        ids = encoder.encode_to_numpy(data.decode(), disallowed_special=()).astype(self._id_type)
         return cut_bytes(ids.tobytes(), np.searchsorted(n_bytes[ids].cumsum(), offsets, "right") * ids.itemsize)
 
-    def _encode_singly(self, words: pa.LargeBinaryArray, id_type: str) -> pa.LargeBinaryArray:
+    def _encode_singly(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         texts = (word.decode(errors="replace") for word in words.to_pylist())
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return pa.array([np.array(encoding.ids, id_type).tobytes() for encoding in encodings], pa.large_binary())
-
-    def encode(self, texts: pa.LargeBinaryArray, id_type: str) -> pa.BinaryArray:
-        """Each text's ids. Ordinary words are encoded in one call, and all others by the tokenizer's own library."""
-        words = self.independent_words(texts)
-        is_joinable = np.asarray(pc.match_substring_regex(words.distinct.view(pa.large_string()), _JOINABLE))
-        is_joinable &= self._ranks.value is not None
-        for token in self.special_tokens:
-            is_joinable &= ~np.asarray(pc.match_substring(words.distinct, token))
-        singly = self._encode_singly(words.distinct.filter(~is_joinable), id_type)
-        joined = self._encode_joined(words.distinct.filter(is_joinable), id_type)
+        encodings = (self._vocabulary.tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _encode(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Ordinary words are encoded in one call, and all others by the tokenizer's own library."""
+        is_joinable = self._vocabulary.can_join(words)
+        singly, joined = self._encode_singly(words.filter(~is_joinable)), self._encode_joined(words.filter(is_joinable))
         places = np.where(is_joinable, len(singly) + is_joinable.cumsum(), (~is_joinable).cumsum()) - 1
-        ids, offsets = flat_bytes(pa.concat_arrays([singly, joined]).take(places).take(words.codes))
+        return pa.concat_arrays([singly, joined]).take(places)
+
+    def __call__(self, texts: pa.LargeBinaryArray) -> pa.BinaryArray:
+        if self._known is None or self._known.words.nbytes > _REMEMBERED_BYTES:
+            self._known, self._ids = WordIndex(), pa.array([b""], pa.large_binary())
+        words = self._vocabulary.independent_words(texts)
+        rows = self._known.find(words.in_order)
+        missing = np.flatnonzero(rows == 0)
+        new = words.at(missing)
+        self._ids = pa.concat_arrays([self._ids, self._encode(new.distinct)])
+        rows[missing] = self._known.add(new.distinct).take(new.codes)
+        ids, offsets = flat_bytes(self._ids.take(rows))
         return cut_bytes(ids, offsets[words.offsets]).cast(pa.binary())
-
-    def token_ids(self, text: Column | str, id_type: str = "<u4") -> Column:
-        """The ids of a whole text, no special token added, as BINARY: one numpy ``id_type`` after the other."""
-        return chunk_udf(lambda texts: self.encode(texts, id_type), "BINARY", _CHUNK_BYTES)(text)

@@ -80,7 +80,7 @@ class TokenCounter:
             self._known.clear()
         words, recall = self._vocabulary.independent_words(texts), self._known.get
         counts = np.array([recall(word) or self._count(word) for word in words.vocabulary()], np.int64)
-        return pa.array(words.totals(counts))
+        return pa.array(words.totals(counts.take(words.codes)))
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -1,31 +1,57 @@
 """Exact word counts of a corpus, as the baseline that a language model's scores are read against."""
 
 import math
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate, repeat
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.words import WHITESPACE, Words, in_chunks
+from waypost.llm.words import WHITESPACE, WordIndex, Words, map_chunks
 from waypost.runtime.checkpoints import pin_and_measure
 
 FREQUENT_BYTES = 16 << 20
 _BYTES_PER_ENTRY = 32
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 6 << 20
 # No word is empty, so the empty one stands for the end of a text.
 _END = b""
 TALLY = "STRUCT<n_tokens: LONG, n_known: LONG, log_counts: DOUBLE, rare: ARRAY<STRUCT<word: BINARY, times: LONG>>>"
 
 
-def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in in_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
-        words = Words.split(texts, WHITESPACE)
-        distinct = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([_END])])
-        yield pa.record_batch({"word": distinct, "count": np.r_[np.bincount(words.codes), len(texts)]})
+def _count_words(texts: pa.LargeBinaryArray) -> pa.RecordBatch:
+    words = Words.split(texts, WHITESPACE)
+    distinct = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([_END])])
+    return pa.record_batch({"word": distinct, "count": np.r_[np.bincount(words.codes), len(texts)]})
+
+
+class _Tally:
+    def __init__(self, frequent: Broadcast, n_ends: int):
+        self._frequent, self._n_ends = frequent, n_ends
+
+    @cached_property
+    def _lookup(self) -> tuple[WordIndex, np.ndarray]:
+        """The frequent words, of which the commoner wins a contested slot, and log10(count + 1) by their rows."""
+        index = WordIndex()
+        index.add(self._frequent.value["word"].cast(pa.large_binary()).combine_chunks())
+        return index, np.log10(np.r_[0, self._frequent.value["count"]] + 1)
+
+    def __call__(self, texts: pa.LargeBinaryArray) -> pa.StructArray:
+        words, (index, log_counts) = Words.split(texts, WHITESPACE), self._lookup
+        rows = index.find(words.in_order)
+        rare = words.at(np.flatnonzero(rows == 0))
+        pairs, times = np.unique(rare.owners().astype(np.int64) << 32 | rare.codes, return_counts=True)
+        entries = pa.record_batch({"word": rare.distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()), "times": times})
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+        fields = {
+            "n_tokens": np.diff(words.offsets) + 1,
+            "n_known": np.diff(words.offsets - rare.offsets) + (self._n_ends > 0),
+            "log_counts": words.totals(log_counts.take(rows)) + np.log10(self._n_ends + 1),
+            "rare": pa.ListArray.from_arrays(bounds, entries.to_struct_array()),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
 
 class WordCounts:
@@ -38,7 +64,7 @@ class WordCounts:
     """
 
     def __init__(self, training: DataFrame):
-        partial_counts = training.select("text").mapInArrow(_count_in_chunks, "word BINARY, count BIGINT")
+        partial_counts = map_chunks(training, _count_words, "word BINARY, count BIGINT", _CHUNK_BYTES)
         counts, totals = pin_and_measure(
             partial_counts.groupBy("word").agg(F.sum("count").alias("count")),
             n_tokens=F.zeroifnull(F.sum("count")),
@@ -52,12 +78,13 @@ class WordCounts:
         tiers = sorted(counts.groupBy(worth).agg(F.sum(size)).collect(), reverse=True)
         filled = accumulate(n_bytes for _, n_bytes in tiers)
         is_frequent = worth.isin([tier for (tier, _), n_bytes in zip(tiers, filled) if n_bytes <= FREQUENT_BYTES])
-        self._rare = counts.where(~is_frequent)
-        self.tally = _Tally(counts.where(is_frequent), totals["n_ends"])
+        self._counts = counts
+        frequent = training.sparkSession.sparkContext.broadcast(counts.where(is_frequent).toArrow().sort_by("count"))
+        self.tally = _Tally(frequent, totals["n_ends"])
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Replace ``tally`` by ``n_tokens, n_known, base_score`` in pinned rows that have a unique ``row``."""
-        rare = rows.select("row", F.inline("tally.rare")).join(self._rare, "word").groupBy("row")
+        rare = rows.select("row", F.inline("tally.rare")).join(self._counts, "word").groupBy("row")
         log_counts = F.sum(F.col("times") * F.log10(F.col("count") + 1))
         rare = rare.agg(F.sum("times").alias("n_rare"), log_counts.alias("rare_log_counts"))
         log_totals = F.col("tally.n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
@@ -67,28 +94,3 @@ class WordCounts:
             "base_score": F.col("tally.log_counts") + F.zeroifnull("rare_log_counts") - log_totals,
         }
         return rows.join(rare, "row", "left").withColumns(scores).drop("tally", "n_rare", "rare_log_counts")
-
-
-class _Tally:
-    def __init__(self, frequent: DataFrame, n_ends: int):
-        self._frequent, self._n_ends = frequent.sparkSession.sparkContext.broadcast(frequent.toArrow()), n_ends
-
-    @cached_property
-    def _count_of(self) -> dict[bytes, int]:
-        return dict(zip(*(column.to_numpy().tolist() for column in self._frequent.value.columns)))
-
-    def __call__(self, texts: pa.LargeBinaryArray) -> pa.Array:
-        words = Words.split(texts, WHITESPACE)
-        counts = np.fromiter(map(self._count_of.get, words.vocabulary(), repeat(0)), np.int64)
-        is_rare = (counts == 0).take(words.codes)
-        text_and_word = words.owners()[is_rare].astype(np.int64) << 32 | words.codes[is_rare]
-        pairs, times = np.unique(text_and_word, return_counts=True)
-        rare = pa.record_batch({"word": words.distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()), "times": times})
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-        fields = {
-            "n_tokens": np.diff(words.offsets) + 1,
-            "n_known": words.totals(np.sign(counts)) + (self._n_ends > 0),
-            "log_counts": words.totals(np.log10(counts + 1)) + np.log10(self._n_ends + 1),
-            "rare": pa.ListArray.from_arrays(bounds, rare.to_struct_array()),
-        }
-        return pa.record_batch(fields).to_struct_array()

@@ -1,12 +1,14 @@
 """Splitting Arrow batches of text into words inside a task, without a Python object per word."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -14,6 +16,8 @@ CHUNK_BYTES = 2 << 20
 # Every text counts for this much more, which also bounds the rows of a chunk.
 _BYTES_PER_ROW = 1 << 10
 _HASH_STEP = 0x9E3779B97F4A7C15
+_SLOT_BITS = 21
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -44,30 +48,45 @@ def in_chunks(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> It
             yield values[start:stop]
 
 
-def chunk_udf(
-    compute: Callable[[pa.LargeBinaryArray], pa.Array], return_type: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[..., Column]:
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """The JVM and Python each hold several copies of a batch, so texts go in small ones unless the session says how."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_chunks(
+    documents: DataFrame,
+    summarise: Callable[[pa.LargeBinaryArray], pa.RecordBatch],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The rows that ``summarise`` makes of each chunk of the documents' ``text``."""
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(summarise, in_chunks((batch["text"] for batch in batches), chunk_bytes))
+
+    _prefer_small_batches(documents.sparkSession)
+    return documents.select("text").mapInArrow(by_chunk, schema)
+
+
+def chunk_udf(compute: Callable[[pa.LargeBinaryArray], pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that gives ``compute`` chunks of a text or binary column and takes one result per row."""
 
     @F.arrow_udf(return_type)
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, in_chunks(batches, chunk_bytes))
+        return map(compute, in_chunks(batches))
 
+    _prefer_small_batches(SparkSession.active())
     return by_chunk
 
 
-class Words(NamedTuple):
-    """The words of a chunk in order: text ``i`` has ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
+@dataclass(frozen=True)
+class Words:
+    """The words of a chunk: text ``i`` has ``in_order[offsets[i]:offsets[i + 1]]``."""
 
-    distinct: pa.LargeBinaryArray
-    codes: np.ndarray
+    in_order: pa.LargeBinaryArray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, words: pa.LargeBinaryArray, offsets: np.ndarray) -> "Words":
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
-
     @classmethod
     def split(cls, texts: pa.LargeBinaryArray, separators: bytes) -> "Words":
         """The maximal runs of bytes other than the ASCII ``separators``, with A to Z in lower case."""
@@ -78,7 +97,24 @@ class Words(NamedTuple):
         continued[bounds] = False
         firsts, lasts = np.flatnonzero(inside > continued[:-1]), np.flatnonzero(inside > continued[1:])
         letters = data.translate(bytes(range(256)).lower(), separators)
-        return cls.of(cut_bytes(letters, np.r_[0, np.cumsum(lasts - firsts + 1)]), np.searchsorted(firsts, bounds))
+        return cls(cut_bytes(letters, np.r_[0, np.cumsum(lasts - firsts + 1)]), np.searchsorted(firsts, bounds))
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.in_order.dictionary_encode()
+
+    @property
+    def distinct(self) -> pa.LargeBinaryArray:
+        return self._encoded.dictionary
+
+    @property
+    def codes(self) -> np.ndarray:
+        """For each word in order, its place among the ``distinct`` ones."""
+        return self._encoded.indices.to_numpy()
+
+    def at(self, positions: np.ndarray) -> "Words":
+        """Only the words at these ascending positions."""
+        return Words(self.in_order.take(positions), np.searchsorted(positions, self.offsets))
 
     def vocabulary(self) -> list[bytes]:
         return self.distinct.to_numpy(zero_copy_only=False).tolist()
@@ -91,9 +127,38 @@ class Words(NamedTuple):
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
 
-    def totals(self, of_distinct: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of a value given per distinct word."""
-        return np.bincount(self.owners(), of_distinct.take(self.codes), len(self.offsets) - 1).astype(of_distinct.dtype)
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a value given for each word in order."""
+        return np.add.reduceat(np.r_[values, 0], self.offsets)[:-1] * (np.diff(self.offsets) > 0)
+
+
+class WordIndex:
+    """Finds the rows of words several times faster than a hash table that is built anew for each chunk.
+
+    A slot holds only the last word that was added to it. So a word may be missed, and then gets row 0, which
+    no word has; it is never mistaken for another.
+    """
+
+    def __init__(self):
+        self.words, self._rows = pa.array([b""], pa.large_binary()), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    @staticmethod
+    def _slots(words: pa.LargeBinaryArray) -> np.ndarray:
+        """A hash of each word's first and last eight bytes."""
+        data, offsets = flat_bytes(words)
+        octets = np.ndarray(len(data) + 9, "<u8", bytes(8) + data + bytes(8), strides=1)
+        spare_bits = (8 * np.maximum(8 - np.diff(offsets), 0)).view(np.uint64)
+        firsts, lasts = octets[offsets[:-1] + 8] << spare_bits, octets[offsets[1:]] >> spare_bits
+        return ((firsts * np.uint64(_HASH_STEP) + lasts) * np.uint64(_HASH_STEP) >> 64 - _SLOT_BITS).view(np.int64)
+
+    def add(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        rows = self._rows[self._slots(words)] = len(self.words) + np.arange(len(words))
+        self.words = pa.concat_arrays([self.words, words])
+        return rows
+
+    def find(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        rows = self._rows.take(self._slots(words))
+        return rows * np.asarray(pc.equal(self.words.take(rows), words))
 
 
 def phrase_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
