@@ -6,8 +6,9 @@ from tests.llm.test_words import TEXTS, chunks_of
 from tests.support import assert_same_rows
 from waypost.llm import token_counts
 from waypost.llm.__main__ import main
+from waypost.llm.byte_pairs import count_merges
 from waypost.llm.subwords import Vocabulary
-from waypost.llm.token_counts import TokenCounter, count_merges, count_tokens
+from waypost.llm.token_counts import TokenCounter, count_tokens
 
 
 @pytest.fixture(scope="module")

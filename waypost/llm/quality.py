@@ -6,6 +6,8 @@ are broadcast. Every document is compared with all of them, so scoring is one pa
 """
 
 import string
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,13 +70,11 @@ def term_vectors(texts: pa.LargeBinaryArray) -> np.ndarray:
     ).astype(np.float16)
 
 
-def _latent_axes(terms: np.ndarray, n_dimensions: int) -> np.ndarray:
+def _latent_axes(blocks: list[np.ndarray], n_dimensions: int) -> np.ndarray:
     """The matrix that weights terms by inverse document frequency and projects them on the leading singular axes."""
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    gram = np.zeros((_N_TERMS, _N_TERMS))
-    for start in range(0, len(terms), _N_TERMS):
-        weighted = _unit_rows(terms[start : start + _N_TERMS] * rarity)
-        gram += weighted.T @ weighted
+    frequencies = sum(np.count_nonzero(terms, axis=0) for terms in blocks)
+    rarity = 1 + np.log((1 + sum(map(len, blocks))) / (1 + frequencies))
+    gram = sum(weighted.T @ weighted for weighted in (_unit_rows(terms * rarity) for terms in blocks))
     strengths, axes = np.linalg.eigh(gram)
     return rarity[:, None] * axes[:, strengths > _TIE][:, -n_dimensions:]
 
@@ -98,8 +98,8 @@ def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, n_neighb
     return scores.round(12)
 
 
-def _collect_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    """Term vectors and labels of the labelled documents whose ids hash lowest. Only ids are shuffled."""
+def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``label`` and ``terms`` of the labelled documents whose ids hash lowest, in one partition."""
 
     def as_binary(texts: pa.LargeBinaryArray) -> pa.Array:
         terms = term_vectors(texts)
@@ -110,17 +110,29 @@ def _collect_examples(documents: DataFrame, labels: DataFrame, max_examples: int
     chosen = usable.join(documents.select("doc_id").distinct(), "doc_id").orderBy(*by_lot).limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.select("doc_id", "label", chunk_udf(as_binary, "BINARY")("text").alias("terms")).distinct()
-    examples = examples.orderBy(*by_lot, "terms").limit(max_examples).toArrow()
-    terms = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float16).reshape(-1, _N_TERMS)
-    return terms, examples["label"].to_numpy()
+    return examples.orderBy(*by_lot, "terms").limit(max_examples).coalesce(1)
+
+
+def _embed_examples(n_dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The latent ``vector`` of each term, in order and without a ``label``, and then that of each example."""
+    blocks = [
+        (np.frombuffer(b"".join(block["terms"].to_pylist()), np.float16).reshape(-1, _N_TERMS), block["label"])
+        for batch in batches
+        for block in pa.Table.from_batches([batch]).to_batches(_N_TERMS)
+    ]
+    if blocks:
+        axes = _latent_axes([terms for terms, _ in blocks], n_dimensions)
+        yield pa.record_batch({"vector": list(axes), "label": pa.nulls(len(axes), pa.float64())})
+        for terms, labels in blocks:
+            yield pa.record_batch({"vector": list(_unit_rows(terms @ axes)), "label": labels})
 
 
 class QualityModel:
     """Nearest-neighbour voting, fitted to the documents that ``labels`` (``doc_id, label``) marks 0 or 1.
 
-    At most ``max_examples`` of them are used, drawn by a hash of their id. That bounds what is collected (2 KB
-    each) and broadcast (``n_dimensions`` doubles each). Other labels, null included, and labels without a
-    document are ignored. Several labels of one document are averaged, and repeated documents count once.
+    At most ``max_examples`` of them are used, drawn by a hash of their id. That bounds the task that finds the
+    space (2 KB each) and the broadcast (``n_dimensions`` doubles each). Other labels, null included, and labels
+    without a document are ignored. Several labels of one document are averaged, and repeated rows count once.
     """
 
     def __init__(
@@ -133,10 +145,11 @@ class QualityModel:
     ):
         if min(max_examples, n_dimensions, n_neighbours) < 1:
             raise ValueError("the numbers of examples, dimensions and neighbours must be positive")
-        terms, votes = _collect_examples(documents, labels, max_examples)
-        axes = _latent_axes(terms, n_dimensions)
-        examples = np.vstack([_unit_rows(block @ axes) for block in np.array_split(terms, len(terms) // _N_TERMS + 1)])
-        self._fitted = documents.sparkSession.sparkContext.broadcast((axes, examples, votes))
+        embed = partial(_embed_examples, n_dimensions)
+        space = _examples(documents, labels, max_examples).mapInArrow(embed, "vector ARRAY<DOUBLE>, label DOUBLE")
+        vectors, votes = (column.to_numpy() for column in space.toArrow().columns)
+        axes, examples = np.split(np.stack(vectors) if len(vectors) else np.zeros((_N_TERMS, 0)), [_N_TERMS])
+        self._fitted = documents.sparkSession.sparkContext.broadcast((axes, examples, votes[_N_TERMS:]))
         self._n_neighbours = n_neighbours
 
     def _score_chunk(self, texts: pa.LargeBinaryArray) -> pa.Array:

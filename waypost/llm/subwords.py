@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
+from waypost.llm.byte_pairs import count_merges, merge_ranks
 from waypost.llm.words import WordIndex, Words, chunk_udf, cut_bytes, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -44,17 +45,14 @@ def _is_byte_level_bpe(definition: dict) -> bool:
     )
 
 
-def merges_of(definition: dict) -> list[tuple[str, str]]:
-    return [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
-
-
-def _ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+def _ranks(definition: dict) -> dict[bytes, int] | None:
     """The ids by their bytes, if merging whatever gives the lowest id is the same as following the merges.
 
     It is if ids grow with the merges and every merged token, given alone, comes out as itself.
     """
-    ids, merged = definition["model"]["vocab"], list(map("".join, merges_of(definition)))
-    if merged != sorted(set(merged), key=ids.get) or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+    ids, pairs = definition["model"]["vocab"], merge_ranks(definition)
+    merged = list(map("".join, pairs))
+    if merged != sorted(set(merged), key=ids.get) or any(len(it) - count_merges(it, pairs) > 1 for it in merged):
         return None
     byte_of_symbol = {symbol: code for code, symbol in SYMBOL_OF_BYTE.items()}
     tokens = [*bytes(range(256)).decode("latin-1").translate(SYMBOL_OF_BYTE), *merged]
@@ -72,12 +70,12 @@ class Vocabulary:
         if file.stat().st_size > _MAX_FILE_BYTES:
             raise ValueError(f"{file} is too large to be a tokenizer")
         source = file.read_text(encoding="utf-8")
-        definition, tokenizer = json.loads(source), Tokenizer.from_str(source)
-        self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        definition = json.loads(source)
+        self.n_ids = max([len(definition["model"]["vocab"]), *(it["id"] + 1 for it in definition["added_tokens"])])
         self.special_tokens = [token["content"] for token in definition["added_tokens"]]
         self.is_byte_level_bpe = _is_byte_level_bpe(definition)
         self._source = spark.sparkContext.broadcast(source)
-        self._ranks = spark.sparkContext.broadcast(_ranks(definition, tokenizer) if self.is_byte_level_bpe else None)
+        self._ranks = spark.sparkContext.broadcast(_ranks(definition) if self.is_byte_level_bpe else None)
 
     def definition(self) -> dict:
         return json.loads(self._source.value)

@@ -1,6 +1,5 @@
 """Counting byte-pair tokens without producing them."""
 
-import heapq
 import re
 from functools import cached_property
 
@@ -10,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from waypost.llm.subwords import SYMBOL_OF_BYTE, Vocabulary, merges_of
+from waypost.llm.byte_pairs import count_merges, merge_ranks
+from waypost.llm.subwords import SYMBOL_OF_BYTE, Vocabulary
 from waypost.llm.words import chunk_udf
 
 # A task forgets the words it has counted when they pass this number, which costs time and changes nothing.
@@ -20,33 +20,6 @@ _LONGEST_REMEMBERED = 64
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
-def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How many merges byte-pair encoding makes among the symbols of ``word``, in O(n log n).
-
-    The symbols form a doubly linked list, and a heap holds the adjacent pairs by rank, leftmost first.
-    A popped pair is stale if either of its symbols has been merged since it was pushed.
-    """
-    # The empty symbol pairs with nothing. It follows the last symbol and, as index -1, precedes the first.
-    symbols = [*word, ""]
-    before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
-    heap = [(ranks[pair], left) for left, pair in enumerate(zip(word, word[1:])) if pair in ranks]
-    heapq.heapify(heap)
-    n_merges = 0
-    while heap:
-        rank, left = heapq.heappop(heap)
-        right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
-            continue
-        symbols[left], symbols[right] = symbols[left] + symbols[right], ""
-        after[left] = after[right]
-        before[after[right]] = left
-        n_merges += 1
-        for first, second in (before[left], left), (left, after[left]):
-            if (rank := ranks.get((symbols[first], symbols[second]))) is not None:
-                heapq.heappush(heap, (rank, first))
-    return n_merges
-
-
 class TokenCounter:
     """Counts the tokens of chunks of texts inside a task, merging each distinct word once."""
 
@@ -60,7 +33,7 @@ class TokenCounter:
 
     @cached_property
     def _ranks(self) -> dict[tuple[str, str], int]:
-        return {pair: rank for rank, pair in enumerate(merges_of(self._vocabulary.definition()))}
+        return merge_ranks(self._vocabulary.definition())
 
     def _count(self, word: bytes) -> int:
         parts = self._special_token.split(word.decode(errors="replace"))
