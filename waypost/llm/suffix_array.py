@@ -16,7 +16,7 @@ from waypost.llm.documents import KEY
 from waypost.runtime.checkpoints import pin, pin_and_count, pin_and_measure
 from waypost.runtime.skew import lookup_join
 
-SUFFIXES_PER_BLOCK = 1 << 16
+SUFFIXES_PER_BLOCK = 1 << 12
 BLOCKS_PER_MERGE = 1 << 10
 _PLACE = [*KEY, "position"]
 _PREVIOUS_PLACE = [f"previous_{name}" for name in _PLACE]
