@@ -21,23 +21,25 @@ def content_of(frame: DataFrame, id_column: str) -> list[Column]:
     return [column_named(name) for name in sorted(frame.columns) if name != id_column]
 
 
-def _spelled_out(value: Column, kind: T.DataType) -> Column:
-    """A text that only this value has: its length and its content, or a dash for null."""
+def _as_text(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
-        text = F.when(value.isNotNull(), F.concat(*(_spelled_out(value[it.name], it.dataType) for it in kind)))
-    elif isinstance(kind, T.ArrayType):
-        text = F.array_join(F.transform(value, lambda item: _spelled_out(item, kind.elementType)), "")
-    else:
-        text = (F.unix_micros(value) if isinstance(kind, T.TimestampType) else value).cast("string")
-    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-
-
-def fingerprint(frame: DataFrame, id_column: str) -> dict[str, Column]:
-    """The column ``FINGERPRINT``: the SHA-256 of every cell but the id, so that no sender can craft a collision."""
-    cells = (
-        _spelled_out(column_named(name), frame.schema[name].dataType) for name in sorted({*frame.columns} - {id_column})
-    )
-    return {FINGERPRINT: F.unhex(F.sha2(F.concat(*cells), 256))}
+        return F.when(value.isNotNull(), _framed(*(_as_text(value[it.name], it.dataType) for it in kind)))
+    if isinstance(kind, T.ArrayType):
+        return F.array_join(F.transform(value, lambda item: _framed(_as_text(item, kind.elementType))), ",")
+    return (F.unix_micros(value) if isinstance(kind, T.TimestampType) else value).cast("string")
+
+
+def _framed(*texts: Column) -> Column:
+    """A text that only these texts give: each after its length, and a dash for null."""
+    lengths = (F.coalesce(F.octet_length(text).cast("string"), F.lit("-")) for text in texts)
+    return F.concat_ws(",", *(part for pair in zip(lengths, texts) for part in pair))
+
+
+def fingerprint(frame: DataFrame, *left_out: str) -> dict[str, Column]:
+    """The column ``FINGERPRINT``: the SHA-256 of all other cells, so that no sender can craft a collision."""
+    names = sorted({*frame.columns} - {*left_out})
+    cells = (_as_text(column_named(name), frame.schema[name].dataType) for name in names)
+    return {FINGERPRINT: F.unhex(F.sha2(_framed(*cells), 256))}
 
 
 def set_fingerprint(member: Column) -> Column:
@@ -77,7 +79,9 @@ def request_points(requests: DataFrame, *text_columns: str, count_as: str | None
     This is the start of every job that does not hand the text cells on. Copies are recognised by
     fingerprint, so a few fixed-width values are shuffled in place of the whole row.
     """
-    keys = fingerprint(requests, "request_id")
-    values = [F.min(name).alias(name) for name in ("request_id", "ts", "device_id", *POSITION)]
-    groups = requests.withColumns({**keys, **parsed_position()}).groupBy(*keys, *text_columns)
-    return groups.agg(*values, *_count(count_as)).drop(*keys)
+    handed_on = *text_columns, "ts", "device_id"
+    others = fingerprint(requests, "request_id", *handed_on)
+    values = [F.min(name).alias(name) for name in ("request_id", *POSITION)]
+    groups = requests.withColumns({**others, **parsed_position()}).groupBy(*others, *handed_on)
+    columns = *text_columns, "request_id", "ts", "device_id", *POSITION, *([count_as] if count_as else [])
+    return groups.agg(*values, *_count(count_as)).select(*columns)
