@@ -51,7 +51,7 @@ def test_ids_are_those_of_the_library(encode, texts):
 
 def test_every_character_near_a_cut_gets_the_ids_of_the_library(encode, monkeypatch):
     monkeypatch.setattr("waypost.llm.subwords._REMEMBERED_BYTES", 0)
-    text = "".join(f" a{char}1{char}.{char} \n{char}" for char in map(chr, range(0x900)))
+    text = "".join(f" a{char}1{char}.{char} \n{char}\t{char}s" for char in map(chr, range(0x900)))
     [ids] = encode(pa.array([text.encode()], pa.large_binary())).to_pylist()
     assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 

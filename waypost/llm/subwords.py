@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -24,8 +25,11 @@ _INVISIBLE = [code for code in range(256) if code == ord(" ") or not chr(code).i
 SYMBOL_OF_BYTE = {code: 256 + nth for nth, code in enumerate(_INVISIBLE)}
 # How byte-level tokenizers split a text before they merge.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Such words can be joined in any order without changing their tokens, and all Unicode versions agree on them.
-_JOINABLE = r"^[ \n][!-~\x{C0}-\x{36F}\x{400}-\x{4FF}]+$"
+# Visible Latin and Cyrillic characters, on whose classes the Unicode versions of all libraries agree.
+_SETTLED = "!-~\u00c0-\u036f\u0400-\u04ff"
+_ONLY_SETTLED = re.compile(f"[ \t\r\n{_SETTLED}]*")
+# Such words can be joined in any order without changing their tokens.
+_JOINABLE = f"^[ \n][{_SETTLED}]+$"
 
 
 def _is_byte_level_bpe(definition: dict) -> bool:
@@ -81,7 +85,7 @@ class Vocabulary:
         return json.loads(self._source.value)
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._source.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -94,6 +98,12 @@ class Vocabulary:
         n_bytes[list(ranks.values())] = list(map(len, ranks))
         return tiktoken.Encoding("bulk", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), n_bytes
 
+    def encode(self, text: str) -> list[int]:
+        """One text's ids. The tokenizer's own library takes much memory, so it is loaded only if a text needs it."""
+        if self._ranks.value and _ONLY_SETTLED.fullmatch(text) and not any(it in text for it in self.special_tokens):
+            return self.bulk_encoder[0].encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def can_join(self, words: pa.LargeBinaryArray) -> np.ndarray:
         """Whether the ``bulk_encoder`` gives each word its right ids amid any other such words."""
         fits = np.asarray(pc.match_substring_regex(words.view(pa.large_string()), _JOINABLE))
@@ -142,12 +152,11 @@ class Encoder:
         return cut_bytes(ids.tobytes(), np.searchsorted(n_bytes[ids].cumsum(), offsets, "right") * ids.itemsize)
 
     def _encode_singly(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        texts = (word.decode(errors="replace") for word in words.to_pylist())
-        encodings = (self._vocabulary.tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return pa.array([np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings], pa.large_binary())
+        encoded = (self._vocabulary.encode(word.decode(errors="replace")) for word in words.to_pylist())
+        return pa.array([np.array(ids, self._id_type).tobytes() for ids in encoded], pa.large_binary())
 
     def _encode(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """Ordinary words are encoded in one call, and all others by the tokenizer's own library."""
+        """Ordinary words are encoded in one call, and all others one by one."""
         is_joinable = self._vocabulary.can_join(words)
         singly, joined = self._encode_singly(words.filter(~is_joinable)), self._encode_joined(words.filter(is_joinable))
         places = np.where(is_joinable, len(singly) + is_joinable.cumsum(), (~is_joinable).cumsum()) - 1

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 <
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+T = TypeVar("T")
+
 
 def _offsets_of(values: pa.LargeBinaryArray) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
@@ -54,6 +57,13 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _run_task(compute: Callable[[pa.LargeBinaryArray], T], chunks: Iterable[pa.LargeBinaryArray]) -> Iterator[T]:
+    """A worker outlives its task, so what the allocators have freed is handed back before the next operator runs."""
+    yield from map(compute, chunks)
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def map_chunks(
     documents: DataFrame,
     summarise: Callable[[pa.LargeBinaryArray], pa.RecordBatch],
@@ -63,7 +73,7 @@ def map_chunks(
     """The rows that ``summarise`` makes of each chunk of the documents' ``text``."""
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(summarise, in_chunks((batch["text"] for batch in batches), chunk_bytes))
+        return _run_task(summarise, in_chunks((batch["text"] for batch in batches), chunk_bytes))
 
     _prefer_small_batches(documents.sparkSession)
     return documents.select("text").mapInArrow(by_chunk, schema)
@@ -74,7 +84,7 @@ def chunk_udf(compute: Callable[[pa.LargeBinaryArray], pa.Array], return_type: s
 
     @F.arrow_udf(return_type)
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, in_chunks(batches))
+        return _run_task(compute, in_chunks(batches))
 
     _prefer_small_batches(SparkSession.active())
     return by_chunk
