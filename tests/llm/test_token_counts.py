@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 
 from tests.llm.corpus import ODD_ROWS, documents, executed_plan, ids_of, sample_rows, tokenizer_path
 from tests.llm.test_words import TEXTS, chunks_of
@@ -28,7 +28,7 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 
 
 @given(texts=TEXTS)
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow], max_examples=400)
 def test_counts_are_those_of_the_library(counter, texts):
     counts = [count for chunk in chunks_of(texts) for count in counter(chunk).to_pylist()]
     assert counts == [len(ids_of(text)) for text in texts]

@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ids_of, library_tokenizer, tokenizer_path
@@ -28,7 +28,7 @@ def chunks_of(texts):
     "separators, word", [(WHITESPACE, rb"[^\x20\x09-\x0D]+"), (NOT_ALPHANUMERIC, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
 )
 @given(texts=TEXTS)
-@settings(deadline=None)
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 def test_words_are_those_that_a_pattern_finds(separators, word, texts):
     found = []
     for chunk in chunks_of(texts):
@@ -43,7 +43,7 @@ def test_a_phrase_hashes_alike_alone_and_in_a_text():
 
 
 @given(texts=TEXTS)
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow], max_examples=400)
 def test_ids_are_those_of_the_library(encode, texts):
     encoded = [ids for chunk in chunks_of(texts) for ids in encode(chunk).to_pylist()]
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(ids_of, texts))
