@@ -18,7 +18,7 @@ from waypost.operators.labelling import index_pois, label_with_ties, located
 from waypost.operators.windows import with_next, with_rank
 from waypost.plans.popularity import analyze_poi_density
 from waypost.plans.reports import sample_requests_per_poi
-from waypost.runtime.checkpoints import pin, pin_and_count, shared_folder, short_lived_pins, unpin
+from waypost.runtime.checkpoints import pin, pin_and_count, pin_result, shared_folder, short_lived_pins, unpin
 from waypost.runtime.skew import Lookup, salted_join
 from waypost.sources.tables import read_table
 
@@ -161,6 +161,19 @@ def test_unpinning_frees_a_pin_and_nothing_else(spark):
     assert not Path(urlparse(file).path).exists()
 
 
+def test_a_pinned_result_outlives_the_pins_that_it_was_made_from(spark):
+    given, files = pin(spark.range(3, numPartitions=1)), []
+
+    def job():
+        doubled = pin(given.union(given))
+        files.extend(doubled.inputFiles())
+        return doubled.where("id > 0")
+
+    result = pin_result(spark, job)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert (given.count(), result.count()) == (3, 4)
+
+
 def test_pinned_tables_are_files_in_the_shared_folder(spark):
     pinned, n_rows = pin_and_count(spark.range(5))
     assert n_rows == pinned.count() == 5

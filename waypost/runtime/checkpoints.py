@@ -7,7 +7,7 @@ the optimizer sees true sizes instead of estimates that compound with every iter
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -63,20 +63,32 @@ def short_lived_pins(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
-def pin(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once and read it back without its lineage, in its own or another ``session``."""
-    session = session or frame.sparkSession
-    folder = ScratchFolder(session, _scratch(session), "pinned")
+def _pin_in(scratch: str, frame: DataFrame, session: SparkSession) -> DataFrame:
+    folder = ScratchFolder(session, scratch, "pinned")
     frame.write.parquet(folder.path)
     pinned = session.read.schema(frame.schema).parquet(folder.path)
     _folder_of_pin[pinned] = folder
     return pinned
 
 
-def unpin(frame: DataFrame) -> None:
-    """Free the files of a frame that ``pin`` returned and that nothing will read again. Ignores any other frame."""
-    if folder := _folder_of_pin.pop(frame, None):
-        folder.discard()
+def pin(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and read it back without its lineage, in its own or another ``session``."""
+    session = session or frame.sparkSession
+    return _pin_in(_scratch(session), frame, session)
+
+
+def pin_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``job`` returns, and free everything that it pinned on the way."""
+    scratch = _scratch(spark)
+    with short_lived_pins(spark):
+        return _pin_in(scratch, job(), spark)
+
+
+def unpin(*frames: DataFrame) -> None:
+    """Free the files of frames that ``pin`` returned and that nothing will read again. Ignores any other frame."""
+    for frame in frames:
+        if folder := _folder_of_pin.pop(frame, None):
+            folder.discard()
 
 
 def pin_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
