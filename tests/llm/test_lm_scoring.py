@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,18 @@ def test_attention_learns_to_copy_from_three_tokens_back():
     assert model.score(ids, offsets).sum() / len(ids) > from_the_last_token_alone / 2
 
 
+@pytest.mark.parametrize("n_seen", [1e6, 1e13])
+def test_a_shard_counts_all_its_tokens_however_many_came_before(spark, n_seen):
+    shares = 1 / np.arange(1, 201)
+    shares /= shares.sum()
+    model = AttentionModel(len(shares), Architecture())
+    model.weights["counts"][:, : len(shares)] += n_seen * shares / model.architecture.n_classes
+    texts = np.random.default_rng(3).choice(len(shares), (100, 500), p=shares).astype(np.uint8)
+    changes = lm_scoring._SharedModel(spark, model).train_shard(pa.table({"token_ids": list(map(bytes, texts))}))
+    indices, amounts = (column.to_numpy() for column in changes.columns)
+    assert amounts[indices >= model.first_count].sum() == pytest.approx(texts.size + len(texts), rel=0.01)
+
+
 def test_odd_rows_over_many_shards_with_most_words_joined(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_SHARD", 60_000)
     monkeypatch.setattr(word_counts, "FREQUENT_BYTES", 2000)

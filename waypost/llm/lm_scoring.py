@@ -24,6 +24,8 @@ TOKENS_PER_SHARD = 2_000_000
 _WAVE_GROWTH = 12
 # Beside its changes, a shard reports its number of tokens under this index.
 _N_TOKENS = -1
+# Adding one token to a very large 32-bit count changes nothing, so a shard starts from counts that sum to at most this.
+_COUNTS_AT_START = 1 << 22
 
 
 def _id_type(n_ids: int) -> np.dtype:
@@ -48,6 +50,14 @@ class _SharedModel:
     def _model(self) -> AttentionModel:
         return AttentionModel(self._n_ids, self._architecture, self.parameters.value)
 
+    @cached_property
+    def _start(self) -> np.ndarray:
+        """The parameters that a shard trains from. All counts shrink by one factor, which changes no probability."""
+        start = self.parameters.value.copy()
+        counts = start[self._model.first_count :]
+        counts *= min(_COUNTS_AT_START / counts.sum(dtype=float), 1)
+        return start
+
     def _unpack(self, token_ids: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(token_ids)
         ids = np.frombuffer(data, _id_type(self._n_ids))
@@ -59,11 +69,11 @@ class _SharedModel:
     def train_shard(self, shard: pa.Table) -> pa.Table:
         """What a pass over the shard changes: counts as they are, and weights times the shard's number of tokens."""
         ids, offsets = self._unpack(shard["token_ids"].cast(pa.large_binary()).combine_chunks().sort())
-        model = AttentionModel(self._n_ids, self._architecture, self.parameters.value.copy())
+        model = AttentionModel(self._n_ids, self._architecture, self._start.copy())
         model.learn(ids, offsets)
         n_tokens = len(ids) + len(shard)
-        changed = np.flatnonzero(model.parameters != self.parameters.value)
-        changes = model.parameters[changed].astype(float) - self.parameters.value[changed]
+        changed = np.flatnonzero(model.parameters != self._start)
+        changes = model.parameters[changed].astype(float) - self._start[changed]
         changes[changed < model.first_count] *= n_tokens
         return pa.table({"index": np.r_[changed, _N_TOKENS], "change": np.r_[changes, n_tokens]})
 
