@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, table
 from tests.support import assert_same_rows
 from waypost.llm import queries
 from waypost.llm.identifiers import KINDS, candidate_spans, rule_spans
-from waypost.llm.pii import Bootstrap, find_personal_data
+from waypost.llm.pii import Bootstrap, find_personal_data, mask_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,8 +89,22 @@ def test_given_seeds_start_a_new_kind_among_odd_rows(spark):
     assert [row.spans for row in result if row.doc_id is None and row.spans] == [[("ip", 2, 10, True, 1.0)]] * 2
 
 
+def test_masking_replaces_learned_and_overlapping_spans_and_keeps_all_else(spark):
+    phones = [f"+1 202 555 01{n:02}" for n in range(6)] + ["555-0142"]
+    rows = sentences(("Call me on {}", phones)) + ODD_ROWS
+    wanted = sentences(("Call me on {}", ["[PHONE]"] * len(phones))) + ODD_ROWS
+    masks = {"🙂 10.0.0.1@example.org!": "🙂 [EMAIL]!", "josé.m@example.org, 10.0.0.2": "[EMAIL], [IP]"}
+    for doc_id in None, None, 9008:
+        rows += [(doc_id, text) for text in masks]
+        wanted += [(doc_id, text) for text in masks.values()]
+    masked = mask_personal_data(documents(spark, rows))
+    assert masked.dtypes == documents(spark, []).dtypes
+    assert_same_rows(masked, documents(spark, wanted))
+
+
 def test_empty_table(spark):
     assert [part.collect() for part in find_personal_data(documents(spark, []))] == [[], []]
+    assert mask_personal_data(documents(spark, [])).collect() == []
 
 
 def test_query_on_the_sample(spark, sample_dir):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.bloom import BloomFilter
+from waypost.llm.documents import document_key, join_decisions
 from waypost.llm.identifiers import KINDS, Span, candidate_spans, rule_spans
 from waypost.llm.words import (
     NOT_ALPHANUMERIC,
@@ -28,7 +29,7 @@ from waypost.llm.words import (
     phrase_hashes,
     within_one_text,
 )
-from waypost.runtime.checkpoints import pin, pin_and_measure
+from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
 from waypost.runtime.skew import Lookup, lookup_join
 
 _WORDS_BEFORE, _WORDS_AFTER = (1, 2, 3), (2, 3)
@@ -126,16 +127,17 @@ def _propagate(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tupl
     confidence = total.cast("double") / (F.col("n_fillers") + 1)
     is_trusted = (F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence)
     seeds, before = pin_and_measure(_best_kind(seeds.withColumn("score", F.lit(1.0)), "value"), total=total)
-    known = seeds
+    known, superseded = seeds, []
     for _ in range(bootstrap.max_iterations):
         evidence = graph.join(known, "value").groupBy("pattern", "n_fillers", "kind")
         evidence = evidence.agg(confidence.alias("score"), F.count("*").alias("support"))
         trusted = Lookup(_best_kind(evidence.where(is_trusted), "pattern"))
         proposed = trusted.join_to(graph, ["pattern"]).select(*seeds.columns)
         known, after = pin_and_measure(_best_kind(seeds.union(proposed), "value"), total=total)
+        unpin(*superseded)
         if after == before:
             break
-        before = after
+        before, superseded = after, [known, trusted.table]
     return known, trusted.table
 
 
@@ -173,6 +175,38 @@ def find_personal_data(
     return PersonalData(result, patterns.withColumnRenamed("score", "confidence"))
 
 
+def _masked(text: bytes | None, spans: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    characters, parts, end = text.decode(errors="replace"), [], 0
+    for span in spans:
+        if span["start"] >= end:
+            parts += characters[end : span["start"]], f"[{span['kind'].upper()}]"
+        end = max(end, span["end"])
+    return "".join([*parts, characters[end:]])
+
+
+def mask_personal_data(
+    documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """All rows and columns, with each span of ``find_personal_data`` replaced by its kind, as in ``[EMAIL]``.
+
+    Spans that overlap become one mark, of the first one's kind. A text without spans, null and empty included,
+    stays as it is. Each row is masked by its own spans, also when its id is null or repeats.
+    """
+
+    @F.arrow_udf("STRING")
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    keyed = documents.select(F.struct(*document_key()).alias("doc_id"), "text")
+    found = find_personal_data(keyed, seeds, bootstrap).documents.where(F.size("spans") > 0)
+    marked = join_decisions(documents, found.select("doc_id.*", "spans").distinct(), "left")
+    affected = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
+    text = F.coalesce(mask(affected, "spans"), "row.text")
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
