@@ -5,6 +5,8 @@ and ``benchmark`` tables. All but the last return the columns they were given, w
 table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from waypost.llm.decontamination import drop_contaminated
 from waypost.llm.line_dedup import without_repeated_lines
 from waypost.llm.packing import pack_documents
 from waypost.llm.simhash import drop_near_copies
-from waypost.runtime.checkpoints import pin
+from waypost.runtime.checkpoints import pin_result, unpin
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing what each hands on as Parquet under ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents``, storing what each hands on as Parquet under ``spark.checkpoint.dir``.
+
+    A cleaning stage's working tables and stored input are freed once its result is stored, so the shared folder
+    never holds more than two copies of the corpus.
+    """
     *cleaning, (_, finish) = STAGES
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in cleaning:
-        docs = pin(stage(spark, docs, sf_dir))
+        superseded, docs = docs, pin_result(spark, partial(stage, spark, docs, sf_dir))
+        unpin(superseded)
     return finish(spark, docs, sf_dir)
