@@ -1,3 +1,5 @@
+from posixpath import dirname
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_packing import checked_sequences, expected_pieces
 from tests.support import assert_same_rows, rows_of
 from waypost.llm.packing import Capacity
-from waypost.runtime.checkpoints import pin
+from waypost.runtime.checkpoints import new_work_folder, pin, short_lived_pins
+from waypost.runtime.folders import Folder
 
 PASSAGE, LEAK = prose(100, 60), prose(101, 25)
 CLEAN = [(n, prose(n, 3000 if n == 1 else 120)) for n in range(30)] + [(30, f"{prose(30, 90)}\n{PASSAGE}")]
@@ -52,8 +55,12 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, folder):
     assert_same_rows(unleaked, SURVIVORS)
 
 
-def test_run_packs_exactly_what_the_stages_keep(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).collect()
+def test_run_packs_exactly_what_the_stages_keep_and_frees_their_tables(spark, folder):
+    with short_lived_pins(spark):
+        pieces = corpus_pipeline.run(spark, folder).collect()
+        scratch = Folder(spark, dirname(new_work_folder(spark, "probe")))
+        assert len(scratch.names()) == 2, "only the last stage's input and its pieces are still stored"
+    assert pq.read_table(f"{folder}/documents.parquet").num_rows == len(ROWS)
     checked_sequences(pieces, Capacity())
     assert_same_rows([(*piece[:4], piece.token_ids) for piece in pieces], expected_pieces(SURVIVORS, 2048))
 
