@@ -1,6 +1,7 @@
 """Models against brute force, held-out rows or planted structure."""
 
 import random
+import zlib
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, make_table, rows_of, run_sql
+from waypost.models.device_reviews import latest_verdicts, study_reviews
 from waypost.models.devices import score_devices, without_suspicious
 from waypost.models.forecast import forecast_week
 from waypost.models.median_centres import median_centres
@@ -235,3 +237,28 @@ def test_every_device_is_scored(spark, awkward_dir):
     scores = models.score_suspicious_devices(spark, awkward_dir).where("suspicion >= 0").select("device_id", "n_rows")
     sent = run_sql(awkward_dir, "SELECT device_id, count(*) FROM requests WHERE device_id IS NOT NULL GROUP BY ALL")
     assert_same_rows(scores, rows_of(sent))
+
+
+def test_the_last_clear_review_of_a_device_decides(spark):
+    said = [(1, "faulty"), (1, "genuine"), (2, "faulty"), (2, "unsure"), (2, None), (3, "Faulty"), (None, "faulty")]
+    reviews = make_table(spark, "device_reviews", [(review_id, *row) for review_id, row in enumerate(said)][::-1])
+    assert_same_rows(latest_verdicts(reviews), [(1, "genuine"), (2, "faulty")])
+
+
+def test_held_out_verdicts_teach_the_device_model_nothing(spark):
+    counts = ("n_rows", "n_requests", "n_duplicates", "n_at_fallback", "n_implausible", "n_moves", "n_jumps")
+    scores = spark.range(40).selectExpr(
+        "id AS device_id", "0D AS suspicion", "false AS is_suspicious", *(f"1 AS {name}" for name in counts)
+    )
+    held_out = [device_id for device_id in range(40) if zlib.crc32(b"%d" % device_id) % 5 == 0]
+    study = study_reviews(scores, make_table(spark, "device_reviews", [(it, it, "faulty") for it in held_out]))
+    assert_same_rows(study.predictions.select("fault_probability", "is_faulty"), [(0.5, False)] * 40)
+    assert_same_rows(study.accuracy.select("n_devices", "precision", "recall"), [(len(held_out), None, 0.0)])
+
+
+def test_reviews_improve_on_unusualness_alone(spark, sample_dir, tmp_path):
+    judged = models.classify_partner_devices(spark, sample_dir, str(tmp_path))
+    sent = run_sql(sample_dir, "SELECT DISTINCT device_id FROM partner_requests WHERE device_id IS NOT NULL")
+    assert_same_rows(judged.where("fault_probability BETWEEN 0 AND 1").select("device_id"), rows_of(sent))
+    report = Store(spark, str(tmp_path)).read("accuracy").first()
+    assert report.accuracy > max(report.accuracy_without_reviews, report.accuracy_flagging_none)

@@ -5,6 +5,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.models.device_reviews import study_reviews
 from waypost.models.devices import score_devices
 from waypost.models.forecast import forecast_error, forecast_week
 from waypost.models.median_centres import median_centres
@@ -73,3 +74,12 @@ def fit_demand_mixture(spark: SparkSession, data_dir: str, output_dir: str | Non
 def score_suspicious_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each device's duplicates, positions and jumps are, and whether to exclude it."""
     return score_devices(read_table(spark, data_dir, "requests"), inputs.poi_index(spark, data_dir))
+
+
+def classify_partner_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How likely each partner device is faulty, as learned from reviews. Also saves ``model`` and ``accuracy``."""
+    scores = score_devices(read_table(spark, data_dir, "partner_requests"), inputs.poi_index(spark, data_dir))
+    study = study_reviews(scores, read_table(spark, data_dir, "device_reviews"))
+    store = inputs.deliver(spark, output_dir, model=study.model, accuracy=study.accuracy)
+    logger.info("device model: %s", store.read("accuracy").first().asDict())
+    return study.predictions

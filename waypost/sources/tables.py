@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REQUESTS = (
+    "request_id BIGINT, ts TIMESTAMP_NTZ, device_id BIGINT, country STRING, province STRING, city STRING, "
+    "latitude STRING, longitude STRING, user_agent STRING"
+)
 _POIS = "poi_id STRING, latitude STRING, longitude STRING"
 
 SCHEMAS = {
-    "requests": (
-        "request_id BIGINT, ts TIMESTAMP_NTZ, device_id BIGINT, country STRING, province STRING, city STRING, "
-        "latitude STRING, longitude STRING, user_agent STRING"
-    ),
+    "requests": _REQUESTS,
+    "partner_requests": _REQUESTS,
+    "device_reviews": "review_id BIGINT, device_id BIGINT, verdict STRING",
     "request_lines": "file_id BIGINT, line_no BIGINT, raw_line STRING",
     "pois": _POIS,
     "poi_catalog": _POIS,
