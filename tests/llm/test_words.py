@@ -56,6 +56,13 @@ def test_every_character_near_a_cut_gets_the_ids_of_the_library(encode, monkeypa
     assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 
 
+@pytest.mark.parametrize("character", " \na")
+def test_a_run_of_over_a_million_characters_gets_the_ids_of_the_library(encode, character):
+    text = f"before {character * 1_100_000} after"
+    [ids] = encode(next(chunks_of([text]))).to_pylist()
+    assert np.array_equal(np.frombuffer(ids, "<u2"), ids_of(text))
+
+
 def test_other_tokenizers_get_whole_texts(spark):
     name, text = "word_bpe_49k.json", "A  Lower-case tokenizer, with word ends."
     [ids] = Encoder(Vocabulary(spark, tokenizer_path(name)), "<u4")(next(chunks_of([text]))).to_pylist()

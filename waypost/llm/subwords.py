@@ -27,7 +27,9 @@ SYMBOL_OF_BYTE = {code: 256 + nth for nth, code in enumerate(_INVISIBLE)}
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Visible Latin and Cyrillic characters, on whose classes the Unicode versions of all libraries agree.
 _SETTLED = "!-~\u00c0-\u036f\u0400-\u04ff"
-_ONLY_SETTLED = re.compile(f"[ \t\r\n{_SETTLED}]*")
+# The bulk encoder's pattern matcher overflows its stack on about a million characters of white space.
+_LONGEST_WITH_SPACES = 100_000
+_ONLY_SETTLED = re.compile(f"[ \t\r\n{_SETTLED}]{{0,{_LONGEST_WITH_SPACES}}}")
 # Such words can be joined in any order without changing their tokens.
 _JOINABLE = f"^[ \n][{_SETTLED}]+$"
 
