@@ -102,17 +102,23 @@ def _count_phrases(wanted: BloomFilter, texts: pa.LargeBinaryArray) -> pa.Record
     return pa.record_batch({"phrase": found, "n_anywhere": counts})
 
 
-def _pattern_graph(documents: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """``pattern, value, n_fillers``: the edges of the patterns that enough different values fill."""
+def _pattern_graph(mentions: DataFrame, min_support: int) -> DataFrame:
+    """The ``pattern, value`` edges of the patterns that enough different values fill.
+
+    Each has its pattern's ``phrase``, and its numbers of values (``n_fillers``) and of mentions (``n_filled``).
+    """
     edges = pin(mentions.select("value", F.inline("patterns")).groupBy("pattern", "phrase", "value").count())
-    patterns = edges.groupBy("pattern", "phrase").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_filled"))
-    patterns = pin(patterns.where(F.col("n_values") >= min_support))
-    count_wanted = partial(_count_phrases, BloomFilter(patterns, "phrase"))
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_fillers"), F.sum("count").alias("n_filled"))
+    return pin(lookup_join(edges.drop("count"), patterns.where(F.col("n_fillers") >= min_support), ["pattern"]))
+
+
+def _with_ordinary_fillers(graph: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to ``n_fillers`` every occurrence of a pattern's words in the corpus that is not beside an identifier."""
+    count_wanted = partial(_count_phrases, BloomFilter(graph, "phrase"))
     phrases = map_chunks(documents, count_wanted, "phrase BIGINT, n_anywhere BIGINT")
-    counted = patterns.join(phrases.groupBy("phrase").agg(F.sum("n_anywhere").alias("n_anywhere")), "phrase", "left")
-    n_fillers = F.col("n_values") + F.greatest(F.col("n_anywhere") - F.col("n_filled"), F.lit(0))
-    fillers = counted.select("pattern", n_fillers.alias("n_fillers"))
-    return pin(lookup_join(edges.select("pattern", "value"), fillers, ["pattern"]))
+    totals = phrases.groupBy("phrase").agg(F.sum("n_anywhere").alias("n_anywhere"))
+    n_fillers = F.col("n_fillers") + F.greatest(F.col("n_anywhere") - F.col("n_filled"), F.lit(0))
+    return pin(lookup_join(graph, totals, ["phrase"], "left").select("pattern", "value", n_fillers.alias("n_fillers")))
 
 
 def _best_kind(scored: DataFrame, key: str) -> DataFrame:
@@ -120,14 +126,13 @@ def _best_kind(scored: DataFrame, key: str) -> DataFrame:
     return scored.groupBy(key).agg(best).select(key, "best.kind", "best.score")
 
 
-def _propagate(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
+def _propagate(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, Lookup]:
     """The known values and the trusted patterns, each with a kind and a score, once the scores stop rising."""
     # Decimal sums do not depend on the order of the rows, so neither does which side of the threshold they fall on.
     total = F.sum(F.col("score").cast("decimal(10,9)"))
     confidence = total.cast("double") / (F.col("n_fillers") + 1)
     is_trusted = (F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence)
-    seeds, before = pin_and_measure(_best_kind(seeds.withColumn("score", F.lit(1.0)), "value"), total=total)
-    known, superseded = seeds, []
+    known, before, superseded = seeds, seeds.agg(total.alias("total")).first().asDict(), []
     for _ in range(bootstrap.max_iterations):
         evidence = graph.join(known, "value").groupBy("pattern", "n_fillers", "kind")
         evidence = evidence.agg(confidence.alias("score"), F.count("*").alias("support"))
@@ -138,7 +143,17 @@ def _propagate(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tupl
         if after == before:
             break
         before, superseded = after, [known, trusted.table]
-    return known, trusted.table
+    return known, trusted
+
+
+def _promising(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The edges of the patterns that would be trusted if no ordinary word filled them and all kinds were one.
+
+    Both can only raise scores, so no other pattern can be trusted. Most contexts of a large corpus stand beside
+    dates and amounts; leaving them out keeps them from filling the Bloom filter through which phrases are counted.
+    """
+    _, trusted = _propagate(graph, seeds.withColumn("kind", F.lit("any")), bootstrap)
+    return pin(trusted.join_to(graph, ["pattern"], "semi"))
 
 
 def find_personal_data(
@@ -162,8 +177,9 @@ def find_personal_data(
     all_seeds = mentions.select("value", "kind")
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("value", "kind"))
-    graph = _pattern_graph(documents, mentions, bootstrap.min_support)
-    known, patterns = _propagate(graph, all_seeds.dropna(), bootstrap)
+    all_seeds = pin(_best_kind(all_seeds.dropna().withColumn("score", F.lit(1.0)), "value"))
+    graph = _promising(_pattern_graph(mentions, bootstrap.min_support), all_seeds, bootstrap)
+    known, patterns = _propagate(_with_ordinary_fillers(graph, documents), all_seeds, bootstrap)
 
     by_rule = mentions.where("by_rule").drop("patterns").withColumn("score", F.lit(1.0))
     learned = lookup_join(mentions.where("NOT by_rule").drop("kind", "patterns"), known, ["value"])
@@ -172,7 +188,7 @@ def find_personal_data(
     ordered = F.sort_array(F.collect_list(F.struct("start", kind_order, span)))["span"]
     spans = by_rule.unionByName(learned).groupBy("row").agg(ordered.alias("spans"))
     result = rows.join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
-    return PersonalData(result, patterns.withColumnRenamed("score", "confidence"))
+    return PersonalData(result, patterns.table.withColumnRenamed("score", "confidence"))
 
 
 def _masked(text: bytes | None, spans: list[dict] | None) -> str | None:
