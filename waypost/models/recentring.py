@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import POSITION, is_on_globe
 from waypost.operators.labelling import label_first
 from waypost.operators.nearest import index_sites
-from waypost.runtime.checkpoints import pin
+from waypost.runtime.checkpoints import pin, unpin
 
 
 def weighted_positions(points: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def recentre(points: DataFrame, sites: DataFrame, iterations: int = 10) -> DataF
     for _ in range(iterations):
         clusters = label_first(positions, index_sites(centres)).groupBy("poi_id")
         moved = clusters.agg(F.sum("weight").alias("size"), *(mean.alias(f"new_{to}") for to, mean in means.items()))
+        superseded = centres
         centres = pin(
             centres.join(moved, "poi_id", "left").select(
                 "poi_id",
@@ -32,4 +33,6 @@ def recentre(points: DataFrame, sites: DataFrame, iterations: int = 10) -> DataF
                 F.coalesce("size", F.lit(0)).alias("n_requests"),
             )
         )
+        unpin(superseded)
+    unpin(positions)
     return centres

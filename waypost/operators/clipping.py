@@ -14,7 +14,7 @@ from waypost.operators.labelling import with_poi
 from waypost.operators.outliers import SIGMAS, outlier_thresholds, stats_within_threshold
 from waypost.operators.quantiles import distances_at
 from waypost.operators.stats import MOMENTS, PER_POI, distance_moments, with_statistics
-from waypost.runtime.checkpoints import pin, pin_and_measure
+from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
 from waypost.runtime.skew import Lookup, lookup_join
 
 TAIL_ROWS = 500_000
@@ -26,11 +26,14 @@ def clip_until_stable(labelled: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     state = rows.groupBy("poi_id").agg(F.count("*").alias("n_rows"))
     state = state.withColumns({"threshold": F.lit(math.inf), "n_rounds": F.lit(0), "is_stable": F.lit(False)})
     progress = {"threshold": F.col("cut"), "n_rounds": F.expr("n_rounds + n_played"), "is_stable": F.col("done")}
+    superseded = []
     while True:
         state, unstable = pin_and_measure(state, most_rows=F.max(F.when(~F.col("is_stable"), F.col("n_rows"))))
+        unpin(*superseded)
         if unstable["most_rows"] is None:
             return stats_within_threshold(lookup_join(rows, state, PER_POI), ["poi_id", "n_rounds"])
         active = Lookup(state.where(~F.col("is_stable")))
+        superseded = [state, active.table]
         remaining = active.join_to(rows, PER_POI).where(F.col("distance") <= F.col("threshold")).select(*rows.columns)
         steps = _tail_steps(remaining, split=unstable["most_rows"] > TAIL_ROWS)
         played = _play(_running_thresholds(steps, sigmas)).join(active.table, "poi_id").withColumns(progress)
