@@ -1,9 +1,12 @@
 """Helpers that the tests share."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 from typing import TypeVar
@@ -14,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.plans.listing import all_queries
+from waypost.runtime import checkpoints
 from waypost.runtime.folders import Folder
 from waypost.sources.tables import SCHEMAS
 
@@ -82,6 +86,36 @@ def side_by_side(work: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
         return {name: pool.submit(piece) for name, piece in work.items()}
 
 
+@dataclass(frozen=True)
+class Pin:
+    """An intermediate result: the ``frame`` that was computed, and the ``table`` that it was stored as."""
+
+    frame: DataFrame
+    table: DataFrame
+
+
+def pins_of_each(work: Mapping[str, Callable[[], T]]) -> dict[str, tuple[T, list[Pin]]]:
+    """What each piece of work returns, and what it pinned on the way."""
+    pin_in, current = checkpoints._pin_in, threading.local()
+
+    def pin_and_record(scratch: str, frame: DataFrame, session: SparkSession) -> DataFrame:
+        current.pins.append(Pin(frame, pin_in(scratch, frame, session)))
+        return current.pins[-1].table
+
+    def recording(piece: Callable[[], T]) -> tuple[T, list[Pin]]:
+        current.pins = []
+        return piece(), current.pins
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(checkpoints, "_pin_in", pin_and_record)
+        done = side_by_side({name: partial(recording, piece) for name, piece in work.items()})
+    return {name: future.result() for name, future in done.items()}
+
+
+def pins_of(piece: Callable[[], T]) -> tuple[T, list[Pin]]:
+    return pins_of_each({"only": piece})["only"]
+
+
 @contextmanager
 def spark_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

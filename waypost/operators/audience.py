@@ -1,16 +1,26 @@
 """What devices tell about pairs of POIs: the trips between them, and how alike their audiences are."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import seconds_between
 from waypost.operators.dedup import set_fingerprint
 from waypost.operators.windows import top_per_group, with_next
-from waypost.runtime.checkpoints import pin
-from waypost.runtime.skew import Lookup, lookup_join
+from waypost.runtime.checkpoints import pin, pin_and_count, pin_and_measure
+from waypost.runtime.skew import Lookup, lookup_join, tasks_for
 
-# A device that reaches more POIs than this is a gateway, whose POIs are never paired one by one.
+# A gateway, whose POIs are never paired one by one, reaches more POIs than this, and so many that their pairs
+# would outnumber the members of all audiences.
 GATEWAY_POIS = 64
+_PAIRS_PER_TASK = 1_000_000
+# Sending lists takes far less memory than counting the pairs in them.
+_LISTED_PER_TASK = 4_000_000
+# A POI meets the others in one task for every so many of its devices.
+_DEVICES_PER_LANE = 50_000
+# Sorted by these, the smallest audience comes first, and then the smallest id.
+_POI = ("size", "poi", "kind")
 
 
 def trip_flows(labelled: DataFrame, max_distance: float, max_hours: float) -> DataFrame:
@@ -38,45 +48,98 @@ def trip_flows(labelled: DataFrame, max_distance: float, max_hours: float) -> Da
     return lookup_join(flows, totals, ["from_poi_id"]).select(*flows.columns, share)
 
 
-def _shared_devices(members: DataFrame, owner: str, count: str) -> DataFrame:
-    """``owner, other_<owner>, count`` for all owners with a device in common, each with itself too."""
-    listed = Lookup(members.select(owner, "device_id"))
-    pairs = listed.renamed(**{owner: f"other_{owner}"}).fan_out(listed.table, ["device_id"])
-    return pairs.groupBy(owner, f"other_{owner}").agg(F.count("*").alias(count))
+def _numbered_pois(members: DataFrame) -> Lookup:
+    """Each ``poi_id`` with a number ``poi`` in the same order, its audience's ``size`` and its ``kind``.
+
+    The kind is the first POI with the same gateways, and null without any.
+    """
+    gateways = set_fingerprint(F.when(F.col("is_gateway"), F.col("device_id").cast("string")))
+    pois = pin(members.groupBy("poi_id").agg(F.count("*").alias("size"), gateways.alias("gateways")))
+    in_order = pois.repartitionByRange("poi_id").sortWithinPartitions("poi_id")
+    pois = pin(in_order.withColumn("poi", F.monotonically_increasing_id()))
+    kinds = pois.where(F.col("gateways") != "").groupBy("gateways").agg(F.min("poi").alias("kind"))
+    return Lookup(lookup_join(pois, kinds, ["gateways"], "left").drop("gateways"))
+
+
+def _shared_gateways(members: DataFrame, pois: Lookup) -> Lookup:
+    """``kind, other_kind, n_gateways`` for all kinds with a gateway in common, each with itself too."""
+    examples = pois.table.where(F.col("poi") == F.col("kind"))
+    listed = Lookup(members.where("is_gateway").join(examples, "poi_id").select("kind", "device_id"))
+    pairs = listed.renamed(kind="other_kind").fan_out(listed.table, ["device_id"])
+    return Lookup(pairs.groupBy("kind", "other_kind").agg(F.count("*").alias("n_gateways")))
+
+
+def _gateway_rivals(pois: Lookup, kinds: Lookup, k: int) -> DataFrame:
+    """Each POI of a kind with the ``others`` that can be among its best ``k`` by gateways alone."""
+    smallest = top_per_group(pois.table.dropna(subset="kind"), ["kind"], _POI, k + 1, "place")
+    rivals = kinds.table.join(smallest.select("kind", F.struct(*_POI)).toDF("other_kind", "other"), "other_kind")
+    rivals = top_per_group(rivals, ["kind", "n_gateways"], ["other"], k + 1, "place")
+    listed = rivals.groupBy("kind").agg(F.collect_list("other").alias("others"))
+    return lookup_join(pois.table, listed, ["kind"]).select("others", *_POI)
+
+
+def _count_pairs(lists: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """Each POI with those of its ``others`` that can be among its best ``k``, and their summed ``n_ordinary``.
+
+    Only the lists are shuffled. Pairs are made and counted in the task that holds the POI's ``lane``.
+    """
+    n_lanes, lane = F.ceil(F.col("size") / _DEVICES_PER_LANE), F.col("lane")
+    in_lane = F.filter("others", lambda other: F.pmod(F.hash(other["poi"]), n_lanes) == lane)
+    dealt = (
+        lists.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        .withColumn("others", F.when(n_lanes == 1, F.col("others")).otherwise(in_lane))
+        .select(*_POI, "lane", "n_ordinary", *(F.col("others")[name].alias(f"{name}s") for name in _POI))
+        .repartition(n_tasks, "poi", "lane")
+    )
+    pairs = (
+        dealt.select("*", F.posexplode("pois").alias("place", "other_poi"))
+        .withColumns({"other_size": F.get("sizes", "place"), "other_kind": F.get("kinds", "place")})
+        .where(F.col("poi") != F.col("other_poi"))
+        .groupBy(*_POI, "lane", *(f"other_{name}" for name in _POI))
+        .agg(F.sum("n_ordinary").alias("n_ordinary"), F.min("place").alias("place"))
+    )
+    # A POI that shares a single device loses to all that come before it in that device's list.
+    shares_one = (F.col("n_ordinary") == 1) & (F.col("kind").isNull() | F.col("other_kind").isNull())
+    return pairs.where(~shares_one | (F.col("place") <= k))
 
 
 def similar_audiences(labelled: DataFrame, k: int) -> DataFrame:
     """For each POI the ``k`` others with the greatest Jaccard ``similarity`` of their devices, exactly.
 
-    Ties go to more shared devices, then to the smaller id. Ordinary devices pair their few POIs directly. A
-    gateway would pair nearly all, so POIs with the same gateways form a ``kind``, and only kinds are paired.
+    Ties go to more shared devices, then to the smaller id. An ordinary device sends the list of its POIs to each
+    of them. A gateway would pair nearly all, so POIs with the same gateways form a ``kind``, and only kinds are paired.
     Among the POIs with which one shares equally many gateways, only the smallest few can win by them alone.
     """
-    audiences = pin(labelled.select("poi_id", "device_id").dropna().distinct())
-    gateways = Lookup(audiences.groupBy("device_id").count().where(F.col("count") > GATEWAY_POIS))
-    marked = gateways.join_to(audiences, ["device_id"], "left")
-    is_gateway = F.col("count").isNotNull()
-    kind = set_fingerprint(F.when(is_gateway, F.col("device_id").cast("string")))
-    pois = Lookup(marked.groupBy("poi_id").agg(F.count("*").alias("size"), kind.alias("kind")))
-    others = pois.renamed(poi_id="other_poi_id", size="other_size", kind="other_kind")
-
-    examples = pois.table.groupBy("kind").agg(F.min("poi_id").alias("poi_id"))
-    kinds = Lookup(_shared_devices(marked.where(is_gateway).join(examples, "poi_id"), "kind", "n_gateways"))
-    smallest_first = ["other_size", "other_poi_id"]
-    smallest = top_per_group(others.table, ["other_kind"], smallest_first, k + 1, "place")
-    rivals = kinds.table.join(smallest, "other_kind")
-    rivals = top_per_group(rivals, ["kind", "n_gateways"], smallest_first, k + 1, "place")
-    by_gateways = lookup_join(pois.table, rivals.select("kind", "other_poi_id"), ["kind"])
-
-    pair = ["poi_id", "other_poi_id"]
-    by_others = _shared_devices(marked.where(~is_gateway), "poi_id", "n_ordinary")
-    candidates = by_others.union(by_gateways.select(*pair, F.lit(0))).where("poi_id != other_poi_id")
-    candidates = pin(candidates.groupBy(*pair).agg(F.max("n_ordinary").alias("n_ordinary")))
-    described = others.join_to(pois.join_to(candidates, ["poi_id"]), ["other_poi_id"])
+    audiences, n_members = pin_and_count(labelled.select("poi_id", "device_id").dropna().distinct())
+    is_gateway = F.col("count") > max(GATEWAY_POIS, math.isqrt(n_members))
+    n_pairs = F.zeroifnull(F.sum(F.when(~is_gateway, F.pow("count", 2))))
+    devices, measured = pin_and_measure(audiences.groupBy("device_id").count(), n_pairs=n_pairs)
+    n_sending, n_counting = (
+        max(labelled.sparkSession.sparkContext.defaultParallelism, tasks_for(measured["n_pairs"], per_task))
+        for per_task in (_LISTED_PER_TASK, _PAIRS_PER_TASK)
+    )
+    gateways = devices.where(is_gateway).select("device_id", F.lit(True).alias("is_gateway"))
+    members = lookup_join(audiences, gateways, ["device_id"], "left")
+    pois = _numbered_pois(members)
+    kinds = _shared_gateways(members, pois)
+
+    by_devices = (
+        pois.join_to(members.where(F.col("is_gateway").isNull()), ["poi_id"])
+        .repartition(n_sending, "device_id")
+        .groupBy("device_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_POI))).alias("others"))
+        .select("others", F.inline("others"), F.lit(1).alias("n_ordinary"))
+    )
+    by_gateways = _gateway_rivals(pois, kinds, k).withColumn("n_ordinary", F.lit(0))
+    candidates = _count_pairs(by_devices.unionByName(by_gateways), k, n_counting)
     n_shared = F.col("n_ordinary") + F.zeroifnull("n_gateways")
-    scored = kinds.join_to(described, ["kind", "other_kind"], "left").withColumns(
+    scored = kinds.join_to(candidates, ["kind", "other_kind"], "left").withColumns(
         {"n_shared": n_shared, "similarity": n_shared / (F.col("size") + F.col("other_size") - n_shared)}
     )
-    best_first = [F.desc("similarity"), F.desc("n_shared"), "other_poi_id"]
-    ranked = top_per_group(scored, ["poi_id"], best_first, k, "poi_rank")
-    return ranked.select("poi_id", "poi_rank", "other_poi_id", "n_shared", "similarity")
+    best_first = [F.desc("similarity"), F.desc("n_shared"), "other_poi"]
+    best_of_lanes = top_per_group(scored, ["poi", "lane"], best_first, k, "place")
+    ranked = top_per_group(best_of_lanes, ["poi"], best_first, k, "poi_rank")
+    ranked = pin(ranked.select("poi", "poi_rank", "other_poi", "n_shared", "similarity"))
+    ids = Lookup(pois.table.select("poi", "poi_id"), is_stored=True)
+    named = ids.renamed(poi="other_poi", poi_id="other_poi_id").join_to(ids.join_to(ranked, ["poi"]), ["other_poi"])
+    return named.select("poi_id", "poi_rank", "other_poi_id", "n_shared", "similarity")

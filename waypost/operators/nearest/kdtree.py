@@ -159,6 +159,10 @@ class KdTree:
             return distances.min(axis=1)
         return np.sort(distances, axis=1)[:, self.search.count - 1]
 
+    def home_radius(self, points: list[np.ndarray]) -> np.ndarray:
+        """Per point, a radius that is certain to hold enough sites, judging by its own leaf alone."""
+        return self._last_wanted(self._distances(points, np.arange(len(points[0])), self.leaf_of(points)))
+
     def nearest(self, points: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All matches as (point, site, distance), ordered by point and then by distance."""
         steps = []

@@ -1,8 +1,8 @@
 """Nearest of any number of sites, with both sides partitioned.
 
-A tree over a bounded sample of the sites cuts space into tiles that hold equally many sites. Every point
-is searched in its own tile, which settles nearly all of them in one shuffle. Only where another tile lies within
-the distance found is the position searched there too, so the result is exact whatever the sample.
+A tree over a bounded sample of the sites cuts space into tiles that hold equally many sites. A second sample, the
+landmarks, tells how far a point's matches can be at most. For nearly all points no other tile lies that close, and one
+shuffle settles them. The rest are searched in every tile that does, so the result is exact whatever the samples.
 """
 
 import math
@@ -21,37 +21,62 @@ from waypost.runtime.skew import Lookup, lookup_join
 SITES_PER_TILE = 100_000
 POSITIONS_PER_GROUP = 500_000
 _SAMPLED_PER_TILE = 64
+_SITES_PER_LANDMARK = 32
 _MAX_SAMPLE = 1 << 20
 _GROUP = ("_tile", "_group")
 
 
 def tiled_index(measured: Lookup, search: Search) -> Callable[[DataFrame], DataFrame]:
     """Assign the sites to tiles, and return the join against them."""
-    atlas = _sample_tree(measured.table, measured.n_rows, search)
+    n_tiles = math.ceil(measured.n_rows / SITES_PER_TILE)
+    n_sampled = n_tiles * _SAMPLED_PER_TILE
+    sample = _sample(measured, n_sampled, search)
+    atlas = KdTree(sample, search, leaf_size=math.ceil(len(sample[0]) / n_tiles))
+    landmarks = KdTree(_sample(measured, max(n_sampled, measured.n_rows // _SITES_PER_LANDMARK), search), search)
     sites = pin(measured.table.withColumn("_tile", _home_tile(atlas, search.site_columns)))
     _fit_tiles(atlas, sites, search)
     keys = search.point_columns
 
     def with_nearest(points: DataFrame) -> DataFrame:
-        visits = points.select(*keys, F.struct("*").alias("_point"), _home_tile(atlas, keys).alias("_tile"))
+        placed = points.select(F.struct("*").alias("_point"), _tiles_in_reach(atlas, landmarks).alias("_reach"))
         is_at_border = F.size("_tiles") > 0
-        at_home, found = pin_and_measure(_search_tiles(visits, sites, atlas), n_at_border=F.count_if(is_at_border))
+        placed, found = pin_and_measure(placed.select("_point", "_reach.*"), n_at_border=F.count_if(is_at_border))
+        inland = _search_tiles(placed.where(~is_at_border), sites, search)
         if not found["n_at_border"]:
-            return at_home.select("_point.*", "nearest")
-        border = at_home.where(is_at_border)
-        visits = border.select(*keys, F.explode(F.array_append("_tiles", F.col("_tile"))).alias("_tile")).distinct()
-        offers = _search_tiles(visits, sites, atlas)
+            return inland
+        border = placed.where(is_at_border).withColumns({key: F.col("_point")[key] for key in keys})
+        visits = border.select(F.struct(*keys), F.explode(F.array_append("_tiles", F.col("_tile"))))
+        offers = _search_tiles(pin(visits.toDF("_point", "_tile").distinct()), sites, search)
         settled = lookup_join(border.select(*keys, "_point"), _best_of_tiles(offers, search), keys)
-        return at_home.where(~is_at_border).select("_point.*", "nearest").union(settled.select("_point.*", "nearest"))
+        return inland.union(settled.select("_point.*", "nearest"))
 
     return with_nearest
 
 
-def _sample_tree(sites: DataFrame, n_sites: int, search: Search) -> KdTree:
-    n_tiles = math.ceil(n_sites / SITES_PER_TILE)
-    wanted = min(n_tiles * _SAMPLED_PER_TILE, _MAX_SAMPLE)
-    sample = sites.select(*search.site_columns).sample(min(1.0, wanted / n_sites), seed=0).limit(2 * wanted).toArrow()
-    return KdTree(as_arrays(sample.columns), search, leaf_size=math.ceil(sample.num_rows / n_tiles))
+def _sample(sites: Lookup, wanted: int, search: Search) -> list[np.ndarray]:
+    wanted = min(wanted, _MAX_SAMPLE)
+    sample = sites.table.select(*search.site_columns).sample(min(1.0, wanted / sites.n_rows), seed=0)
+    return as_arrays(sample.limit(2 * wanted).toArrow().columns)
+
+
+def _tiles_in_reach(atlas: KdTree, landmarks: KdTree) -> Column:
+    """A point's own ``_tile``, and the other ``_tiles`` that are no farther away than its nearest landmarks."""
+
+    @F.arrow_udf("struct<_tile: bigint, _tiles: array<bigint>>")
+    def tiles_in_reach(*columns: pa.Array) -> pa.Array:
+        points = as_arrays(columns)
+        home = atlas.leaf_of(points)
+        # A rough radius clears most points, and spares them the search for their nearest landmarks.
+        rows, tiles = atlas.leaves_within(points, landmarks.home_radius(points))
+        unsure = np.unique(rows[tiles != home[rows]])
+        points = [column[unsure] for column in points]
+        rows, _, distances = landmarks.nearest(points)
+        rows, tiles = atlas.leaves_within(points, landmarks.radius_of(rows, distances, len(unsure)))
+        is_other = tiles != home[unsure[rows]]
+        others = lists_per_point(unsure[rows[is_other]], pa.array(tiles[is_other]), len(home))
+        return pa.StructArray.from_arrays([pa.array(home), others], ["_tile", "_tiles"])
+
+    return tiles_in_reach(*atlas.search.point_columns)
 
 
 def _home_tile(atlas: KdTree, names: list[str]) -> Column:
@@ -73,36 +98,35 @@ def _fit_tiles(atlas: KdTree, sites: DataFrame, search: Search) -> None:
     atlas.fit_boxes(bounds[: len(columns)], bounds[len(columns) :])
 
 
-def _search_tiles(visits: DataFrame, sites: DataFrame, atlas: KdTree) -> DataFrame:
-    """Add each visit's ``nearest`` sites in its ``_tile``, and the other ``_tiles`` that may hold some as near.
+def _search_tiles(visits: DataFrame, sites: DataFrame, search: Search) -> DataFrame:
+    """The fields of each visit's ``_point``, and its ``nearest`` sites in its ``_tile``.
 
-    A busy tile is copied so that its visits can be split, even if they all share one position.
+    A busy tile is copied so that its visits can be split, even if they all share one position. They are split by
+    their place in the pinned table that they must come from, which is the same when a task is retried.
     """
-    search, columns = atlas.search, visits.columns
-    schema = f"{visits.schema.toNullable().toDDL()}, nearest {MATCHES_TYPE}, _tiles ARRAY<BIGINT>"
-    visits = pin(visits.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id())))
+    schema = f"{visits.select('_point').schema.toNullable().toDDL()}, nearest {MATCHES_TYPE}"
     groups = Lookup(visits.groupBy("_tile").agg(F.ceil(F.count("*") / POSITIONS_PER_GROUP).alias("_n_groups")))
+    visits = visits.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
     visits = groups.join_to(visits, ["_tile"]).withColumn("_group", F.pmod("_lot", "_n_groups"))
     sites = groups.join_to(sites, ["_tile"]).withColumn(
         "_group", F.explode(F.sequence(F.lit(0), F.col("_n_groups") - 1))
     )
 
     def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        points, n_points = as_arrays(visitors.select(search.point_columns).columns), len(visitors)
+        fields = visitors.flatten()
+        points, n_points = as_arrays(fields[f"_point.{name}"] for name in search.point_columns), len(visitors)
         rows, found, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
         if n_points and residents.num_rows:
             tree = KdTree(as_arrays(residents.select(search.site_columns).columns), search)
             rows, found, distances = tree.nearest(points)
         matches = pa.record_batch({"distance": distances, "poi_id": residents["poi_id"].combine_chunks().take(found)})
         nearest = lists_per_point(rows, matches.to_struct_array(), n_points)
-        rows, tiles = atlas.leaves_within(points, atlas.radius_of(rows, distances, n_points) / search.stretch)
-        is_other = tiles != visitors["_tile"].to_numpy()[rows]
-        others = lists_per_point(rows[is_other], pa.array(tiles[is_other]), n_points)
-        return visitors.select(columns).append_column("nearest", nearest).append_column("_tiles", others)
+        return visitors.select(["_point"]).append_column("nearest", nearest)
 
-    visitors = visits.select("_group", *columns).groupBy(*_GROUP)
+    visitors = visits.select(*_GROUP, "_point").groupBy(*_GROUP)
     residents = sites.select(*_GROUP, "poi_id", *search.site_columns).groupBy(*_GROUP)
-    return visitors.cogroup(residents).applyInArrow(search_tile, schema).withColumn("nearest", F.sort_array("nearest"))
+    matched = visitors.cogroup(residents).applyInArrow(search_tile, schema)
+    return matched.select("_point.*", F.sort_array("nearest").alias("nearest"))
 
 
 def _best_of_tiles(offers: DataFrame, search: Search) -> DataFrame:

@@ -74,7 +74,7 @@ def top_pois_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_shared_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each catalog POI, the five others whose audience of devices is most like its own."""
-    return audience.similar_audiences(inputs.labelled(spark, data_dir, CATALOG), 5)
+    return audience.similar_audiences(inputs.catalog_labels(spark, data_dir, "device_id"), 5)
 
 
 def merge_poi_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.functions.geo import POSITION
 from waypost.operators.dedup import request_points
 from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.labelling import index_pois, label_with_ties, usable_pois
@@ -20,6 +21,11 @@ def points(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
     return request_points(read_table(spark, data_dir, "requests"), *text_columns)
 
 
+def positions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``points`` with no other ``columns`` than these, since a join to a large catalog stores and shuffles all."""
+    return points(spark, data_dir).select(*columns, *POSITION)
+
+
 def sites(spark: SparkSession, data_dir: str, table: str = "pois") -> DataFrame:
     """The distinct, located POIs of the short list or of the catalog."""
     return usable_pois(read_table(spark, data_dir, table))
@@ -35,6 +41,11 @@ def labelled(spark: SparkSession, data_dir: str, table: str = "pois") -> DataFra
     return label_with_ties(points(spark, data_dir), poi_index(spark, data_dir, table))
 
 
+def catalog_labels(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``positions`` with these ``columns``, one row per nearest catalog POI."""
+    return label_with_ties(positions(spark, data_dir, *columns), poi_index(spark, data_dir, "poi_catalog"))
+
+
 def task_graph(spark: SparkSession, data_dir: str) -> TaskGraph:
     """The listed tasks and the edges between them."""
     return TaskGraph.load(read_table(spark, data_dir, "task_lists"), read_table(spark, data_dir, "relation_lines"))
