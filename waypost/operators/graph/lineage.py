@@ -14,8 +14,8 @@ _REGISTER_BITS = 12
 
 def all_ancestors(graph: TaskGraph) -> DataFrame:
     """``task_id, ancestor_id, hops`` for every pair of different tasks that a path connects."""
-    found = reach(graph.tasks.table.select(F.col("node").alias("origin"), "node"), upstream(graph.edges))
-    return graph.tasks.named(found.where(F.col("hops") > 0), task_id="origin", ancestor_id="node")
+    found = reach(graph.tasks.table, upstream(graph.edges))
+    return graph.tasks.named(found.where(F.col("hops") > 0), ancestor_id="node")
 
 
 def implied_edges(graph: TaskGraph) -> DataFrame:

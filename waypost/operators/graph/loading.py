@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waypost.functions.text import is_blank, trimmed
 from waypost.operators.reshape import with_computed
 from waypost.runtime.checkpoints import pin
-from waypost.runtime.skew import Lookup, lookup_join
+from waypost.runtime.skew import HotKeys, Lookup, lookup_join
 
 ARROW = "->"
 EDGE = ["src", "dst"]
@@ -105,8 +105,11 @@ class Tasks:
 
     @staticmethod
     def _translate(frame: DataFrame, columns: dict[str, str], dictionary: Lookup) -> DataFrame:
+        # Hot keys are sought in the given rows, since sampling a join's result would run that join once more.
+        given = frame
         for new, old in columns.items():
-            joined = dictionary.renamed(_from=old).join_to(frame, [old])
+            words = dictionary.renamed(_from=old)
+            joined = words.join_to(frame, [old]) if words.is_small else HotKeys(given, [old]).join(frame, words.table)
             frame = joined.select(*(F.col("_to").alias(new) if name == old else name for name in frame.columns))
         return frame
 

@@ -10,17 +10,19 @@ An edge table may hold many separate graphs: the columns it shares with the fron
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.reshape import union_all
 from waypost.operators.windows import top_per_group
 from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
-from waypost.runtime.skew import Lookup, Salted, spread_over_cores
+from waypost.runtime.skew import HotKeys, Lookup, spread_over_cores, tasks_for
 
 HOPS_PER_JOB = 7
 # A deep search merges its results into one table now and then, so that its plans stay small.
 _JOBS_PER_MERGE = 8
+# Many searches may pass each edge, so a task holds far fewer edges than it could.
+_EDGES_PER_TASK = 100_000
 
 
 def upstream(edges: Lookup) -> Lookup:
@@ -52,20 +54,36 @@ class _Steps:
         steps = edges.renamed(src="node", dst="next_node").hinted
         self._by, self._on = by, [*(name for name in by if name in steps.columns), "node"]
         self._steps = _without_nulls(steps, [*self._on, "next_node"])
-        self._hubs_split = None if edges.is_small else Salted(self._steps, self._on, spread_by="next_node")
+        self._hubs_split = None if edges.is_small else HotKeys(self._steps, self._on)
+        self.visit_key = [*by, "node"]
+
+    def placed(self, visits: DataFrame) -> DataFrame:
+        """Stored visits, with the ``visit_key`` and in the partitions that the waves have."""
+        return visits
+
+    def searches_of(self, visits: DataFrame) -> DataFrame:
+        """The distinct searches that stored visits belong to, for a join to other visits."""
+        searches = visits.select(*self._by).distinct()
+        return Lookup(searches).hinted if self._hubs_split else searches
+
+    def _hop(self, frontier: DataFrame, allowed: Column) -> GroupedData:
+        """The frontier's rows along each allowed edge, grouped by the visit that they make."""
+        if self._hubs_split:
+            moved = self._hubs_split.join(self._steps, frontier, spread_by="next_node")
+        else:
+            moved = frontier.join(self._steps, self._on)
+        return moved.where(allowed).groupBy(*self._by, F.col("next_node").alias("node"))
 
     def waves(
         self, frontier: DataFrame, hops: int, merge: Mapping[str, Column], allowed: Column | None = None
     ) -> list[DataFrame]:
-        """The frontier, which is ``hops`` out, after each of the next hops."""
+        """The ``placed`` frontier, which is ``hops`` out, after each of the next hops."""
         frontier = _without_nulls(frontier, [*self._by, "node"])
-        keys = [*map(F.col, self._by), F.col("next_node").alias("node")]
         merged = [value.alias(name) for name, value in merge.items()]
         waves = []
         for hop in range(hops + 1, hops + HOPS_PER_JOB + 1):
-            moved = self._hubs_split.join(frontier) if self._hubs_split else frontier.join(self._steps, self._on)
-            moved = moved if allowed is None else moved.where(allowed)
-            frontier = moved.groupBy(*keys).agg(F.lit(hop).alias("hops"), *merged)
+            arrivals = self._hop(frontier, F.lit(True) if allowed is None else allowed)
+            frontier = arrivals.agg(F.lit(hop).alias("hops"), *merged)
             waves.append(frontier)
         return waves
 
@@ -76,7 +94,8 @@ class _Steps:
         if self._by and not self._hubs_split:
             return self._first_visits_in_place(known, hops, carry, allowed)
         earliest = [F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)]
-        return union_all([known, *self.waves(frontier, hops, carry, allowed)]).groupBy(*self._by, "node").agg(*earliest)
+        visits = union_all([self.placed(known), *self.waves(self.placed(frontier), hops, carry, allowed)])
+        return visits.groupBy(*self.visit_key).agg(*earliest).select(*known.columns)
 
     def _first_visits_in_place(
         self, known: DataFrame, hops: int, carry: Mapping[str, Column], allowed: Column | None
@@ -104,6 +123,44 @@ class _Steps:
         return visits.select(*known.columns)
 
 
+class _SearchSteps(_Steps):
+    """Steps for searches that share their edges, and so have far more visits than there are edges.
+
+    If the edges are too many to broadcast, while those of each node fit into one task, a visit is shuffled only once:
+    to the task of its node, where it is merged, compared with earlier visits and joined to the next edges.
+    Where many edges lead to one node, its visits are dealt out to several tasks, each with a copy of its edges.
+    """
+
+    def __init__(self, edges: Lookup, by: Sequence[str]):
+        super().__init__(edges, by)
+        self._funnels, self._to = None, [*self._on[:-1], "next_node"]
+        n_cores = edges.table.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = max(n_cores, tasks_for(edges.n_rows, _EDGES_PER_TASK))
+        if by and self._hubs_split and not self._hubs_split.salt_columns:
+            self._funnels = HotKeys(self._steps.select(*self._to).toDF(*self._on), self._on, _EDGES_PER_TASK)
+            salt = self._funnels.salt_columns
+            self._steps = self._funnels.copied(self._steps).repartition(self._n_tasks, *self._on, *salt)
+            self.visit_key += salt
+
+    def placed(self, visits: DataFrame) -> DataFrame:
+        if not self._funnels:
+            return visits
+        # Spark keeps the partitioning of a union only if all its parts arrive at it in the same way.
+        arrivals = _without_nulls(visits, [*self._by, "node"]).withColumnRenamed("node", "next_node")
+        return self._sent(arrivals).withColumnRenamed("next_node", "node")
+
+    def _sent(self, arrivals: DataFrame) -> DataFrame:
+        dealt = self._funnels.dealt(arrivals, F.xxhash64(*self._by, "next_node"), self._to)
+        return dealt.repartition(self._n_tasks, *self._to, *self._funnels.salt_columns)
+
+    def _hop(self, frontier: DataFrame, allowed: Column) -> GroupedData:
+        if not self._funnels:
+            return super()._hop(frontier, allowed)
+        salt = self._funnels.salt_columns
+        moved = frontier.join(self._steps.hint("shuffle_hash"), [*self._on, *salt]).where(allowed)
+        return self._sent(moved).groupBy(*self._by, F.col("next_node").alias("node"), *salt)
+
+
 def reach(
     seeds: DataFrame, edges: Lookup, carry: Mapping[str, Column] | None = None, allowed: Column | None = None
 ) -> DataFrame:
@@ -115,7 +172,7 @@ def reach(
     """
     carry = carry or {}
     by = [name for name in seeds.columns if name != "node" and name not in carry]
-    steps, frontier, hops = _Steps(edges, by), pin(seeds.withColumn("hops", F.lit(0))), 0
+    steps, frontier, hops = _SearchSteps(edges, by), pin(seeds.withColumn("hops", F.lit(0))), 0
     reached = known = frontier
     while True:
         new = steps.first_visits(known, frontier, hops, carry, allowed).where(F.col("hops") > hops)
@@ -127,7 +184,7 @@ def reach(
         if hops % (HOPS_PER_JOB * _JOBS_PER_MERGE) == 0:
             reached = pin(reached)
         frontier = new.where(F.col("hops") == hops)
-        known = reached.join(frontier.select(*by).distinct(), by, "semi") if by else reached
+        known = reached.join(steps.searches_of(frontier), by, "semi") if by else reached
 
 
 def reach_twice(seeds: DataFrame, edges: Lookup, allowed: Column) -> DataFrame:

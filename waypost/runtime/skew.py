@@ -118,39 +118,54 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti shuffle join that deals the ``rows`` of each hot key out to several tasks."""
-    return Salted(rows, on).join(table, how)
+    return HotKeys(rows, on).join(rows, table, how)
 
 
-class Salted:
-    """Skewed rows, prepared for shuffle joins in which the other side is copied once per salt.
+class HotKeys:
+    """The keys ``on`` that hold many of the ``rows``, each with a salt for every ``rows_per_salt`` of them.
 
-    A sample only decides how many tasks a key gets; every row is joined. The salt comes from the
-    column ``spread_by``, or else from the whole row and its partition, which splits a key that fills one
-    partition as well as identical rows in many. Both are the same when a task is retried.
+    A sample only decides how many tasks a key gets; every row is joined. Without a hot key no ``_salt`` is added.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str | None = None):
-        self._rows, self._on = rows, list(on)
-        self._spread = F.hash(spread_by) if spread_by else _row_hash(rows, F.spark_partition_id())
-        self._key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-        self._hot_keys, self._n_hot = pin_and_count(
+    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
+        rows_per_salt = rows_per_salt or ROWS_PER_TASK
+        self._on, self._types = list(on), [rows.schema[name].dataType for name in on]
+        self._hot_keys, n_hot = pin_and_count(
             rows.select(*on)
-            .sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
-            .groupBy(self._key.alias("_key"))
-            .agg(F.ceil(F.count("*") / min(_SAMPLED_PER_TASK, ROWS_PER_TASK)).cast("int").alias("_n_salts"))
+            .sample(min(1.0, _SAMPLED_PER_TASK / rows_per_salt), seed=0)
+            .groupBy(self._key(on).alias("_key"))
+            .agg(F.ceil(F.count("*") / min(_SAMPLED_PER_TASK, rows_per_salt)).cast("int").alias("_n_salts"))
             .where(F.col("_n_salts") > 1)
             .orderBy(F.desc("_n_salts"), "_key")
             .limit(_MAX_SALTED_KEYS)
         )
+        self.salt_columns = ["_salt"] if n_hot else []
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        if not self._n_hot:
-            return self._rows.join(table, self._on, how)
-        n_salts = F.coalesce("_n_salts", F.lit(1))
-        dealt = self._with_salt(self._rows, F.pmod(self._spread, n_salts))
-        copied = self._with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return dealt.join(copied, [*self._on, "_salt"], how).drop("_salt")
+    def dealt(self, rows: DataFrame, spread: Column, on: Sequence[str] | None = None) -> DataFrame:
+        """Each row with the one salt of its key, which may be ``on`` other columns, that ``spread`` picks."""
+        salt = F.coalesce(F.pmod(spread, F.col("_n_salts")).cast("int"), F.lit(0))
+        return self._with_salt(rows, salt, on or self._on)
 
-    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", self._key).join(F.broadcast(self._hot_keys), "_key", "left")
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
+        salts = F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1)
+        return self._with_salt(table, F.explode(salts), self._on)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+        """A shuffle join in which ``rows`` are dealt out and ``table`` is copied.
+
+        The salt comes from the column ``spread_by``, or else from the whole row and its partition, which splits a
+        key that fills one partition as well as identical rows in many. Both are the same when a task is retried.
+        """
+        spread = F.hash(spread_by) if spread_by else _row_hash(rows, F.spark_partition_id())
+        joined = self.dealt(rows, spread).join(self.copied(table), [*self._on, *self.salt_columns], how)
+        return joined.drop("_salt")
+
+    def _key(self, on: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(on, self._types)))
+
+    def _with_salt(self, frame: DataFrame, salt: Column, on: Sequence[str]) -> DataFrame:
+        if not self.salt_columns:
+            return frame
+        marked = frame.withColumn("_key", self._key(on)).join(F.broadcast(self._hot_keys), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_n_salts")
