@@ -4,10 +4,13 @@ from functools import partial
 
 import pytest
 
-from tests.support import pins_of_each
+from tests.support import assert_same_rows, make_table, pins_of, pins_of_each
 from waypost.functions.geo import POSITION
+from waypost.jobs import merges
+from waypost.operators.catalog import label_by_catalog
 from waypost.plans import inputs
 from waypost.plans.listing import all_queries
+from waypost.sources.store import Store
 
 NEEDED_COLUMNS = {
     "poi_shared_audience": ["device_id"],
@@ -34,3 +37,19 @@ def stored_points(pins):
 def test_requests_are_stored_once_and_with_the_needed_columns_only(spark, sample_dir, pins_by_query, name):
     stored = [(points.columns, points.count()) for points in stored_points(pins_by_query[name][1])]
     assert stored == [([*NEEDED_COLUMNS[name], *POSITION], inputs.points(spark, sample_dir).count())]
+
+
+def test_relabelling_searches_the_whole_catalog_only_where_a_poi_has_left(spark, tmp_path, tiled):
+    points = spark.range(200).selectExpr("id AS request_id", "id / 4 AS latitude", "0D AS longitude")
+    first = [(f"P{i:02d}", str(i), "0") for i in range(50)]
+    # One closes and one moves. Three open: on another's position, and where they tie with a smaller or a larger id.
+    second = [*first[2:], ("P01", "1.25", "0"), ("A", "7", "0"), ("B", "20.5", "0"), ("Z", "30.5", "0")]
+    first, second, nothing = (make_table(spark, "poi_catalog", rows) for rows in (first, second, []))
+    store = Store(spark, str(tmp_path))
+    merges.store_labels(store, points, nothing)
+    assert merges.refresh_labels(store, first).count() == 200
+
+    _, pins = pins_of(lambda: merges.refresh_labels(store, second))
+
+    assert [searched.count() for searched in stored_points(pins)] == [11]
+    assert_same_rows(store.read("labels"), label_by_catalog(points, second))

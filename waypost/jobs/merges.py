@@ -69,15 +69,17 @@ def stored_catalog(store: Store) -> DataFrame:
 
 
 def store_labels(store: Store, points: DataFrame, pois: DataFrame) -> None:
-    """Store each located point with its one nearest POI as ``labels``."""
+    """Store each located point with its one nearest POI as ``labels``, and the POIs as ``labelled_by``."""
     positions = points.where(is_located()).select("request_id", *POSITION)
-    store.commit("labels", labels=Replace(catalog.label_by_catalog(positions, pois)))
+    pois = pin(pois.select("poi_id", *POSITION))
+    store.commit("labels", labels=Replace(catalog.label_by_catalog(positions, pois)), labelled_by=Replace(pois))
 
 
 def refresh_labels(store: Store, pois: DataFrame) -> DataFrame:
     """Bring the stored ``labels`` in line with ``pois``. Returns the changed ones, old beside new."""
-    labels = store.read("labels")
-    changed = pin(catalog.changed_labels(labels, pois))
-    store.commit("relabel", labels=Upsert(changed.select(*labels.columns), ["request_id"]))
+    labels, pois = store.read("labels"), pin(pois.select("poi_id", *POSITION))
+    before = store.read("labelled_by") if store.has_table("labelled_by") else None
+    changed = pin(catalog.changed_labels(labels, pois, before))
+    store.commit("relabel", labels=Upsert(changed.select(*labels.columns), ["request_id"]), labelled_by=Replace(pois))
     new = [F.col(name).alias(f"new_{name}") for name in ("poi_id", "distance")]
     return changed.select("request_id", "old_poi_id", "old_distance", *new)

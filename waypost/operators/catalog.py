@@ -15,7 +15,7 @@ from waypost.operators.labelling import first_per_position, label_first, located
 from waypost.operators.nearest import Search, index_sites
 from waypost.operators.windows import with_next
 from waypost.runtime.checkpoints import pin
-from waypost.runtime.skew import lookup_join
+from waypost.runtime.skew import Lookup, lookup_join
 
 _SINCE_EVER = "TIMESTAMP_NTZ '-200000-01-01'"
 _FOR_EVER = "TIMESTAMP_NTZ '+200000-01-01'"
@@ -109,13 +109,32 @@ def label_as_of(points: DataFrame, versions: DataFrame) -> DataFrame:
     return label_first(points, index_sites(_contenders(versions), Search(moment="ts")))
 
 
+def _sites(catalog: DataFrame) -> DataFrame:
+    return first_per_position(located(catalog))
+
+
 def label_by_catalog(points: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label each point with one nearest POI of a raw catalog; ties go to the smallest id."""
-    return label_first(points, index_sites(first_per_position(located(catalog))))
+    return label_first(points, index_sites(_sites(catalog)))
 
 
-def changed_labels(labels: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The ``labels`` that differ under ``catalog``, with what they were in ``old_poi_id`` and ``old_distance``."""
-    both = label_by_catalog(labels.withColumnsRenamed({"poi_id": "old_poi_id", "distance": "old_distance"}), catalog)
+def changed_labels(labels: DataFrame, catalog: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The ``labels`` that differ under ``catalog``, with what they were in ``old_poi_id`` and ``old_distance``.
+
+    Given the catalog ``before``, under which the labels were made, most are compared with its changes alone.
+    """
+    old = labels.withColumnsRenamed({"poi_id": "old_poi_id", "distance": "old_distance"})
+    both = label_by_catalog(old, catalog) if before is None else _overtaken_labels(old, catalog, before)
     same = F.col("poi_id").eqNullSafe(F.col("old_poi_id")) & F.col("distance").eqNullSafe(F.col("old_distance"))
-    return both.where(~same)
+    return both.where(~same).select(*old.columns, "poi_id", "distance")
+
+
+def _overtaken_labels(old: DataFrame, catalog: DataFrame, before: DataFrame) -> DataFrame:
+    """New labels for the points whose POI has left. A POI that stayed can lose a point only to one that arrived."""
+    sites, old_sites = pin(_sites(catalog)), pin(_sites(before))
+    left = Lookup(old_sites.join(sites, sites.columns, "anti").select(F.col("poi_id").alias("old_poi_id")))
+    arrived = index_sites(pin(sites.join(old_sites, sites.columns, "anti")))
+    challenged = label_first(left.join_to(old, ["old_poi_id"], "anti"), arrived)
+    wins_tie = (F.col("distance") == F.col("old_distance")) & (F.col("poi_id") < F.col("old_poi_id"))
+    lost = challenged.where(F.col("old_distance").isNull() | (F.col("distance") < F.col("old_distance")) | wins_tie)
+    return lost.unionByName(label_first(left.join_to(old, ["old_poi_id"], "semi"), index_sites(sites)))
