@@ -142,6 +142,7 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
         "operators.graph.cycles.EDGES_PER_SEARCH": 6,
         "operators.graph.traversal._JOBS_PER_MERGE": 2,
         "operators.graph.paths._BRANCHES_PER_JOB": 4,
+        "operators.graph.paths._STEPS_PER_WALK": 6,
         "operators.graph.sequences.SEQUENCES_PER_BLOCK": 4,
     }
     with pytest.MonkeyPatch.context() as patch:

@@ -1,11 +1,16 @@
 """How much the jobs on a graph that is too large to broadcast shuffle and store."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, pins_of, spark_setting
+from tests.awkward import write_tables
+from tests.graphs import ask, make_graph
+from tests.support import assert_same_rows, pins_of, pins_of_each, spark_setting
+from waypost.operators.graph.paths import list_paths
 from waypost.operators.graph.traversal import HOPS_PER_JOB, reach
+from waypost.plans.listing import all_queries
 from waypost.runtime.skew import Lookup
 
 
@@ -37,3 +42,35 @@ def test_searches_that_are_dealt_out_at_a_funnel_go_on_from_it(spark, monkeypatc
     edges = spark.range(103).selectExpr("id AS src", "IF(id IN (100, 101), id + 1, 100) AS dst")
     found = reach(spark.range(100).selectExpr("id AS origin", "id AS node"), Lookup(edges))
     assert_same_rows(found.where("hops > 0"), [(origin, 99 + n, n) for origin in range(100) for n in (1, 2, 3)])
+
+
+ROWS_FOR_A_CHAIN = {
+    "all_task_paths": 1,
+}
+
+
+@pytest.fixture(scope="module")
+def along_a_chain(spark, tmp_path_factory):
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("chain"),
+        task_lists=[(1, "0,1,2,3,4,5")],
+        relation_lines=[(i, f"{i}->{i + 1}") for i in range(5)],
+        questions=[(1, "0", "5")],
+    )
+    return pins_of_each({name: partial(all_queries()[name], spark, data_dir) for name in ROWS_FOR_A_CHAIN})
+
+
+@pytest.mark.parametrize("name", ROWS_FOR_A_CHAIN)
+def test_a_short_path_is_walked_in_one_pass_over_the_steps(along_a_chain, name):
+    result, pins = along_a_chain[name]
+    assert result.count() == ROWS_FOR_A_CHAIN[name]
+    assert sum(pin.table.where("size(path) > 1").count() for pin in pins if "path" in pin.table.columns) == 1
+
+
+def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
+    monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
+    monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)
+    graph = make_graph(spark, [("a", "b"), ("b", "a"), ("a", "c"), ("b", "c"), ("c", "d")])
+    found = list_paths(graph, ask(spark, ("a", "c"), ("b", "c"), ("c", "c"), ("a", "d")), shortest_only=False)
+    expected = [(1, "a,c"), (1, "a,b,c"), (2, "b,c"), (2, "b,a,c"), (3, "c"), (4, "a,c,d"), (4, "a,b,c,d")]
+    assert_same_rows(found.select("question_id", "task_path"), expected)

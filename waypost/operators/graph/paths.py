@@ -5,6 +5,9 @@ almost everywhere. Paths are then walked from the start along edges that are kno
 A ``path`` is an array of nodes, and a ``task_path`` is their ids joined by commas.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question
 from waypost.operators.graph.traversal import reach, spread, upstream
 from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
-from waypost.runtime.skew import Lookup, lookup_join, tasks_for
+from waypost.runtime.skew import HotKeys, Lookup, lookup_join, tasks_for
 
 _STEPS_PER_JOB = 10
 # A salted step reads the walks twice, so each one doubles the size of a job's plan.
@@ -25,6 +28,8 @@ _STEPS_PER_STAGE = 5
 # A walk that has branched this often waits for the next job, before which walks are counted and dealt out.
 _BRANCHES_PER_JOB = 1000
 _WALKS_PER_TASK = 10_000
+# If a goal has at most this many steps toward it, each of its walks can carry them all along.
+_STEPS_PER_WALK = 256
 
 
 class TooManyRows(ValueError):
@@ -52,19 +57,19 @@ def routes_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
     return reach(seeds, upstream(graph.edges), {"path": F.min(F.concat(F.array("next_node"), "path"))})
 
 
-def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame) -> DataFrame:
-    """Per goal, the edges among its ancestors, with the ``hops_left`` from ``dst``."""
-    ends = to_goal.select("goal", F.col("node").alias("dst"), F.col("hops").alias("hops_left"))
+def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame, *columns: str) -> DataFrame:
+    """Per goal, the edges among its ancestors, with the ``hops_left`` from ``dst`` and its other ``columns``."""
+    ends = to_goal.select("goal", F.col("node").alias("dst"), F.col("hops").alias("hops_left"), *columns)
     return graph.edges.fan_out(ends, ["dst"]).where(F.col("src") != F.col("goal"))
 
 
 def _steps_toward_goal(graph: TaskGraph, to_goal: DataFrame, shortest_only: bool) -> Lookup:
     """The ``_edges_toward_goal`` that a walk may take, with the id of ``dst`` and at most how many leave ``src``."""
-    edges = _edges_toward_goal(graph, to_goal)
-    choices = edges.groupBy("goal", "src").agg(F.count("*").alias("n_choices"), F.min("hops_left").alias("best"))
-    steps = edges.join(choices, ["goal", "src"]).withColumn("dst_id", F.col("dst"))
+    fork = Window.partitionBy("goal", "src")
+    choices = {"n_choices": F.count("*").over(fork), "best": F.min("hops_left").over(fork)}
+    steps = _edges_toward_goal(graph, to_goal, "task_id").withColumns(choices)
     steps = (steps.where(F.col("hops_left") == F.col("best")) if shortest_only else steps).drop("best")
-    return Lookup(graph.tasks.named(steps, dst_id="dst_id")).renamed(goal="step_goal", hops_left="step_left")
+    return Lookup(steps).renamed(goal="step_goal", hops_left="step_left", task_id="dst_id")
 
 
 def paths_per_pair(
@@ -74,44 +79,65 @@ def paths_per_pair(
 
     ``to_goal`` holds the ``distances_to`` the goals.
     """
+    to_goal = pin(graph.tasks.named(to_goal.select("goal", "node", "hops", F.col("node").alias("id")), task_id="id"))
     steps = _steps_toward_goal(graph, to_goal, shortest_only)
-    walks = at_start(to_goal, distinct_pairs(valid)).select(
+    starts = at_start(to_goal, distinct_pairs(valid)).select(
         *PAIR,
         "n_questions",
         F.array("start").alias("path"),
-        F.col("start").alias("task_path"),
+        F.col("task_id").alias("task_path"),
         *(F.col("hops").alias(name) for name in ("fewest_hops", "hops_left", "closest")),
     )
-    walks = graph.tasks.named(walks, task_path="task_path")
 
     has_arrived = F.col("hops_left") == 0
     # A walk that is as close to the goal as it has ever been can finish without meeting itself.
     will_arrive = F.col("hops_left") == F.col("closest")
-    arrived, n_rows, n_open = [], 0, steps.n_rows
-    while True:
-        walks, measured = pin_and_measure(
-            _walk_on(walks, steps, shortest_only, tasks_for(n_open, _WALKS_PER_TASK)),
-            n_open=F.count_if(~has_arrived),
-            n_certain=F.sum(F.when(will_arrive, F.col("n_questions"))),
-            n_arrived=F.sum(F.when(has_arrived, F.col("n_questions"))),
-        )
-        if max_rows is not None and n_rows + (measured["n_certain"] or 0) > max_rows:
-            raise TooManyRows(f"the questions have more than {max_rows} paths")
-        arrived.append(walks.where(has_arrived))
-        if not measured["n_open"]:
-            return union_all(arrived).drop("hops_left", "closest")
-        n_rows += measured["n_arrived"] or 0
-        walks, n_open = walks.where(~has_arrived), measured["n_open"]
-
-
-def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool, n_tasks: int) -> DataFrame:
-    """Extend the walks in every way by a few steps. Those at their goal stay, and dead ends drop out."""
-    must_wait = F.col("n_branches") > _BRANCHES_PER_JOB
-    can_step = (F.col("goal") == F.col("step_goal")) & (F.element_at("path", -1) == F.col("src")) & ~must_wait
-    if not shortest_only:
-        can_step &= ~F.array_contains("path", F.col("dst"))
+    arrived, n_rows = [], 0
+    for walks, walk_on in _routes(starts, steps, shortest_only):
+        n_open = steps.n_rows or 1
+        while n_open:
+            walks, measured = pin_and_measure(
+                walk_on(walks, tasks_for(n_open, _WALKS_PER_TASK)),
+                n_open=F.count_if(~has_arrived),
+                n_certain=F.sum(F.when(will_arrive, F.col("n_questions"))),
+                n_arrived=F.sum(F.when(has_arrived, F.col("n_questions"))),
+            )
+            if max_rows is not None and n_rows + (measured["n_certain"] or 0) > max_rows:
+                raise TooManyRows(f"the questions have more than {max_rows} paths")
+            arrived.append(walks.where(has_arrived))
+            n_rows += measured["n_arrived"] or 0
+            walks, n_open = walks.where(~has_arrived), measured["n_open"]
+    return union_all(arrived).drop("hops_left", "closest")
+
+
+def _routes(
+    starts: DataFrame, steps: Lookup, shortest_only: bool
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame, int], DataFrame]]]:
+    """The walks in parts, each with the function that extends them by a few steps in a given number of tasks.
+
+    Steps that are too many to broadcast travel with the walks, unless their goal alone has a great many.
+    """
+    if steps.is_small:
+        yield starts, partial(_walk_by_joins, steps, shortest_only)
+        return
+    wide = Lookup(steps.table.groupBy("step_goal").count().where(F.col("count") > _STEPS_PER_WALK).drop("count"))
+    starts, wide_goals = pin(starts), wide.renamed(step_goal="goal")
+    carried = partial(_walk_carrying, wide.join_to(steps.table, ["step_goal"], "anti"), shortest_only)
+    yield wide_goals.join_to(starts, ["goal"], "anti"), carried
+    if wide.n_rows:
+        joined = partial(_walk_by_joins, Lookup(wide.join_to(steps.table, ["step_goal"], "semi")), shortest_only)
+        yield wide_goals.join_to(starts, ["goal"], "semi"), joined
+
+
+def _can_take(src: Column, dst: Column, shortest_only: bool) -> Column:
+    can_take = (F.element_at("path", -1) == src) & (F.col("n_branches") <= _BRANCHES_PER_JOB)
+    return can_take if shortest_only else can_take & ~F.array_contains("path", dst)
+
+
+def _take_steps(offered: DataFrame, columns: list[str]) -> DataFrame:
+    """Extend each walk by the step in its row. Those that wait or are at their goal stay, and dead ends drop out."""
     has_step = F.col("dst").isNotNull()
-    is_alive = has_step | must_wait | (F.col("hops_left") == 0)
+    is_alive = has_step | (F.col("n_branches") > _BRANCHES_PER_JOB) | (F.col("hops_left") == 0)
     stepped = {
         "path": F.when(has_step, F.concat("path", F.array("dst"))).otherwise(F.col("path")),
         "task_path": F.concat_ws(",", "task_path", "dst_id"),
@@ -119,16 +145,37 @@ def _walk_on(walks: DataFrame, steps: Lookup, shortest_only: bool, n_tasks: int)
         "closest": F.least("step_left", "closest"),
         "n_branches": F.col("n_branches") * F.coalesce("n_choices", F.lit(1)),
     }
+    return offered.where(is_alive).withColumns(stepped).select(*columns)
+
+
+def _walk_carrying(steps: DataFrame, shortest_only: bool, walks: DataFrame, n_tasks: int) -> DataFrame:
+    """Hand each walk all the steps toward its goal, after which it goes on without a join."""
+    needed = lookup_join(steps, walks.select(F.col("goal").alias("step_goal")).distinct(), ["step_goal"], "semi")
+    step = F.struct(*steps.drop("step_goal").columns)
+    by_goal = needed.repartition(n_tasks, "step_goal").groupBy(F.col("step_goal").alias("goal"))
+    hot_goals = HotKeys(walks, ["goal"], _WALKS_PER_TASK)
+    walks = hot_goals.dealt(walks.withColumn("n_branches", F.lit(1)), F.xxhash64("path"))
+    on = ["goal", *hot_goals.salt_columns]
+    lists = hot_goals.copied(by_goal.agg(F.collect_list(step).alias("steps")))
+    walks = walks.repartition(n_tasks, *on).join(lists, on, "left")
+    choices = F.filter("steps", lambda step: _can_take(step["src"], step["dst"], shortest_only))
+    for _ in range(_STEPS_PER_JOB):
+        walks = _take_steps(walks.select("*", F.inline_outer(F.when(F.col("hops_left") > 0, choices))), walks.columns)
+    return walks.drop("n_branches", "steps", *hot_goals.salt_columns)
+
+
+def _walk_by_joins(steps: Lookup, shortest_only: bool, walks: DataFrame, n_tasks: int) -> DataFrame:
+    """Join the walks to the steps once for every step that they take."""
+    can_step = (F.col("goal") == F.col("step_goal")) & _can_take(F.col("src"), F.col("dst"), shortest_only)
     walks, table = walks.withColumn("n_branches", F.lit(1)), steps.hinted
-    columns = [stepped.get(name, F.col(name)).alias(name) for name in walks.columns]
     for step in range(_STEPS_PER_JOB if steps.is_small else _SALTED_STEPS_PER_JOB):
         if not steps.is_small:
-            walks = _join_by_path(walks, table, can_step, n_tasks)
+            offered = _join_by_path(walks, table, can_step, n_tasks)
         elif step % _STEPS_PER_STAGE == 0:
-            walks = walks.repartition(n_tasks, "goal", "path").join(table, can_step, "left")
+            offered = walks.repartition(n_tasks, "goal", "path").join(table, can_step, "left")
         else:
-            walks = walks.join(table, can_step, "left")
-        walks = walks.where(is_alive).select(*columns)
+            offered = walks.join(table, can_step, "left")
+        walks = _take_steps(offered, walks.columns)
     return walks.drop("n_branches")
 
 
