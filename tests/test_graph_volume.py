@@ -12,6 +12,8 @@ from waypost.operators.graph.paths import list_paths
 from waypost.operators.graph.traversal import HOPS_PER_JOB, reach
 from waypost.plans.listing import all_queries
 from waypost.runtime.skew import Lookup
+from waypost.sources.store import Replace, Store
+from waypost.streaming.tasks import _raised_counts
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -74,3 +76,18 @@ def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     found = list_paths(graph, ask(spark, ("a", "c"), ("b", "c"), ("c", "c"), ("a", "d")), shortest_only=False)
     expected = [(1, "a,c"), (1, "a,b,c"), (2, "b,c"), (2, "b,a,c"), (3, "c"), (4, "a,c,d"), (4, "a,b,c,d")]
     assert_same_rows(found.select("question_id", "task_path"), expected)
+
+
+def test_the_gains_of_a_batch_are_computed_once(spark, tmp_path):
+    tasks, store = make_graph(spark, [("a", "b")]).tasks, Store(spark, str(tmp_path))
+    ones = tasks.table.selectExpr("*", "1L AS n_ancestors", "1L AS n_descendants")
+    store.commit("first", impact=Replace(ones.drop("node")))
+    gains, n_computed = ones.drop("task_id"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    assert_same_rows(_raised_counts(store, tasks, gains.mapInArrow(counted, gains.schema)), [("a", 2, 2), ("b", 2, 2)])
+    assert n_computed.value == 2

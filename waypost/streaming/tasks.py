@@ -55,5 +55,5 @@ def _raised_counts(store: Store, tasks: Tasks, gains: DataFrame) -> DataFrame:
     if not store.has_table("impact"):
         return tasks.table.join(gains, "node", "left").drop("node").fillna(0)
     before = store.read("impact").select("task_id", F.struct(*_COUNTS).alias("before"))
-    both = tasks.named(gains, task_id="node").join(before, "task_id")
+    both = tasks.named(pin(gains), task_id="node").join(before, "task_id")
     return both.select("task_id", *((F.col(name) + F.col("before")[name]).alias(name) for name in _COUNTS))
