@@ -8,12 +8,14 @@ from tests.support import assert_same_rows, make_table, pins_of, pins_of_each
 from waypost.functions.geo import POSITION
 from waypost.jobs import merges
 from waypost.operators.catalog import label_by_catalog
+from waypost.operators.proximity import overlapping_circles
 from waypost.plans import inputs
 from waypost.plans.listing import all_queries
 from waypost.sources.store import Store
 
 NEEDED_COLUMNS = {
     "poi_shared_audience": ["device_id"],
+    "poi_circle_overlaps": [],
 }
 
 
@@ -53,3 +55,10 @@ def test_relabelling_searches_the_whole_catalog_only_where_a_poi_has_left(spark,
 
     assert [searched.count() for searched in stored_points(pins)] == [11]
     assert_same_rows(store.read("labels"), label_by_catalog(points, second))
+
+
+def test_a_circle_is_entered_in_few_cells(spark):
+    circles = spark.range(40).selectExpr("string(id) poi_id", "id * 1.5D latitude", "0.1D longitude", "0.99D radius")
+    overlaps, pins = pins_of(lambda: overlapping_circles(circles))
+    assert overlaps.count() == 39
+    assert max(pin.table.count() for pin in pins) <= 9 * 40

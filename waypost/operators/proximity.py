@@ -100,7 +100,8 @@ def overlapping_circles(circles: DataFrame) -> DataFrame:
     """
     level = F.ceil(F.log(4.0, F.greatest("radius", F.lit(_FINEST_CELL)))).cast("int")
     circles, used = pin_and_measure(circles.withColumn("level", level), levels=F.collect_set("level"))
-    cells_per_degree = F.pow(4.0, -F.col("level")) * 2
+    # A cell is as wide as the largest circle of its level, so a circle is entered in two or three cells each way.
+    cells_per_degree = F.pow(4.0, -F.col("level")) / 2
     larger = _cells_around(circles.where(F.col("radius") > 0), 2 * F.col("radius"), cells_per_degree)
     larger = larger.select("level", *CELL, F.struct("poi_id", "radius", *POSITION).alias("other"))
     levels = F.lit(sorted(used["levels"])).cast("array<int>")

@@ -57,7 +57,7 @@ def requests_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_circle_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of catalog POIs whose trimmed circles overlap, and which so compete for requests."""
-    radii = trimmed_stats(inputs.labelled(spark, data_dir, CATALOG)).select("poi_id", "radius")
+    radii = trimmed_stats(inputs.catalog_labels(spark, data_dir)).select("poi_id", "radius")
     return proximity.overlapping_circles(labelling.located(read_table(spark, data_dir, CATALOG)).join(radii, "poi_id"))
 
 
