@@ -48,6 +48,7 @@ def test_searches_that_are_dealt_out_at_a_funnel_go_on_from_it(spark, monkeypatc
 
 ROWS_FOR_A_CHAIN = {
     "all_task_paths": 1,
+    "audit_step_sequences": 1,
 }
 
 
