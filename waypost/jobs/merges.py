@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import POSITION, is_located
 from waypost.operators import catalog
 from waypost.operators.dedup import FINGERPRINT, clean_requests, fingerprint
-from waypost.operators.reshape import match_keys
 from waypost.runtime.checkpoints import pin
+from waypost.runtime.sieve import Sieve
 from waypost.sources.store import Replace, Store, Upsert
 
 
@@ -23,7 +23,7 @@ def merge_requests(store: Store, requests: DataFrame, source: str) -> None:
     matching a delivery reads three narrow columns of it and none of the text.
     """
     key = fingerprint(requests, "request_id")
-    offered = clean_requests(requests).withColumns({"found_in": F.lit(source), **key})
+    offered = clean_requests(requests, sift=True).withColumns({"found_in": F.lit(source), **key})
     if store.has_table("requests"):
         offered = _improvements(pin(offered), store.read("requests"))
     store.commit(source, requests=Upsert(offered, [FINGERPRINT]))
@@ -38,7 +38,7 @@ def _improvements(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered requests that are new, or that lower a stored id or add a source."""
     old_id, old_source = F.col("old_id"), F.col("old_source")
     known = stored.select(FINGERPRINT, F.col("request_id").alias("old_id"), F.col("found_in").alias("old_source"))
-    merged = offered.join(match_keys(known, offered, [FINGERPRINT]), FINGERPRINT, "left").withColumns(
+    merged = offered.join(Sieve(offered, [FINGERPRINT]).possible(known), FINGERPRINT, "left").withColumns(
         {
             "request_id": F.least("request_id", old_id),
             "found_in": F.when(old_source != F.col("found_in"), "both").otherwise(F.col("found_in")),

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from waypost.functions.geo import POSITION, parsed_position
 from waypost.functions.text import column_named
+from waypost.runtime.sieve import Sieve
 
 FINGERPRINT = "_fingerprint"
 
@@ -68,9 +69,17 @@ def first_per_key(frame: DataFrame, id_column: str, keys: Sequence[Column]) -> D
     )
 
 
-def clean_requests(requests: DataFrame) -> DataFrame:
-    """Requests without the copies that were logged again, under the same or another id."""
-    return drop_copies(requests, "request_id")
+def clean_requests(requests: DataFrame, sift: bool = False) -> DataFrame:
+    """Requests without the copies that were logged again, under the same or another id.
+
+    With ``sift`` they are read three times, and only those whose hash may repeat are shuffled to be compared.
+    """
+    if not sift:
+        return drop_copies(requests, "request_id")
+    hashed = requests.withColumn("_content", F.xxhash64(*content_of(requests, "request_id")))
+    repeated = Sieve(hashed.groupBy("_content").count().where(F.col("count") > 1), ["_content"])
+    compared = drop_copies(repeated.possible(hashed).drop("_content"), "request_id")
+    return repeated.impossible(hashed).drop("_content").union(compared)
 
 
 def request_points(requests: DataFrame, *text_columns: str, count_as: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from waypost.operators.reshape import match_keys, union_all
 from waypost.operators.windows import top_per_group
 from waypost.runtime.folders import Folder
+from waypost.runtime.sieve import Sieve
+from waypost.runtime.skew import Lookup
 
 # Upserts are applied when the table is read. After this many they are folded into one, which spares
 # the table's other rows a rewrite; commit a ``Replace`` of the table to fold those in as well.
@@ -112,13 +114,22 @@ class Store:
             return plain
         changes, keys = [self._scan([part]) for part in upserts], upserts[0]["keys"]
         current = _latest(changes, keys).where(~F.col("_deleted")).select(*plain.columns)
-        return match_keys(plain, self._scan(upserts), keys, "anti").unionByName(current)
+        return _without_keys(plain, self._scan(upserts), keys).unionByName(current)
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(parts[-1]["schema"])
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part['folder']}" for part in parts))
 
 
+def _without_keys(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored ``rows`` that no change names. Only those that a change may name are ever shuffled."""
+    named = Lookup(changes.select(*keys), is_stored=True)
+    if named.is_small:
+        return match_keys(rows, named.hinted, keys, "anti")
+    sieve = Sieve(named.table, keys)
+    return sieve.impossible(rows).union(match_keys(sieve.possible(rows), named.table, keys, "anti"))
+
+
 def _with_tombstones(change: Upsert) -> DataFrame:
     rows = change.rows.withColumn("_deleted", F.lit(False))
     if change.deleted is None:
