@@ -4,12 +4,13 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.graphs import ask, make_graph
 from tests.support import assert_same_rows, pins_of, pins_of_each, spark_setting
 from waypost.operators.graph.paths import list_paths
-from waypost.operators.graph.traversal import HOPS_PER_JOB, reach
+from waypost.operators.graph.traversal import HOPS_PER_JOB, reach, reach_twice
 from waypost.plans.listing import all_queries
 from waypost.runtime.skew import Lookup
 from waypost.sources.store import Replace, Store
@@ -46,6 +47,11 @@ def test_searches_that_are_dealt_out_at_a_funnel_go_on_from_it(spark, monkeypatc
     assert_same_rows(found.where("hops > 0"), [(origin, 99 + n, n) for origin in range(100) for n in (1, 2, 3)])
 
 
+def test_a_search_from_many_seeds_shuffles_once_per_hop(spark, capsys):
+    n_shuffles = shuffles_of_search(spark, partial(reach_twice, allowed=F.col("next_node") != F.col("origin")), capsys)
+    assert HOPS_PER_JOB <= n_shuffles <= HOPS_PER_JOB + 3
+
+
 ROWS_FOR_A_CHAIN = {
     "all_task_paths": 1,
     "audit_step_sequences": 1,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waypost.operators.graph.components import name_components, with_components
 from waypost.operators.graph.loading import EDGE, TaskGraph
 from waypost.operators.graph.traversal import reach, reach_twice, spread, upstream
+from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import lookup_join
 
 # 2^12 HyperLogLog registers have a standard error of 1.6%. Small sets are stored sparsely, and exactly.
@@ -32,7 +33,7 @@ def implied_edges(graph: TaskGraph) -> DataFrame:
     found = reach_twice(seeds, upstream(graph.edges), allowed=F.col("next_node") != F.col("target"))
     detours = found.where(F.col("hops") > 0).select("node", "target", "hops").toDF(*EDGE, "hops")
     implied = graph.edges.join_to(detours, EDGE, "semi").groupBy(*EDGE).agg((F.min("hops") + 1).alias("detour_hops"))
-    return graph.tasks.named(implied, src="src", dst="dst")
+    return graph.tasks.named(pin(implied), src="src", dst="dst")
 
 
 def estimate_impact(graph: TaskGraph) -> DataFrame:

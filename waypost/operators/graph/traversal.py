@@ -193,21 +193,23 @@ def reach_twice(seeds: DataFrame, edges: Lookup, allowed: Column) -> DataFrame:
     A wave passes on only its lowest and highest seed, which are two different ones whenever there are two.
     """
     by = seeds.drop("node").columns
-    steps, hops, settled = _Steps(edges, by), 0, []
+    steps, hops, settled = _SearchSteps(edges, by), 0, []
     known = pin(seeds.withColumns({"seed": F.col("node"), "hops": F.lit(0)}))
+    extremes = {"low": F.min("low"), "high": F.max("high")}
+    seed = F.explode(F.array_distinct(F.array(*extremes))).alias("seed")
     while True:
-        frontier = known.where(F.col("hops") == hops).withColumns({"low": F.col("seed"), "high": F.col("seed")})
-        waves = union_all(steps.waves(frontier, hops, {"low": F.min("low"), "high": F.max("high")}, allowed))
-        offers = waves.select(*by, "node", "hops", F.explode(F.array_distinct(F.array("low", "high"))).alias("seed"))
-        earliest = known.unionByName(offers).groupBy(*by, "node", "seed").agg(F.min("hops").alias("hops"))
+        frontier = steps.placed(known.where(F.col("hops") == hops))
+        waves = steps.waves(frontier.withColumns(dict.fromkeys(extremes, F.col("seed"))), hops, extremes, allowed)
+        offers = union_all([steps.placed(known), *(wave.select(*steps.visit_key, "hops", seed) for wave in waves)])
+        earliest = offers.groupBy(*steps.visit_key, "seed").agg(F.min("hops").alias("hops"))
         hops += HOPS_PER_JOB
+        nearest = top_per_group(earliest, steps.visit_key, ["hops", "seed"], 2, "place")
         known, measured = pin_and_measure(
-            top_per_group(earliest, [*by, "node"], ["hops", "seed"], 2, "place").drop("place"),
-            n_open=F.count_if(F.col("hops") == hops),
+            nearest.select(*by, "node", "seed", "hops"), n_open=F.count_if(F.col("hops") == hops)
         )
         if not measured["n_open"]:
             return union_all([*settled, known])
-        unfinished = known.where(F.col("hops") == hops).select(*by).distinct()
+        unfinished = steps.searches_of(known.where(F.col("hops") == hops))
         settled.append(known.join(unfinished, by, "anti"))
         known = known.join(unfinished, by, "semi")
 
