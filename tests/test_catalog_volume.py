@@ -16,6 +16,7 @@ from waypost.sources.store import Store
 NEEDED_COLUMNS = {
     "poi_shared_audience": ["device_id"],
     "poi_circle_overlaps": [],
+    "label_as_of_request_time": ["request_id", "ts"],
 }
 
 

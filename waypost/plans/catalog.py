@@ -96,4 +96,4 @@ def relabel_after_poi_changes(spark: SparkSession, data_dir: str, output_dir: st
 def label_as_of_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean request's nearest POI in the catalog as it stood when the request was made."""
     versions = catalog.poi_versions(read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, "poi_changes"))
-    return catalog.label_as_of(inputs.points(spark, data_dir), versions).select(*_LABEL)
+    return catalog.label_as_of(inputs.positions(spark, data_dir, "request_id", "ts"), versions).select(*_LABEL)
