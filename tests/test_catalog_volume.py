@@ -17,6 +17,7 @@ NEEDED_COLUMNS = {
     "poi_shared_audience": ["device_id"],
     "poi_circle_overlaps": [],
     "label_as_of_request_time": ["request_id", "ts"],
+    "three_nearest_pois": ["request_id"],
 }
 
 

@@ -40,7 +40,8 @@ def approx_nearest_catalog_poi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_nearest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located request's three nearest catalog POIs, in order."""
-    ranked = labelling.rank_nearest(inputs.points(spark, data_dir), inputs.sites(spark, data_dir, CATALOG), 3)
+    points = inputs.positions(spark, data_dir, "request_id")
+    ranked = labelling.rank_nearest(points, inputs.sites(spark, data_dir, CATALOG), 3)
     return ranked.select("request_id", "poi_rank", "poi_id", "distance")
 
 
