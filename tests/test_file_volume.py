@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, spark_setting
 from waypost.operators.dedup import clean_requests
 from waypost.runtime.sieve import Sieve
+from waypost.sources.csv_files import CsvOptions, read_csv, write_csv
 from waypost.sources.store import Replace, Store, Upsert
 from waypost.sources.tables import read_table
 
@@ -34,3 +35,10 @@ def test_a_crowded_sieve_loses_no_match(spark, monkeypatch):
 def test_sifting_does_not_change_the_clean_requests(spark, data_dir):
     requests = read_table(spark, data_dir, "requests")
     assert_same_rows(clean_requests(requests, sift=True), clean_requests(requests))
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1).withColumn("note", F.lit("two\nlines")), f"{tmp_path}/out")
+    table = read_csv(spark, f"{tmp_path}/out", CsvOptions(multi_line=True))
+    assert len(table.inputFiles()) == 3
+    assert_same_rows(table.groupBy("note").agg(F.count_distinct("id")), [("two\nlines", 450_000)])

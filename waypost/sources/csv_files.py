@@ -18,6 +18,9 @@ from waypost.sources.text_files import exact_paths
 # The header name of each POI column.
 POI_HEADERS = {"poi_id": "POIID", "latitude": "Latitude", "longitude": "Longitude"}
 
+# In multi-line mode one task reads a whole file, so written files must not grow with the table.
+ROWS_PER_FILE = 200_000
+
 _MISFIT = "_row_of_another_width"
 # Quotes are escaped by doubling. An empty cell is null, while a quoted empty cell is the empty string.
 _DIALECT = {"header": True, "escape": '"', "nullValue": "\0", "columnNameOfCorruptRecord": _MISFIT}
@@ -102,4 +105,5 @@ def read_poi_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOption
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that read back unchanged: padding always, line breaks in multi-line mode."""
     writer = table.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
