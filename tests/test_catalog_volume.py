@@ -18,6 +18,7 @@ NEEDED_COLUMNS = {
     "poi_circle_overlaps": [],
     "label_as_of_request_time": ["request_id", "ts"],
     "three_nearest_pois": ["request_id"],
+    "top_pois_per_city": ["country", "city"],
 }
 
 

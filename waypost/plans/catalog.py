@@ -69,7 +69,7 @@ def poi_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pois_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three catalog POIs that draw the most requests from each city, however its name is spelled."""
-    points = inputs.points(spark, data_dir, "country", "city")
+    points = inputs.points(spark, data_dir, "country", "city").drop("request_id", "ts", "device_id")
     return coverage.top_pois_by_city(labelling.label_with_ties(points, inputs.poi_index(spark, data_dir, CATALOG)))
 
 
