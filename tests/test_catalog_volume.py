@@ -19,6 +19,7 @@ NEEDED_COLUMNS = {
     "label_as_of_request_time": ["request_id", "ts"],
     "three_nearest_pois": ["request_id"],
     "top_pois_per_city": ["country", "city"],
+    "poi_closure_impact": [],
 }
 
 

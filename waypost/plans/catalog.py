@@ -64,7 +64,7 @@ def poi_circle_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each catalog POI's requests would go, and how much farther, if it alone closed."""
-    return coverage.closure_impact(inputs.points(spark, data_dir), inputs.sites(spark, data_dir, CATALOG))
+    return coverage.closure_impact(inputs.positions(spark, data_dir), inputs.sites(spark, data_dir, CATALOG))
 
 
 def top_pois_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
