@@ -55,6 +55,7 @@ def test_a_search_from_many_seeds_shuffles_once_per_hop(spark, capsys):
 ROWS_FOR_A_CHAIN = {
     "all_task_paths": 1,
     "audit_step_sequences": 1,
+    "dependency_step_table": 1,
 }
 
 
