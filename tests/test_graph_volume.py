@@ -56,6 +56,7 @@ ROWS_FOR_A_CHAIN = {
     "all_task_paths": 1,
     "audit_step_sequences": 1,
     "dependency_step_table": 1,
+    "prerequisite_orderings": 5,
 }
 
 
