@@ -57,6 +57,7 @@ ROWS_FOR_A_CHAIN = {
     "audit_step_sequences": 1,
     "dependency_step_table": 1,
     "prerequisite_orderings": 5,
+    "dependency_step_sequences": 1,
 }
 
 
