@@ -58,6 +58,7 @@ ROWS_FOR_A_CHAIN = {
     "dependency_step_table": 1,
     "prerequisite_orderings": 5,
     "dependency_step_sequences": 1,
+    "shortest_task_paths": 1,
 }
 
 
