@@ -20,6 +20,7 @@ NEEDED_COLUMNS = {
     "three_nearest_pois": ["request_id"],
     "top_pois_per_city": ["country", "city"],
     "poi_closure_impact": [],
+    "cluster_pois_by_rhythm": ["ts"],
 }
 
 

@@ -56,7 +56,7 @@ def forecast_poi_traffic(
 
 def cluster_pois_by_rhythm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catalog POIs in up to six clusters by the times of day of their requests. Also saves the ``centres``."""
-    rhythms = cluster_by_rhythm(inputs.labelled(spark, data_dir, "poi_catalog"))
+    rhythms = cluster_by_rhythm(inputs.catalog_labels(spark, data_dir, "ts"))
     inputs.deliver(spark, output_dir, centres=rhythms.centres)
     return rhythms.members
 
