@@ -59,6 +59,7 @@ ROWS_FOR_A_CHAIN = {
     "prerequisite_orderings": 5,
     "dependency_step_sequences": 1,
     "shortest_task_paths": 1,
+    "path_vertices": 5,
 }
 
 
