@@ -21,6 +21,7 @@ NEEDED_COLUMNS = {
     "top_pois_per_city": ["country", "city"],
     "poi_closure_impact": [],
     "cluster_pois_by_rhythm": ["ts"],
+    "approx_nearest_catalog_poi": ["request_id"],
 }
 
 

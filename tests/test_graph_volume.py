@@ -78,7 +78,7 @@ def along_a_chain(spark, tmp_path_factory):
 def test_a_short_path_is_walked_in_one_pass_over_the_steps(along_a_chain, name):
     result, pins = along_a_chain[name]
     assert result.count() == ROWS_FOR_A_CHAIN[name]
-    assert sum(pin.table.where("size(path) > 1").count() for pin in pins if "path" in pin.table.columns) == 1
+    assert sum(pin.table.where("size(path) > 1").count() for pin in pins if "closest" in pin.table.columns) == 1
 
 
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):

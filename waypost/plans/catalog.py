@@ -35,7 +35,7 @@ def approx_nearest_catalog_poi(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every clean request, a catalog POI that is less than 10% farther away than the nearest."""
     sites = labelling.first_per_position(labelling.located(read_table(spark, data_dir, CATALOG)))
     index = index_sites(sites, Search(stretch=1.09))
-    return labelling.label_first(inputs.points(spark, data_dir), index).select(*_LABEL)
+    return labelling.label_first(inputs.positions(spark, data_dir, "request_id"), index).select(*_LABEL)
 
 
 def three_nearest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
