@@ -81,6 +81,35 @@ def test_a_short_path_is_walked_in_one_pass_over_the_steps(along_a_chain, name):
     assert sum(pin.table.where("size(path) > 1").count() for pin in pins if "closest" in pin.table.columns) == 1
 
 
+@pytest.fixture(scope="module")
+def amid_other_work(spark, tmp_path_factory):
+    """A question from 3 to 5 on a chain from 0, with a side branch, beside 100 edges that it does not concern."""
+    edges = [*((str(i), str(i + 1)) for i in range(5)), ("side", "4"), *((f"x{i}", f"y{i}") for i in range(100))]
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("other_work"),
+        task_lists=[(1, ",".join(task for edge in edges for task in edge))],
+        relation_lines=list(enumerate(map("->".join, edges))),
+        questions=[(1, "3", "5")],
+    )
+    names = ["audit_step_sequences", "dependency_step_table", "prerequisite_orderings", "shortest_task_paths"]
+    return pins_of_each({name: partial(all_queries()[name], spark, data_dir) for name in names})
+
+
+def stored_with(pins, *columns):
+    return [pin.table for pin in pins if set(columns) <= set(pin.table.columns)]
+
+
+def test_an_audit_does_not_repeat_a_path_for_each_of_its_steps(amid_other_work):
+    result, pins = amid_other_work["audit_step_sequences"]
+    assert_same_rows(result, [(1, "3,4,5", 2.0, 0, 2.0)])
+    assert stored_with(pins, "stop_no") and not stored_with(pins, "stop_no", "task_path")
+
+
+def test_a_narrowed_lookup_keeps_every_match_and_its_repeats(spark):
+    table = Lookup(spark.range(1000).selectExpr("id % 500 AS key"))
+    assert_same_rows(table.narrowed_to(spark.range(498, 502).toDF("key")).table, [(498,), (499,)] * 2)
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

@@ -14,12 +14,12 @@ from waypost.operators.graph.loading import TaskGraph
 from waypost.operators.graph.paths import distances_to, paths_per_pair
 from waypost.operators.graph.questions import PAIR, per_question, valid_questions
 from waypost.operators.graph.requirements import starts_and_goals, subtract_done
-from waypost.operators.graph.sequences import PATH, path_steps
+from waypost.operators.graph.sequences import PATH, number_paths, path_steps
 from waypost.operators.graph.valid_orders import count_valid_orders
 from waypost.runtime.checkpoints import pin
 from waypost.runtime.skew import lookup_join
 
-_STOP = [*PATH, "stop_no"]
+_STOP = ["path_no", "stop_no"]
 
 
 def audit_sequences(graph: TaskGraph, questions: DataFrame) -> DataFrame:
@@ -31,30 +31,32 @@ def audit_sequences(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     valid = valid_questions(graph, questions)
     lineage = distances_to(starts_and_goals(valid), graph)
     required = pin(subtract_done(valid, lineage))
-    steps = pin(path_steps(graph, paths_per_pair(graph, valid, lineage)))
-    firsts = steps.join(required, [*PAIR, "node"], "semi").groupBy(*PATH, "node")
+    paths = number_paths(paths_per_pair(graph, valid, lineage))
+    steps = pin(path_steps(graph, paths, ["path_no", *PAIR]))
+    firsts = steps.join(required, [*PAIR, "node"], "semi").groupBy("path_no", "node")
     firsts = pin(firsts.agg(F.min("stop_no").alias("stop_no")))
     stops = pin(steps.groupBy(*_STOP).agg(F.count("*").alias("n_tasks")))
-    paths = pin(_count_missing(stops, firsts, required))
+    missing = pin(_count_missing(paths, firsts, required))
 
-    complete = firsts.join(paths.where(F.col("n_missing_tasks") == 0), PATH, "semi")
+    complete = lookup_join(firsts, missing.where(F.col("n_missing_tasks") == 0).select("path_no"), ["path_no"], "semi")
     n_orders = factorial(F.col("n_tasks"))
     n_runnable = F.when((F.col("n_missing_tasks") > 0) | (F.min("n_valid") == 0), 0.0).otherwise(
         F.product(F.coalesce("n_valid", n_orders))
     )
     audited = (
         stops.join(_restricted_stops(graph, complete, stops), _STOP, "left")
-        .join(paths, PATH)
-        .groupBy(*paths.columns)
+        .join(missing, "path_no")
+        .groupBy(*missing.columns)
         .agg(F.product(n_orders).alias("n_sequences"), n_runnable.alias("n_runnable"))
+        .join(paths, "path_no")
     )
     return per_question(valid, audited.select(*PATH, "n_sequences", "n_missing_tasks", "n_runnable"))
 
 
-def _count_missing(stops: DataFrame, firsts: DataFrame, required: DataFrame) -> DataFrame:
-    present = stops.unionByName(firsts, allowMissingColumns=True).groupBy(*PATH).agg(F.count("node").alias("n_present"))
-    counted = present.join(required.groupBy(*PAIR).count(), PAIR, "left")
-    return counted.select(*PATH, (F.zeroifnull("count") - F.col("n_present")).alias("n_missing_tasks"))
+def _count_missing(paths: DataFrame, firsts: DataFrame, required: DataFrame) -> DataFrame:
+    present = firsts.groupBy("path_no").agg(F.count("*").alias("n_present"))
+    counted = paths.join(required.groupBy(*PAIR).count(), PAIR, "left").join(present, "path_no", "left")
+    return counted.select("path_no", (F.zeroifnull("count") - F.zeroifnull("n_present")).alias("n_missing_tasks"))
 
 
 def _restricted_stops(graph: TaskGraph, firsts: DataFrame, stops: DataFrame) -> DataFrame:
@@ -67,8 +69,9 @@ def _restricted_stops(graph: TaskGraph, firsts: DataFrame, stops: DataFrame) ->
     def valid_orders(sizes: pa.Array, edge_sets: pa.Array) -> pa.Array:
         return pa.array(map(count_valid_orders, sizes.to_pylist(), edge_sets.to_pylist()), pa.float64())
 
-    incoming = graph.edges.fan_out(firsts.withColumnRenamed("node", "dst"), ["dst"])
-    edges = incoming.join(firsts.withColumnsRenamed({"node": "src", "stop_no": "src_stop"}), [*PATH, "src"])
+    targets = firsts.withColumnRenamed("node", "dst")
+    incoming = graph.edges.narrowed_to(targets.select("dst")).fan_out(targets, ["dst"])
+    edges = incoming.join(firsts.withColumnsRenamed({"node": "src", "stop_no": "src_stop"}), ["path_no", "src"])
     is_backward = F.col("src_stop") > F.col("stop_no")
     inner_edges = F.sort_array(F.collect_list(F.when(~is_backward, F.array("src", "dst"))))
     restricted = edges.where(F.col("src_stop") >= F.col("stop_no")).groupBy(*_STOP)

@@ -22,9 +22,10 @@ def starts_and_goals(valid: DataFrame) -> DataFrame:
 
 def subtract_done(valid: DataFrame, lineage: DataFrame) -> DataFrame:
     """Each pair's required nodes, given the ``distances_to`` all ``starts_and_goals``."""
-    ancestors = Lookup(lineage.select("goal", "node"))
+    ancestors = Lookup(lineage.select("goal", "node"), is_stored=True)
     needed = ancestors.fan_out(valid.select(*PAIR).distinct(), ["goal"])
-    done = ancestors.renamed(goal="start").hinted.where(F.col("node") != F.col("start"))
+    of_starts = ancestors.renamed(goal="start").narrowed_to(valid.select("start"))
+    done = of_starts.hinted.where(F.col("node") != F.col("start"))
     return needed.join(done, ["start", "node"], "anti")
 
 

@@ -6,6 +6,8 @@ spread over the cluster before they are expanded. A block is an array of ``group
 stands for every way to order each group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,23 @@ _SEQUENCES_PER_TASK = 2_000_000
 _MOST_ROWS = 2**63 - 1
 
 
+def number_paths(paths: DataFrame) -> DataFrame:
+    """The ``paths_per_pair``, pinned, each with a ``path_no`` that its steps can carry in place of its text."""
+    return pin(paths.select(*PATH, "n_questions", "path", F.monotonically_increasing_id().alias("path_no")))
+
+
 def _stops(paths: DataFrame) -> DataFrame:
-    stops = paths.select(*PATH, "n_questions", F.posexplode("path").alias("stop_no", "dst"))
+    stops = paths.select("*", F.posexplode("path").alias("stop_no", "dst")).drop("path")
     return stops.where(F.col("stop_no") > 0)
 
 
-def path_steps(graph: TaskGraph, paths: DataFrame) -> DataFrame:
-    """Each ``node`` of a path's sequences, with the ``stop_no`` that it feeds. The goal comes last, alone."""
-    feeding = graph.edges.renamed(src="node").fan_out(_stops(paths), ["dst"]).drop("dst")
+def path_steps(graph: TaskGraph, paths: DataFrame, keep: Sequence[str] = (*PATH, "n_questions")) -> DataFrame:
+    """Each ``node`` of a path's sequences, with the ``stop_no`` that it feeds and the path's columns to ``keep``.
+
+    The goal comes last, alone.
+    """
+    stops = _stops(paths.select(*keep, "path"))
+    feeding = graph.edges.narrowed_to(stops.select("dst")).renamed(src="node").fan_out(stops, ["dst"]).drop("dst")
     last = paths.withColumns({"stop_no": F.size("path"), "node": F.col("goal")})
     return feeding.unionByName(last.select(*feeding.columns))
 

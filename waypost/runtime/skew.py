@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from waypost.functions.text import column_named
 from waypost.runtime.checkpoints import pin, pin_and_count, pin_and_measure
+from waypost.runtime.sieve import Sieve
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 2_000_000
@@ -74,6 +75,10 @@ class Lookup:
         other.table = self.table.toDF(*(new_names.get(name, name) for name in self.table.columns))
         return other
 
+    def narrowed_to(self, keys: DataFrame) -> "Lookup":
+        """A large table without most of the rows that match none of the ``keys``, measured anew. No match is lost."""
+        return self if self.is_small else Lookup(Sieve(keys, keys.columns).possible(self.table))
+
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, on, how)``: by broadcast if the table is small, else with hot keys salted."""
         if self.is_small:
