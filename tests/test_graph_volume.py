@@ -110,6 +110,12 @@ def test_a_narrowed_lookup_keeps_every_match_and_its_repeats(spark):
     assert_same_rows(table.narrowed_to(spark.range(498, 502).toDF("key")).table, [(498,), (499,)] * 2)
 
 
+def test_a_listing_does_not_repeat_a_path_for_each_of_its_steps(amid_other_work):
+    result, pins = amid_other_work["dependency_step_table"]
+    assert_same_rows(result, [(1, "3,4,5", "3", "side", "4", "5"), (1, "3,4,5", "side", "3", "4", "5")])
+    assert stored_with(pins, "stop_no") and not stored_with(pins, "stop_no", "task_path")
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

@@ -103,6 +103,16 @@ class Tasks:
         """Replace node columns by task ids, as in ``task_id="node"``."""
         return self._translate(frame, ids, self._numbers.renamed(node="_from", task_id="_to"))
 
+    def few_named(self, frame: DataFrame, **ids: str) -> DataFrame:
+        """Like ``named``, for rows that name only a part of the tasks. The other tasks stay out of the shuffle."""
+        return self._translate_few(frame, ids, self._numbers.renamed(node="_from", task_id="_to"))
+
+    @classmethod
+    def _translate_few(cls, frame: DataFrame, columns: dict[str, str], dictionary: Lookup) -> DataFrame:
+        frame = frame if dictionary.is_small else pin(frame)
+        wanted = frame.select(F.explode(F.array(*columns.values())).alias("_from"))
+        return cls._translate(frame, columns, dictionary.narrowed_to(wanted))
+
     @staticmethod
     def _translate(frame: DataFrame, columns: dict[str, str], dictionary: Lookup) -> DataFrame:
         # Hot keys are sought in the given rows, since sampling a join's result would run that join once more.

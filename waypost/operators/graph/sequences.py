@@ -61,10 +61,11 @@ def sequence_table(graph: TaskGraph, questions: DataFrame, max_rows: int | None
 
 def _sequences_and_width(graph: TaskGraph, questions: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
     valid = valid_questions(graph, questions)
-    paths = paths_per_pair(graph, valid, distances_to(valid, graph), max_rows=max_rows)
-    steps = pin(graph.tasks.named(path_steps(graph, paths), task_id="node"))
-    n_rows, width = _measure_listing(steps, PATH, F.max("n_questions"), max_rows)
-    blocks = per_question(valid, _blocks(steps, PATH))
+    paths = number_paths(paths_per_pair(graph, valid, distances_to(valid, graph), max_rows=max_rows))
+    steps = pin(graph.tasks.few_named(path_steps(graph, paths, ["path_no", "n_questions"]), task_id="node"))
+    n_rows, width = _measure_listing(steps, ["path_no"], F.max("n_questions"), max_rows)
+    blocks = _blocks(steps, ["path_no"]).join(paths.select("path_no", *PATH), "path_no")
+    blocks = per_question(valid, blocks.drop("path_no"))
     return _expand(blocks, n_rows).select("question_id", "task_path", "step_sequence", "n_steps"), width
 
 
