@@ -116,6 +116,14 @@ def test_a_listing_does_not_repeat_a_path_for_each_of_its_steps(amid_other_work)
     assert stored_with(pins, "stop_no") and not stored_with(pins, "stop_no", "task_path")
 
 
+def test_orderings_are_joined_neither_to_all_edges_nor_to_all_tasks(amid_other_work):
+    result, pins = amid_other_work["prerequisite_orderings"]
+    assert_same_rows(result, [("4", "3,side"), ("4", "side,3"), ("5", "4")])
+    tasks, edges = stored_with(pins, "task_id", "node")[0], stored_with(pins, "src", "dst")[0]
+    for frame in [result, *(pin.frame for pin in pins if "stop_no" in pin.table.columns)]:
+        assert {*tasks.inputFiles(), *edges.inputFiles()}.isdisjoint(frame.inputFiles())
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

@@ -73,9 +73,10 @@ def order_prerequisites(graph: TaskGraph, questions: DataFrame, max_rows: int |
     """``task_id, ordering`` for every ordering of the direct prerequisites of each stop of a shortest path."""
     valid = valid_questions(graph, questions)
     stops = _stops(paths_per_pair(graph, valid, distances_to(valid, graph))).select("dst", F.lit(1).alias("stop_no"))
-    steps = pin(graph.tasks.named(graph.edges.join_to(stops.distinct(), ["dst"]), task_id="src"))
+    feeding = graph.edges.narrowed_to(stops.select("dst")).join_to(stops.distinct(), ["dst"])
+    steps = pin(graph.tasks.few_named(feeding, task_id="src"))
     n_rows, _ = _measure_listing(steps, ["dst"], F.lit(1), max_rows)
-    listed = _expand(graph.tasks.named(_blocks(steps, ["dst"]), task_id="dst"), n_rows)
+    listed = _expand(graph.tasks.few_named(_blocks(steps, ["dst"]), task_id="dst"), n_rows)
     return listed.select("task_id", F.col("step_sequence").alias("ordering"))
 
 
