@@ -124,6 +124,20 @@ def test_orderings_are_joined_neither_to_all_edges_nor_to_all_tasks(amid_other_w
         assert {*tasks.inputFiles(), *edges.inputFiles()}.isdisjoint(frame.inputFiles())
 
 
+def test_repeated_edges_are_dropped_without_a_shuffle_of_their_own(spark, capsys):
+    graph, pins = pins_of(lambda: make_graph(spark, [("a", "b"), ("b", "c"), ("a", "b")]))
+    assert_same_rows(graph.tasks.named(graph.edges.table, src="src", dst="dst"), [("a", "b"), ("b", "c")])
+    pins[-1].frame.explain()
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert shuffle_keys and not any("src" in keys and "dst" in keys for keys in shuffle_keys)
+
+
+def test_questions_are_not_joined_to_all_tasks(along_a_chain):
+    _, pins = along_a_chain["dependency_step_sequences"]
+    valid = next(pin.frame for pin in pins if ("start", "bigint") in pin.table.dtypes)
+    assert set(stored_with(pins, "task_id", "node")[0].inputFiles()).isdisjoint(valid.inputFiles())
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

@@ -103,6 +103,10 @@ class Tasks:
         """Replace node columns by task ids, as in ``task_id="node"``."""
         return self._translate(frame, ids, self._numbers.renamed(node="_from", task_id="_to"))
 
+    def few_numbered(self, frame: DataFrame, **nodes: str) -> DataFrame:
+        """Like ``numbered``, for rows that name only a part of the tasks. The other tasks stay out of the shuffle."""
+        return self._translate_few(frame, nodes, self._numbers.renamed(task_id="_from", node="_to"))
+
     def few_named(self, frame: DataFrame, **ids: str) -> DataFrame:
         """Like ``named``, for rows that name only a part of the tasks. The other tasks stay out of the shuffle."""
         return self._translate_few(frame, ids, self._numbers.renamed(node="_from", task_id="_to"))
@@ -125,7 +129,13 @@ class Tasks:
 
     def edges_in(self, lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
         """The distinct ``src, dst`` nodes that relation lines state."""
-        return self.numbered(parse_relations(lines, on_malformed).select(*EDGE), src="src", dst="dst").distinct()
+        stated = parse_relations(lines, on_malformed).select(*EDGE)
+        if self._numbers.is_small:
+            return self.numbered(stated, src="src", dst="dst").distinct()
+        targets = self._numbers.renamed(task_id="dst", node="_to").table
+        edges = HotKeys(stated, ["dst"]).join(self.numbered(stated, src="src"), targets)
+        # While the rows hold the id that they were joined on, repeats can be dropped without another shuffle.
+        return edges.distinct().select("src", F.col("_to").alias("dst"))
 
 
 @dataclass(frozen=True)

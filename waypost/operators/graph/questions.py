@@ -18,7 +18,7 @@ PAIR = ["start", "goal"]
 def valid_questions(graph: TaskGraph, questions: DataFrame) -> DataFrame:
     """``question_id`` and the ``start`` and ``goal`` nodes where both trimmed ids are listed tasks, pinned."""
     asked = questions.select("question_id", *(trimmed(f"{end}_id").alias(end) for end in PAIR))
-    return pin(graph.tasks.numbered(asked, start="start", goal="goal"))
+    return pin(graph.tasks.few_numbered(asked, start="start", goal="goal"))
 
 
 def distinct_pairs(valid: DataFrame) -> DataFrame:
