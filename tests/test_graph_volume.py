@@ -138,6 +138,19 @@ def test_questions_are_not_joined_to_all_tasks(along_a_chain):
     assert set(stored_with(pins, "task_id", "node")[0].inputFiles()).isdisjoint(valid.inputFiles())
 
 
+def test_no_steps_are_prepared_beyond_the_farthest_start(amid_other_work):
+    result, pins = amid_other_work["shortest_task_paths"]
+    assert_same_rows(result, [(1, "3,4,5", 2)])
+    assert [steps.count() for steps in stored_with(pins, "n_choices")] == [2]
+
+
+def test_near_far_and_unconnected_starts_of_one_goal_are_all_answered(spark):
+    graph = make_graph(spark, [tuple(edge) for edge in ("za", "ab", "ac", "bc", "bd", "cd", "de", "ea", "xy")])
+    found = list_paths(graph, ask(spark, ("a", "e"), ("c", "e"), ("e", "e"), ("x", "e"), ("y", "y"), ("a", "z")))
+    expected = [(1, "a,b,d,e"), (1, "a,c,d,e"), (2, "c,d,e"), (3, "e"), (5, "y")]
+    assert_same_rows(found.select("question_id", "task_path"), expected)
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

@@ -17,6 +17,7 @@ from waypost.operators.graph.questions import PAIR, distinct_pairs, per_question
 from waypost.operators.graph.traversal import reach, spread, upstream
 from waypost.operators.reshape import union_all
 from waypost.runtime.checkpoints import pin, pin_and_measure
+from waypost.runtime.sieve import Sieve
 from waypost.runtime.skew import HotKeys, Lookup, lookup_join, tasks_for
 
 _STEPS_PER_JOB = 10
@@ -60,14 +61,45 @@ def routes_to(goals: DataFrame, graph: TaskGraph) -> DataFrame:
 def _edges_toward_goal(graph: TaskGraph, to_goal: DataFrame, *columns: str) -> DataFrame:
     """Per goal, the edges among its ancestors, with the ``hops_left`` from ``dst`` and its other ``columns``."""
     ends = to_goal.select("goal", F.col("node").alias("dst"), F.col("hops").alias("hops_left"), *columns)
-    return graph.edges.fan_out(ends, ["dst"]).where(F.col("src") != F.col("goal"))
+    incoming = graph.edges.narrowed_to(ends.select("dst"))
+    return incoming.fan_out(ends, ["dst"]).where(F.col("src") != F.col("goal"))
 
 
-def _steps_toward_goal(graph: TaskGraph, to_goal: DataFrame, shortest_only: bool) -> Lookup:
+def _with_ids(graph: TaskGraph, visits: DataFrame) -> DataFrame:
+    return pin(graph.tasks.few_named(visits.withColumn("id", F.col("node")), task_id="id"))
+
+
+def _up_to_starts(to_goal: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per goal, the visits to the starts that are ``farthest`` from it, and all visits that are closer."""
+    starts = pin(at_start(to_goal, pairs).select("goal", F.col("start").alias("node"), "hops"))
+    limits = Lookup(starts.groupBy("goal").agg(F.max("hops").alias("farthest")))
+    closer = limits.join_to(to_goal, ["goal"]).where(F.col("hops") < F.col("farthest"))
+    return closer.unionByName(limits.join_to(starts, ["goal"]).where(F.col("hops") == F.col("farthest")))
+
+
+def _walkable(
+    graph: TaskGraph, to_goal: DataFrame, pairs: DataFrame, shortest_only: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``at_start`` and the ``_edges_toward_goal`` that their walks may need, both with a ``task_id``.
+
+    A shortest path comes closer with every step, so nothing beyond a goal's farthest start matters to it.
+    Leaving that out takes a few more jobs, which a graph that can be broadcast is spared.
+    """
+    if graph.edges.is_small or not shortest_only:
+        visits = _with_ids(graph, to_goal)
+        return at_start(visits, pairs), _edges_toward_goal(graph, visits, "task_id")
+    pairs = Lookup(pairs).hinted
+    visits = _with_ids(graph, _up_to_starts(to_goal, pairs))
+    edges = _edges_toward_goal(graph, visits.where(F.col("hops") < F.col("farthest")), "task_id")
+    closing_in = visits.select("goal", F.col("node").alias("src"), (F.col("hops") - 1).alias("hops_left"))
+    return at_start(visits, pairs), Sieve(closing_in, closing_in.columns).possible(edges)
+
+
+def _steps_toward_goal(edges: DataFrame, shortest_only: bool) -> Lookup:
     """The ``_edges_toward_goal`` that a walk may take, with the id of ``dst`` and at most how many leave ``src``."""
     fork = Window.partitionBy("goal", "src")
     choices = {"n_choices": F.count("*").over(fork), "best": F.min("hops_left").over(fork)}
-    steps = _edges_toward_goal(graph, to_goal, "task_id").withColumns(choices)
+    steps = edges.withColumns(choices)
     steps = (steps.where(F.col("hops_left") == F.col("best")) if shortest_only else steps).drop("best")
     return Lookup(steps).renamed(goal="step_goal", hops_left="step_left", task_id="dst_id")
 
@@ -79,9 +111,9 @@ def paths_per_pair(
 
     ``to_goal`` holds the ``distances_to`` the goals.
     """
-    to_goal = pin(graph.tasks.named(to_goal.select("goal", "node", "hops", F.col("node").alias("id")), task_id="id"))
-    steps = _steps_toward_goal(graph, to_goal, shortest_only)
-    starts = at_start(to_goal, distinct_pairs(valid)).select(
+    starts, edges = _walkable(graph, to_goal.select("goal", "node", "hops"), distinct_pairs(valid), shortest_only)
+    steps = _steps_toward_goal(edges, shortest_only)
+    starts = starts.select(
         *PAIR,
         "n_questions",
         F.array("start").alias("path"),
@@ -198,10 +230,11 @@ def list_paths(
     Raises ``TooManyRows`` as soon as more than ``max_rows`` rows are certain.
     """
     valid = valid_questions(graph, questions)
-    paths = per_question(valid, paths_per_pair(graph, valid, distances_to(valid, graph), shortest_only, max_rows))
+    paths = paths_per_pair(graph, valid, distances_to(valid, graph), shortest_only, max_rows)
     hops = F.size("path") - 1
     is_shortest = hops == F.col("fewest_hops")
-    return paths.select("question_id", "task_path", hops.alias("hops"), is_shortest.alias("is_shortest"))
+    paths = paths.select(*PAIR, "task_path", hops.alias("hops"), is_shortest.alias("is_shortest"))
+    return per_question(valid, paths).select("question_id", "task_path", "hops", "is_shortest")
 
 
 def path_tasks(paths: DataFrame) -> DataFrame:
