@@ -151,6 +151,17 @@ def test_near_far_and_unconnected_starts_of_one_goal_are_all_answered(spark):
     assert_same_rows(found.select("question_id", "task_path"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
+def test_the_last_open_searches_leave_the_other_edges_alone(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("waypost.runtime.skew.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("waypost.operators.graph.traversal._EDGES_PER_TASK", 500)
+    length = 2 * HOPS_PER_JOB
+    circles = Lookup(spark.range(50 * length).selectExpr("id AS src", f"id - id % {length} + (id + 1) % {length} dst"))
+    found, pins = pins_of(lambda: reach(spark.range(1).selectExpr("id AS origin", "id AS node"), circles))
+    assert_same_rows(found, [(0, node, node) for node in range(length)])
+    assert set(circles.table.inputFiles()).isdisjoint(pins[-1].frame.inputFiles())
+
+
 def test_goals_with_few_and_with_many_steps_are_all_reached(spark, monkeypatch):
     monkeypatch.setattr("waypost.operators.graph.paths._STEPS_PER_WALK", 4)
     monkeypatch.setattr("waypost.operators.graph.paths._WALKS_PER_TASK", 2)

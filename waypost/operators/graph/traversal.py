@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waypost.operators.reshape import union_all
 from waypost.operators.windows import top_per_group
 from waypost.runtime.checkpoints import pin, pin_and_measure, unpin
+from waypost.runtime.sieve import Sieve
 from waypost.runtime.skew import HotKeys, Lookup, spread_over_cores, tasks_for
 
 HOPS_PER_JOB = 7
@@ -23,6 +24,8 @@ HOPS_PER_JOB = 7
 _JOBS_PER_MERGE = 8
 # Many searches may pass each edge, so a task holds far fewer edges than it could.
 _EDGES_PER_TASK = 100_000
+# With this many edges for each open visit, picking out the edges nearby moves less data than shuffling them all.
+_EDGES_PER_OPEN_VISIT = 16
 
 
 def upstream(edges: Lookup) -> Lookup:
@@ -161,6 +164,16 @@ class _SearchSteps(_Steps):
         return self._sent(moved).groupBy(*self._by, F.col("next_node").alias("node"), *salt)
 
 
+def _surroundings(frontier: DataFrame, known: DataFrame, edges: Lookup, by: Sequence[str]) -> tuple[Lookup, DataFrame]:
+    """The edges and ``known`` visits within one job's hops of the ``frontier``, found without shuffling the others."""
+    graphs = [name for name in by if name in edges.table.columns]
+    edges, rings = edges.renamed(src="node"), [frontier.select(*graphs, "node")]
+    while len(rings) <= HOPS_PER_JOB and (leaving := edges.narrowed_to(rings[-1])).n_rows:
+        rings.append(leaving.table.select(*graphs, F.col("dst").alias("node")))
+    nearby = union_all(rings)
+    return edges.narrowed_to(nearby).renamed(node="src"), Sieve(nearby, nearby.columns).possible(known)
+
+
 def reach(
     seeds: DataFrame, edges: Lookup, carry: Mapping[str, Column] | None = None, allowed: Column | None = None
 ) -> DataFrame:
@@ -172,7 +185,8 @@ def reach(
     """
     carry = carry or {}
     by = [name for name in seeds.columns if name != "node" and name not in carry]
-    steps, frontier, hops = _SearchSteps(edges, by), pin(seeds.withColumn("hops", F.lit(0))), 0
+    steps = all_steps = _SearchSteps(edges, by)
+    frontier, hops = pin(seeds.withColumn("hops", F.lit(0))), 0
     reached = known = frontier
     while True:
         new = steps.first_visits(known, frontier, hops, carry, allowed).where(F.col("hops") > hops)
@@ -184,7 +198,11 @@ def reach(
         if hops % (HOPS_PER_JOB * _JOBS_PER_MERGE) == 0:
             reached = pin(reached)
         frontier = new.where(F.col("hops") == hops)
-        known = reached.join(steps.searches_of(frontier), by, "semi") if by else reached
+        known = reached.join(all_steps.searches_of(frontier), by, "semi") if by else reached
+        steps = all_steps
+        if not edges.is_small and edges.n_rows > max(measured["n_open"] * _EDGES_PER_OPEN_VISIT, _EDGES_PER_TASK):
+            nearby, known = _surroundings(frontier, known, edges, by)
+            steps = _SearchSteps(nearby, by)
 
 
 def reach_twice(seeds: DataFrame, edges: Lookup, allowed: Column) -> DataFrame:
